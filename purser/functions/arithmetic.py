@@ -43,13 +43,13 @@ def fraction_sort_key(numerator: Column, denominator: Column) -> Column:
     """An array that sorts exactly as the non-negative fraction does.
 
     It holds the whole part and 60 decimals, found by long division. That tells any two
-    different fractions apart as long as their denominators stay below 10**26.
+    different fractions apart as long as their denominators lie between 1 and 10**26.
     """
     numerator, denominator = numerator.cast(WIDE_INTEGER), denominator.cast(WIDE_INTEGER)
-    digits = [whole_quotient(numerator, denominator)]
+    digits = [F.call_function("div", numerator, denominator)]
     for _ in range(_DIGITS):
         numerator = numerator % denominator * _DIGIT_BASE
-        digits.append(whole_quotient(numerator, denominator))
+        digits.append(F.call_function("div", numerator, denominator))
     return F.array(*digits)
 
 

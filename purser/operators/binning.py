@@ -1,0 +1,61 @@
+"""Equal-frequency bins for continuous features."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from purser.functions.arithmetic import whole_quotient
+from purser.operators.running_totals import running_totals
+
+
+@dataclass(frozen=True)
+class Bins:
+    """Bin limits at exact quantiles.
+
+    ``QuantileDiscretizer`` takes its limits from sketches, so they move with the partitioning.
+    These follow from the values alone.
+    """
+
+    bucketizer: Bucketizer
+
+    @classmethod
+    def learn(cls, rows: DataFrame, columns: Sequence[str], max_bins: int) -> "Bins":
+        """Up to ``max_bins`` bins per column, each with about as many rows as the others."""
+        values = rows.unpivot([], list(columns), "feature", "value").dropna()
+        counts = values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
+        rows_below = F.col("rows_so_far") - F.col("rows")
+        first_values = (
+            running_totals(counts, ["feature"], ["value"], ["rows"])
+            .groupBy("feature", whole_quotient(rows_below * max_bins, F.col("rows_in_group")))
+            .agg(F.min("value").alias("value"))
+            .collect()
+        )
+        splits = [
+            _splits(sorted(first.value for first in first_values if first.feature == name))
+            for name in columns
+        ]
+        outputs = [f"{name}_bin" for name in columns]
+        return cls(Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=outputs))
+
+    @classmethod
+    def load(cls, path: str) -> "Bins":
+        """The bins saved at a path."""
+        return cls(Bucketizer.load(path))
+
+    def save(self, path: str) -> None:
+        """Store the bins at a new path."""
+        self.bucketizer.save(path)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace each value by the number of its bin, counted from 0. Nulls stay."""
+        names = dict(zip(self.bucketizer.getOutputCols(), self.bucketizer.getInputCols()))
+        return self.bucketizer.transform(rows).drop(*names.values()).withColumnsRenamed(names)
+
+
+def _splits(first_values: Sequence[float]) -> list[float]:
+    """Both outer bins are open. A column that does not vary still needs one inner limit."""
+    return [-math.inf, *(first_values[1:] or [0.0]), math.inf]

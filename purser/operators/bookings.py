@@ -1,9 +1,12 @@
 """Figures per ticket. Most tickets have one passenger, while a block booking has very many."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.arithmetic import sum_or_zero
+from purser.operators.hot_keys import hot_key_test
 from purser.operators.lookup import Lookup
 from purser.operators.statistics import exact_medians
 from purser.operators.survival import outcome_tallies, survival_rate
@@ -11,9 +14,18 @@ from purser.workspace import materialize
 
 
 def booking_profiles(passengers: DataFrame) -> DataFrame:
-    """Size, survival and exact median fare of every booking, each passenger counted once."""
-    once = _booked(passengers).select("passenger_id", "ticket", "survived", "fare").distinct()
-    return exact_medians(once, ["ticket"], "fare", tallies=outcome_tallies()).select(
+    """Size, survival and exact median fare of every booking, each passenger counted once.
+
+    Ordinary bookings are settled in a single shuffle by ticket. Block bookings stay spread out.
+    """
+    booked = _booked(passengers).select("passenger_id", "ticket", "survived", "fare")
+    profile = partial(exact_medians, keys=["ticket"], column="fare", tallies=outcome_tallies())
+    is_block = hot_key_test(booked, ["ticket"])
+    ordinary = booked if is_block is None else booked.where(~is_block)
+    profiles = profile(ordinary.repartition("ticket").distinct(), may_be_hot=False)
+    if is_block is not None:
+        profiles = profiles.unionByName(profile(booked.where(is_block).distinct()))
+    return profiles.select(
         "ticket",
         F.col("total").alias("passengers"),
         "survivors",

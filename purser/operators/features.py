@@ -1,6 +1,8 @@
 """From passenger records to the thirteen model features."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +10,10 @@ from pyspark.sql import functions as F
 from purser.functions import passenger
 from purser.operators.fills import FillValues
 from purser.schemas import FEATURE_COLUMNS
-from purser.workspace import materialize
 
 CATEGORICAL = ("sex", "embarked", "title", "age_group", "fare_group", "deck")
 NUMERIC = ("pclass", "age", "sibsp", "parch", "fare", "family_size", "is_alone")
-
-WEIGHT = "weight"
+CONTINUOUS = ("age", "fare")
 
 
 def build_features(passengers: DataFrame, fills: FillValues) -> DataFrame:
@@ -39,24 +39,6 @@ def complete_features(derived: DataFrame, fills: FillValues) -> DataFrame:
     return with_bands(fills.apply(derived)).select(*others, *FEATURE_COLUMNS)
 
 
-def count_profiles(passengers: DataFrame, *keep: Column | str) -> DataFrame:
-    """The distinct rows of derived features and ``keep`` columns, each with its ``weight``.
-
-    Profiles are far fewer and narrower than passengers. Jobs that pass over the features many
-    times read the manifest once for this materialized table, and learn all else from it.
-    """
-    derived = derive_features(passengers)
-    features = [name for name in derived.columns if name in FEATURE_COLUMNS]
-    return materialize(derived.groupBy(*keep, *features).agg(F.count("*").alias(WEIGHT)))
-
-
-def weighted_features(passengers: DataFrame, *keep: str) -> tuple[DataFrame, FillValues]:
-    """Completed profiles of labelled passengers, and the fills learned from them."""
-    profiles = count_profiles(passengers, "survived", *keep)
-    fills = FillValues.learn(profiles, WEIGHT)
-    return complete_features(profiles, fills), fills
-
-
 def with_titles(passengers: DataFrame) -> DataFrame:
     """Add ``raw_title`` as it stands in the name, and the merged ``title``."""
     return passengers.withColumn("raw_title", passenger.raw_title(F.col("full_name"))).withColumn(
@@ -74,6 +56,21 @@ def with_bands(passengers: DataFrame) -> DataFrame:
     )
 
 
+def has_outcome() -> Column:
+    """Whether a passenger is known to have survived or died."""
+    return F.col("survived").isin(0, 1)
+
+
+def is_usable() -> Column:
+    """Whether a model can learn from a row or be judged on it: labelled, and lacking no number."""
+    return reduce(and_, map(F.isnotnull, NUMERIC), has_outcome())
+
+
+def usable(features: DataFrame) -> DataFrame:
+    """The rows for which ``is_usable`` holds."""
+    return features.where(is_usable())
+
+
 def incomplete_rows(features: DataFrame, numeric: Sequence[str] = NUMERIC) -> DataFrame:
     """The rows that no model can score, with ``null_features`` naming the numbers they lack."""
     lacking = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in numeric])

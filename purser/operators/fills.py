@@ -1,18 +1,20 @@
 """Fill values for missing ages, fares and ports: learned from one table, applied to any other."""
 
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.arithmetic import sum_or_zero
 from purser.functions.passenger import is_blank
 from purser.operators.lookup import Lookup
-from purser.operators.statistics import approx_medians, exact_medians, most_common
+from purser.operators.running_totals import running_totals
+from purser.operators.statistics import approx_medians, median_of, mode_of, most_common
+from purser.sources.tables import literal_table
 from purser.sources.versions import publish_table, read_published
 from purser.workspace import materialize
 
 AGE_GROUPING = ("pclass", "sex")
+_SCOPE = ("statistic", *AGE_GROUPING)
 
 # How far, as a share of the rows, an estimated median may lie from the middle.
 AGE_RANK_ERROR = 0.0001
@@ -30,9 +32,9 @@ class FillValues:
         self.statistics = statistics
 
     @classmethod
-    def learn(cls, passengers: DataFrame, weight: str | None = None) -> "FillValues":
+    def learn(cls, passengers: DataFrame) -> "FillValues":
         """Learn exact values, which do not depend on how the rows are ordered or stored."""
-        return cls(materialize(exact_statistics(passengers, weight)))
+        return cls(materialize(exact_statistics(passengers)))
 
     @classmethod
     def estimate(cls, passengers: DataFrame) -> "FillValues":
@@ -82,39 +84,47 @@ def with_filled_age(passengers: DataFrame, medians: DataFrame) -> DataFrame:
     return lookup.join(passengers).select(*passengers.columns, filled_age)
 
 
-def exact_statistics(passengers: DataFrame, weight: str | None = None) -> DataFrame:
-    """One 'age' row per class and sex, one 'fare' row and one 'embarked' row."""
-    scope = ["statistic", *AGE_GROUPING]
-    ungrouped = [F.lit(None)] * len(AGE_GROUPING)
-    age_and_fare = F.stack(
-        F.lit(2), F.lit("age"), *AGE_GROUPING, "age", F.lit("fare"), *ungrouped, "fare"
+def exact_statistics(passengers: DataFrame) -> DataFrame:
+    """One 'age' row per class and sex, one 'fare' row and one 'embarked' row.
+
+    All come from a single shuffle of counts per distinct value.
+    """
+    values = _by_statistic(
+        age=passengers.select(*AGE_GROUPING, F.col("age").alias("number")),
+        fare=passengers.select(F.col("fare").alias("number")),
+        embarked=passengers.select(F.col("embarked").alias("text")),
     )
-    numbers = passengers.select(
-        age_and_fare.alias(*scope, "number"), (F.col(weight) if weight else F.lit(1)).alias("rows")
+    # Rows without a value count for nothing, but give an empty table its two overall rows.
+    overall = literal_table(values.sparkSession, [["fare"], ["embarked"]], {"statistic": "string"})
+    counts = (
+        values.unionByName(overall, allowMissingColumns=True)
+        .groupBy(*_SCOPE, "number", "text")
+        .agg((F.count("number") + F.count("text")).alias("value_count"))
     )
-    medians = exact_medians(numbers, scope, "number", "rows")
-    fare = medians.where(F.col("statistic") == "fare").agg(
-        sum_or_zero("value_count").alias("value_count"), F.min("median").alias("median")
+    return (
+        running_totals(counts, _SCOPE, ["number", "text"], ["value_count"])
+        .groupBy(*_SCOPE)
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            median_of("number").alias("fill_number"),
+            mode_of("text").alias("fill_text"),
+        )
     )
-    ages = medians.where(F.col("statistic") == "age")
-    return _statistics(ages, fare, most_common(passengers, "embarked", weight))
 
 
 def approx_statistics(passengers: DataFrame) -> DataFrame:
     """The rows of ``exact_statistics``, with the medians estimated."""
-    return _statistics(
-        approx_medians(passengers, AGE_GROUPING, "age", AGE_RANK_ERROR),
-        approx_medians(passengers, [], "fare", FARE_RANK_ERROR),
-        most_common(passengers, "embarked"),
+    statistics = _by_statistic(
+        age=approx_medians(passengers, AGE_GROUPING, "age", AGE_RANK_ERROR),
+        fare=approx_medians(passengers, [], "fare", FARE_RANK_ERROR),
+        embarked=most_common(passengers, "embarked"),
     )
+    fills = [F.col("median").alias("fill_number"), F.col("mode").alias("fill_text")]
+    return statistics.select(*_SCOPE, "value_count", *fills)
 
 
-def _statistics(ages: DataFrame, fare: DataFrame, port: DataFrame) -> DataFrame:
-    return (
-        ages.dropna(subset=AGE_GROUPING)
-        .withColumn("statistic", F.lit("age"))
-        .unionByName(fare.withColumn("statistic", F.lit("fare")), allowMissingColumns=True)
-        .unionByName(port.withColumn("statistic", F.lit("embarked")), allowMissingColumns=True)
-        .withColumnsRenamed({"median": "fill_number", "mode": "fill_text"})
-        .select("statistic", *AGE_GROUPING, "value_count", "fill_number", "fill_text")
-    )
+def _by_statistic(age: DataFrame, fare: DataFrame, embarked: DataFrame) -> DataFrame:
+    """Stack three tables under their ``statistic``. Ages without a class or sex fill nobody."""
+    parts = {"age": age.dropna(subset=AGE_GROUPING), "fare": fare, "embarked": embarked}
+    named = [rows.withColumn("statistic", F.lit(name)) for name, rows in parts.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -1,27 +1,40 @@
-"""Fitting and scoring MLlib's random forest, repeatably and evenly spread over the cluster."""
+"""Fitting and scoring MLlib's random forest, repeatably and at a cost that data size hardly moves.
+
+A forest sees ages and fares only through their bins, so passengers who agree in those bins and in
+all other features are alike to it. They are counted into one weighted *profile* before MLlib,
+which passes over its input once per tree level, ever sees them.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from purser.concurrency import concurrently
 from purser.functions.arithmetic import whole_quotient
+from purser.operators.binning import Bins
 from purser.operators.encoding import Encoder
 from purser.operators.evaluation import evaluate
-from purser.operators.features import CATEGORICAL, NUMERIC, WEIGHT
-from purser.workspace import materialize
+from purser.operators.features import CATEGORICAL, CONTINUOUS, NUMERIC, usable
+from purser.workspace import materialize, on_all_cores
+
+WEIGHT = "weight"
 
-# Equal rows are trained on as up to this many weighted examples, which together weigh as much as
-# the rows. The bootstrap draws each by itself, so no tree loses a frequent profile altogether.
-EXAMPLES_PER_PROFILE = 16
+# The bootstrap draws whole examples, so a frequent profile is split into several, none heavier
+# than one in this many of all rows. Up to that many rows, every row is an example of its own.
+BOOTSTRAP_UNITS = 20_000
 
-_ROWS_PER_TASK = 100_000
+# Every task holds statistics for all open nodes, which only pays off with enough examples.
+_EXAMPLES_PER_TASK = 25_000
 _TASK_MULTIPLE = 8
+_MAX_TASKS = 20_000
+
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -40,45 +53,43 @@ DEFAULT_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class Forest:
-    """Fitted trees with the encoder of their input."""
+    """Fitted trees with the bins and the encoder of their input."""
 
+    bins: Bins
     encoder: Encoder
     trees: RandomForestClassificationModel
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """The forest saved at a path."""
-        trees = RandomForestClassificationModel.load(f"{path}/trees")
-        return cls(Encoder.load(spark, f"{path}/encoder"), trees)
+        parts = concurrently(
+            spark,
+            partial(Bins.load, f"{path}/bins"),
+            partial(Encoder.load, spark, f"{path}/encoder"),
+            partial(RandomForestClassificationModel.load, f"{path}/trees"),
+        )
+        return cls(*parts)
 
     def save(self, path: str) -> None:
         """Store the forest at a new path."""
-        self.encoder.save(f"{path}/encoder")
-        self.trees.save(f"{path}/trees")
+        concurrently(
+            self.encoder.indexes.sparkSession,
+            partial(self.bins.save, f"{path}/bins"),
+            partial(self.encoder.save, f"{path}/encoder"),
+            partial(self.trees.save, f"{path}/trees"),
+        )
 
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, votes, probability and prediction of rows that lack no number.
 
-        Scoring a row costs far more than moving it. So rows are spread evenly and sorted, which
-        lets neighbours take the same paths through the trees, and the result is materialized.
+        Rows are scored where they lie, without a shuffle.
         """
-        inputs = list(self.encoder.widths)
-        rows = features.select(*dict.fromkeys([*keep, *inputs]))
-        spread = rows.repartition(_task_count(rows.count())).sortWithinPartitions(*inputs)
-        voted = self.trees.transform(_with_vectors(spread, self.encoder))
-        votes, num_trees = F.col("votes_survived"), self.trees.getNumTrees
-        survival_votes = vector_to_array(F.col("rawPrediction"))[1].alias("votes_survived")
-        return materialize(voted.select(*keep, survival_votes)).select(
-            *keep,
-            (num_trees - votes).alias("votes_died"),
-            votes,
-            (votes / num_trees).alias("probability"),
-            (votes / num_trees > 0.5).cast("int").alias("prediction"),
-        )
+        return self._vote(self.bins.apply(features), keep)
 
-    def evaluate(self, features: DataFrame) -> DataFrame:
-        """One row of confusion counts and metrics over weighted, labelled features."""
-        return evaluate(self.score(usable(features), ["survived", WEIGHT]), [], WEIGHT)
+    def evaluate(self, profiles: DataFrame) -> Row:
+        """Confusion counts and metrics over the result of ``count_profiles`` with these bins."""
+        scored = self._vote(on_all_cores(profiles), ["survived", WEIGHT])
+        return evaluate(scored, [], WEIGHT).first()
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, highest first and then by name."""
@@ -87,27 +98,44 @@ class Forest:
         shares = {feature: math.fsum(islice(entries, widths[feature])) for feature in widths}
         return dict(sorted(shares.items(), key=lambda share: (-share[1], share[0])))
 
+    def _vote(self, binned: DataFrame, keep: Sequence[str]) -> DataFrame:
+        # Sorted neighbours take the same paths through the trees, which then stay in the cache.
+        ordered = binned.sortWithinPartitions(*self.encoder.widths)
+        voted = self.trees.transform(_with_vectors(ordered, self.encoder))
+        votes, num_trees = F.col("votes_survived"), self.trees.getNumTrees
+        survival_votes = vector_to_array(F.col("rawPrediction"))[1].alias("votes_survived")
+        return voted.select(*keep, survival_votes).select(
+            *keep,
+            (num_trees - votes).alias("votes_died"),
+            votes,
+            (votes / num_trees).alias("probability"),
+            (votes / num_trees > 0.5).cast("int").alias("prediction"),
+        )
+
 
+@dataclass(frozen=True)
 class TrainingSet:
-    """Weighted, labelled features, laid out once for any number of forests.
+    """Weighted, labelled examples, laid out once for any number of forests."""
 
-    MLlib draws its samples by partition and position. Here both follow from the rows' values
-    alone, so the same rows give the same forest on any cluster and after any lost executor.
-    """
+    bins: Bins
+    encoder: Encoder
+    examples: DataFrame
 
-    def __init__(self, features: DataFrame, encoder: Encoder | None = None):
-        self.encoder = encoder or Encoder.learn(features, CATEGORICAL, NUMERIC, WEIGHT)
-        profile = [*self.encoder.widths, "survived"]
-        profiles = usable(features).groupBy(*profile).agg(F.sum(WEIGHT).alias(WEIGHT))
-        examples = split_weights(materialize(profiles))
-        count = examples.count()
-        if count == 0:
-            raise ValueError("no row has both a label and all numeric features to train on")
-        self._examples = materialize(
-            examples.repartition(_task_count(count), *profile, "part").sortWithinPartitions(
-                *profile, "part"
-            )
+    @classmethod
+    def of(cls, features: DataFrame, max_bins: int = DEFAULT_FOREST.max_bins) -> "TrainingSet":
+        """Learn bins and categories from the usable rows of a feature table, and count those."""
+        bins = Bins.learn(usable(features), CONTINUOUS, max_bins)
+        profiles = count_profiles(features, bins)
+        encoder, examples = concurrently(
+            features.sparkSession,
+            partial(Encoder.learn, profiles, CATEGORICAL, NUMERIC, WEIGHT),
+            partial(_lay_out, profiles),
         )
+        return cls(bins, encoder, examples)
+
+    def without(self, feature: str) -> "TrainingSet":
+        """The same examples, and so the same bootstrap draws, with one feature hidden."""
+        return TrainingSet(self.bins, self.encoder.without(feature), self.examples)
 
     def fit(self, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
         """Grow a forest."""
@@ -120,34 +148,46 @@ class TrainingSet:
             seed=settings.seed,
             cacheNodeIds=True,
         )
-        vectors = _with_vectors(self._examples, self.encoder)
+        vectors = _with_vectors(self.examples, self.encoder)
         fitted = classifier.fit(vectors.withMetadata("survived", _TWO_LABELS))
         # A copy has no training summary, which would drag the session into every scoring task.
-        return Forest(self.encoder, fitted.copy())
+        return Forest(self.bins, self.encoder, fitted.copy())
+
+
+def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
+    """Grow a forest on the usable rows of a feature table."""
+    return TrainingSet.of(features, settings.max_bins).fit(settings)
 
 
-def usable(features: DataFrame) -> DataFrame:
-    """The rows that a model can learn from or be judged on: labelled, and lacking no number."""
-    return features.where(F.col("survived").isin(0, 1)).dropna(subset=NUMERIC)
+def count_profiles(features: DataFrame, bins: Bins) -> DataFrame:
+    """The distinct usable rows after binning, each with the number of rows as its ``weight``."""
+    alike = bins.apply(usable(features)).groupBy(*CATEGORICAL, *NUMERIC, "survived")
+    return materialize(alike.agg(F.count("*").alias(WEIGHT)))
 
 
-def split_weights(profiles: DataFrame) -> DataFrame:
+def split_weights(profiles: DataFrame, max_weight: int) -> DataFrame:
     """Divide each row's weight, in whole numbers and without loss, among numbered ``part`` rows."""
-    parts = F.least(F.col(WEIGHT), F.lit(EXAMPLES_PER_PROFILE))
+    parts = whole_quotient(F.col(WEIGHT) + (max_weight - 1), F.lit(max_weight))
     return profiles.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn(
         WEIGHT, whole_quotient(F.col(WEIGHT) + F.col("part"), parts)
     )
 
 
-def _with_vectors(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add ``features`` as an MLlib vector whose one-hot entries are marked as two-valued."""
-    width = sum(encoder.widths.values())
-    attributes = {"num_attrs": width}
-    if one_hot_width := width - len(encoder.numeric):
-        attributes["attrs"] = {"binary": [{"idx": entry} for entry in range(one_hot_width)]}
-    vectors = encoder.assemble(rows).withColumn("features", array_to_vector(F.col("features")))
-    return vectors.withMetadata("features", {"ml_attr": attributes})
+def _lay_out(profiles: DataFrame) -> DataFrame:
+    """Turn profiles into evenly spread examples.
 
+    MLlib draws its samples by partition and position. Here both follow from the rows' values
+    alone, so the same rows give the same forest on any cluster and after any lost executor.
+    """
+    distinct, rows = profiles.agg(F.count("*"), F.sum(WEIGHT)).first()
+    if distinct == 0:
+        raise ValueError("no row has both a label and all numeric features to train on")
+    tasks = _TASK_MULTIPLE * math.ceil(distinct / (_EXAMPLES_PER_TASK * _TASK_MULTIPLE))
+    examples = split_weights(profiles, math.ceil(rows / BOOTSTRAP_UNITS))
+    spread = examples.repartition(min(tasks, _MAX_TASKS), *examples.columns)
+    return materialize(spread.sortWithinPartitions(*examples.columns))
 
-def _task_count(rows: int) -> int:
-    return _TASK_MULTIPLE * max(1, math.ceil(rows / (_ROWS_PER_TASK * _TASK_MULTIPLE)))
+
+def _with_vectors(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add ``features`` as an MLlib vector, skipping rows that lack a number."""
+    return encoder.assemble(rows).withColumn("features", array_to_vector(F.col("features")))

@@ -9,18 +9,27 @@ from purser.settings import HOT_KEY_ROWS
 
 MAX_HOT_KEYS = 10_000
 
+# How often the probe expects to meet a key that is just hot. It then misses one of twice that
+# size with a chance below 1e-14.
+_SIGHTINGS = 100
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 
-    Only the ``MAX_HOT_KEYS`` largest are singled out. Any further key holds less than a
-    ten-thousandth of the rows and goes the ordinary way, with the same result.
+    Sizes are estimated from a thin probe of the keys, and only the ``MAX_HOT_KEYS`` largest are
+    singled out. That merely chooses a row's route: any other key, which holds less than a
+    ten-thousandth of the rows, goes the ordinary way with the same result.
     """
+    hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+    sightings = min(_SIGHTINGS, hot_rows)
     fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
     hottest = (
-        rows.groupBy(fingerprint.alias("fingerprint"))
+        rows.select(fingerprint.alias("fingerprint"))
+        .sample(sightings / hot_rows, seed=0)
+        .groupBy("fingerprint")
         .count()
-        .where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
+        .where(F.col("count") > sightings)
         .orderBy(F.desc("count"), "fingerprint")
         .take(MAX_HOT_KEYS)
     )

@@ -17,16 +17,18 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that holds all of its values."""
     is_header = F.col("line_no") == 1
     text = F.col("text")
-    width = F.coalesce(
-        *[
-            F.when(typed_value(text, data_type).isNotNull(), position)
-            for position, data_type in enumerate(_WIDENING_TYPES)
-        ]
+    width = (
+        F.when(text.isNull(), None)
+        .when(F.col("whole").between(-(2**31), 2**31 - 1), _WIDENING_TYPES.index("int"))
+        .when(F.col("whole").isNotNull(), _WIDENING_TYPES.index("bigint"))
+        .when(typed_value(text, "double").isNotNull(), _WIDENING_TYPES.index("double"))
+        .otherwise(_WIDENING_TYPES.index("string"))
     )
     fields = (
         lines.where(is_header | ~_is_blank_line())
         .select("file_name", "line_no", F.posexplode(raw_fields(F.col("line_text"))))
         .withColumn("text", field_text(F.col("col")))
+        .withColumn("whole", typed_value(text, "bigint"))
     )
     # With the heading as a key, the pass over all fields only aggregates numbers, by hashing.
     heading = F.when(is_header, F.coalesce(text, F.lit(""))).alias("heading")

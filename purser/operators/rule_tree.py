@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from purser.functions.arithmetic import WIDE_INTEGER, count_where, fraction_sort_key, sum_or_zero
+from purser.functions.arithmetic import WIDE_INTEGER, fraction_sort_key, sum_or_zero
+from purser.operators.features import CATEGORICAL, CONTINUOUS, NUMERIC, usable
 from purser.operators.running_totals import running_totals
 from purser.sources.tables import literal_table
 from purser.workspace import materialize
@@ -17,97 +18,81 @@ from purser.workspace import materialize
 # Products of three row counts must fit the 38 digits of a decimal.
 MAX_ROWS = 10**13
 
-_NODE_COLUMNS = {
-    "node_id": "int",
-    "depth": "int",
-    "total": "bigint",
-    "survivors": "bigint",
-    "feature": "string",
-    "category": "string",
-    "threshold": "double",
-}
-_COUNTS = ["total", "survivors"]
-
-
-def grow_rule_tree(
-    rows: DataFrame,
-    categorical: Sequence[str],
-    numeric: Sequence[str],
-    weight: str | None = None,
-    max_depth: int = 5,
-) -> DataFrame:
-    """The nodes of a tree over rows with ``survived`` 0 or 1 and no null number.
+_FEATURES = (*CATEGORICAL, *NUMERIC)
+_COUNTS = ("total", "survivors")
+_RULE_COLUMNS = {"feature": "string", "category": "string", "threshold": "double"}
+_NODE_COLUMNS = {"node_id": "int", "depth": "int", "total": "bigint", "survivors": "bigint"}
+
+
+def grow_rule_tree(features: DataFrame, max_depth: int = 5) -> DataFrame:
+    """The nodes of a tree over the usable rows of a feature table.
 
     Node n sends the rows that pass its test, 'feature = category' or 'feature <= threshold', to
-    node 2n and all others to 2n + 1. Each level takes one pass over the distinct rows, from which
-    only the winning test of each node is fetched.
+    node 2n and all others to 2n + 1. Each level is counted from the distinct rows, and only the
+    winning test of each node is fetched.
     """
-    features = [*categorical, *numeric]
-    profiles = materialize(
-        rows.groupBy(*features).agg(
-            count_where(F.lit(True), weight).alias("total"),
-            count_where(F.col("survived") == 1, weight).alias("survivors"),
-        )
-    )
-    total, survivors = profiles.agg(*map(sum_or_zero, _COUNTS)).first()
+    counts = [F.count("*").alias("total"), F.sum("survived").alias("survivors")]
+    distinct = materialize(usable(features).groupBy(*_FEATURES).agg(*counts))
+    total, survivors = distinct.agg(*map(sum_or_zero, _COUNTS)).first()
     if total > MAX_ROWS:
         raise ValueError(f"impurities are exact for up to {MAX_ROWS} rows, not for {total}")
     sizes = {1: (total, survivors)} if total else {}
-    rules = {}
-    paths = {node: F.lit(True) for node in sizes}
-    for _ in range(max_depth):
-        if not paths:
+    tests = {}
+    for depth in range(max_depth):
+        routed = distinct.withColumn("node_id", _descend(tests, depth)).dropna(subset="node_id")
+        winners = _best_tests(_value_counts(routed)).collect()
+        if not winners:
             break
-        children = {}
-        for test in _best_tests(_route(profiles, paths), categorical, numeric).collect():
-            node, passes = test.node_id, _passes(test)
-            rules[node] = (test.feature, test.category, test.threshold)
-            sizes[2 * node], sizes[2 * node + 1] = test.passing, test.failing
-            children[2 * node], children[2 * node + 1] = paths[node] & passes, paths[node] & ~passes
-        paths = children
+        for test in winners:
+            tests[test.node_id] = test
+            sizes[2 * test.node_id], sizes[2 * test.node_id + 1] = test.passing, test.failing
+    rules = {node: [test[name] for name in _RULE_COLUMNS] for node, test in tests.items()}
     nodes = [
-        (node, node.bit_length() - 1, *sizes[node], *rules.get(node, (None, None, None)))
+        (node, node.bit_length() - 1, *sizes[node], *rules.get(node, [None] * len(_RULE_COLUMNS)))
         for node in sorted(sizes)
     ]
-    return literal_table(rows.sparkSession, nodes, _NODE_COLUMNS)
-
+    return literal_table(features.sparkSession, nodes, _NODE_COLUMNS | _RULE_COLUMNS)
 
-def _passes(test: Row) -> Column:
-    if test.category is None:
-        return F.col(test.feature) <= test.threshold
-    return F.col(test.feature).eqNullSafe(test.category)
 
+def _descend(tests: Mapping[int, Row], levels: int, node: int = 1) -> Column:
+    """The node that a row reaches so many levels further down; null if it meets a leaf first."""
+    if levels == 0:
+        return F.lit(node)
+    if node not in tests:
+        return F.lit(None)
+    test = tests[node]
+    value = F.col(test.feature)
+    passes = value <= test.threshold if test.category is None else value == test.category
+    passed, failed = (_descend(tests, levels - 1, child) for child in (2 * node, 2 * node + 1))
+    return F.when(passes, passed).otherwise(failed)
 
-def _route(profiles: DataFrame, paths: Mapping[int, Column]) -> DataFrame:
-    """The rows that reach any of the nodes, with its ``node_id``."""
-    node_id = F.coalesce(*[F.when(path, node) for node, path in paths.items()])
-    return profiles.withColumn("node_id", node_id).where(F.col("node_id").isNotNull())
 
+def _value_counts(routed: DataFrame) -> DataFrame:
+    """Rows and survivors per node, feature and value, which is a category or a threshold.
 
-def _value_counts(
-    routed: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
-) -> DataFrame:
-    """Rows and survivors per node, feature and value, which is a category or a threshold."""
-    ids = ["node_id", *_COUNTS]
-    numbers = routed.withColumns({name: F.col(name).cast("double") for name in numeric})
+    Features with few values are counted together first, so that only those counts are unpivoted.
+    """
     sums = [F.sum(name).alias(name) for name in _COUNTS]
-    categories, thresholds = (
-        numbers.unpivot(ids, list(features), "feature", value)
-        .groupBy("node_id", "feature", value)
-        .agg(*sums)
-        for features, value in ((categorical, "category"), (numeric, "threshold"))
-    )
-    return categories.unionByName(thresholds, allowMissingColumns=True)
+    discrete = [name for name in _FEATURES if name not in CONTINUOUS]
+    combinations = routed.groupBy("node_id", *discrete).agg(*sums)
+    values = _unpivot(combinations, discrete).unionByName(_unpivot(routed, CONTINUOUS))
+    return values.groupBy("node_id", *_RULE_COLUMNS).agg(*sums)
+
+
+def _unpivot(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    cells = [
+        f"'{name}', {name}, double(NULL)"
+        if name in CATEGORICAL
+        else f"'{name}', string(NULL), double({name})"
+        for name in features
+    ]
+    stacked = F.expr(f"stack({len(features)}, {', '.join(cells)})")
+    return rows.select("node_id", *_COUNTS, stacked.alias(*_RULE_COLUMNS))
 
 
-def _best_tests(routed: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+def _best_tests(counts: DataFrame) -> DataFrame:
     """For each node that some test makes purer, the best test and the sizes of its two sides."""
-    cumulated = running_totals(
-        _value_counts(routed, categorical, numeric),
-        ["node_id", "feature"],
-        ["threshold", "category"],
-        _COUNTS,
-    )
+    cumulated = running_totals(counts, ["node_id", "feature"], ["threshold", "category"], _COUNTS)
     is_number = F.col("threshold").isNotNull()
     passing = [
         F.when(is_number, F.col(f"{name}_so_far")).otherwise(F.col(name)) for name in _COUNTS
@@ -125,10 +110,8 @@ def _best_tests(routed: DataFrame, categorical: Sequence[str], numeric: Sequence
     )
     test = F.struct(
         impurity.alias("impurity"),
-        F.array_position(F.lit([*categorical, *numeric]), F.col("feature")).alias("precedence"),
-        "category",
-        "threshold",
-        "feature",
+        F.array_position(F.lit(list(_FEATURES)), F.col("feature")).alias("precedence"),
+        *_RULE_COLUMNS,
         F.array(*passing).alias("passing"),
         F.array(*failing).alias("failing"),
     )

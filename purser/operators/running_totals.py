@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.operators.hot_keys import hot_key_test
-from purser.workspace import materialize
+from purser.workspace import is_one_partition, materialize
 
 Order = Sequence[Column | str]
 
@@ -20,7 +20,7 @@ def running_totals(
     by a window. A window would put a hot group in one task, so those are cut into ranges instead.
     """
     rows = materialize(rows)
-    is_hot = hot_key_test(rows, keys)
+    is_hot = None if is_one_partition(rows) else hot_key_test(rows, keys)
     if is_hot is None:
         return running_totals_by_window(rows, keys, order, amounts)
     ordinary = running_totals_by_window(rows.where(~is_hot), keys, order, amounts)

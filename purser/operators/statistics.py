@@ -1,43 +1,46 @@
-"""Medians, quantiles and modes.
-
-Where an operator takes ``weight``, that column says how many rows each row stands for.
-"""
+"""Medians, quantiles and modes."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.arithmetic import count_where, sum_or_zero
-from purser.operators.running_totals import running_totals
+from purser.functions.arithmetic import sum_or_zero
+from purser.operators.running_totals import running_totals, running_totals_by_window
 
 # One task merges all sketches of a group, so at most this many tasks should build one.
 MAX_SKETCHES = 10_000
 
 
+def median_of(column: str) -> Column:
+    """Aggregate over the running totals of a ``value_count`` per value: the lower median."""
+    past_middle = F.col("value_count_so_far") * 2 >= F.col("value_count_in_group")
+    return F.min(F.when(past_middle, F.col(column)))
+
+
+def mode_of(column: str) -> Column:
+    """Aggregate over a ``value_count`` per value: the commonest, the smallest on a tie."""
+    return F.min_by(column, F.struct(-F.col("value_count"), column))
+
+
 def exact_medians(
     rows: DataFrame,
     keys: Sequence[str],
     column: str,
-    weight: str | None = None,
     tallies: Mapping[str, Column] | None = None,
+    may_be_hot: bool = True,
 ) -> DataFrame:
     """Per group, the ``value_count`` of non-null values and their exact lower ``median``.
 
     Only one row per distinct value is shuffled. ``tallies`` are further counts or sums to take
-    in the same pass.
+    in the same pass. A caller that has set the hot groups aside can spare the search for them.
     """
-    tallies = {"value_count": count_where(F.col(column).isNotNull(), weight), **(tallies or {})}
+    tallies = {"value_count": F.count(column), **(tallies or {})}
     counts = rows.groupBy(*keys, column).agg(*[tallies[name].alias(name) for name in tallies])
-    past_middle = F.col("value_count_so_far") * 2 >= F.col("value_count_in_group")
-    return (
-        running_totals(counts, keys, [column], ["value_count"])
-        .groupBy(*keys)
-        .agg(
-            *[sum_or_zero(name).alias(name) for name in tallies],
-            F.min(F.when(past_middle, F.col(column))).alias("median"),
-        )
-    )
+    cumulate = running_totals if may_be_hot else running_totals_by_window
+    cumulated = cumulate(counts, keys, [column], ["value_count"])
+    sums = [sum_or_zero(name).alias(name) for name in tallies]
+    return cumulated.groupBy(*keys).agg(*sums, median_of(column).alias("median"))
 
 
 def approx_quantiles(
@@ -65,11 +68,9 @@ def approx_medians(
     )
 
 
-def most_common(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+def most_common(rows: DataFrame, column: str) -> DataFrame:
     """One row: the ``value_count`` of non-null values and their ``mode``, the smallest on a tie."""
-    is_known = F.col(column).isNotNull()
-    counts = rows.where(is_known).groupBy(column).agg(count_where(is_known, weight).alias("rows"))
+    counts = rows.groupBy(column).agg(F.count(column).alias("value_count"))
     return counts.agg(
-        sum_or_zero("rows").alias("value_count"),
-        F.min_by(column, F.struct(-F.col("rows"), column)).alias("mode"),
+        sum_or_zero("value_count").alias("value_count"), mode_of(column).alias("mode")
     )

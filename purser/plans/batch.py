@@ -1,51 +1,16 @@
-"""The whole batch, from two CSV manifests to a submission."""
-
-from typing import NamedTuple
+"""The whole batch, from delivered CSV manifests to a submission."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purser.operators.forest import DEFAULT_FOREST, ForestSettings
-from purser.operators.model import SurvivalModel
 from purser.plans import stages
-from purser.reporting import log_table
-from purser.sources.manifests import Manifests, lay_out_files, read_manifests
 from purser.sources.tables import read_table
-from purser.sources.versions import publish_table
 from purser.workspace import job_folder
 
 
-class BatchResult(NamedTuple):
-    """What a batch run delivers; all of it is also stored in the output folder."""
-
-    exploration: DataFrame
-    quality: DataFrame
-    model: SurvivalModel
-    submission: DataFrame
-
-
-def run_batch(
-    manifests: Manifests, output_dir: str, settings: ForestSettings = DEFAULT_FOREST
-) -> BatchResult:
-    """Inspect, explore, train, evaluate, refit, score and write. A failed stage stops the rest.
-
-    The submission comes last and replaces the earlier one only when complete, so a run that
-    stopped can simply be started again.
-    """
-    # Several stages read the labelled rows; as Parquet they are parsed once and read by column.
-    labelled = publish_table(manifests.train, f"{output_dir}/labelled")
-    log_table("Manifests", stages.inspect(Manifests(labelled, manifests.test)))
-    figures = stages.report_exploration(labelled, output_dir)
-    exploration = publish_table(figures, f"{output_dir}/exploration")
-    model, quality = stages.train(labelled, output_dir, settings)
-    quality = publish_table(quality, f"{output_dir}/quality")
-    submission = stages.submit(model, manifests.test, output_dir)
-    return BatchResult(exploration, quality, model, submission)
-
-
 def end_to_end_batch_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the batch on the delivered CSV files and return the submission's rows."""
+    """Load, explore, train, evaluate, refit, score and write; returns the submission's rows."""
     folder = job_folder(spark, "batch", output_dir)
-    paths = lay_out_files(read_table(spark, data_dir, "manifest_lines"), f"{folder}/manifests")
-    return run_batch(read_manifests(spark, *paths), folder).submission
+    manifests = stages.load(read_table(spark, data_dir, "manifest_lines"), folder)
+    return stages.run_batch(manifests, folder).submission

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from purser.operators.line_checks import infer_column_types, quarantined_lines, route_lines
 from purser.operators.merging import latest_per_key, upsert
+from purser.plans import stages
 from purser.schemas import MANIFESTS, UPDATE_ORDER, ddl
 from purser.sources.incremental import IncrementalTable
-from purser.sources.manifests import lay_out_files, read_manifests
 from purser.sources.tables import read_table, read_test
 from purser.sources.versions import publish_table
-from purser.workspace import job_folder
+from purser.workspace import job_folder, on_all_cores
 
 _LAST_UPDATE = {"update_id": "bigint", "changed_at": "timestamp"}
 
@@ -42,14 +42,13 @@ def load_manifest_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Lay the delivered lines out as CSV files and read both manifests into typed rows."""
-    folder = job_folder(spark, "load", output_dir)
-    paths = lay_out_files(read_table(spark, data_dir, "manifest_lines"), f"{folder}/manifests")
-    return read_manifests(spark, *paths).stacked()
+    lines = read_table(spark, data_dir, "manifest_lines")
+    return stages.load(lines, job_folder(spark, "load", output_dir)).stacked()
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each delivered file, to show where deliveries drift apart."""
-    return infer_column_types(read_table(spark, data_dir, "manifest_lines"))
+    return infer_column_types(on_all_cores(read_table(spark, data_dir, "manifest_lines")))
 
 
 def validate_manifest_lines(
@@ -59,7 +58,7 @@ def validate_manifest_lines(
 
     Returns the quarantine. ``line_checks.sound_rows`` gives the typed tables.
     """
-    routed = route_lines(read_table(spark, data_dir, "manifest_lines"))
+    routed = route_lines(on_all_cores(read_table(spark, data_dir, "manifest_lines")))
     folder = job_folder(spark, "validate", output_dir)
     return quarantined_lines(publish_table(routed, f"{folder}/lines", "destination"))
 

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purser.operators import splits, validation
 from purser.operators.baseline import predict_by_group
-from purser.operators.features import CATEGORICAL, NUMERIC, WEIGHT, weighted_features
-from purser.operators.forest import ForestSettings, usable
+from purser.operators.features import build_features
+from purser.operators.fills import FillValues
+from purser.operators.forest import ForestSettings
 from purser.operators.model import SurvivalModel
 from purser.operators.rule_tree import grow_rule_tree
 from purser.plans import stages
 from purser.sources.tables import literal_table, read_test, read_train
 from purser.sources.versions import publish_table
-from purser.workspace import job_folder
+from purser.workspace import job_folder, on_all_cores
 
 SEARCH_GRID = tuple(
     ForestSettings(num_trees, max_depth) for num_trees in (20, 100) for max_depth in (5, 10)
@@ -54,7 +55,7 @@ def score_with_saved_forest(
     """Store the final model, load it again, and give votes, probability and label per passenger."""
     folder = f"{job_folder(spark, 'saved', output_dir)}/model"
     SurvivalModel.fit(read_train(spark, data_dir)).save(folder)
-    return SurvivalModel.load(spark, folder).score(read_test(spark, data_dir))
+    return SurvivalModel.load(spark, folder).score(on_all_cores(read_test(spark, data_dir)))
 
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +88,5 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFram
 
 def survival_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact decision tree of depth five, which explains survival as readable rules."""
-    features, _ = weighted_features(read_train(spark, data_dir))
-    return grow_rule_tree(usable(features), CATEGORICAL, NUMERIC, WEIGHT)
+    train = read_train(spark, data_dir)
+    return grow_rule_tree(build_features(train, FillValues.learn(train)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purser.operators import bookings, cohorts, columns, survival
 from purser.plans import stages
-from purser.reporting import log
+from purser.reporting import report
 from purser.sources.manifests import Manifests
 from purser.sources.tables import read_table, read_test, read_train, table_path
 from purser.workspace import job_folder
@@ -141,5 +141,5 @@ def _tallies(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
 
 def _look_up(cohort: cohorts.Cohort, passengers: DataFrame) -> DataFrame:
     members = cohort.members(passengers)
-    log.info("%s: %d matches", cohort.name, members.count())
+    report(f"{cohort.name}: {members.count()} matches")
     return members

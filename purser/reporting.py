@@ -1,6 +1,5 @@
-"""Readable progress reports, sent to the ``purser`` logger."""
+"""Readable reports on standard output. A report fetches only the few rows that it shows."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -8,11 +7,27 @@ from pyspark.sql import DataFrame
 
 from purser.concurrency import concurrently
 
-log = logging.getLogger("purser")
+
+def report(text: str) -> None:
+    """Print one paragraph of a job's report."""
+    print(text, end="\n\n", flush=True)
+
+
+def report_table(title: str, table: DataFrame, max_rows: int = 20) -> None:
+    """Print the first rows of a table."""
+    report(format_table(title, table, max_rows))
+
+
+def report_tables(tables: Mapping[str, DataFrame], max_rows: int = 20) -> None:
+    """Print several tables under their titles, fetched side by side and shown in order."""
+    spark = next(iter(tables.values())).sparkSession
+    steps = [partial(format_table, title, table, max_rows) for title, table in tables.items()]
+    for text in concurrently(spark, *steps):
+        report(text)
 
 
 def format_table(title: str, table: DataFrame, max_rows: int = 20) -> str:
-    """The first rows of a table as aligned text, values untruncated."""
+    """The first rows of a table as aligned text, untruncated and with stray spaces made visible."""
     rows = table.take(max_rows + 1)
     lines = [table.columns] + [[_cell(value) for value in row] for row in rows[:max_rows]]
     widths = [max(map(len, cells)) for cells in zip(*lines)]
@@ -23,19 +38,6 @@ def format_table(title: str, table: DataFrame, max_rows: int = 20) -> str:
     return "\n".join([title, *text])
 
 
-def log_table(title: str, table: DataFrame, max_rows: int = 20) -> None:
-    """Report the first rows of a table."""
-    log.info("%s", format_table(title, table, max_rows))
-
-
-def log_tables(tables: Mapping[str, DataFrame], max_rows: int = 20) -> None:
-    """Report several tables under their titles, fetched side by side and shown in order."""
-    spark = next(iter(tables.values())).sparkSession
-    steps = [partial(format_table, title, table, max_rows) for title, table in tables.items()]
-    for text in concurrently(spark, *steps):
-        log.info("%s", text)
-
-
 def _cell(value: object) -> str:
     if value is None:
         return "null"

@@ -32,4 +32,17 @@ def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them, partitioning and order included, on shared storage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # This moves no row. It tells the planner that a tiny result needs no further shuffles.
+    return stored.coalesce(1) if is_one_partition(stored) else stored
+
+
+def is_one_partition(stored: DataFrame) -> bool:
+    """Whether adaptive execution found materialized rows small enough for a single partition."""
+    return stored.rdd.getNumPartitions() <= 1
+
+
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Spread a table of few files before costly work per row. A large one is left where it is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() * 2 <= cores else stored
