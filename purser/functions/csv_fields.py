@@ -1,14 +1,25 @@
 """Strict checks on CSV text, for the faults that Spark's lenient reader and casts pass over."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Inner quotes are doubled and backslashes are ordinary. A runaway line must not stop a job.
+CSV_OPTIONS = {"escape": '"', "maxColumns": str(2**20)}
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def named_fields(line: Column, names: Iterable[str]) -> Column:
+    """A struct of a line's fields as text, and of ``misfit``: null if there is one for each name."""
+    schema = ", ".join(f"{name} string" for name in (*names, "misfit"))
+    return F.from_csv(line, schema, {**CSV_OPTIONS, "columnNameOfCorruptRecord": "misfit"})
+
+
 def raw_fields(line: Column) -> Column:
     """All fields of a line, however many, with their quotes still on."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))

@@ -12,6 +12,7 @@ from purser.functions.arithmetic import sum_or_zero
 from purser.operators.survival import survival_rate, tally
 
 SEARCHABLE = ("sex", "pclass", "age", "sibsp", "parch")
+_BITS = [(name, 1 << position) for position, name in enumerate(SEARCHABLE)]
 _COUNTS = ("total", "survivors", "label_count", "label_sum")
 
 
@@ -50,15 +51,18 @@ def run_searches(searches: DataFrame, passengers: DataFrame) -> DataFrame:
     equality join: one per accepted age.
     """
     terms = _search_terms(searches)
-    shape = [F.col(name).isNotNull() for name in SEARCHABLE]
     # Five searchable columns allow no more than 32 shapes.
-    shapes = terms.select(*shape).distinct().collect() or [[False] * len(SEARCHABLE)]
+    shapes = [bits for (bits,) in terms.select(_known_columns()).distinct().collect()]
+    shape = F.col("shape")
+    stated = [F.when(shape.bitwiseAND(bit) != 0, F.col(name)).alias(name) for name, bit in _BITS]
     sums = [sum_or_zero(name).alias(name) for name in _COUNTS]
     tallies = (
         tally(passengers, SEARCHABLE)
-        .select(F.explode(F.array(*map(_term_of_shape, shapes))).alias("term"), *_COUNTS)
-        .groupBy("term")
+        .withColumn("shape", F.explode(F.lit(shapes).cast("array<int>")))
+        .where(shape.bitwiseAND(_known_columns()) == shape)
+        .groupBy(*stated)
         .agg(*sums)
+        .select(F.struct(*SEARCHABLE).alias("term"), *_COUNTS)
     )
     term = F.when(F.col("can_match"), F.struct(*SEARCHABLE)).alias("term")
     return (
@@ -78,11 +82,6 @@ def _search_terms(searches: DataFrame) -> DataFrame:
     )
 
 
-def _term_of_shape(stated: Sequence[bool]) -> Column:
-    """The one search term of this shape that a passenger matches, null if there is none."""
-    known = [F.col(name).isNotNull() for name, is_stated in zip(SEARCHABLE, stated) if is_stated]
-    values = [
-        F.when(F.lit(is_stated), F.col(name)).alias(name)
-        for name, is_stated in zip(SEARCHABLE, stated)
-    ]
-    return F.when(reduce(and_, known, F.lit(True)), F.struct(*values))
+def _known_columns() -> Column:
+    """The searchable columns that are not null in a row, as a set of bits."""
+    return sum(F.when(F.col(name).isNotNull(), bit).otherwise(0) for name, bit in _BITS)

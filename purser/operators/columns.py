@@ -13,6 +13,8 @@ from purser.operators.statistics import MAX_SKETCHES
 # 2**14 registers give distinct counts a standard error of about 0.8%.
 _SKETCH_REGISTER_BITS = 14
 
+_DESCRIPTION = ("mean_value", "stddev_value", "min_number", "max_number", "min_text", "max_text")
+
 
 def overview(rows: DataFrame, table_name: str) -> DataFrame:
     """One row: the table's name, number of rows and columns, and schema."""
@@ -62,7 +64,8 @@ def missing_values(rows: DataFrame) -> DataFrame:
 
 def describe(rows: DataFrame) -> DataFrame:
     """Per column, its count and extremes, and for numbers their mean and sample deviation."""
-    return _one_row_each(rows, [_description(field) for field in rows.schema])
+    origins = rows.first() or [None] * len(rows.columns)
+    return _one_row_each(rows, list(map(_description, rows.schema, origins)))
 
 
 def approx_cardinalities(rows: DataFrame) -> DataFrame:
@@ -76,19 +79,17 @@ def approx_cardinalities(rows: DataFrame) -> DataFrame:
     return _one_row_each(rows.coalesce(MAX_SKETCHES), summaries)
 
 
-def _description(field: StructField) -> Column:
-    is_number = isinstance(field.dataType, NumericType)
-    number = (F.col(field.name) if is_number else F.lit(None)).cast("double")
-    text = (F.lit(None) if is_number else F.col(field.name)).cast("string")
-    return _summary(
-        field.name,
-        F.avg(number).alias("mean_value"),
-        F.stddev_samp(number).alias("stddev_value"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        F.min(text).alias("min_text"),
-        F.max(text).alias("max_text"),
-    )
+def _description(field: StructField, origin: object) -> Column:
+    name = field.name
+    numbers, texts = [F.lit(None).cast("double")] * 4, [F.lit(None).cast("string")] * 2
+    if isinstance(field.dataType, NumericType):
+        number = F.col(name).cast("double")
+        # Measured from one of its own values, a column of large, close numbers loses no digits.
+        deviation = F.stddev_samp(number - float(origin or 0))
+        numbers = [F.avg(number), deviation, F.min(number), F.max(number)]
+    else:
+        texts = [F.min(name).cast("string"), F.max(name).cast("string")]
+    return _summary(name, *[figure.alias(to) for figure, to in zip(numbers + texts, _DESCRIPTION)])
 
 
 def _summary(name: str, *figures: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.csv_fields import field_text, raw_fields, typed_value
+from purser.functions.csv_fields import field_text, named_fields, raw_fields, typed_value
 from purser.schemas import MANIFESTS
 
 QUARANTINE = "quarantine"
@@ -50,41 +50,42 @@ def route_lines(lines: DataFrame) -> DataFrame:
     Written partitioned by destination, the result makes all these tables in one pass.
     """
     columns = MANIFESTS["train"]
-    numbers = [name for name in columns if columns[name] != "string"]
-    texts = {name: F.col(f"{name}_text") for name in columns}
-    bad_number = F.coalesce(
-        *[F.when(texts[name].isNotNull() & F.col(name).isNull(), name) for name in numbers]
-    )
-    is_skipped = (F.col("line_no") == 1) | _is_blank_line()
-    reason = (
-        F.when(is_skipped, None)
-        .when(F.size("fields") != len(columns), "field_count")
+    is_train = F.col("dataset") == "train"
+    # An empty field in front lines the details of a test line up with those of a train line.
+    aligned = F.concat(F.when(is_train, "").otherwise(","), "line_text")
+    texts = {name: F.col("fields")[name] for name in columns}
+    first, second = texts["passenger_id"], texts["survived"]
+    texts["passenger_id"] = F.when(is_train, first).otherwise(second)
+    texts["survived"] = F.when(is_train, second)
+    unreadable = [
+        F.when(F.col(name).isNull() & texts[name].isNotNull(), name)
+        for name in columns
+        if columns[name] != "string"
+    ]
+    finding = (
+        F.when((F.col("line_no") == 1) | _is_blank_line(), SKIPPED)
+        .when(F.col("fields.misfit").isNotNull(), "field_count")
         .when(texts["passenger_id"].isNull(), "missing_id")
-        .when(bad_number.isNotNull(), "bad_number")
+        .when(F.col("bad_column").isNotNull(), "bad_number")
     )
     checked = (
-        lines.withColumn("fields", _labelled_fields())
-        .withColumns(
-            {
-                f"{name}_text": field_text(F.get("fields", position))
-                for position, name in enumerate(columns)
-            }
-        )
+        lines.withColumn("fields", named_fields(aligned, columns))
         .withColumns({name: typed_value(texts[name], columns[name]) for name in columns})
-        .withColumn("reason", reason)
+        .withColumn("bad_column", F.coalesce(*unreadable))
+        .withColumn("finding", finding)
     )
-    is_faulty = F.col("reason").isNotNull()
-    destination = F.when(is_skipped, SKIPPED).when(is_faulty, QUARANTINE)
+    is_sound, is_faulty = F.col("finding").isNull(), F.col("finding") != SKIPPED
+    destination = F.when(is_sound, F.col("dataset")).when(is_faulty, QUARANTINE).otherwise(SKIPPED)
     return checked.select(
         "line_id",
         "dataset",
         "file_name",
         "line_no",
-        *[F.when(~is_skipped & ~is_faulty, F.col(name)).alias(name) for name in columns],
+        *[F.when(is_sound, F.col(name)).alias(name) for name in columns],
         F.when(is_faulty, F.col("line_text")).alias("line_text"),
-        "reason",
-        F.when(F.col("reason") == "bad_number", bad_number).alias("bad_column"),
-        destination.otherwise(F.col("dataset")).alias("destination"),
+        F.when(is_faulty, F.col("finding")).alias("reason"),
+        F.when(F.col("finding") == "bad_number", F.col("bad_column")).alias("bad_column"),
+        destination.alias("destination"),
     )
 
 
@@ -112,12 +113,3 @@ def account_for_files(routed: DataFrame) -> DataFrame:
 
 def _is_blank_line() -> Column:
     return F.trim("line_text") == ""
-
-
-def _labelled_fields() -> Column:
-    """A line's fields in the layout of the train manifest: test lines get an empty label."""
-    fields = raw_fields(F.col("line_text"))
-    label_position = list(MANIFESTS["train"]).index("survived") + 1
-    return F.when(F.col("dataset") == "train", fields).otherwise(
-        F.array_insert(fields, label_position, F.lit(""))
-    )

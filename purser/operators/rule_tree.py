@@ -6,7 +6,7 @@ candidate and impurities are compared as fractions, so the rules follow from the
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from purser.functions.arithmetic import WIDE_INTEGER, fraction_sort_key, sum_or_zero
@@ -18,8 +18,12 @@ from purser.workspace import materialize
 # Products of three row counts must fit the 38 digits of a decimal.
 MAX_ROWS = 10**13
 
+# Steps that are far coarser than the rounding error of an impurity, and yet part most tests.
+_IMPURITY_STEPS = 2**40
+
 _FEATURES = (*CATEGORICAL, *NUMERIC)
 _COUNTS = ("total", "survivors")
+_SIDES = ("passing_total", "passing_survivors", "failing_total", "failing_survivors")
 _RULE_COLUMNS = {"feature": "string", "category": "string", "threshold": "double"}
 _NODE_COLUMNS = {"node_id": "int", "depth": "int", "total": "bigint", "survivors": "bigint"}
 
@@ -40,12 +44,13 @@ def grow_rule_tree(features: DataFrame, max_depth: int = 5) -> DataFrame:
     tests = {}
     for depth in range(max_depth):
         routed = distinct.withColumn("node_id", _descend(tests, depth)).dropna(subset="node_id")
-        winners = _best_tests(_value_counts(routed)).collect()
+        winners = _best_tests(_contenders(_candidates(_value_counts(routed)))).collect()
         if not winners:
             break
         for test in winners:
             tests[test.node_id] = test
-            sizes[2 * test.node_id], sizes[2 * test.node_id + 1] = test.passing, test.failing
+            sizes[2 * test.node_id] = test.passing_total, test.passing_survivors
+            sizes[2 * test.node_id + 1] = test.failing_total, test.failing_survivors
     rules = {node: [test[name] for name in _RULE_COLUMNS] for node, test in tests.items()}
     nodes = [
         (node, node.bit_length() - 1, *sizes[node], *rules.get(node, [None] * len(_RULE_COLUMNS)))
@@ -90,34 +95,51 @@ def _unpivot(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select("node_id", *_COUNTS, stacked.alias(*_RULE_COLUMNS))
 
 
-def _best_tests(counts: DataFrame) -> DataFrame:
-    """For each node that some test makes purer, the best test and the sizes of its two sides."""
+def _candidates(counts: DataFrame) -> DataFrame:
+    """Every test that divides a node's rows, with the rows and survivors on its two sides."""
     cumulated = running_totals(counts, ["node_id", "feature"], ["threshold", "category"], _COUNTS)
     is_number = F.col("threshold").isNotNull()
     passing = [
         F.when(is_number, F.col(f"{name}_so_far")).otherwise(F.col(name)) for name in _COUNTS
     ]
     failing = [F.col(f"{name}_in_group") - count for name, count in zip(_COUNTS, passing)]
-    (left, left_alive), (right, right_alive) = (
-        [count.cast(WIDE_INTEGER) for count in side] for side in (passing, failing)
-    )
-    # Impurity falls exactly when both sides have rows and their survival rates differ.
-    is_purer = left_alive * right != right_alive * left
-    # Row-weighted Gini impurity, less a factor that is the same throughout a node.
-    impurity = fraction_sort_key(
-        left_alive * (left - left_alive) * right + right_alive * (right - right_alive) * left,
-        left * right,
+    return (
+        cumulated.withColumns(dict(zip(_SIDES, passing + failing)))
+        .where((is_number | F.col("category").isNotNull()) & (F.col("failing_total") > 0))
+        .select("node_id", *_RULE_COLUMNS, *_SIDES)
     )
+
+
+def _contenders(candidates: DataFrame) -> DataFrame:
+    """The tests that doubles cannot tell from their node's best, which spares most exact sums.
+
+    Rounding may carry the best test one step up, so the two lowest steps stay. Spark applies a
+    limit on a rank within every task before it shuffles, so no task gets all tests of a node.
+    """
+    numerator, denominator = _impurity(*[F.col(name).cast("double") for name in _SIDES])
+    rows = F.col("passing_total") + F.col("failing_total")
+    step = F.floor(F.try_divide(numerator, denominator * rows) * _IMPURITY_STEPS)
+    rank = F.dense_rank().over(Window.partitionBy("node_id").orderBy(step))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= 2)
+
+
+def _best_tests(contenders: DataFrame) -> DataFrame:
+    """For each node that some test makes purer, the best test by exact comparison."""
+    left, left_alive, right, right_alive = (F.col(name).cast(WIDE_INTEGER) for name in _SIDES)
     test = F.struct(
-        impurity.alias("impurity"),
+        fraction_sort_key(*_impurity(left, left_alive, right, right_alive)).alias("impurity"),
         F.array_position(F.lit(list(_FEATURES)), F.col("feature")).alias("precedence"),
         *_RULE_COLUMNS,
-        F.array(*passing).alias("passing"),
-        F.array(*failing).alias("failing"),
-    )
-    return (
-        cumulated.where((is_number | F.col("category").isNotNull()) & is_purer)
-        .groupBy("node_id")
-        .agg(F.min(test).alias("test"))
-        .select("node_id", "test.*")
+        *_SIDES,
     )
+    best = contenders.groupBy("node_id").agg(F.min(test).alias("test")).select("node_id", "test.*")
+    # Impurity falls exactly when the two sides differ in their survival rates.
+    return best.where(left_alive * right != right_alive * left)
+
+
+def _impurity(
+    left: Column, left_alive: Column, right: Column, right_alive: Column
+) -> tuple[Column, Column]:
+    """Row-weighted Gini impurity as a fraction, less a factor that is the same within a node."""
+    mixed = left_alive * (left - left_alive) * right + right_alive * (right - right_alive) * left
+    return mixed, left * right

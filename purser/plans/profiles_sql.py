@@ -40,9 +40,10 @@ FROM passengers_train"""
 DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS column_name, count(number) + count(text) AS value_count,
-       avg(number) AS mean_value, stddev_samp(number) AS stddev_value, min(number) AS min_number,
+       avg(number) AS mean_value, stddev_samp(excess) AS stddev_value, min(number) AS min_number,
        max(number) AS max_number, min(text) AS min_text, max(text) AS max_text
 FROM (SELECT {"NULL" if data_type == "string" else name}::DOUBLE AS number,
+             number - min(number) OVER () AS excess,
              {name if data_type == "string" else "NULL"}::VARCHAR AS text
       FROM passengers_train)"""
     for name, data_type in _COLUMNS.items()

@@ -1,14 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from purser.schemas import TABLES
 
@@ -35,6 +36,35 @@ def deliver(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def deliver_tables(data_dir: Path, tables: Mapping[str, Sequence[Mapping]], files: int = 1) -> str:
+    """Deal the rows of each table out to some files; returns the data folder."""
+    for name, rows in tables.items():
+        for number in range(files):
+            deliver(data_dir, name, rows[number::files])
+    return str(data_dir)
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(sql: str, data_dir: str | Path, **results: DataFrame) -> pa.Table:
     """A DuckDB query over the input tables of a folder and over named Spark results."""
     with duckdb.connect() as connection:
