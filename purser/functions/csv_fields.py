@@ -15,7 +15,7 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 
 
 def named_fields(line: Column, names: Iterable[str]) -> Column:
-    """A struct of a line's fields as text, and of ``misfit``: null if there is one for each name."""
+    """A struct of a line's fields as text, with a ``misfit`` if there are more or fewer."""
     schema = ", ".join(f"{name} string" for name in (*names, "misfit"))
     return F.from_csv(line, schema, {**CSV_OPTIONS, "columnNameOfCorruptRecord": "misfit"})
 

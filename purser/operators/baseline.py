@@ -9,9 +9,13 @@ from purser.operators.lookup import Lookup
 from purser.operators.survival import survival_rate, tally
 from purser.workspace import materialize
 
+BASELINE_GROUPING = ("pclass", "sex")
 
-def predict_by_group(passengers: DataFrame, labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``survival_rate`` of each passenger's group and its majority label ``survived``.
+
+def predict_by_group(
+    passengers: DataFrame, labelled: DataFrame, keys: Sequence[str] = BASELINE_GROUPING
+) -> DataFrame:
+    """Add the ``survival_rate`` of each passenger's group and its ``majority`` label.
 
     A passenger with a null key, or whose group has no known outcome, takes the overall rate.
     """
@@ -21,5 +25,5 @@ def predict_by_group(passengers: DataFrame, labelled: DataFrame, keys: Sequence[
     return (
         Lookup(tallies.select(*keys, survival_rate()), keys)
         .join(passengers)
-        .withColumns({"survival_rate": rate, "survived": F.when(rate > 0.5, 1).otherwise(0)})
+        .withColumns({"survival_rate": rate, "majority": F.when(rate > 0.5, 1).otherwise(0)})
     )

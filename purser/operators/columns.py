@@ -65,7 +65,7 @@ def missing_values(rows: DataFrame) -> DataFrame:
 def describe(rows: DataFrame) -> DataFrame:
     """Per column, its count and extremes, and for numbers their mean and sample deviation."""
     origins = rows.first() or [None] * len(rows.columns)
-    return _one_row_each(rows, list(map(_description, rows.schema, origins)))
+    return one_row_each(rows, list(map(_description, rows.schema, origins)))
 
 
 def approx_cardinalities(rows: DataFrame) -> DataFrame:
@@ -76,7 +76,12 @@ def approx_cardinalities(rows: DataFrame) -> DataFrame:
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_REGISTER_BITS))
         summaries.append(_summary(name, estimate.alias("distinct_estimate")))
-    return _one_row_each(rows.coalesce(MAX_SKETCHES), summaries)
+    return one_row_each(rows.coalesce(MAX_SKETCHES), summaries)
+
+
+def one_row_each(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
+    """Compute structs of aggregates, all of one type, in a single pass and make each a row."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def _description(field: StructField, origin: object) -> Column:
@@ -94,7 +99,3 @@ def _description(field: StructField, origin: object) -> Column:
 
 def _summary(name: str, *figures: Column) -> Column:
     return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("value_count"), *figures)
-
-
-def _one_row_each(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

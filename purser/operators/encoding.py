@@ -92,30 +92,44 @@ class Encoder:
         one_hot_widths = {feature: known.size for feature, known in self.categorical.items()}
         return {**one_hot_widths, **dict.fromkeys(self.numeric, 1)}
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns of an indexed row that its vector follows from."""
+        return [*[f"{feature}_index" for feature in self.categorical], *self.numeric]
+
     def without(self, feature: str) -> "Encoder":
         """The same encoder less one feature."""
         categorical = {name: known for name, known in self.categorical.items() if name != feature}
         numeric = tuple(name for name in self.numeric if name != feature)
         return replace(self, categorical=categorical, numeric=numeric)
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``{feature}_index`` and the one-hot array ``{feature}_vec``.
-
-        A null or unseen category gets the index after the last, and so a vector of zeros.
-        """
-        indexes, vectors = {}, {}
+    def index(self, rows: DataFrame) -> DataFrame:
+        """Add ``{feature}_index``. A null or unseen category gets the index after the last."""
+        indexes = {}
         for feature, known in self.categorical.items():
             rows, index = known.find(rows, feature)
             indexes[f"{feature}_index"] = F.coalesce(index, F.lit(known.size)).cast("int")
-            vectors[f"{feature}_vec"] = _one_hot(F.col(f"{feature}_index"), known.size)
-        return rows.withColumns(indexes).withColumns(vectors)
+        return rows.withColumns(indexes)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the indexes and the one-hot arrays ``{feature}_vec``, all zeros where unseen."""
+        return self.index(rows).withColumns(self._one_hot_arrays())
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the whole vector as the array ``features``, skipping rows that lack a number."""
-        numbers = F.array(*[F.col(name).cast("double") for name in self.numeric])
-        vector = F.concat(*[f"{feature}_vec" for feature in self.categorical], numbers)
         complete = rows.dropna(subset=self.numeric)
-        return self.encode(complete).select(*rows.columns, vector.alias("features"))
+        return self.index(complete).select(*rows.columns, self.vector().alias("features"))
+
+    def vector(self) -> Column:
+        """The whole vector of an indexed row, as an array."""
+        numbers = F.array(*[F.col(name).cast("double") for name in self.numeric])
+        return F.concat(*self._one_hot_arrays().values(), numbers)
+
+    def _one_hot_arrays(self) -> dict[str, Column]:
+        return {
+            f"{feature}_vec": _one_hot(F.col(f"{feature}_index"), known.size)
+            for feature, known in self.categorical.items()
+        }
 
 
 def _joined(indexes: DataFrame, feature: str) -> _JoinedCategories:

@@ -75,27 +75,3 @@ def incomplete_rows(features: DataFrame, numeric: Sequence[str] = NUMERIC) -> Da
     """The rows that no model can score, with ``null_features`` naming the numbers they lack."""
     lacking = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in numeric])
     return features.withColumn("null_features", lacking).where(F.col("null_features") != "")
-
-
-def standardize(rows: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``{column}_scaled``: the distance from the training mean in standard deviations.
-
-    Nulls stay null, and a column that does not vary in training scales to 0.
-    """
-    moments = training.agg(
-        *[
-            F.struct(
-                F.avg(name).alias("mean"),
-                # Merging partial results can leave a constant column a deviation just above 0.
-                F.when(F.min(name) < F.max(name), F.stddev_samp(name)).alias("deviation"),
-            )
-            for name in columns
-        ]
-    ).first()
-    scaled = {}
-    for name, (mean, deviation) in zip(columns, moments):
-        value = F.col(name)
-        scaled[f"{name}_scaled"] = (
-            (value - mean) / deviation if deviation else F.when(value.isNotNull(), 0.0)
-        )
-    return rows.withColumns(scaled)

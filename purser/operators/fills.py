@@ -1,6 +1,7 @@
 """Fill values for missing ages, fares and ports: learned from one table, applied to any other."""
 
 from functools import cached_property, partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,19 +88,21 @@ def with_filled_age(passengers: DataFrame, medians: DataFrame) -> DataFrame:
 def exact_statistics(passengers: DataFrame) -> DataFrame:
     """One 'age' row per class and sex, one 'fare' row and one 'embarked' row.
 
-    All come from a single shuffle of counts per distinct value.
+    All come from a single scan and a single shuffle of counts per distinct value.
     """
-    values = _by_statistic(
-        age=passengers.select(*AGE_GROUPING, F.col("age").alias("number")),
-        fare=passengers.select(F.col("fare").alias("number")),
-        embarked=passengers.select(F.col("embarked").alias("text")),
-    )
-    # Rows without a value count for nothing, but give an empty table its two overall rows.
-    overall = literal_table(values.sparkSession, [["fare"], ["embarked"]], {"statistic": "string"})
+    groupings = {"age": [*AGE_GROUPING, "age"], "fare": ["fare"], "embarked": ["embarked"]}
+    statistic = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in groupings])
+    has_value = F.col("number").isNotNull() | F.col("text").isNotNull()
+    # A passenger without values counts for nothing, but gives an empty table its overall rows.
+    nobody = literal_table(passengers.sparkSession, [[None]], {"fare": "double"})
     counts = (
-        values.unionByName(overall, allowMissingColumns=True)
-        .groupBy(*_SCOPE, "number", "text")
-        .agg((F.count("number") + F.count("text")).alias("value_count"))
+        passengers.unionByName(nobody, allowMissingColumns=True)
+        .groupingSets(list(groupings.values()), *AGE_GROUPING, *groupings)
+        .agg(statistic.alias("statistic"), F.count("*").alias("rows"))
+        .withColumns({"number": F.coalesce("age", "fare"), "text": F.col("embarked")})
+        .withColumn("value_count", F.when(has_value, F.col("rows")).otherwise(0))
+        .where(_fills_somebody())
+        .select(*_SCOPE, "number", "text", "value_count")
     )
     return (
         running_totals(counts, _SCOPE, ["number", "text"], ["value_count"])
@@ -114,17 +117,18 @@ def exact_statistics(passengers: DataFrame) -> DataFrame:
 
 def approx_statistics(passengers: DataFrame) -> DataFrame:
     """The rows of ``exact_statistics``, with the medians estimated."""
-    statistics = _by_statistic(
-        age=approx_medians(passengers, AGE_GROUPING, "age", AGE_RANK_ERROR),
-        fare=approx_medians(passengers, [], "fare", FARE_RANK_ERROR),
-        embarked=most_common(passengers, "embarked"),
-    )
+    parts = {
+        "age": approx_medians(passengers, AGE_GROUPING, "age", AGE_RANK_ERROR),
+        "fare": approx_medians(passengers, [], "fare", FARE_RANK_ERROR),
+        "embarked": most_common(passengers, "embarked"),
+    }
+    named = [rows.withColumn("statistic", F.lit(name)) for name, rows in parts.items()]
+    statistics = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
     fills = [F.col("median").alias("fill_number"), F.col("mode").alias("fill_text")]
-    return statistics.select(*_SCOPE, "value_count", *fills)
+    return statistics.where(_fills_somebody()).select(*_SCOPE, "value_count", *fills)
 
 
-def _by_statistic(age: DataFrame, fare: DataFrame, embarked: DataFrame) -> DataFrame:
-    """Stack three tables under their ``statistic``. Ages without a class or sex fill nobody."""
-    parts = {"age": age.dropna(subset=AGE_GROUPING), "fare": fare, "embarked": embarked}
-    named = [rows.withColumn("statistic", F.lit(name)) for name, rows in parts.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+def _fills_somebody() -> Column:
+    """False for the ages of passengers without a class or a sex, since null keys never match."""
+    has_group = reduce(and_, map(F.isnotnull, AGE_GROUPING))
+    return has_group | (F.col("statistic") != "age")

@@ -84,12 +84,15 @@ class Forest:
 
         Rows are scored where they lie, without a shuffle.
         """
-        return self._vote(self.bins.apply(features), keep)
+        return self._vote(self.bins.apply(features.dropna(subset=self.encoder.numeric)), keep)
+
+    def score_profiles(self, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """``score`` for the result of ``count_profiles`` with these bins; label and weight stay."""
+        return self._vote(on_all_cores(profiles), [*keep, "survived", WEIGHT])
 
     def evaluate(self, profiles: DataFrame) -> Row:
-        """Confusion counts and metrics over the result of ``count_profiles`` with these bins."""
-        scored = self._vote(on_all_cores(profiles), ["survived", WEIGHT])
-        return evaluate(scored, [], WEIGHT).first()
+        """Confusion counts and metrics over the rows that the profiles stand for."""
+        return evaluate(self.score_profiles(profiles), [], WEIGHT).first()
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the decrease in impurity, highest first and then by name."""
@@ -100,7 +103,7 @@ class Forest:
 
     def _vote(self, binned: DataFrame, keep: Sequence[str]) -> DataFrame:
         # Sorted neighbours take the same paths through the trees, which then stay in the cache.
-        ordered = binned.sortWithinPartitions(*self.encoder.widths)
+        ordered = self.encoder.index(binned).sortWithinPartitions(*self.encoder.inputs)
         voted = self.trees.transform(_with_vectors(ordered, self.encoder))
         votes, num_trees = F.col("votes_survived"), self.trees.getNumTrees
         survival_votes = vector_to_array(F.col("rawPrediction"))[1].alias("votes_survived")
@@ -122,16 +125,17 @@ class TrainingSet:
     examples: DataFrame
 
     @classmethod
-    def of(cls, features: DataFrame, max_bins: int = DEFAULT_FOREST.max_bins) -> "TrainingSet":
-        """Learn bins and categories from the usable rows of a feature table, and count those."""
-        bins = Bins.learn(usable(features), CONTINUOUS, max_bins)
-        profiles = count_profiles(features, bins)
-        encoder, examples = concurrently(
-            features.sparkSession,
+    def of(cls, profiles: DataFrame, bins: Bins) -> "TrainingSet":
+        """Learn the categories of the result of ``count_profiles``, and lay it out as examples."""
+        encoder, (distinct, rows) = concurrently(
+            profiles.sparkSession,
             partial(Encoder.learn, profiles, CATEGORICAL, NUMERIC, WEIGHT),
-            partial(_lay_out, profiles),
+            profiles.agg(F.count("*"), F.sum(WEIGHT)).first,
         )
-        return cls(bins, encoder, examples)
+        if distinct == 0:
+            raise ValueError("no row has both a label and all numeric features to train on")
+        indexed = encoder.index(profiles).select(*encoder.inputs, "survived", WEIGHT)
+        return cls(bins, encoder, _lay_out(indexed, distinct, rows))
 
     def without(self, feature: str) -> "TrainingSet":
         """The same examples, and so the same bootstrap draws, with one feature hidden."""
@@ -156,12 +160,18 @@ class TrainingSet:
 
 def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
     """Grow a forest on the usable rows of a feature table."""
-    return TrainingSet.of(features, settings.max_bins).fit(settings)
+    bins = learn_bins(features, settings.max_bins)
+    return TrainingSet.of(count_profiles(features, bins), bins).fit(settings)
+
+
+def learn_bins(features: DataFrame, max_bins: int) -> Bins:
+    """Bins for the ages and fares of the usable rows of a feature table."""
+    return Bins.learn(usable(features), CONTINUOUS, max_bins)
 
 
-def count_profiles(features: DataFrame, bins: Bins) -> DataFrame:
+def count_profiles(features: DataFrame, bins: Bins, *keys: str) -> DataFrame:
     """The distinct usable rows after binning, each with the number of rows as its ``weight``."""
-    alike = bins.apply(usable(features)).groupBy(*CATEGORICAL, *NUMERIC, "survived")
+    alike = bins.apply(usable(features)).groupBy(*keys, *CATEGORICAL, *NUMERIC, "survived")
     return materialize(alike.agg(F.count("*").alias(WEIGHT)))
 
 
@@ -173,21 +183,18 @@ def split_weights(profiles: DataFrame, max_weight: int) -> DataFrame:
     )
 
 
-def _lay_out(profiles: DataFrame) -> DataFrame:
-    """Turn profiles into evenly spread examples.
+def _lay_out(profiles: DataFrame, distinct: int, rows: int) -> DataFrame:
+    """Turn so many ``distinct`` profiles, of so many ``rows`` in all, into evenly spread examples.
 
     MLlib draws its samples by partition and position. Here both follow from the rows' values
     alone, so the same rows give the same forest on any cluster and after any lost executor.
     """
-    distinct, rows = profiles.agg(F.count("*"), F.sum(WEIGHT)).first()
-    if distinct == 0:
-        raise ValueError("no row has both a label and all numeric features to train on")
     tasks = _TASK_MULTIPLE * math.ceil(distinct / (_EXAMPLES_PER_TASK * _TASK_MULTIPLE))
     examples = split_weights(profiles, math.ceil(rows / BOOTSTRAP_UNITS))
     spread = examples.repartition(min(tasks, _MAX_TASKS), *examples.columns)
     return materialize(spread.sortWithinPartitions(*examples.columns))
 
 
-def _with_vectors(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add ``features`` as an MLlib vector, skipping rows that lack a number."""
-    return encoder.assemble(rows).withColumn("features", array_to_vector(F.col("features")))
+def _with_vectors(indexed: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add ``features`` as an MLlib vector."""
+    return indexed.withColumn("features", array_to_vector(encoder.vector()))

@@ -19,6 +19,9 @@ _SCORE_BINS = 4096
 _CUT_OFFS = 100
 _BANDS = 10
 
+# No outcome counts as less likely than this, or one sure mistake would make a log loss infinite.
+_LEAST_CHANCE = 1e-15
+
 
 def outcome_counts(weight: str | None = None) -> list[Column]:
     """Aggregates: the ``positives`` and ``negatives`` among rows with a probability."""
@@ -126,6 +129,27 @@ def calibration(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def probability_losses(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Brier score and log loss, which unlike the ROC curve also punish over-confidence.
+
+    ``brier_skill`` is above 0 where the scores beat giving everybody the overall survival rate.
+    """
+    outcome, chance = F.col("survived"), F.col("probability")
+    chance_of_outcome = F.when(outcome == 1, chance).otherwise(1 - chance)
+    brier = F.avg((chance - outcome) * (chance - outcome))
+    return (
+        _ranked(scored)
+        .where(chance.between(0, 1))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("total"),
+            brier.alias("brier_score"),
+            (1 - F.try_divide(brier, F.avg(outcome) * (1 - F.avg(outcome)))).alias("brier_skill"),
+            F.avg(-F.log(F.greatest(chance_of_outcome, F.lit(_LEAST_CHANCE)))).alias("log_loss"),
+        )
+    )
+
+
 def _ranked(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("survived").isin(0, 1) & F.col("probability").isNotNull())
 

@@ -65,8 +65,10 @@ def _by_ranges(
     so_far = {
         f"{name}_so_far": F.col(f"{name}_before") + F.col(f"{name}_so_far") for name in amounts
     }
+    # Left to itself, the window would hash the ranges and put several of them in one task.
+    one_per_task = ranged.repartitionById(ranged.rdd.getNumPartitions(), F.col("_range"))
     return (
-        running_totals_by_window(ranged, range_keys, order, amounts)
+        running_totals_by_window(one_per_task, range_keys, order, amounts)
         .select(range_id, *rows.columns, *so_far)
         .join(F.broadcast(offsets), "_range_id")
         .withColumns(so_far)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purser.operators import categories
+from purser.operators import categories, numeric
 from purser.operators.encoding import Encoder
 from purser.operators.features import (
     CATEGORICAL,
@@ -10,7 +10,6 @@ from purser.operators.features import (
     build_features,
     derive_features,
     incomplete_rows,
-    standardize,
     with_bands,
     with_titles,
 )
@@ -59,11 +58,21 @@ def survival_by_feature_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.survival_by_category(_training_features(spark, data_dir), CATEGORICAL)
 
 
+def survival_by_numeric_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven numeric features among deaths and survivors, and how each goes with survival."""
+    return numeric.survival_by_number(_training_features(spark, data_dir), NUMERIC)
+
+
 def train_test_category_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category shares in both manifests, with the categories that training never saw."""
     return categories.category_shift(passenger_features(spark, data_dir), CATEGORICAL)
 
 
+def train_test_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature's distribution has moved from training to scoring."""
+    return numeric.numeric_drift(passenger_features(spark, data_dir), NUMERIC)
+
+
 def fit_category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each categorical feature, numbered by how often they occur in training."""
     return categories.rank_categories(_training_features(spark, data_dir), CATEGORICAL)
@@ -92,7 +101,7 @@ def standardize_numeric_features(spark: SparkSession, data_dir: str) -> DataFram
     """The scoring manifest's numbers, scaled by the training mean and standard deviation."""
     train, test = _features(spark, data_dir)
     scaled = [f"{feature}_scaled" for feature in NUMERIC]
-    return standardize(test, train, NUMERIC).select("passenger_id", *scaled)
+    return numeric.standardize(test, train, NUMERIC).select("passenger_id", *scaled)
 
 
 def _features(spark: SparkSession, data_dir: str) -> Manifests:

@@ -72,6 +72,32 @@ FROM (
     FROM {_CATEGORY_ROWS} GROUP BY feature, category
 )"""
 
+_NUMBER_ROWS = f"""(
+    SELECT dataset, survived, feature, value FROM ({PASSENGER_FEATURES_SQL})
+    UNPIVOT (value FOR feature IN ({", ".join(_NUMERIC)}))
+)"""
+
+SURVIVAL_BY_NUMERIC_FEATURE_SQL = f"WITH train AS MATERIALIZED ({_TRAIN})" + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS feature, count({name}) AS value_count,
+       avg({name}) FILTER (survived = 0) AS mean_died,
+       avg({name}) FILTER (survived = 1) AS mean_survived,
+       nullif(corr({name}, survived), 'NaN') AS correlation
+FROM train WHERE survived IN (0, 1)"""
+    for name in _NUMERIC
+)
+
+TRAIN_TEST_NUMERIC_DRIFT_SQL = f"""
+SELECT feature, count(train) AS train_values, count(test) AS test_values, avg(train) AS train_mean,
+       avg(test) AS test_mean, max(abs(gap)) AS ks_distance
+FROM (
+    SELECT *, count(train) OVER below / nullif(count(train) OVER whole, 0)
+              - count(test) OVER below / nullif(count(test) OVER whole, 0) AS gap
+    FROM (SELECT *, if(dataset = 'train', value, NULL) AS train,
+                 if(dataset = 'test', value, NULL) AS test FROM {_NUMBER_ROWS})
+    WINDOW whole AS (PARTITION BY feature), below AS (PARTITION BY feature ORDER BY value)
+) GROUP BY feature"""
+
 FIT_CATEGORY_INDEXES_SQL = f"""
 SELECT feature, category, count(*) AS frequency,
        (row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category) - 1)::INTEGER

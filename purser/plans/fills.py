@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.passenger import is_blank
 from purser.operators.bookings import fill_fares_by_ticket
+from purser.operators.columns import one_row_each
 from purser.operators.fills import (
     AGE_GROUPING,
     AGE_RANK_ERROR,
@@ -96,7 +97,7 @@ def age_fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         for stage, age in (("raw", "age"), ("filled", "filled_age"))
     ]
     filled = with_filled_age(train, exact_medians(train, AGE_GROUPING, "age"))
-    return filled.agg(F.array(*summaries).alias("stages")).select(F.inline("stages"))
+    return one_row_each(filled, summaries)
 
 
 def _age_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training, judging and applying survival models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from purser.operators import splits, validation
 from purser.operators.baseline import predict_by_group
@@ -10,9 +11,10 @@ from purser.operators.forest import ForestSettings
 from purser.operators.model import SurvivalModel
 from purser.operators.rule_tree import grow_rule_tree
 from purser.plans import stages
+from purser.sources.submissions import write_submission
 from purser.sources.tables import literal_table, read_test, read_train
 from purser.sources.versions import publish_table
-from purser.workspace import job_folder, on_all_cores
+from purser.workspace import job_folder, materialize, on_all_cores
 
 SEARCH_GRID = tuple(
     ForestSettings(num_trees, max_depth) for num_trees in (20, 100) for max_depth in (5, 10)
@@ -28,9 +30,8 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def group_majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the unlabelled manifest by the survival rate of each passenger's class and sex."""
-    train, test = read_train(spark, data_dir), read_test(spark, data_dir)
-    predicted = predict_by_group(test, train, ["pclass", "sex"])
-    return predicted.select("passenger_id", "survival_rate", "survived")
+    predicted = predict_by_group(read_test(spark, data_dir), read_train(spark, data_dir))
+    return predicted.select("passenger_id", "survival_rate", F.col("majority").alias("survived"))
 
 
 def train_and_evaluate_forest(
@@ -49,6 +50,19 @@ def score_and_write_submission(
     return stages.submit(model, read_test(spark, data_dir), job_folder(spark, "score", output_dir))
 
 
+def write_complete_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A submission that misses nobody: whom the forest cannot score gets their group's label."""
+    train, test = read_train(spark, data_dir), read_test(spark, data_dir)
+    scored = SurvivalModel.fit(train).score_all(
+        predict_by_group(test, train), keep=["passenger_id", "majority"]
+    )
+    labels = scored.select("passenger_id", F.coalesce("prediction", "majority").alias("survived"))
+    folder = job_folder(spark, "complete", output_dir)
+    return write_submission(materialize(labels), f"{folder}/complete_submission")
+
+
 def score_with_saved_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,6 +77,11 @@ def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.predict_holdout(read_train(spark, data_dir))
 
 
+def forest_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, and for whom, the forest beats the majority label of class and sex."""
+    return validation.compare_with_baseline(read_train(spark, data_dir))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen features, ranked by how much the final forest relies on them."""
     importances = SurvivalModel.fit(read_train(spark, data_dir)).forest.importances()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from purser.operators import bookings, cohorts, columns, survival
+from purser.operators import audits, bookings, cohorts, columns, survival
 from purser.plans import stages
 from purser.reporting import report
 from purser.sources.manifests import Manifests
@@ -30,6 +30,17 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.missing_values(read_train(spark, data_dir))
 
 
+def implausible_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible ages and fares, names without a title, odd case and stray spaces."""
+    return audits.implausible_values(read_train(spark, data_dir))
+
+
+def repeated_passenger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many passengers are listed once, twice and so on, and so count that often in figures."""
+    repeats = audits.repeated_keys(read_train(spark, data_dir), "passenger_id")
+    return repeats.withColumnRenamed("keys", "passengers")
+
+
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation, minimum and maximum of every column."""
     return columns.describe(read_train(spark, data_dir))

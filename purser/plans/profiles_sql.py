@@ -37,6 +37,35 @@ FROM passengers_train"""
     for name in _COLUMNS
 )
 
+_IMPLAUSIBLE = [
+    ("age", "not_positive", "age <= 0"),
+    ("age", "too_high", "age > 120"),
+    ("fare", "negative", "fare < 0"),
+    ("fare", "zero", "fare = 0"),
+    ("full_name", "no_title", r"NOT regexp_matches(full_name, ' [A-Za-z]+\.')"),
+    ("sex", "odd_case", "sex GLOB '*[A-Z]*'"),
+    ("cabin", "odd_case", "cabin GLOB '*[a-z]*'"),
+    ("embarked", "odd_case", "embarked GLOB '*[a-z]*'"),
+    *[
+        (name, "stray_spaces", f"{name} LIKE ' %' OR {name} LIKE '% '")
+        for name, data_type in _COLUMNS.items()
+        if data_type == "string"
+    ],
+]
+
+IMPLAUSIBLE_VALUE_AUDIT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, '{finding}' AS finding, count(*) FILTER ({condition}) AS affected,
+       {percent_sql("affected", "count(*)")} AS affected_pct
+FROM passengers_train"""
+    for name, finding, condition in _IMPLAUSIBLE
+)
+
+REPEATED_PASSENGER_AUDIT_SQL = """
+SELECT copies, count(DISTINCT passenger_id) AS passengers, count(*) - passengers AS surplus_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY passenger_id) AS copies FROM passengers_train)
+GROUP BY copies"""
+
 DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS column_name, count(number) + count(text) AS value_count,

@@ -60,6 +60,11 @@ def probability_band_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.calibration(_history(spark, data_dir), PER_MODEL)
 
 
+def probability_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brier score and log loss, to tell whether probabilities can be taken at face value."""
+    return ranking.probability_losses(_history(spark, data_dir), PER_MODEL)
+
+
 def export_submission_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

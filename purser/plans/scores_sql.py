@@ -80,6 +80,12 @@ SELECT model_name, least(floor(probability * 10), 9)::INTEGER AS band, count(*)
        avg(probability) AS avg_probability, avg(survived) AS survival_rate
 FROM {_RANKED} WHERE probability BETWEEN 0 AND 1 GROUP BY model_name, band"""
 
+PROBABILITY_LOSS_REPORT_SQL = f"""
+SELECT model_name, count(*) AS total, avg((probability - survived) ** 2) AS brier_score,
+       1 - brier_score / nullif(var_pop(survived), 0) AS brier_skill,
+       -avg(ln(greatest(abs(1 - survived - probability), 1e-15))) AS log_loss
+FROM {_RANKED} WHERE probability BETWEEN 0 AND 1 GROUP BY model_name"""
+
 EXPORT_SUBMISSION_FILES_SQL = """
 SELECT model_name, passenger_id, prediction::INTEGER AS survived
 FROM scored_history WHERE prediction IN (0, 1)"""
