@@ -14,7 +14,7 @@ ODD_DETAILS = {
     "full_name": [
         "Ash, Mr. Bo", "Elm, Mrs. Al (Di Fir)", "Oak, Mlle. Ev", "Yew, Ms. Jo", "Fig, Mme. Lu",
         "Bay, the Countess. of (Mo)", "Box, Dr. Rev. Ty", "Gum, mr. Ed", 'Ivy, Prof. "Q" \\ Z',
-        "Rue, Mr. Ny", "Åsp, Señor. Ü", "No title", "Mr. First", "", None,
+        "Rue,\u00a0Mr. Ny", "Åsp, Señor. Ü", "No title", "Mr. First", "", None,
     ],
     "sex": ["male", "male", "male", "female", "female", "Male", "male ", "", None],
     "age": [None, None, None, -1.0, 0.0, 0.5, 10.0, 12.0, 12.5, 17.0, 18.0, 19.0, 19.5, 20.0, 35.0,
@@ -32,7 +32,7 @@ ODD_TRAIN_LINES = [
     '1,0,3,"Ash, Mr. Bo",male,22,1,0,A/5 1,7.25,,S',
     '2,1,1,"Elm, Mrs. Al (""Di"")",female,38.5,1,0,"PC, 2",7.1e1,C85,C',
     '9223372036854775807,+1,-2,"back\\slash\\", Male ,.5,0,0,"",5.,"""", ',
-    '3,1,2,Åsp  Ü,"female","4","0","1",NULL,-0.0,\\N,null',
+    '3,1,2,Åsp \u00a0Ü,"female","4","0","1",NULL,-0.0,\\N,null',
     "4,,,,,,,,,,,",
     "",
     "   ",
@@ -88,7 +88,7 @@ def odd_tables() -> dict[str, list[dict]]:
     updates = [
         {
             "update_id": number,
-            "passenger_id": chance.choice([7, chance.randrange(60, 120), chance.randrange(60, 120)]),
+            "passenger_id": chance.choice([7, *(chance.randrange(60, 120) for _ in range(2))]),
             "changed_at": instant(),
             **details(),
         }

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.schemas import TABLES
+from purser.sources.versions import VersionedFolder
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -98,6 +99,21 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_rows(actual, rows_of(expected))
 
 
+def csv_rows(folder: Path) -> list[tuple[int, ...]]:
+    """The ids and labels in a folder's submission files, taken in name order."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        header, *lines = path.read_text().splitlines()
+        assert header == "PassengerId,Survived"
+        rows += [tuple(map(int, line.split(","))) for line in lines]
+    return rows
+
+
+def submitted_rows(spark: SparkSession, folder: Path) -> list[tuple[int, ...]]:
+    """The ``csv_rows`` of a folder's current version."""
+    return csv_rows(Path(VersionedFolder(spark, str(folder)).current_path()))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

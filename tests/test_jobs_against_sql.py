@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from purser.catalog import Job, all_jobs
-from tests.support import assert_matches_sql, configured
+from tests.support import assert_matches_sql, configured, plan_of
 
 
 def expected_sql(job: Job) -> str | None:
@@ -25,7 +26,9 @@ NEEDS_INPUT = "load_manifest_files"
 
 @pytest.mark.parametrize("job", JOBS)
 def test_supplied_tables(spark, supplied_tables, job):
-    assert_matches_sql(job(spark, supplied_tables), expected_sql(job), supplied_tables)
+    result = job(spark, supplied_tables)
+    assert_matches_sql(result, expected_sql(job), supplied_tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("job", JOBS)
