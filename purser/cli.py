@@ -1,7 +1,7 @@
 """The ``purser`` command."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from purser import catalog
@@ -11,8 +11,17 @@ from purser.plans import stages
 from purser.reporting import report, report_table
 from purser.session import start_session
 from purser.sources.manifests import read_manifest, read_manifests
+from purser.sources.tables import table_path
 from purser.sources.versions import publish_table
 
+_PATHS = {
+    "train": "labelled CSV file or folder",
+    "test": "CSV file or folder to score",
+    "model": "the 'model' folder of a batch",
+    "data": "folder of NAME.parquet tables",
+    "output": "folder for all results",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Any failure is raised, so the process ends with an error status."""
@@ -34,6 +43,13 @@ def _score(arguments: argparse.Namespace) -> None:
     stages.submit(SurvivalModel.load(spark, arguments.model), passengers, arguments.output)
 
 
+def _convert(arguments: argparse.Namespace) -> None:
+    """Turn two CSV manifests into the input tables of the jobs. Existing tables are refused."""
+    manifests = read_manifests(start_session(), arguments.train, arguments.test, by_heading=True)
+    for dataset, passengers in manifests._asdict().items():
+        passengers.write.parquet(table_path(arguments.data, f"passengers_{dataset}"))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job over a folder of input tables."""
     job, output = catalog.all_jobs()[arguments.job], arguments.output
@@ -54,22 +70,23 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("purser", description="Passenger manifest analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    parsers = {}
-    for name, run in {"batch": _batch, "score": _score, "run": _run, "jobs": _list_jobs}.items():
-        parsers[name] = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        parsers[name].set_defaults(command=run)
-
-    parsers["batch"].add_argument("--train", required=True, help="labelled CSV file or folder")
-    parsers["score"].add_argument("--model", required=True, help="the 'model' folder of a batch")
-    for name in ("batch", "score"):
-        parsers[name].add_argument("--test", required=True, help="CSV file or folder to score")
-        parsers[name].add_argument("--output", required=True, help="folder for all results")
+
+    def add_command(name: str, command: Callable, *paths: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        for path in paths:
+            options.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        return options
+
+    batch = add_command("batch", _batch, "train", "test", "output")
     for field in fields(ForestSettings):
         option = f"--{field.name.replace('_', '-')}"
-        parsers["batch"].add_argument(option, type=int, default=field.default, help="%(default)s")
-
-    parsers["run"].add_argument("job", choices=catalog.all_jobs(), metavar="JOB", help="see 'jobs'")
-    parsers["run"].add_argument("--data", required=True, help="folder of NAME.parquet tables")
-    parsers["run"].add_argument("--output", help="folder to keep the job's output and result in")
-    parsers["run"].add_argument("--rows", type=int, default=20, help="how many rows to show")
+        batch.add_argument(option, type=int, default=field.default, help="default: %(default)s")
+    add_command("score", _score, "model", "test", "output")
+    add_command("convert", _convert, "train", "test", "data")
+    add_command("jobs", _list_jobs)
+    run = add_command("run", _run, "data")
+    run.add_argument("job", choices=catalog.all_jobs(), metavar="JOB", help="see 'jobs'")
+    run.add_argument("--output", help=_PATHS["output"])
+    run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

@@ -23,7 +23,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     hot_rows = HOT_KEY_ROWS.of(rows.sparkSession)
     sightings = min(_SIGHTINGS, hot_rows)
-    fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
+    fingerprint = F.xxhash64(*keys)
     hottest = (
         rows.select(fingerprint.alias("fingerprint"))
         .sample(sightings / hot_rows, seed=0)

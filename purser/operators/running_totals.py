@@ -19,6 +19,10 @@ def running_totals(
     ``order`` must not tie within a group; null is a key like any other. Ordinary groups are summed
     by a window. A window would put a hot group in one task, so those are cut into ranges instead.
     """
+    if not keys:
+        # The whole table is then one group, which is measured and cut up like any other.
+        grouped = rows.withColumn("_group", F.lit(0))
+        return running_totals(grouped, ["_group"], order, amounts).drop("_group")
     rows = materialize(rows)
     is_hot = None if is_one_partition(rows) else hot_key_test(rows, keys)
     if is_hot is None:

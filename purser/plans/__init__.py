@@ -1,6 +1,6 @@
 """Batch jobs over a folder of input tables.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that store something also
-take ``output_dir``; without it they write to a new folder under ``spark.checkpoint.dir``.
+take ``output_dir``; without it they write to a folder under ``spark.checkpoint.dir``.
 The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare with.
 """

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purser.plans import stages
 from purser.sources.tables import read_table
-from purser.workspace import job_folder
+from purser.workspace import output_folder
 
 
 def end_to_end_batch_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load, explore, train, evaluate, refit, score and write; returns the submission's rows."""
-    folder = job_folder(spark, "batch", output_dir)
+    folder = output_dir or output_folder(spark, "batch", data_dir)
     manifests = stages.load(read_table(spark, data_dir, "manifest_lines"), folder)
     return stages.run_batch(manifests, folder).submission

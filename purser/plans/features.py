@@ -18,7 +18,7 @@ from purser.plans import stages
 from purser.schemas import FEATURE_COLUMNS
 from purser.sources.manifests import Manifests
 from purser.sources.tables import read_test, read_train
-from purser.workspace import job_folder
+from purser.workspace import output_folder
 
 
 def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def prepare_feature_tables(
     """Store model-ready training and scoring tables, with estimated medians, and return both."""
     manifests = Manifests(read_train(spark, data_dir), read_test(spark, data_dir))
     fills = FillValues.estimate(manifests.train)
-    folder = job_folder(spark, "features", output_dir)
+    folder = output_dir or output_folder(spark, "features", data_dir)
     stored = stages.publish_feature_tables(manifests, fills, folder)
     return stored.stacked().select("dataset", "passenger_id", "survived", *FEATURE_COLUMNS)
 

@@ -16,15 +16,16 @@ from purser.operators.fills import (
 )
 from purser.operators.statistics import approx_medians, approx_quantiles, exact_medians, most_common
 from purser.sources.tables import read_test, read_train
-from purser.workspace import job_folder
+from purser.workspace import output_folder
 
 
 def fit_fill_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn and store all exact fill values; ``FillValues.load`` reads them in a later run."""
+    folder = output_dir or output_folder(spark, "fills", data_dir)
     fills = FillValues.learn(read_train(spark, data_dir))
-    fills.save(f"{job_folder(spark, 'fills', output_dir)}/fills")
+    fills.save(f"{folder}/fills")
     return fills.statistics
 
 

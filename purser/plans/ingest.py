@@ -12,7 +12,7 @@ from purser.schemas import MANIFESTS, UPDATE_ORDER, ddl
 from purser.sources.incremental import IncrementalTable
 from purser.sources.tables import read_table, read_test
 from purser.sources.versions import publish_table
-from purser.workspace import job_folder, on_all_cores
+from purser.workspace import fresh_folder, on_all_cores, output_folder
 
 _LAST_UPDATE = {"update_id": "bigint", "changed_at": "timestamp"}
 
@@ -42,8 +42,8 @@ def load_manifest_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Lay the delivered lines out as CSV files and read both manifests into typed rows."""
-    lines = read_table(spark, data_dir, "manifest_lines")
-    return stages.load(lines, job_folder(spark, "load", output_dir)).stacked()
+    folder = output_dir or output_folder(spark, "load", data_dir)
+    return stages.load(read_table(spark, data_dir, "manifest_lines"), folder).stacked()
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def validate_manifest_lines(
     Returns the quarantine. ``line_checks.sound_rows`` gives the typed tables.
     """
     routed = route_lines(on_all_cores(read_table(spark, data_dir, "manifest_lines")))
-    folder = job_folder(spark, "validate", output_dir)
+    folder = output_dir or output_folder(spark, "validate", data_dir)
     return quarantined_lines(publish_table(routed, f"{folder}/lines", "destination"))
 
 
@@ -67,7 +67,8 @@ def merge_passenger_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert registrations and corrections into the stored scoring manifest and return it."""
-    manifest = ScoringManifest(spark, f"{job_folder(spark, 'merge', output_dir)}/scoring_manifest")
+    folder = output_dir or fresh_folder(spark, "merge")
+    manifest = ScoringManifest(spark, f"{folder}/scoring_manifest")
     manifest.start_with(read_test(spark, data_dir))
     manifest.apply(read_table(spark, data_dir, "passenger_updates"))
     return manifest.read()

@@ -14,7 +14,7 @@ from purser.plans import stages
 from purser.sources.submissions import write_submission
 from purser.sources.tables import literal_table, read_test, read_train
 from purser.sources.versions import publish_table
-from purser.workspace import job_folder, materialize, on_all_cores
+from purser.workspace import materialize, on_all_cores, output_folder
 
 SEARCH_GRID = tuple(
     ForestSettings(num_trees, max_depth) for num_trees in (20, 100) for max_depth in (5, 10)
@@ -23,8 +23,9 @@ SEARCH_GRID = tuple(
 
 def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the labelled manifest as a training and a validation side; returns each row's side."""
+    folder = output_dir or output_folder(spark, "split", data_dir)
     sided = splits.with_side(read_train(spark, data_dir))
-    stored = publish_table(sided, f"{job_folder(spark, 'split', output_dir)}/holdout", "side")
+    stored = publish_table(sided, f"{folder}/holdout", "side")
     return stored.select("passenger_id", "survived", "side")
 
 
@@ -38,7 +39,8 @@ def train_and_evaluate_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report a forest's quality on a 20% hold-out, and store the model refitted on all rows."""
-    _, quality = stages.train(read_train(spark, data_dir), job_folder(spark, "train", output_dir))
+    folder = output_dir or output_folder(spark, "train", data_dir)
+    _, quality = stages.train(read_train(spark, data_dir), folder)
     return quality
 
 
@@ -46,8 +48,9 @@ def score_and_write_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score the unlabelled manifest with the final forest and write the submission."""
+    folder = output_dir or output_folder(spark, "score", data_dir)
     model = SurvivalModel.fit(read_train(spark, data_dir))
-    return stages.submit(model, read_test(spark, data_dir), job_folder(spark, "score", output_dir))
+    return stages.submit(model, read_test(spark, data_dir), folder)
 
 
 def write_complete_submission(
@@ -59,7 +62,7 @@ def write_complete_submission(
         predict_by_group(test, train), keep=["passenger_id", "majority"]
     )
     labels = scored.select("passenger_id", F.coalesce("prediction", "majority").alias("survived"))
-    folder = job_folder(spark, "complete", output_dir)
+    folder = output_dir or output_folder(spark, "complete", data_dir)
     return write_submission(materialize(labels), f"{folder}/complete_submission")
 
 
@@ -67,9 +70,10 @@ def score_with_saved_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the final model, load it again, and give votes, probability and label per passenger."""
-    folder = f"{job_folder(spark, 'saved', output_dir)}/model"
-    SurvivalModel.fit(read_train(spark, data_dir)).save(folder)
-    return SurvivalModel.load(spark, folder).score(on_all_cores(read_test(spark, data_dir)))
+    folder = output_dir or output_folder(spark, "saved", data_dir)
+    SurvivalModel.fit(read_train(spark, data_dir)).save(f"{folder}/model")
+    model = SurvivalModel.load(spark, f"{folder}/model")
+    return model.score(on_all_cores(read_test(spark, data_dir)))
 
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

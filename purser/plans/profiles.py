@@ -7,14 +7,14 @@ from purser.plans import stages
 from purser.reporting import report
 from purser.sources.manifests import Manifests
 from purser.sources.tables import read_table, read_test, read_train, table_path
-from purser.workspace import job_folder
+from purser.workspace import output_folder
 
 
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The whole exploratory report, as one row per section, item and measure."""
-    folder = job_folder(spark, "exploration", output_dir)
+    folder = output_dir or output_folder(spark, "exploration", data_dir)
     return stages.report_exploration(read_train(spark, data_dir), folder)
 
 

@@ -7,7 +7,7 @@ from purser.functions.metrics import CELLS, accuracy
 from purser.operators import evaluation, ranking
 from purser.sources.submissions import write_submission
 from purser.sources.tables import read_table
-from purser.workspace import job_folder
+from purser.workspace import output_folder
 
 PER_MODEL = ("model_name",)
 
@@ -74,7 +74,7 @@ def export_submission_files(
         .where(F.col("prediction").isin(0, 1))
         .withColumn("survived", F.col("prediction").cast("int"))
     )
-    folder = job_folder(spark, "export", output_dir)
+    folder = output_dir or output_folder(spark, "export", data_dir)
     return write_submission(labels, f"{folder}/submissions", *PER_MODEL)
 
 

@@ -56,10 +56,12 @@ class VersionedFolder:
         return next(self.newest_first(), None)
 
     def current_path(self) -> str:
-        """The folder of the newest complete version."""
+        """The folder of the newest complete version, which must hold the full content."""
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"no complete output in {self.folder}")
+        if latest.kind != FULL:
+            raise ValueError(f"{self.folder} has unmerged changes; read it as an IncrementalTable")
         return latest.path
 
     @contextmanager

@@ -8,7 +8,7 @@ No watermark drops anything: a row counts however late it comes.
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.arithmetic import utc_date
@@ -27,7 +27,7 @@ from purser.sources.tables import read_train, stream_table
 from purser.sources.versions import VersionedFolder
 from purser.streaming.arrivals import first_arrivals
 from purser.streaming.runner import append_to_files, for_each_batch
-from purser.workspace import job_folder
+from purser.workspace import fresh_folder
 
 _PREDICTION = {"scorable": "boolean", "probability": "double", "prediction": "int"}
 
@@ -87,9 +87,8 @@ def stream_survival_rates(
     passengers = stream_table(spark, data_dir, "passengers_train")
     new = first_arrivals(passengers.select("passenger_id", *keys, "survived"))
     locations = _locations(spark, "survival_rates", output_dir)
-    return _keep_counts(new, lambda batch: tally(batch, keys), keys, *locations).select(
-        *keys, F.col("total").alias("passengers"), "survivors", survival_rate()
-    )
+    figures = _keep_figures(new, keys, tally, survival_rate(), *locations)
+    return figures.select(*keys, F.col("total").alias("passengers"), "survivors", "survival_rate")
 
 
 def stream_daily_missing_audit(
@@ -98,14 +97,14 @@ def stream_daily_missing_audit(
     """Keep the missing values per column and UTC day of the update feed current."""
     folder, checkpoint = _locations(spark, "daily_missing_values", output_dir)
     updates = stream_table(spark, data_dir, "passenger_updates")
-    daily = count_missing(updates, list(DETAILS), utc_date("changed_at").alias("change_date"))
+    counts = count_missing(updates, list(DETAILS), utc_date("changed_at").alias("change_date"))
+    keys, figures = ["change_date", "column_name"], ["total", "missing", "missing_pct"]
+    daily = missing_by_column(counts, list(DETAILS)).select(*keys, *figures)
     # A day's total only ever grows, so the revision with the highest is the newest.
-    merge = partial(upsert, keys=["change_date"], version=["total"])
-    table = IncrementalTable(spark, folder, daily.schema, merge)
+    merge = partial(upsert, keys=keys, version=["total"])
+    table = IncrementalTable(spark, folder, daily.schema, merge, compact_every=1)
     for_each_batch(daily, table.add, checkpoint)
-    return missing_by_column(table.read(), list(DETAILS)).select(
-        "change_date", "column_name", "total", "missing", "missing_pct"
-    )
+    return table.read()
 
 
 def stream_daily_model_accuracy(
@@ -117,25 +116,37 @@ def stream_daily_model_accuracy(
     dated = scores.withColumn("score_date", utc_date("scored_at"))
     new = first_arrivals(dated.select("score_id", *keys, "survived", "prediction"))
     locations = _locations(spark, "daily_accuracy", output_dir)
-    counts = _keep_counts(new, lambda batch: confusion_counts(batch, keys), keys, *locations)
-    return counts.select("*", accuracy())
+    return _keep_figures(new, keys, confusion_counts, accuracy(), *locations)
 
 
 def _locations(spark: SparkSession, name: str, output_dir: str | None) -> tuple[str, str]:
     """The folders of a job's table and of its checkpoint."""
-    folder = job_folder(spark, name, output_dir)
+    folder = output_dir or fresh_folder(spark, name)
     return f"{folder}/{name}", f"{folder}/{name}_checkpoint"
 
 
-def _keep_counts(
+def _keep_figures(
     stream: DataFrame,
-    count: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
+    count: Callable[[DataFrame, Sequence[str]], DataFrame],
+    rate: Column,
     folder: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Add every batch's counts per key to a stored table, exactly once, and return the table."""
-    merge = partial(add_counts, keys=keys)
-    table = IncrementalTable(stream.sparkSession, folder, count(stream).schema, merge)
-    for_each_batch(stream, lambda batch, number: table.add(count(batch), number), checkpoint)
+    """Add each batch's counts per key to a stored table exactly once, and renew the rate there.
+
+    The table has few rows, so it is stored whole every time and can be read as plain Parquet.
+    """
+    layout = count(stream, keys)
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = add_counts(stored.select(layout.columns), changes.select(layout.columns), keys)
+        return sums.select("*", rate)
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.add(count(batch, keys).select("*", rate), number)
+
+    schema = layout.select("*", rate).schema
+    table = IncrementalTable(stream.sparkSession, folder, schema, merge, compact_every=1)
+    for_each_batch(stream, store, checkpoint)
     return table.read()

@@ -1,7 +1,7 @@
 """Working space on the cluster's shared storage, where data outlives any executor."""
 
 import tempfile
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +14,22 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="purser-")
+    named = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="purser-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
+
+
+def output_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job's output goes by default. It is the same on a rerun, which thus replaces it."""
+    return f"{shared_folder(spark)}/{job}-{uuid5(NAMESPACE_URL, str(data_dir)).hex}"
 
 
-def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
-    """Where a job stores its output: ``output_dir`` if given, else a new shared folder."""
-    return output_dir or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+def fresh_folder(spark: SparkSession, job: str) -> str:
+    """The default for a job that builds on its earlier output: it resumes only when told where."""
+    return f"{shared_folder(spark)}/{job}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

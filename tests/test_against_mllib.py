@@ -54,7 +54,7 @@ def test_metrics(spark, odd_tables):
         BinaryClassificationEvaluator(labelCol="survived"),
     ]
     votes = array_to_vector(F.array(1 - F.col("probability"), "probability"))
-    voted = scored.withColumn("rawPrediction", votes)
+    voted = scored.select("survived", "prediction", votes.alias("rawPrediction"))
     expected = [evaluator.evaluate(voted) for evaluator in evaluators]
     assert_rows(evaluate(scored, []).select(*METRICS), [expected])
 

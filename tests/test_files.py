@@ -14,6 +14,7 @@ from purser.plans.features_sql import features_sql
 from purser.plans.fills import fit_fill_statistics
 from purser.plans.scores import export_submission_files
 from purser.sources.manifests import lay_out_files, read_manifest
+from purser.sources.submissions import read_submission
 from purser.sources.tables import read_test
 from purser.sources.versions import VersionedFolder, read_published
 from tests import made_up
@@ -85,5 +86,6 @@ def test_exported_ids_ascend_across_each_models_files(spark, odd_tables, either_
     }
     assert "retired" not in written
     assert_rows(exported, [(model, *row) for model, rows in written.items() for row in rows])
+    assert_rows(read_submission(spark, f"{tmp_path}/submissions", "model_name"), rows_of(exported))
     for rows in written.values():
         assert [key for key, _ in rows] == sorted(key for key, _ in rows)

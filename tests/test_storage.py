@@ -14,7 +14,7 @@ from purser.plans.ingest_sql import MERGE_PASSENGER_UPDATES_SQL
 from purser.sources.incremental import IncrementalTable
 from purser.sources.tables import literal_table, read_test
 from purser.sources.versions import FULL, VersionedFolder, publish_table, read_published
-from purser.workspace import CHECKPOINT_DIR, job_folder, materialize, shared_folder
+from purser.workspace import CHECKPOINT_DIR, fresh_folder, materialize, output_folder, shared_folder
 from tests import made_up
 from tests.support import assert_matches_sql, assert_rows, frame
 
@@ -63,6 +63,8 @@ def test_numbered_deliveries_count_once_across_compactions_and_restarts(spark, t
     assert_rows(reopen().read(), [("a", 5), (None, 10)])
     versions = VersionedFolder(spark, str(tmp_path)).newest_first()
     assert [version.number for version in versions if version.kind == FULL] == [3, 0]
+    with pytest.raises(ValueError, match="unmerged changes"):
+        read_published(spark, str(tmp_path))
 
 
 def test_updates_may_come_in_any_order_and_any_number_of_times(spark, odd_tables, tmp_path):
@@ -87,7 +89,14 @@ def test_working_data_goes_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert set(Path(shared).glob("*/rdd-*")) - before and stored.count() == 3
     assert urlparse(spark.sparkContext.getCheckpointDir()).path.startswith(shared)
-    assert job_folder(spark, "job", None).startswith(f"{shared}/job-")
+
+
+def test_default_folders_repeat_only_for_the_same_job_and_tables(spark):
+    assert output_folder(spark, "job", "tables") == output_folder(spark, "job", "tables")
+    folders = {output_folder(spark, "job", data_dir) for data_dir in ("tables", "others")}
+    folders |= {fresh_folder(spark, "job"), fresh_folder(spark, "job")}
+    assert len(folders) == 4
+    assert all(folder.startswith(f"{spark.conf.get(CHECKPOINT_DIR)}/job-") for folder in folders)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from purser.operators.model import SurvivalModel
 from purser.sources.incremental import IncrementalTable
 from purser.sources.tables import read_train
+from purser.sources.versions import read_published
 from purser.streaming import jobs, jobs_sql
 from tests import made_up
 from tests.support import assert_matches_sql, deliver, deliver_tables, frame, rows_of
@@ -41,6 +42,12 @@ def test_each_start_takes_in_just_what_has_arrived_since(spark, tmp_path, job):
     assert_matches_sql(job(spark, str(data_dir), output_dir), sql, data_dir)
 
 
+def test_daily_figures_are_stored_as_one_plain_table(spark, odd_tables, large_data_plans, tmp_path):
+    jobs.stream_daily_model_accuracy(spark, odd_tables, str(tmp_path))
+    stored = read_published(spark, f"{tmp_path}/daily_accuracy")
+    assert_matches_sql(stored, jobs_sql.STREAM_DAILY_MODEL_ACCURACY_SQL, odd_tables)
+
+
 @pytest.mark.parametrize("was_stored", [False, True])
 @pytest.mark.parametrize("job", [jobs.stream_update_features, jobs.stream_daily_model_accuracy])
 def test_a_failed_batch_is_neither_lost_nor_repeated(spark, tmp_path, monkeypatch, job, was_stored):
