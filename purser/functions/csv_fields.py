@@ -1,39 +1,27 @@
 """Strict checks on CSV text, for the faults that Spark's lenient reader and casts pass over."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Inner quotes are doubled and backslashes are ordinary. A runaway line must not stop a job.
-CSV_OPTIONS = {"escape": '"', "maxColumns": str(2**20)}
-
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD_AFTER_COMMA = r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)'
+# Possessive quantifiers keep matching off the stack, however long a field is.
+_BETWEEN_QUOTES = r'(?<=")(?:[^"]++|"")*+(?="(?:,|\z))'
+_UP_TO_COMMA = r"(?<=,)[^,]*+"
+_FIELD_AFTER_COMMA = f',"?({_BETWEEN_QUOTES}|{_UP_TO_COMMA})'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def named_fields(line: Column, names: Iterable[str]) -> Column:
-    """A struct of a line's fields as text, with a ``misfit`` if there are more or fewer."""
-    schema = ", ".join(f"{name} string" for name in (*names, "misfit"))
-    return F.from_csv(line, schema, {**CSV_OPTIONS, "columnNameOfCorruptRecord": "misfit"})
-
-
 def raw_fields(line: Column) -> Column:
-    """All fields of a line, however many, with their quotes still on."""
+    """All fields of a line, however many, less enclosing quotes but with inner ones still doubled.
+
+    ``from_csv`` would not do: it takes U+FFFF for a line break and then misreads later lines too.
+    """
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
 
 
 def field_text(raw_field: Column) -> Column:
-    """What a field holds once its quoting is undone; null if that is nothing."""
-    inner = raw_field.substr(F.lit(2), F.length(raw_field) - 2)
-    quoted = raw_field.startswith('"') & raw_field.endswith('"')
-    return (
-        F.when(raw_field.isin("", '""'), None)
-        .when(quoted, F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(raw_field)
-    )
+    """What a field holds; null if that is nothing."""
+    return F.when(raw_field != "", F.replace(raw_field, F.lit('""'), F.lit('"')))
 
 
 def typed_value(text: Column, data_type: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.csv_fields import field_text, named_fields, raw_fields, typed_value
+from purser.functions.csv_fields import field_text, raw_fields, typed_value
 from purser.schemas import MANIFESTS
 
 QUARANTINE = "quarantine"
@@ -50,27 +50,18 @@ def route_lines(lines: DataFrame) -> DataFrame:
     Written partitioned by destination, the result makes all these tables in one pass.
     """
     columns = MANIFESTS["train"]
-    is_train = F.col("dataset") == "train"
-    # An empty field in front lines the details of a test line up with those of a train line.
-    aligned = F.concat(F.when(is_train, "").otherwise(","), "line_text")
-    texts = {name: F.col("fields")[name] for name in columns}
-    first, second = texts["passenger_id"], texts["survived"]
-    texts["passenger_id"] = F.when(is_train, first).otherwise(second)
-    texts["survived"] = F.when(is_train, second)
-    unreadable = [
-        F.when(F.col(name).isNull() & texts[name].isNotNull(), name)
-        for name in columns
-        if columns[name] != "string"
-    ]
+    fields = {name: F.get("fields", position) for position, name in enumerate(columns)}
+    numbers = [name for name in columns if columns[name] != "string"]
+    unreadable = [F.when(F.col(name).isNull() & fields[name].isNotNull(), name) for name in numbers]
     finding = (
         F.when((F.col("line_no") == 1) | _is_blank_line(), SKIPPED)
-        .when(F.col("fields.misfit").isNotNull(), "field_count")
-        .when(texts["passenger_id"].isNull(), "missing_id")
+        .when(F.size("fields") != len(columns), "field_count")
+        .when(fields["passenger_id"].isNull(), "missing_id")
         .when(F.col("bad_column").isNotNull(), "bad_number")
     )
     checked = (
-        lines.withColumn("fields", named_fields(aligned, columns))
-        .withColumns({name: typed_value(texts[name], columns[name]) for name in columns})
+        lines.withColumn("fields", F.transform(_labelled_fields(), field_text))
+        .withColumns({name: typed_value(fields[name], columns[name]) for name in columns})
         .withColumn("bad_column", F.coalesce(*unreadable))
         .withColumn("finding", finding)
     )
@@ -113,3 +104,12 @@ def account_for_files(routed: DataFrame) -> DataFrame:
 
 def _is_blank_line() -> Column:
     return F.trim("line_text") == ""
+
+
+def _labelled_fields() -> Column:
+    """A line's fields in the layout of the train manifest: test lines get an empty label."""
+    fields = raw_fields(F.col("line_text"))
+    label_position = list(MANIFESTS["train"]).index("survived") + 1
+    return F.when(F.col("dataset") == "train", fields).otherwise(
+        F.array_insert(fields, label_position, F.lit(""))
+    )

@@ -46,9 +46,11 @@ def stream_update_features(
 ) -> DataFrame:
     """Append a feature row for every distinct update, with fills learned at the first start."""
     folder, checkpoint = _locations(spark, "update_features", output_dir)
-    if VersionedFolder(spark, f"{folder}_fills").latest() is None:
-        FillValues.learn(read_train(spark, data_dir)).save(f"{folder}_fills")
-    fills = FillValues.load(spark, f"{folder}_fills")
+    if VersionedFolder(spark, f"{folder}_fills").latest():
+        fills = FillValues.load(spark, f"{folder}_fills")
+    else:
+        fills = FillValues.learn(read_train(spark, data_dir))
+        fills.save(f"{folder}_fills")
     table = IncrementalTable(spark, folder, ddl(UPDATE_KEYS | FEATURE_COLUMNS))
 
     def store(updates: DataFrame, number: int) -> None:
@@ -65,9 +67,11 @@ def stream_score_updates(
 ) -> DataFrame:
     """Keep one current prediction per passenger, by the model fitted at the first start."""
     folder, checkpoint = _locations(spark, "update_predictions", output_dir)
-    if VersionedFolder(spark, f"{folder}_model").latest() is None:
-        SurvivalModel.fit(read_train(spark, data_dir)).save(f"{folder}_model")
-    model = SurvivalModel.load(spark, f"{folder}_model")
+    if VersionedFolder(spark, f"{folder}_model").latest():
+        model = SurvivalModel.load(spark, f"{folder}_model")
+    else:
+        model = SurvivalModel.fit(read_train(spark, data_dir))
+        model.save(f"{folder}_model")
     merge = partial(upsert, keys=["passenger_id"], version=UPDATE_ORDER)
     table = IncrementalTable(spark, folder, ddl(UPDATE_KEYS | _PREDICTION), merge)
 

@@ -12,6 +12,8 @@ from purser.session import start_session
 from tests import made_up
 from tests.support import configured, deliver_tables
 
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 # Limits so low that a few rows take the routes that are meant for huge and skewed tables.
 LARGE_DATA_SETTINGS = {
     settings.HOT_KEY_ROWS.key: 4,
@@ -31,6 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -130,8 +130,10 @@ def _sort_key(value: object) -> tuple:
 
 
 def _same(found: object, wanted: object) -> bool:
+    if found == wanted:
+        return True
     if isinstance(found, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(found) == len(wanted) and all(map(_same, found, wanted))
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return found == wanted
+    return False

@@ -118,28 +118,31 @@ def test_only_plain_numbers_are_read(spark, apply, ansi, data_type, readable, un
     assert values == expected
 
 
-def test_both_ways_to_split_a_line_undo_a_csv_writer(apply):
+def split(line):
+    return F.transform(csv_fields.raw_fields(line), csv_fields.field_text)
+
+
+def test_splitting_a_line_undoes_a_csv_writer(apply):
     chance = random.Random(3)
+    # Made-up fields of the characters that CSV parsers give a meaning to.
+    characters = 'a"", \\\t#\x00\uffff'
     expected = {}
-    for _ in range(400):
-        # Made-up fields of the characters that quoting has to deal with.
-        fields = ["".join(chance.choices('a", \\é#', k=chance.randrange(4))) for _ in range(3)]
+    for _ in range(1000):
+        fields = ["".join(chance.choices(characters, k=chance.randrange(4))) for _ in range(3)]
         line = io.StringIO()
-        csv.writer(line, lineterminator="").writerow(fields)
+        quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(line, lineterminator="", quoting=quoting).writerow(fields)
         expected[line.getvalue()] = [field or None for field in fields]
+    assert apply(split, expected, "string") == expected
 
-    def by_pattern(line):
-        return F.transform(csv_fields.raw_fields(line), csv_fields.field_text)
-
-    assert apply(by_pattern, expected, "string") == expected
-    named = apply(lambda line: csv_fields.named_fields(line, "abc"), expected, "string")
-    assert named == {line: (*fields, None) for line, fields in expected.items()}
 
-
-def test_lines_with_too_few_or_too_many_fields_are_misfits(apply):
-    lines = ["1,2", "1", "1,2,", '"1,2"', "," * 50_000]
-    misfits = apply(lambda line: csv_fields.named_fields(line, "ab").misfit, lines, "string")
-    assert list(misfits.values()) == [None, *lines[1:]]
+def test_runaway_lines_are_split_too(apply):
+    expected = {
+        "," * 50_000: [None] * 50_001,
+        '"' + 'a""' * 50_000 + '"': ['a"' * 50_000],
+        '1,"never closed,2': ["1", '"never closed', "2"],
+    }
+    assert apply(split, expected, "string") == expected
 
 
 def test_metrics_of_a_known_confusion_matrix(spark):

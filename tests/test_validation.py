@@ -109,6 +109,13 @@ def test_elimination_keeps_what_the_rule_needs_and_stops_at_the_fall(labelled):
     assert fallen.auc < max(step.auc for step in steps) - 0.05 <= selected.auc
 
 
+def test_elimination_starts_from_the_evaluated_forest(spark, learnable_tables, holdout_quality):
+    first, *_, last = models.backward_feature_elimination(spark, learnable_tables).collect()
+    assert (first.step, first.dropped_feature, first.feature_count) == (0, None, 13)
+    assert tuple(first[name] for name in METRICS) == pytest.approx(holdout_quality[1:])
+    assert not last.is_selected
+
+
 def test_comparison_with_the_baseline_equals_a_count_over_single_rows(
     spark, learnable_tables, labelled, holdout
 ):
