@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +17,9 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams started from several threads must not take back each other's defaults.
+_STARTING = Lock()
+
 
 def append_to_files(stream: DataFrame, path: str, checkpoint: str, *partition_by: str) -> DataFrame:
     """Append the stream to a Parquet table, exactly once, and return the whole table."""
@@ -46,7 +50,7 @@ def for_each_batch(
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    with _state_store_defaults(spark):
+    with _STARTING, _state_store_defaults(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -7,25 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from purser import settings
 from purser.session import start_session
 from tests import made_up
-from tests.support import configured, deliver_tables
+from tests.support import LARGE_DATA_SETTINGS, configured, deliver_tables
 
 JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
-# Limits so low that a few rows take the routes that are meant for huge and skewed tables.
-LARGE_DATA_SETTINGS = {
-    settings.HOT_KEY_ROWS.key: 4,
-    settings.BROADCAST_BYTES.key: 0,
-    settings.INLINE_CATEGORIES.key: 5,
-    settings.LINES_PER_FILE.key: 7,
-    settings.STREAM_BATCH_BYTES.key: 1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.shuffle.partitions": 3,
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -3,11 +3,24 @@
 import importlib
 import importlib.util
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from purser.catalog import Job, all_jobs
-from tests.support import assert_matches_sql, configured, plan_of
+from purser.plans.ingest import load_manifest_files
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, configured, plan_of
+
+FAR_TIME_ZONE = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+
+# The fixture that holds each scenario's tables, and its session settings.
+SCENARIOS = {
+    "supplied": ("supplied_tables", {}),
+    "odd": ("odd_tables", FAR_TIME_ZONE),
+    "odd_as_if_large": ("odd_tables", FAR_TIME_ZONE | LARGE_DATA_SETTINGS),
+    "empty": ("empty_tables", {}),
+}
 
 
 def expected_sql(job: Job) -> str | None:
@@ -18,25 +31,27 @@ def expected_sql(job: Job) -> str | None:
     return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
 
 
-JOBS = [job for job in all_jobs().values() if expected_sql(job)]
-
-# It must fail when a manifest is missing.
-NEEDS_INPUT = "load_manifest_files"
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_supplied_tables(spark, supplied_tables, job):
-    result = job(spark, supplied_tables)
-    assert_matches_sql(result, expected_sql(job), supplied_tables)
+def compare(spark, job, data_dir):
+    result = job(spark, data_dir)
+    assert_matches_sql(result, expected_sql(job), data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_odd_tables(spark, odd_tables, either_plans, job):
-    with configured(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_sql(job(spark, odd_tables), expected_sql(job), odd_tables)
-
-
-@pytest.mark.parametrize("job", [job for job in JOBS if job.__name__ != NEEDS_INPUT])
-def test_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(job(spark, empty_tables), expected_sql(job), empty_tables)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    """A scenario's selected comparisons, run side by side since one leaves most cores idle."""
+    tables, settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(tables)
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    jobs = [params["job"] for params in selected if params["comparisons"] == request.param]
+    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, spark, job, data_dir) for job in jobs}
+
+
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if expected_sql(job)])
+def test_result_equals_sql(request, comparisons, job):
+    if job is load_manifest_files and request.node.callspec.params["comparisons"] == "empty":
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            comparisons[job].result()
+    else:
+        comparisons[job].result()
