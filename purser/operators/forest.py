@@ -1,4 +1,4 @@
-"""Fitting and scoring MLlib's random forest, repeatably and at a cost that data size hardly moves.
+"""Fitting and scoring MLlib's random forest, repeatably and on far fewer examples than rows.
 
 A forest sees ages and fares only through their bins, so passengers who agree in those bins and in
 all other features are alike to it. They are counted into one weighted *profile* before MLlib,
@@ -35,6 +35,7 @@ _EXAMPLES_PER_TASK = 25_000
 _TASK_MULTIPLE = 8
 _MAX_TASKS = 20_000
 
+# Tells MLlib that there are two labels, even if only one occurs, and spares it a scan to count them.
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 

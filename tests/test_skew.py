@@ -11,9 +11,10 @@ from purser.operators.lookup import Lookup
 from purser.operators.merging import upsert
 from purser.operators.running_totals import running_totals
 from purser.operators.statistics import exact_medians, most_common
-from purser.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from purser.settings import BROADCAST_BYTES, HOT_KEY_ROWS, LINES_PER_FILE
+from purser.sources.submissions import write_submission
 from purser.sources.tables import literal_table
-from tests.support import assert_rows, configured, plan_of
+from tests.support import assert_rows, configured, plan_of, rows_of, submitted_rows
 
 HOT_ROWS = 1000
 
@@ -89,6 +90,15 @@ def test_long_text_counts_against_a_broadcast(spark):
         assert not Lookup(long, ["key"]).is_small
 
 
+def test_a_submission_spreads_the_copies_of_one_id_over_files(spark, tmp_path):
+    passenger_id = F.when(F.col("id") % 3 == 0, 5000).otherwise(F.col("id")).alias("passenger_id")
+    labels = spark.range(0, 9000, 1, 12).select(passenger_id, F.lit(1).alias("survived"))
+    with configured(spark, {LINES_PER_FILE.key: 1000}):
+        write_submission(labels, str(tmp_path))
+    assert submitted_rows(spark, tmp_path) == rows_of(labels)
+    assert max(len(path.read_text().splitlines()) for path in tmp_path.rglob("*.csv")) < 1500
+
+
 def test_upsert_keeps_the_newest_version_of_a_hot_key(spark, either_plans):
     columns = {"key": "int", "version": "int", "value": "string"}
     stored = literal_table(spark, [(1, None, "old"), (2, 9, "newer"), (3, 1, "kept")], columns)
