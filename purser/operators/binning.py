@@ -1,11 +1,11 @@
 """Equal-frequency bins for continuous features."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.arithmetic import whole_quotient
@@ -14,48 +14,85 @@ from purser.operators.running_totals import running_totals
 
 @dataclass(frozen=True)
 class Bins:
-    """Bin limits at exact quantiles.
+    """Per column, ascending limits at exact quantiles, from minus to plus infinity.
 
     ``QuantileDiscretizer`` takes its limits from sketches, so they move with the partitioning.
     These follow from the values alone.
     """
 
-    bucketizer: Bucketizer
+    limits: Mapping[str, list[float]]
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str], max_bins: int) -> "Bins":
         """Up to ``max_bins`` bins per column, each with about as many rows as the others."""
-        values = rows.unpivot([], list(columns), "feature", "value").dropna()
-        counts = values.groupBy("feature", "value").agg(F.count("*").alias("rows"))
-        rows_below = F.col("rows_so_far") - F.col("rows")
-        first_values = (
-            running_totals(counts, ["feature"], ["value"], ["rows"])
-            .groupBy("feature", whole_quotient(rows_below * max_bins, F.col("rows_in_group")))
-            .agg(F.min("value").alias("value"))
-            .collect()
+        return cls.learn_each(rows, columns, max_bins, [F.lit(True)])[0]
+
+    @classmethod
+    def learn_each(
+        cls, rows: DataFrame, columns: Sequence[str], max_bins: int, conditions: Sequence[Column]
+    ) -> list["Bins"]:
+        """``learn`` for the rows that meet each of several conditions, from a single scan."""
+        subsets = {f"subset_{number}": condition for number, condition in enumerate(conditions)}
+        counts = (
+            rows.withColumns(subsets)
+            .unpivot(list(subsets), list(columns), "feature", "value")
+            .where(F.col("value").isNotNull())
+            .groupBy("feature", "value")
+            .agg(*[F.count_if(subset).alias(subset) for subset in subsets])
         )
-        splits = [
-            _splits(sorted(first.value for first in first_values if first.feature == name))
-            for name in columns
-        ]
-        outputs = [f"{name}_bin" for name in columns]
-        return cls(Bucketizer(splitsArray=splits, inputCols=list(columns), outputCols=outputs))
+        totals = running_totals(counts, ["feature"], ["value"], list(subsets))
+        return [cls(_quantile_limits(totals, subset, columns, max_bins)) for subset in subsets]
 
     @classmethod
     def load(cls, path: str) -> "Bins":
         """The bins saved at a path."""
-        return cls(Bucketizer.load(path))
+        bucketizer = Bucketizer.load(path)
+        return cls(dict(zip(bucketizer.getInputCols(), bucketizer.getSplitsArray())))
 
     def save(self, path: str) -> None:
         """Store the bins at a new path."""
-        self.bucketizer.save(path)
+        self._bucketizer().save(path)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each value by the number of its bin, counted from 0. Nulls stay."""
-        names = dict(zip(self.bucketizer.getOutputCols(), self.bucketizer.getInputCols()))
-        return self.bucketizer.transform(rows).drop(*names.values()).withColumnsRenamed(names)
+        names = {f"{name}_bin": name for name in self.limits}
+        return self._bucketizer().transform(rows).drop(*self.limits).withColumnsRenamed(names)
+
+    def refined_by(self, other: "Bins") -> "Bins":
+        """Finer bins, with the limits of both."""
+        limits = {name: sorted({*own, *other.limits[name]}) for name, own in self.limits.items()}
+        return Bins(limits)
+
+    def after(self, finer: "Bins") -> "Bins":
+        """The same bins for rows to which ``finer`` ones have already been applied."""
+        return Bins(
+            {
+                name: [float(finer.limits[name].index(limit)) for limit in own]
+                for name, own in self.limits.items()
+            }
+        )
+
+    def _bucketizer(self) -> Bucketizer:
+        return Bucketizer(
+            splitsArray=list(self.limits.values()),
+            inputCols=list(self.limits),
+            outputCols=[f"{name}_bin" for name in self.limits],
+        )
 
 
-def _splits(first_values: Sequence[float]) -> list[float]:
-    """Both outer bins are open. A column that does not vary still needs one inner limit."""
-    return [-math.inf, *(first_values[1:] or [0.0]), math.inf]
+def _quantile_limits(
+    totals: DataFrame, subset: str, columns: Sequence[str], max_bins: int
+) -> dict[str, list[float]]:
+    rows_below = F.col(f"{subset}_so_far") - F.col(subset)
+    first_values = (
+        totals.where(F.col(subset) > 0)
+        .groupBy("feature", whole_quotient(rows_below * max_bins, F.col(f"{subset}_in_group")))
+        .agg(F.min("value").alias("value"))
+        .collect()
+    )
+    limits = {}
+    for name in columns:
+        inner = sorted(first.value for first in first_values if first.feature == name)[1:]
+        # MLlib wants an inner limit even for a column that does not vary.
+        limits[name] = [-math.inf, *(inner or [0.0]), math.inf]
+    return limits

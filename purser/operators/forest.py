@@ -35,7 +35,7 @@ _EXAMPLES_PER_TASK = 25_000
 _TASK_MULTIPLE = 8
 _MAX_TASKS = 20_000
 
-# Tells MLlib that there are two labels, even if only one occurs, and spares it a scan to count them.
+# Tells MLlib that there are two labels even if only one occurs, and spares it counting them.
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -88,11 +88,11 @@ class Forest:
         return self._vote(self.bins.apply(features.dropna(subset=self.encoder.numeric)), keep)
 
     def score_profiles(self, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """``score`` for the result of ``count_profiles`` with these bins; label and weight stay."""
-        return self._vote(on_all_cores(profiles), [*keep, "survived", WEIGHT])
+        """``score`` for the usable profiles counted with these bins; label and weight stay."""
+        return self._vote(on_all_cores(usable(profiles)), [*keep, "survived", WEIGHT])
 
     def evaluate(self, profiles: DataFrame) -> Row:
-        """Confusion counts and metrics over the rows that the profiles stand for."""
+        """Confusion counts and metrics over the usable rows that the profiles stand for."""
         return evaluate(self.score_profiles(profiles), [], WEIGHT).first()
 
     def importances(self) -> dict[str, float]:
@@ -127,7 +127,8 @@ class TrainingSet:
 
     @classmethod
     def of(cls, profiles: DataFrame, bins: Bins) -> "TrainingSet":
-        """Learn the categories of the result of ``count_profiles``, and lay it out as examples."""
+        """Learn categories from the usable rows of ``count_profiles``, and lay those out."""
+        profiles = usable(profiles)
         encoder, (distinct, rows) = concurrently(
             profiles.sparkSession,
             partial(Encoder.learn, profiles, CATEGORICAL, NUMERIC, WEIGHT),
@@ -170,10 +171,16 @@ def learn_bins(features: DataFrame, max_bins: int) -> Bins:
     return Bins.learn(usable(features), CONTINUOUS, max_bins)
 
 
-def count_profiles(features: DataFrame, bins: Bins, *keys: str) -> DataFrame:
-    """The distinct usable rows after binning, each with the number of rows as its ``weight``."""
-    alike = bins.apply(usable(features)).groupBy(*keys, *CATEGORICAL, *NUMERIC, "survived")
-    return materialize(alike.agg(F.count("*").alias(WEIGHT)))
+def count_profiles(
+    features: DataFrame, bins: Bins, *keys: str, weighted: bool = False
+) -> DataFrame:
+    """The distinct rows after binning, each with the number of rows as its ``weight``.
+
+    Rows that are ``weighted`` already, such as finer profiles, have their weights added up.
+    """
+    weight = F.sum(WEIGHT) if weighted else F.count("*")
+    alike = bins.apply(features).groupBy(*keys, *CATEGORICAL, *NUMERIC, "survived")
+    return materialize(alike.agg(weight.alias(WEIGHT)))
 
 
 def split_weights(profiles: DataFrame, max_weight: int) -> DataFrame:

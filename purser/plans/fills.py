@@ -77,7 +77,10 @@ def fill_fare_with_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_fare_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the scoring manifest's fares from labelled passengers on the same ticket."""
+    """Fill the scoring manifest's fares from labelled passengers on the same ticket.
+
+    A fare is paid for a whole booking, so its median beats the overall one, which is the fallback.
+    """
     filled = fill_fares_by_ticket(read_test(spark, data_dir), read_train(spark, data_dir))
     return filled.select("passenger_id", "fare", "fare_source")
 

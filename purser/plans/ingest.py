@@ -41,7 +41,11 @@ class ScoringManifest:
 def load_manifest_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Lay the delivered lines out as CSV files and read both manifests into typed rows."""
+    """Lay the delivered lines out as CSV files and read both manifests into typed rows.
+
+    Loading is lenient: every line that is not blank gives a row, with null for what cannot be
+    read. It fails only if the train or the test manifest is missing altogether.
+    """
     folder = output_dir or output_folder(spark, "load", data_dir)
     return stages.load(read_table(spark, data_dir, "manifest_lines"), folder).stacked()
 
@@ -56,6 +60,7 @@ def validate_manifest_lines(
 ) -> DataFrame:
     """Store sound lines as typed train and test tables, and faulty ones in a quarantine.
 
+    A line's ``reason`` is the first of 'field_count', 'missing_id' and 'bad_number' that applies.
     Returns the quarantine. ``line_checks.sound_rows`` gives the typed tables.
     """
     routed = route_lines(on_all_cores(read_table(spark, data_dir, "manifest_lines")))
@@ -66,7 +71,11 @@ def validate_manifest_lines(
 def merge_passenger_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert registrations and corrections into the stored scoring manifest and return it."""
+    """Upsert registrations and corrections into the stored scoring manifest and return it.
+
+    A passenger's latest change holds, on a tie the greatest ``update_id``, whatever the order of
+    arrival. So a delivery can safely be applied again.
+    """
     folder = output_dir or fresh_folder(spark, "merge")
     manifest = ScoringManifest(spark, f"{folder}/scoring_manifest")
     manifest.start_with(read_test(spark, data_dir))

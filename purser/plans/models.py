@@ -22,7 +22,10 @@ SEARCH_GRID = tuple(
 
 
 def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the labelled manifest as a training and a validation side; returns each row's side."""
+    """Store the labelled manifest as a training and a validation side; returns each row's side.
+
+    One passenger in five is held out, the same ones on every run, and with all copies of their row.
+    """
     folder = output_dir or output_folder(spark, "split", data_dir)
     sided = splits.with_side(read_train(spark, data_dir))
     stored = publish_table(sided, f"{folder}/holdout", "side")
@@ -38,7 +41,11 @@ def group_majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_evaluate_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report a forest's quality on a 20% hold-out, and store the model refitted on all rows."""
+    """Report a forest's quality on a 20% hold-out, and store the model refitted on all rows.
+
+    Fills are learned before the split; bins, categories and trees of the evaluated forest from the
+    training side alone. Only usable rows, with a label and all numbers, are learned or judged.
+    """
     folder = output_dir or output_folder(spark, "train", data_dir)
     _, quality = stages.train(read_train(spark, data_dir), folder)
     return quality
@@ -105,11 +112,17 @@ def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation quality as features are dropped one by one, with the smallest good set marked."""
+    """Validation quality as features are dropped one by one, with the smallest good set marked.
+
+    Each step drops the least important feature and refits, until the validation AUC falls.
+    """
     return validation.eliminate_features(read_train(spark, data_dir))
 
 
 def survival_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One exact decision tree of depth five, which explains survival as readable rules."""
+    """One exact decision tree of depth five, which explains survival as readable rules.
+
+    Rows that pass the test of node n go to node 2n, all others to 2n + 1. A leaf has no test.
+    """
     train = read_train(spark, data_dir)
     return grow_rule_tree(build_features(train, FillValues.learn(train)))

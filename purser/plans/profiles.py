@@ -13,7 +13,11 @@ from purser.workspace import output_folder
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The whole exploratory report, as one row per section, item and measure."""
+    """The whole exploratory report, as one row per section, item and measure.
+
+    Each section is named after the job that gives it alone. The sections are also printed as
+    tables, and the members of both cohorts are stored.
+    """
     folder = output_dir or output_folder(spark, "exploration", data_dir)
     return stages.report_exploration(read_train(spark, data_dir), folder)
 
@@ -57,7 +61,10 @@ def fare_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passengers, survivors and survival percentage in each class."""
+    """Passengers, survivors and survival percentage in each class.
+
+    The percentage is of all the class's rows, so unknown outcomes lower it.
+    """
     return survival.by_class(_tallies(spark, data_dir, "pclass")).orderBy("pclass")
 
 
@@ -67,7 +74,10 @@ def best_survival_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_decade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average fare and survival in each ten-year age band."""
+    """Average fare and survival in each ten-year age band.
+
+    A band is named by the years of life it covers: '11-20' holds ages from 10 to just under 20.
+    """
     return survival.by_decade(_tallies(spark, data_dir, "decade")).orderBy("age_band")
 
 
@@ -124,13 +134,19 @@ def cohort_third_class_alone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and survival of every saved passenger search."""
+    """The size and survival of every saved passenger search.
+
+    In a search, null means no condition; a passenger's null fails every condition that is stated.
+    """
     searches = read_table(spark, data_dir, "cohort_filters")
     return cohorts.run_searches(searches, read_train(spark, data_dir))
 
 
 def survival_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, survival and median fare of every booking."""
+    """Size, survival and median fare of every booking.
+
+    A booking is a ticket that is neither null nor empty. Here each passenger counts only once.
+    """
     return bookings.booking_profiles(read_train(spark, data_dir))
 
 

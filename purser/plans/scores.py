@@ -13,7 +13,11 @@ PER_MODEL = ("model_name",)
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy, weighted precision, recall and F1, and the area under the ROC curve."""
+    """Accuracy, weighted precision, recall and F1, and the area under the ROC curve.
+
+    Labels are weighted by their share of true outcomes. The area is exact and counts every row
+    with an outcome and a probability, even if it lacks a prediction.
+    """
     quality = evaluation.evaluate(_history(spark, data_dir), PER_MODEL)
     return quality.where(F.col("evaluated_rows") > 0).drop(*CELLS)
 
@@ -51,7 +55,10 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts and accuracy at every whole percent as the cut-off, the best one marked."""
+    """Confusion counts and accuracy at every whole percent as the cut-off, the best one marked.
+
+    A row is predicted to survive if its probability is strictly above the cut-off.
+    """
     return ranking.sweep_thresholds(_history(spark, data_dir), PER_MODEL)
 
 

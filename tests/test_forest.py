@@ -114,6 +114,17 @@ def test_bins_hold_equal_shares_and_take_in_unseen_values(spark):
     assert_rows(bins.apply(odd).select("fare"), [(0,), (3,), (None,)])
 
 
+def test_bins_learned_and_applied_together_equal_those_taken_alone(spark, odd_tables):
+    rows, columns = read_train(spark, odd_tables), ["age", "fare"]
+    conditions = [F.col("age") > 15, F.col("fare") < 20]
+    first, second = Bins.learn_each(rows, columns, 4, conditions)
+    assert [first, second] == [Bins.learn(rows.where(where), columns, 4) for where in conditions]
+    finer = first.refined_by(second)
+    assert finer not in (first, second)
+    for bins in (first, second):
+        assert_rows(bins.after(finer).apply(finer.apply(rows)), rows_of(bins.apply(rows)))
+
+
 def test_splitting_weights_loses_no_row(spark):
     columns = {"name": "string", "weight": "bigint"}
     profiles = literal_table(spark, [("a", 1), ("b", 4), ("c", 10)], columns)
