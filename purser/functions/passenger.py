@@ -23,6 +23,9 @@ FARE_BANDS = {"Low": 7.91, "Medium": 14.454, "High": 31, "Very_High": None}
 
 UNKNOWN_DECK = "Unknown"
 
+# Doubles from this size on have no fraction.
+_ALWAYS_WHOLE = 2**52
+
 
 def is_blank(text: Column) -> Column:
     """Whether text is null or empty. Spaces count as content."""
@@ -62,11 +65,16 @@ def band(value: Column, bands: Mapping[str, float | None]) -> Column:
 
 
 def decade(age: Column) -> Column:
-    """The number of whole decades in an age."""
-    return F.floor(age / 10)
+    """The number of whole decades in an age, as a double so that no age is too large."""
+    decades = age / 10
+    return F.when(F.abs(decades) < _ALWAYS_WHOLE, F.floor(decades)).otherwise(decades)
 
 
 def decade_label(decades: Column) -> Column:
-    """The years of life that a decade covers: ages from 10 to just under 20 are '11-20'."""
-    first, last = decades * 10 + 1, decades * 10 + 10
-    return F.concat(first.cast("string"), F.lit("-"), last.cast("string"))
+    """The years of life that a decade covers: ages from 10 to just under 20 are '11-20'.
+
+    A mistyped age with more digits than a decimal holds is labelled by itself, as '1.0E40'.
+    """
+    start = decades.try_cast("decimal(34,0)") * 10
+    years = F.concat((start + 1).cast("string"), F.lit("-"), (start + 10).cast("string"))
+    return F.coalesce(years, (decades * 10).cast("string"))

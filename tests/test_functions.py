@@ -88,6 +88,7 @@ def test_band_limits_are_inclusive_and_nulls_take_the_open_band(apply, bands, ex
 
 def test_decade_labels(apply):
     expected = {0.5: "1-10", 10.0: "11-20", -1.0: "-9-0", 104.0: "101-110", None: None}
+    expected |= {1e20: f"{10**20 + 1}-{10**20 + 10}", -1e300: "-1.0E300"}
     labels = apply(lambda age: passenger.decade_label(passenger.decade(age)), expected, "double")
     assert labels == expected
 
