@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from purser.operators.merging import add_counts
 from purser.plans.ingest import ScoringManifest, merge_passenger_updates
 from purser.plans.ingest_sql import MERGE_PASSENGER_UPDATES_SQL
+from purser.plans.scores import roc_curve
+from purser.plans.scores_sql import ROC_CURVE_SQL
 from purser.sources.incremental import IncrementalTable
 from purser.sources.tables import literal_table, read_test
 from purser.sources.versions import FULL, VersionedFolder, publish_table, read_published
@@ -91,6 +93,16 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert urlparse(spark.sparkContext.getCheckpointDir()).path.startswith(shared)
 
 
+def test_a_result_outlives_all_that_executors_hold(spark, odd_tables, large_data_plans):
+    curve = roc_curve(spark, odd_tables)
+    curve.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(curve, ROC_CURVE_SQL, odd_tables)
+
+
 def test_default_folders_repeat_only_for_the_same_job_and_tables(spark):
     assert output_folder(spark, "job", "tables") == output_folder(spark, "job", "tables")
     folders = {output_folder(spark, "job", data_dir) for data_dir in ("tables", "others")}
