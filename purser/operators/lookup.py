@@ -39,6 +39,20 @@ class Lookup:
         return rest.unionByName(hot)
 
 
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which adaptive execution can cut the rows of a hot key into many tasks.
+
+    Spark does so only if both sides come straight from a shuffle, which a table that was just
+    aggregated by the keys does not. Joining on the keys as one struct gives it that shuffle, and
+    also lets null match null.
+    """
+    key = F.struct(*keys).alias("_join_key")
+    table = table.select(key, *[name for name in table.columns if name not in keys])
+    return rows.select(key, "*").join(table, "_join_key", how).drop("_join_key")
+
+
 def _measure_bytes(table: DataFrame) -> int:
     texts = [name for name, data_type in table.dtypes if data_type == "string"]
     fixed = F.count("*") * _BYTES_PER_FIELD * len(table.columns)

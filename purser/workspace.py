@@ -1,11 +1,14 @@
 """Working space on the cluster's shared storage, where data outlives any executor."""
 
 import tempfile
+import threading
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
+        if not named and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="purser-"))
     return (named or context.getCheckpointDir()).rstrip("/")
@@ -32,10 +35,28 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them, partitioning and order included, on shared storage."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them on shared storage.
+
+    Spark is told to release the shuffles behind them at once, not at some later garbage
+    collection, so a job of many steps needs the local disk of its largest step only.
+    """
+    settings = rows.sparkSession.conf
     shared_folder(rows.sparkSession)
-    stored = rows.checkpoint()
+    with _CHANGING_SETTINGS:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # A DataFrame takes note of the setting when it is made.
+            rows = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """A ``checkpoint`` that keeps partitioning and order, for rows that may turn out to be few."""
+    stored = checkpoint(rows)
     # This moves no row. It tells the planner that a tiny result needs no further shuffles.
     return stored.coalesce(1) if is_one_partition(stored) else stored
 
