@@ -23,16 +23,14 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
-    def owners(self) -> np.ndarray:
-        """For each word, the number of its text."""
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
-
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """Cut batches between rows into about ``CHUNK_BYTES`` of one column, to bound working memory."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Batches:
+    """Cut batches between rows into about ``size`` bytes of one column, to bound working memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
-        cuts = run_starts(np.cumsum(sizes + _ROW_BYTES) // CHUNK_BYTES)
+        cuts = run_starts(np.cumsum(sizes + _ROW_BYTES) // size)
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -52,6 +50,14 @@ def as_bytes(strings: pa.Array) -> np.ndarray:
     return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
+def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings, none of them null, one after the other, and their offsets."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))

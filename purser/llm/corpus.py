@@ -42,3 +42,12 @@ def whole_row() -> Column:
 def in_fold(fold: int, folds: int = 5) -> Column:
     """Whether the CRC-32 of a document's id, as text, leaves this remainder; false without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """At most ``size`` rows: those with the smallest ``draw``, a 64-bit hash.
+
+    Draws that are far too large are filtered out first, so not every task sends ``size`` rows.
+    """
+    share = min((2 * size + 100) / max(rows.count(), 1), 1.0)
+    return rows.where(draw <= (2 * share - 1) * 2.0**63).orderBy(draw).limit(size)

@@ -3,20 +3,84 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purser.llm.corpus import in_fold, text_or_empty
+from purser.llm.extraction import Extractor
+from purser.llm.language_model import LanguageModel
+from purser.llm.mixing import Recipe, count_words, mix_sources
 from purser.llm.near_duplicates import JoinSettings, similarity_groups
+from purser.llm.neighbours import VectorIndex
+from purser.llm.packing import pack_documents
+from purser.llm.quality_classifier import QualityClassifier
+from purser.llm.quality_rules import assess_quality
 from purser.llm.repeats import find_repeats
+from purser.llm.sharding import write_shards
 from purser.sources.tables import table_path
+from purser.workspace import output_folder
+
+# The default training mix: which sources make up a domain, and the weights among siblings.
+DOMAINS = {"web": range(0, 10), "news": range(10, 15), "forums": range(15, 18), "books": range(18, 20)}
+RECIPE = Recipe(
+    domain_of_source={f"src{n}": domain for domain, numbers in DOMAINS.items() for n in numbers},
+    domain_weights={"web": 4.0, "news": 2.0, "forums": 1.0, "books": 3.0},
+    lang_weights={"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0},
+)
+
+MIN_QUALITY_SCORE = 0.3
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
     settings = JoinSettings(shingle_words=3, min_percent=90)
-    return similarity_groups(_read(spark, data_dir, "documents"), settings)
+    return similarity_groups(read_corpus_table(spark, data_dir), settings)
+
+
+def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as shards of limited size; returns where each one is stored."""
+    folder = output_dir or output_folder(spark, "shards", data_dir)
+    stored = write_shards(read_corpus_table(spark, data_dir), f"{folder}/shards").rows
+    n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
+    return stored.select("doc_id", "shard", n_bytes)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without its boilerplate."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return Extractor.for_crawl(pages).extract(pages)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens; returns each piece's place and checksum."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by rules whose thresholds follow its language and source."""
+    return assess_quality(read_corpus_table(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by a model that never saw the labels of a fifth of them.
+
+    The metadata is derived from the text, so that no language or source is favoured as such.
+    """
+    n_bytes, n_chars = F.octet_length(text_or_empty()), F.length(text_or_empty())
+    metadata = {"size_class": F.floor(F.log2(n_bytes + 1)), "is_ascii": n_bytes == n_chars}
+    docs = read_corpus_table(spark, data_dir).withColumns(metadata)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(0))
+    scores = QualityClassifier.fit(docs, labels, list(metadata)).score(docs)
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(0).alias("held_out"), "score", predicted)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for what each document loses when repeats of 100 bytes or more are removed."""
-    return find_repeats(_read(spark, data_dir, "documents")).select(
+    return find_repeats(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -25,5 +89,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def source_mixture(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
+    """Mix the sources to their target weights; returns each selected document once per epoch."""
+    docs = read_corpus_table(spark, data_dir).withColumn("n_tokens", count_words())
+    mixed = mix_sources(docs, recipe, F.col("n_tokens")).rows
+    return mixed.select("doc_id", "epoch", recipe.domain(), "lang", "source", "n_tokens")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log10 probability by a model that never saw a fifth of them."""
+    docs = read_corpus_table(spark, data_dir)
+    model = LanguageModel.fit(docs.where(~in_fold(1)))
+    return model.score(docs).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest neighbours, among all vectors, of those whose id is divisible by 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
