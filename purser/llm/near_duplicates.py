@@ -5,9 +5,9 @@ Shingles are 64-bit hashes, and the order of these is the global order of every
 1. Documents with equal sets are folded into one representative.
 2. Sets are dealt to blocks so that any two similar ones meet. Two neighbours in a set's order are
    one step of its path through the tree. An element that only one of two sets holds spoils at most
-   two steps, so similar sets share one of their first few. The first document with a step leads a
-   block, which all others with that step join. Unlike single n-grams, steps are hardly ever shared
-   by chance, however large the corpus.
+   two steps, so similar sets share a known number of their first steps. The first document with a
+   step leads a block, which the others with that step join if they share enough steps. Unlike single
+   n-grams, steps are hardly ever shared by chance, however large the corpus.
 3. Each block is joined through a prefix tree (``prefix_tree``). A large block is cut into parts,
    and each two parts make a tile. Tiles report link counts and a spanning forest, never all pairs.
 4. The forests are joined into connected components.
@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.llm.batches import (
@@ -47,7 +47,7 @@ from purser.operators.components import component_roots
 from purser.operators.lookup import skew_join
 from purser.workspace import checkpoint, on_all_cores
 
-_PROFILES = f"{KEY_SCHEMA}, n_shingles long, fingerprint binary, steps array<long>"
+_PROFILES = f"{KEY_SCHEMA}, n_shingles long, fingerprint binary, steps array<long>, min_shared long"
 _MEMBERS = f"{KEY_SCHEMA}, copies long, blocks array<struct<leader: long, parts: long>>"
 _LINKS = f"{KEY_SCHEMA}, root struct<{KEY_SCHEMA}>, links long"
 
@@ -103,10 +103,10 @@ def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     sets = checkpoint(
         profiles.where("n_shingles > 0")
         .groupBy("fingerprint", *KEY)
-        .agg(F.min("number").alias("number"), F.min("n_shingles").alias("size"))
-        .groupBy("fingerprint", "size")
+        .agg(*[F.min(name).alias(name) for name in ("number", "n_shingles", "min_shared")])
+        .groupBy("fingerprint", "n_shingles", "min_shared")
         .agg(F.min(F.struct(*KEY, "number")).alias("first"), F.count("*").alias("copies"))
-        .select("fingerprint", "size", "copies", "first.*")
+        .select("fingerprint", "n_shingles", "min_shared", "copies", "first.*")
     )
     members = checkpoint(_block_members(profiles, sets, settings))
     links = checkpoint(_join_blocks(distinct_texts(docs).join(members, KEY), settings))
@@ -131,7 +131,11 @@ def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _block_members(profiles: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets that share a block with another, each with the leaders and sizes of its blocks."""
+    """The sets that share a block with another, each with the leaders and sizes of its blocks.
+
+    Two similar sets need only meet under the lowest leader of their common steps. Each of them has
+    ``min_shared`` steps under that leader and higher ones, so it can stay out of all other blocks.
+    """
     steps = profiles.select("number", F.explode("steps").alias("step"))
     leaders = checkpoint(
         steps.groupBy("step")
@@ -139,8 +143,16 @@ def _block_members(profiles: DataFrame, sets: DataFrame, settings: JoinSettings)
         .where("n > 1")
         .drop("n")
     )
-    joined = steps.join(leaders, "step").select("number", "leader").distinct()
-    members = checkpoint(joined.join(sets, "number").select(*KEY, "copies", "size", "leader"))
+    from_highest_leader = Window.partitionBy("number").orderBy(F.desc("leader"))
+    members = checkpoint(
+        steps.join(leaders, "step")
+        .groupBy("number", "leader")
+        .count()
+        .join(sets, "number")
+        .withColumn("shared", F.sum("count").over(from_highest_leader))
+        .where("shared >= min_shared")
+        .select(*KEY, "copies", F.col("n_shingles").alias("size"), "leader")
+    )
     share_of_part = F.greatest(F.col("size") / settings.part_shingles, F.lit(1 / settings.part_sets))
     blocks = checkpoint(
         members.groupBy("leader")
@@ -204,12 +216,15 @@ def _profile(settings: JoinSettings, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         sets = _shingle_sets(chunk["text"], settings.shingle_words)
         steps = [_first_steps(shingles, settings.min_percent) for shingles in sets]
+        sizes = np.array([len(shingles) for shingles in sets])
+        smallest_partners = -(-sizes * settings.min_percent // 100)
         yield pa.record_batch(
             {
                 **{name: chunk[name] for name in KEY},
-                "n_shingles": [len(shingles) for shingles in sets],
+                "n_shingles": sizes,
                 "fingerprint": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "steps": list_array(steps, np.int64),
+                "min_shared": _spare_steps(smallest_partners, settings.min_percent),
             }
         )
 
@@ -237,12 +252,18 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def _first_steps(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of so many of a set's first steps that any similar set has one among its own.
+    """Hashes of a set's first steps: all that a similar set can spoil, and the spare ones.
 
     A set of n elements has n steps, the last back to its start. If a similar set lacks a of these
     elements and has b others, then a + t * b <= (1 - t) * n at threshold t. That spoils at most
     2 * a + b <= 2 * (1 - t) * n steps, which is fewer than n for t above one half.
     """
-    count = min(2 * (100 - percent) * len(shingles) // 100 + 1, len(shingles))
+    size = len(shingles)
+    count = min(2 * (100 - percent) * size // 100 + _spare_steps(size, percent), size)
     path = np.append(shingles[: count + 1], shingles[:1]).view(np.uint64)
     return hash_pairs(path[:count], path[1 : count + 1])
+
+
+def _spare_steps(size: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """An eighth of the steps that cannot be spoilt. Similar sets share as many as the smaller has."""
+    return (2 * percent - 100) * size // 800 + 1
