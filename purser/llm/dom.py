@@ -2,10 +2,10 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
-TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML's elements by what they mean for text: blocks, controls, and what is never shown as prose.
@@ -31,26 +31,28 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 
 @dataclass
 class Node:
-    """An element or a text. The counts cover its whole subtree, which ends before node ``end``."""
+    """A text or a branching element, together with the elements that wrap nothing else.
 
-    tag: str
-    parent: int
-    depth: int
+    The counts cover its whole subtree, which ends before node ``end``.
+    """
+
+    tags: list[str]
     names: str = ""
     text: str = ""
     chars: int = 0
     link_chars: int = 0
     texts: int = 0
     controls: int = 0
+    parent: int = 0
+    depth: int = 0
     end: int = 0
 
 
-@dataclass
-class Page:
+class Page(NamedTuple):
     """The title, and the nodes that hold any text in page order; node 0 is the whole page."""
 
-    title: str = ""
-    nodes: list[Node] = field(default_factory=lambda: [Node("#page", 0, 0)])
+    title: str
+    nodes: list[Node]
 
 
 def parse_page(html: str | None) -> Page:
@@ -61,26 +63,43 @@ def parse_page(html: str | None) -> Page:
     """
     builder = _TreeBuilder()
     # The standard parser raises on unknown marked sections and on numbers it cannot convert.
-    builder.feed(_ENDLESS_REFERENCE.sub("�", html or "").replace("<![", "<! ["))
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or "").replace("<![", "<! ["))
     builder.close()
     builder.end_text()
-    nodes = builder.page.nodes
-    for number in range(len(nodes) - 1, 0, -1):
-        node = nodes[number]
-        parent = nodes[node.parent]
-        node.end = node.end or number + 1
-        parent.end = parent.end or node.end
+    for node in reversed(builder.nodes[1:]):
+        parent = builder.nodes[node.parent]
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.texts += node.texts
-    return builder.page
+    return Page(builder.title, _merge_wrappers(builder.nodes))
+
+
+def _merge_wrappers(nodes: list[Node]) -> list[Node]:
+    """Fold every only child into its parent: both are content, or neither is."""
+    merged, new_numbers = nodes[:1], [0]
+    for node in nodes[1:]:
+        node.parent = new_numbers[node.parent]
+        parent = merged[node.parent]
+        if node.texts == parent.texts:
+            parent.tags += node.tags
+            parent.names += f" {node.names}" if node.names else ""
+            parent.text = node.text
+        else:
+            node.depth = parent.depth + 1
+            merged.append(node)
+        new_numbers.append(len(merged) - 1)
+    for number, node in reversed(list(enumerate(merged))):
+        node.end = node.end or number + 1
+        merged[node.parent].end = merged[node.parent].end or node.end
+    return merged
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.page = Page()
-        self._open = list(self.page.nodes)
+        self.title = ""
+        self.nodes = [Node(["html"])]
+        self._open = list(self.nodes)
         # The numbers of the open elements that hold text so far; only those become nodes.
         self._numbers = [0]
         self._open_tags = Counter()
@@ -96,9 +115,9 @@ class _TreeBuilder(HTMLParser):
         if tag in _BLOCKS:
             self.end_text()
             closed = _CLOSED_BY.get(tag, HEADINGS)
-            while self._open[-1].tag == "p" or self._open[-1].tag in closed:
+            while self._open[-1].tags[0] == "p" or self._open[-1].tags[0] in closed:
                 self._close()
-            self._open.append(Node(tag, 0, len(self._open), _names(attrs)))
+            self._open.append(Node([tag], _names(attrs) if attrs else ""))
             self._open_tags[tag] += 1
         elif tag == "a":
             self._link_depth = len(self._open) if "href" in dict(attrs) else 0
@@ -122,7 +141,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self._skipping == "title":
-            self.page.title += " ".join(data.split())
+            self.title += " ".join(data.split())
         elif not self._skipping:
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._link_depth else 0
@@ -131,23 +150,22 @@ class _TreeBuilder(HTMLParser):
     def end_text(self) -> None:
         """Make a leaf of the text that has been gathered, if there is any."""
         if text := " ".join("".join(self._parts).split()):
-            nodes = self.page.nodes
             for element in self._open[len(self._numbers) :]:
                 element.parent = self._numbers[-1]
-                self._numbers.append(len(nodes))
-                nodes.append(element)
+                self._numbers.append(len(self.nodes))
+                self.nodes.append(element)
             counts = len(text), min(self._link_chars, len(text)), 1
-            nodes.append(Node(TEXT, self._numbers[-1], len(self._open), "", text, *counts))
+            self.nodes.append(Node([], "", text, *counts, parent=self._numbers[-1]))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _close(self) -> str:
         element = self._open.pop()
         del self._numbers[len(self._open) :]
         self._open[-1].controls += element.controls
-        self._open_tags[element.tag] -= 1
+        self._open_tags[element.tags[0]] -= 1
         if self._link_depth > len(self._open):
             self._link_depth = 0
-        return element.tag
+        return element.tags[0]
 
 
 def _names(attrs: list[tuple[str, str | None]]) -> str:

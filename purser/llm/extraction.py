@@ -24,14 +24,12 @@ from purser.workspace import on_all_cores
 
 BLOCK_SEPARATOR = "\n\n"
 
-_NEVER_ARTICLE = frozenset("aside button dialog footer form menu nav".split())
-
 
 @dataclass(frozen=True)
 class TrainingPages:
     """What the model learns from: generated layouts, and a bounded sample of the crawl."""
 
-    layouts: int = 1_200
+    layouts: int = 2_000
     max_crawled_pages: int = 150
     max_page_bytes: int = 2**17
     seed: int = 42
@@ -103,14 +101,14 @@ class Extractor:
 def marked_article(html: str) -> str:
     """The main text of a page that marks it by one ``article`` element; empty for other pages."""
     nodes = parse_page(html).nodes
-    articles = [number for number, node in enumerate(nodes) if node.tag == "article"]
+    articles = [number for number, node in enumerate(nodes) if "article" in node.tags]
     if len(articles) != 1:
         return ""
-    number, blocks = articles[0] + 1, []
+    number, blocks = articles[0], []
     while number < nodes[articles[0]].end:
         node = nodes[number]
-        is_foreign = node.tag in _NEVER_ARTICLE or roles(node.names) - {"content", "header"}
-        blocks += [node.text] if node.text else []
+        is_foreign = roles(node) - {"content", "header"}
+        blocks += [node.text] if node.text and not is_foreign else []
         number = node.end if is_foreign else number + 1
     return BLOCK_SEPARATOR.join(blocks)
 

@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
+from itertools import accumulate
 
-from purser.llm.dom import HEADINGS, TEXT, Node, Page
+from purser.llm.dom import HEADINGS, Node, Page
 
 # Words that pages commonly use in class names and ids, by the role they hint at.
 ROLE_WORDS = {
@@ -23,122 +24,190 @@ _ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in wo
 # Longer words are also recognised inside compounds such as "commentlist".
 _LONG_WORD = re.compile("|".join(word for word in _ROLE_OF_WORD if len(word) > 5))
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_WRAPPERS = frozenset("#page article aside div footer form header main nav section td".split())
+# A name such as "has-sidebar" speaks of another element.
+_ABOUT_OTHERS = re.compile(r"\b(?:has|with|no)[-_]\S+")
+# HTML's own names for the same roles.
+_ROLE_OF_TAG = {
+    "article": "content",
+    "main": "content",
+    "menu": "menu",
+    "nav": "menu",
+    "header": "header",
+    "footer": "footer",
+    "aside": "sidebar",
+    "dialog": "notice",
+    "button": "form",
+    "form": "form",
+}
+_BOXES = frozenset([*_ROLE_OF_TAG, "center", "div", "html", "section"])
+_LEAD_CHARS = 60
 
 
-def roles(names: str) -> set[str]:
-    """The ``ROLE_WORDS`` roles that an element's names hint at."""
-    words = [word.lower() for word in _NAME_WORD.findall(names)] + _LONG_WORD.findall(names.lower())
-    return {_ROLE_OF_WORD[word] for word in words if word in _ROLE_OF_WORD}
+def roles(node: Node) -> set[str]:
+    """The roles that a node's tags and names hint at."""
+    hinted = {_ROLE_OF_TAG[tag] for tag in node.tags if tag in _ROLE_OF_TAG}
+    if node.names:
+        names = _ABOUT_OTHERS.sub("", node.names)
+        words = [*map(str.lower, _NAME_WORD.findall(names)), *_LONG_WORD.findall(names)]
+        hinted.update(_ROLE_OF_WORD[word] for word in words if word in _ROLE_OF_WORD)
+    return hinted
 
 
 def node_features(page: Page) -> list[list[str]]:
-    """The names of each node's features.
+    """The names of each node's features."""
+    outline = _Outline(page)
+    return [outline.describe(number) for number in range(len(page.nodes))]
+
+
+class _Outline:
+    """A page with three landmarks, against which its nodes are placed.
 
-    Besides a node's own markup and counts, they place it against two landmarks: the headline, and
-    the core, which is the element whose own paragraphs hold the most prose.
+    They are the headline, the lead (the first paragraph of some length after it) and the core (the
+    first paragraph of the element whose own paragraphs hold the most prose).
     """
-    nodes = page.nodes
-    headline = _headline(page)
-    core = _core(nodes, headline)
-    lead = _lead(nodes, headline)
-    prose_by_tag = Counter()
-    for node in nodes[1:]:
-        prose_by_tag[node.parent, node.tag, node.names] += node.chars - node.link_chars
-    landmarks = _Landmarks(nodes)
-
-    features = [["page"]]
-    for number, node in enumerate(nodes[1:], start=1):
-        parent = nodes[node.parent]
-        kind = "text" if node.tag == TEXT else "box" if node.tag in _WRAPPERS else "part"
-        links, length = 4 * node.link_chars // node.chars, min(node.chars.bit_length() // 2, 5)
-        if node.tag == TEXT and parent.texts == 1 and node.parent:
-            features.append(["only text", f"only text links {links} length {length}"])
-            continue
-        to_core, to_headline = _relation(nodes, number, core), _relation(nodes, number, headline)
-        to_lead = _relation(nodes, number, lead)
-        alike = 3 * prose_by_tag[node.parent, node.tag, node.names] // parent.chars
-        own = [
-            f"tag {node.tag}",
-            f"{kind} links {links}",
-            f"{kind} length {length}",
-            f"{kind} text length {min((node.chars // node.texts).bit_length(), 8)}",
-            f"{kind} core {to_core}",
-            f"{kind} headline {to_headline}",
-            f"{kind} lead {to_lead}",
-            f"{kind} core {to_core} lead {to_lead}",
+
+    def __init__(self, page: Page):
+        self._title, self._nodes = page
+        nodes = page.nodes
+        self._roles = list(map(roles, nodes))
+        self._headline = None
+        self._marks = self._count_marks()
+        self._headline = self._find_headline(page.title)
+        self._marks = self._count_marks()
+        self._core = self._find_core()
+        self._lead = self._find_lead()
+        self._article = self._find_article()
+        self._prose_by_look = Counter()
+        self._boxes_within = Counter()
+        for node in nodes[1:]:
+            self._prose_by_look[_look(node)] += node.chars - node.link_chars
+            self._boxes_within[node.parent] += not _BOXES.isdisjoint(node.tags)
+        prose = [node.chars * (_is_prose(node) and not marks) for node, marks in zip(nodes, self._marks)]
+        self._prose_before = list(accumulate(prose, initial=0))
+
+    def describe(self, number: int) -> list[str]:
+        node, hinted = self._nodes[number], sorted(self._roles[number] - {"content"})
+        links = 4 * node.link_chars // max(node.chars, 1)
+        if number == 0:
+            landmarks = f"core {self._core is not None} headline {self._headline is not None}"
+            return [f"page {landmarks}", f"page {landmarks} marked {bool(hinted)}"]
+        headline, lead, core, article = (
+            self._relation(number, landmark)
+            for landmark in (self._headline, self._lead, self._core, self._article)
+        )
+        held = f"{headline == 'holds'} {(core if lead == 'none' else lead) == 'holds'}"
+        if hinted:
+            place = f"{held} article {article} lead {lead}"
+            own = [f"{role} {held}" for role in hinted]
+            shape = f"{held} links {links} heading {not HEADINGS.isdisjoint(node.tags)}"
+            return [f"marked {held}", f"marked {shape}", f"marked {place}", *own]
+        if headline == lead == "holds":
+            is_titled = self._nodes[self._headline].text in self._title
+            start = f"start titled {is_titled} core {core == 'holds'}"
+            return ["start", start, f"{start} links {min(links, 1)} controls {node.controls > 0}"]
+
+        parent = self._nodes[node.parent]
+        tag = node.tags[-1] if node.tags else "none"
+        is_box = not _BOXES.isdisjoint(node.tags)
+        kind = ("box " if is_box else "part ") + ("text" if node.text else "branch")
+        alike = 3 * self._prose_by_look[_look(node)] // parent.chars
+        like_core = self._core is not None and _look(node)[1:] == _look(self._nodes[self._core])[1:]
+        opening = self._nodes[number + 1].tags[-1:] if not node.text else []
+        before = self._prose_before[number]
+        return [
+            f"{kind} {held} after {min(before.bit_length() // 2, 5)} headline {headline != 'none'}",
+            f"{kind} {held} boxes {min(self._boxes_within[number], 3)}",
+            f"{kind} {tag}",
+            f"{kind} {tag} {held} core {core}",
+            f"{kind} {tag} headline {headline}",
+            f"{kind} {held} links {links}",
+            f"{kind} {held} length {min(node.chars.bit_length() // 2, 5)}",
+            f"{kind} {held} text length {min((node.chars // node.texts).bit_length(), 8)}",
+            f"{kind} {held} controls {node.controls > 0}",
+            f"{kind} {held} content {'content' in self._roles[number]} named {bool(node.names)}",
+            f"{kind} {held} opens with {opening}",
+            f"{kind} headline {headline} lead {lead}",
+            f"{kind} core {core} lead {lead}",
+            f"{kind} article {article}",
             f"{kind} alike {alike}",
-            f"{kind} alone {node.chars == parent.chars}",
-            f"{kind} controls {node.controls > 0} {to_lead == 'holds'}",
-            f"{kind} landmark {landmarks.place(number)}",
-            f"tag {node.tag} headline {to_headline == 'holds'}",
+            f"{kind} like core {like_core} {core}",
+            f"article {article}",
+            f"{held} links {links}",
+            f"{held} core {core}",
+            f"within marked {self._marks[number] > 0}",
         ]
-        is_central = "holds" in (to_headline, to_lead)
-        own += [f"named {role} {is_central}" for role in sorted(roles(node.names))] if node.names else []
-        features.append(own)
-    return features
 
+    def _count_marks(self) -> list[int]:
+        """How many boxes around each node, other than the headline's, are marked as boilerplate."""
+        marks = [0] * len(self._nodes)
+        for number, node in enumerate(self._nodes[1:], start=1):
+            is_marked = bool(self._roles[number] - {"content"})
+            marks[number] = marks[node.parent] + (is_marked and not self._holds(number, self._headline))
+        return marks
+
+    def _find_headline(self, title: str) -> int | None:
+        ranked = []
+        for number, node in enumerate(self._nodes):
+            if node.text and not HEADINGS.isdisjoint(node.tags):
+                titled = node.chars if node.text in title and 3 * node.chars > len(title) else 0
+                is_link = 2 * node.link_chars > node.chars
+                if (titled or "h1" in node.tags) and not (is_link and self._marks[number]):
+                    ranked.append((is_link, not titled, self._marks[number], -titled, number))
+        return min(ranked)[-1] if ranked else None
+
+    def _find_core(self) -> int | None:
+        """Prose counts for more after the headline and in content boxes, and for little if marked."""
+        prose, first, content_end = Counter(), {}, 0
+        for number, node in enumerate(self._nodes):
+            if "content" in self._roles[number]:
+                content_end = max(content_end, node.end)
+            if _is_prose(node):
+                trust = (number > (self._headline or 0)) + 2 * (number < content_end)
+                prose[_look(node)] += node.chars * 10.0 ** (trust - 6 * self._marks[number])
+                first.setdefault(_look(node), number)
+        return first[max(prose, key=prose.get)] if prose else None
+
+    def _find_lead(self) -> int | None:
+        if self._headline is None or self._core is None:
+            return None
+        prose = 0
+        for number, node in enumerate(self._nodes[self._headline + 1 :], self._headline + 1):
+            if _is_prose(node) and self._marks[number] <= self._marks[self._core]:
+                prose += node.chars
+                if prose >= _LEAD_CHARS or (node.tags == ["p"] and not node.names):
+                    return number
+        return None
+
+    def _find_article(self) -> int | None:
+        """The innermost node marked as content that holds the headline and the start of the prose."""
+        start = [n for n in (self._headline, self._lead or self._core) if n is not None]
+        for number in reversed(range(len(self._nodes))):
+            if "content" in self._roles[number] and all(self._holds(number, n) for n in start):
+                return number
+        return None
+
+    def _holds(self, number: int, landmark: int | None) -> bool:
+        return landmark is not None and number <= landmark < self._nodes[number].end
+
+    def _relation(self, number: int, landmark: int | None) -> str:
+        """Where a node lies: around a landmark, inside it, beside it, or some levels off."""
+        if landmark is None:
+            return "none"
+        if self._holds(number, landmark):
+            return "holds"
+        if self._holds(landmark, number):
+            return "inside"
+        parent, home = self._nodes[number].parent, self._nodes[landmark].parent
+        if not self._holds(parent, landmark):
+            return "apart"
+        distance = "beside" if parent == home else "near" if parent == self._nodes[home].parent else "far"
+        return f"{distance} {'before' if number < landmark else 'after'}"
 
-class _Landmarks:
-    """Where nodes lie against the ``article`` and ``main`` elements of their page."""
 
-    def __init__(self, nodes: list[Node]):
-        self._inside = [node.tag in ("article", "main") for node in nodes]
-        self._holds = list(self._inside)
-        for number, node in enumerate(nodes):
-            self._inside[number] |= self._inside[node.parent]
-        for number, node in reversed(list(enumerate(nodes))):
-            self._holds[node.parent] |= self._holds[number]
+def _is_prose(node: Node) -> bool:
+    return bool(node.text) and HEADINGS.isdisjoint(node.tags) and node.chars > 2 * node.link_chars
 
-    def place(self, number: int) -> str:
-        if self._inside[number]:
-            return "inside"
-        return "holds" if self._holds[number] else "outside" if self._holds[0] else "none"
-
-
-def _headline(page: Page) -> int | None:
-    """The heading that the title repeats, else the first ``h1``; one without links is preferred."""
-    ranked = []
-    for number, node in enumerate(page.nodes):
-        if node.tag in HEADINGS:
-            text = page.nodes[number + 1].text
-            titled = len(text) if text in page.title and 3 * len(text) > len(page.title) else 0
-            if titled or node.tag == "h1":
-                ranked.append((2 * node.link_chars > node.chars, -titled, number))
-    return min(ranked)[-1] if ranked else None
-
-
-def _core(nodes: list[Node], headline: int | None) -> int | None:
-    """The first paragraph of the element whose own paragraphs hold the most prose."""
-    prose, first = Counter(), {}
-    for number, node in enumerate(nodes[1:], start=1):
-        if node.texts == 1 and (nodes[node.parent].texts > 1 or not node.parent):
-            follows_headline = headline is None or number > headline
-            prose[node.parent] += (node.chars - node.link_chars) * (1 + follows_headline)
-            first.setdefault(node.parent, number)
-    return first[max(prose, key=prose.get)] if prose else None
-
-
-def _lead(nodes: list[Node], headline: int | None) -> int | None:
-    """The first paragraph of some length after the headline."""
-    for number in range(nodes[headline].end if headline else len(nodes), len(nodes)):
-        node = nodes[number]
-        if node.texts == 1 and node.chars - 2 * node.link_chars >= 80:
-            if not roles(node.names) - {"content"}:
-                return number
-    return None
-
-
-def _relation(nodes: list[Node], number: int, landmark: int | None) -> str:
-    """Whether a node holds a landmark, lies beside it, within what lies beside it, or farther off."""
-    if landmark is None:
-        return "none"
-    node, home = nodes[number], nodes[landmark].parent
-    if number <= landmark < node.end:
-        return "holds"
-    side = "before" if number < landmark else "after"
-    if node.parent == home:
-        return f"beside {side}"
-    if home < number < nodes[home].end:
-        return f"within {side}"
-    return f"branch {side}" if node.parent < landmark < nodes[node.parent].end else "away"
+
+def _look(node: Node) -> tuple:
+    """What the paragraphs of one article body have in common."""
+    return node.parent, node.names, *node.tags

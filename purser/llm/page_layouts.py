@@ -30,6 +30,8 @@ class _Layout:
     def __init__(self, rng: random.Random):
         self._rng = rng
         self._is_semantic = self._chance(0.5)
+        self._is_table = not self._is_semantic and self._chance(0.2)
+        self._is_brief = self._chance(0.12)
         self._naming = rng.choices(["telling", "meaningless", "none"], [6, 3, 1])[0]
         self._paragraph_tag = rng.choices(["p", "div", "br"], [16, 3, 1])[0]
         self._paragraph_words = rng.choice([8, 30, 60, 60, 120])
@@ -37,32 +39,42 @@ class _Layout:
         self.main_blocks = []
 
     def page(self) -> str:
+        if self._chance(0.02):
+            return self._menu() + self._some(0.4, self._menu)
         left = self._some(0.2, self._sidebar, self._menu, self._advert)
         middle = self._article() + self._some(0.35, self._sidebar, self._form, self._comments)
         right = self._some(0.4, self._sidebar, self._advert)
-        if not self._is_semantic and self._chance(0.15):
-            body = f"<table><tr><td>{left}</td><td>{middle}</td><td>{right}</td></tr></table>"
-        else:
-            body = self._maybe_wrap(left + self._maybe_wrap(middle, "main") + right)
         top = self._some(0.55, self._notice, self._header, self._menu, self._advert)
         bottom = self._some(0.2, self._comments, self._notice) + self._some(0.85, self._footer)
+        if self._is_table:
+            if self._chance(0.5):
+                top, left, bottom = self._prose(8, 1), self._links(2), self._prose(20, 1)
+            rows = [[top], [left, middle, right], [bottom]]
+            body = f"<table>{''.join('<tr><td>' + '<td>'.join(cells) for cells in rows)}</table>"
+            if self._chance(0.4):
+                body = f"{top}<table><tr><td>{'<td>'.join(rows[1])}</table>{bottom}"
+        else:
+            columns = self._maybe_wrap(left + self._maybe_wrap(middle, "main") + right)
+            body = middle if self._chance(0.04) else self._maybe_wrap(top + columns + bottom)
         title = self._rng.choice([self._title, f"{self._title} | {self._words(1, 2)}", "Page"])
-        body = middle if self._chance(0.04) else self._maybe_wrap(top + body + bottom)
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
     def _article(self) -> str:
         head = self._some(0.1, self._menu)
-        if self._chance(0.85):
+        if self._chance(0.75):
             headline = self._main(self._rng.choices(["h1", "h2"], [5, 1])[0], self._title)
             headline += self._some(0.2, self._sharing)
             head += self._box("header", headline) if self._chance(0.25) else headline
-        sections = [self._section() for _ in range(self._rng.choice([1, 1, 1, 2, 4]))]
+        if self._is_brief:
+            sections = [self._paragraph()]
+        else:
+            sections = [self._section() for _ in range(self._rng.choice([1, 1, 1, 2, 4]))]
         if self._chance(0.2):
             tag = "section" if self._is_semantic else "div"
             sections = [f"<{tag}>{section}</{tag}>" for section in sections]
         body = self._box("content", "".join(sections)) if self._chance(0.35) else "".join(sections)
         tail = self._some(0.12, self._sharing, self._footer, self._sidebar, self._comments)
-        if self._chance(0.05):
+        if self._chance(0.6 if self._is_table else 0.05):
             return head + body
         return self._box("content", head + body + tail, self._rng.choice(["article"] * 3 + ["main"]))
 
@@ -95,7 +107,8 @@ class _Layout:
         return f"<{tag}>{inner}</{tag}>"
 
     def _menu(self) -> str:
-        return self._box("menu", self._links(2))
+        links = self._links(2)
+        return links if links.startswith("<ul>") and self._chance(0.3) else self._box("menu", links)
 
     def _header(self) -> str:
         tag = self._rng.choice(["h1", "div", "p"])
@@ -131,17 +144,17 @@ class _Layout:
         author = self._rng.choice(["", "<b>{}</b> ", "<div>{}</div>", '<a href="#">{}</a> '])
         texts = [
             author.format(self._words(1, 3)) + self._prose(longest, 2)
-            for _ in range(self._rng.randint(1, 6))
+            for _ in range(self._rng.choice([1, 2, 3, 5, 12]))
         ]
         boxed = "".join(self._box("comments", text, tag) for text in texts)
         listed = f"<ol><li>{'<li>'.join(texts)}</ol>"
-        inner = self._rng.choice([boxed, boxed, listed, self._prose(longest, 6)])
+        inner = self._rng.choice([boxed, boxed, listed, self._prose(longest, 15)])
         return self._box("comments", self._caption() + inner + self._some(0.3, self._form))
 
     def _box(self, role: str, inner: str, semantic_tag: str | None = None) -> str:
         tag = (semantic_tag or _SEMANTIC_TAGS.get(role, "div")) if self._is_semantic else "div"
         word = self._rng.choice(ROLE_WORDS[role])
-        if self._naming == "meaningless":
+        if self._naming == "meaningless" or (self._naming == "telling" and self._chance(0.1)):
             word = f"x{self._rng.randrange(1000)}"
         elif self._naming == "none" or (tag not in ("div", "section") and self._chance(0.6)):
             return f"<{tag}>{inner}</{tag}>"

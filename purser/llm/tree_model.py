@@ -14,6 +14,8 @@ import numpy as np
 WEIGHTS_PER_FEATURE = 3
 
 _ADAM_DECAYS = 0.9, 0.99
+# Evidence is held tighter, so that prose alone does not overturn what a container is called.
+_PENALTIES = np.array([0.3, 0.3, 5.0])
 
 
 class Forest:
@@ -86,14 +88,13 @@ def fit_weights(
     features: int,
     steps: int = 400,
     rate: float = 0.15,
-    penalty: float = 0.3,
 ) -> np.ndarray:
     """Maximise the L2-penalised likelihood of labelled forests by Adam, one forest per step."""
     weights = np.zeros((features, WEIGHTS_PER_FEATURE))
     moments = [np.zeros_like(weights) for _ in _ADAM_DECAYS]
     for step in range(steps if examples else 0):
         forest, labels = examples[step % len(examples)]
-        gradient = forest.gradient(weights, labels) - penalty / len(examples) * weights
+        gradient = forest.gradient(weights, labels) - _PENALTIES / len(examples) * weights
         for power, (moment, decay) in enumerate(zip(moments, _ADAM_DECAYS), start=1):
             moment += (gradient**power - moment) * (1 - decay) / (1 - decay ** (step + 1))
         weights += rate * (1 - step / steps) * moments[0] / np.sqrt(moments[1] + 1e-8)
