@@ -4,15 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching off the stack, however long a field is.
-_BETWEEN_QUOTES = r'(?<=")(?:[^"]++|"")*+(?="(?:,|\z))'
-_UP_TO_COMMA = r"(?<=,)[^,]*+"
-_FIELD_AFTER_COMMA = f',"?({_BETWEEN_QUOTES}|{_UP_TO_COMMA})'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD_AFTER_COMMA = f',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+_REGULAR_FIELD = f'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
+_REGULAR_LINE = rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD})*+\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def raw_fields(line: Column) -> Column:
-    """All fields of a line, however many, less enclosing quotes but with inner ones still doubled.
+    """All fields of a line, however many, as they stand. An unclosed quote runs to the line's end.
 
     ``from_csv`` would not do: it takes U+FFFF for a line break and then misreads later lines too.
     """
@@ -20,8 +21,26 @@ def raw_fields(line: Column) -> Column:
 
 
 def field_text(raw_field: Column) -> Column:
-    """What a field holds; null if that is nothing."""
-    return F.when(raw_field != "", F.replace(raw_field, F.lit('""'), F.lit('"')))
+    """What a field holds, as Spark's reader has it; null if that is nothing.
+
+    Quotes are special only in a field that starts with one, and stay if text follows their end.
+    """
+    inner = F.regexp_extract(raw_field, f'"({_QUOTED_TEXT})', 1)
+    text, rest = F.replace(inner, F.lit('""'), F.lit('"')), F.substr(raw_field, F.length(inner) + 2)
+    return (
+        F.when(raw_field == "", None)
+        .when(~raw_field.startswith('"') | (raw_field == '"'), raw_field)
+        .when(F.rtrim(rest).isin("", '"'), F.nullif(text, F.lit("")))
+        .otherwise(F.concat(F.lit('"'), text, rest))
+    )
+
+
+def with_regular_quotes(line: Column) -> Column:
+    """The line itself, unless it has stray or unclosed quotes: then its fields, properly quoted."""
+    quote, doubled = F.lit('"'), F.lit('""')
+    texts = F.transform(raw_fields(line), lambda raw: F.replace(field_text(raw), quote, doubled))
+    requoted = F.concat(F.lit('"'), F.array_join(texts, '","', ""), F.lit('"'))
+    return F.when(line.rlike(_REGULAR_LINE), line).otherwise(requoted)
 
 
 def typed_value(text: Column, data_type: str) -> Column:

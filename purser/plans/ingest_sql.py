@@ -14,11 +14,14 @@ def _typed(text: str, data_type: str) -> str:
                     THEN {value} END"""
 
 
-_SPLIT_LINES = """(
+_QUOTED = """replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')"""
+
+_SPLIT_LINES = f"""(
     SELECT *, line_no = 1 OR replace(line_text, ' ', '') = '' AS is_skipped,
-           [nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"')
-                        ELSE field END, '')
-            FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]
+           [nullif(CASE WHEN field NOT LIKE '"_%' THEN field
+                        WHEN regexp_full_match(field, '"([^"]|"")*(" *)?') THEN {_QUOTED}
+                        ELSE '"' || {_QUOTED} || regexp_replace(field, '^"([^"]|"")*', '') END, '')
+            FOR field IN regexp_extract_all(',' || line_text, ',((?:"(?:[^"]|"")*)?[^,]*)', 1)]
                AS fields
     FROM manifest_lines
 )"""

@@ -26,7 +26,10 @@ BROADCAST_BYTES = Setting("spark.purser.broadcastBytes", 32 * 2**20)
 # A feature with more categories than this is indexed by a join instead of an expression.
 INLINE_CATEGORIES = Setting("spark.purser.inlineCategories", 256)
 
-# A delivered file or a submission with more lines than this is written as several CSV files.
+# A delivered file is laid out in pieces of about this size.
+PIECE_BYTES = Setting("spark.purser.pieceBytes", 2**30)
+
+# A submission with more lines than this is written as several CSV files.
 LINES_PER_FILE = Setting("spark.purser.linesPerFile", 250_000)
 
 # How much input a stream takes into one micro-batch.

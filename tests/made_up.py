@@ -51,6 +51,8 @@ ODD_TRAIN_LINES = [
     "13,1,3,N,male,1,0,0,T,1e999,C,S",
     "14,1,3,N,male,1d,0,0,T,0x10,C,S",
     '17,1,3,N\uffffM,male,1,0,0,"T""\x00U",1,C,S',
+    '18,1,3,a""b,ma"le,1,0,0,"T"1,1,"C" ,"',
+    '19,0,3,"Ash Mr. Bo,male,22,1,0,T,7.25,,S',
     "#15,1,3,N,male,1,0,0,T,1,C,S",
     f'16,1,3,"{"Long, " * 3000}",male,1,0,0,T,1,C,S',
     TRAIN_HEADER,

@@ -141,7 +141,7 @@ def test_runaway_lines_are_split_too(apply):
     expected = {
         "," * 50_000: [None] * 50_001,
         '"' + 'a""' * 50_000 + '"': ['a"' * 50_000],
-        '1,"never closed,2': ["1", '"never closed', "2"],
+        '1,"never closed,2': ["1", "never closed,2"],
     }
     assert apply(split, expected, "string") == expected
 
