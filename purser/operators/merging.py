@@ -33,6 +33,15 @@ def upsert(
     return latest_per_key(contenders, keys, version).unionByName(changed.join(stored, "anti"))
 
 
+def has_news(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> bool:
+    """Whether ``upsert`` would change anything. Only the keys and versions are read."""
+    known = stored.select(*keys, F.struct(*version).alias("known"))
+    offered = changes.select(*keys, F.struct(*version).alias("offered"))
+    return not offered.join(known, keys, "left").where("known IS NULL OR known < offered").isEmpty()
+
+
 def add_counts(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up all other columns per key."""
     counts = [F.sum(name).alias(name) for name in stored.columns if name not in keys]

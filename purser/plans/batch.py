@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purser.plans import stages
 from purser.sources.tables import read_table
-from purser.workspace import output_folder
+from purser.workspace import output_folder, scratch_folder
 
 
 def end_to_end_batch_job(
@@ -12,5 +12,6 @@ def end_to_end_batch_job(
 ) -> DataFrame:
     """Load, explore, train, evaluate, refit, score and write; returns the submission's rows."""
     folder = output_dir or output_folder(spark, "batch", data_dir)
-    manifests = stages.load(read_table(spark, data_dir, "manifest_lines"), folder)
-    return stages.run_batch(manifests, folder).submission
+    with scratch_folder(spark) as scratch:
+        manifests = stages.load(read_table(spark, data_dir, "manifest_lines"), scratch)
+        return stages.run_batch(manifests, folder).submission

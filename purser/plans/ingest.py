@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.line_checks import infer_column_types, quarantined_lines, route_lines
-from purser.operators.merging import latest_per_key, upsert
+from purser.operators.merging import has_news, latest_per_key, upsert
 from purser.plans import stages
 from purser.schemas import MANIFESTS, UPDATE_ORDER, ddl
 from purser.sources.incremental import IncrementalTable
 from purser.sources.tables import read_table, read_test
 from purser.sources.versions import publish_table
-from purser.workspace import fresh_folder, on_all_cores, output_folder
+from purser.workspace import materialize, on_all_cores, output_folder, resumable_folder
 
 _LAST_UPDATE = {"update_id": "bigint", "changed_at": "timestamp"}
 
 
 class ScoringManifest:
-    """The stored scoring manifest, with one current record per passenger."""
+    """The stored scoring manifest, with one current record per passenger.
+
+    Deliveries are merged as they are written, so the table is always plain Parquet.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         merge = partial(upsert, keys=["passenger_id"], version=UPDATE_ORDER)
-        self._table = IncrementalTable(spark, folder, ddl(MANIFESTS["test"] | _LAST_UPDATE), merge)
+        schema = ddl(MANIFESTS["test"] | _LAST_UPDATE)
+        self._table = IncrementalTable(spark, folder, schema, merge, compact_every=1)
 
     def start_with(self, passengers: DataFrame) -> None:
         """Store the starting rows, unless the table already exists."""
@@ -31,7 +35,9 @@ class ScoringManifest:
 
     def apply(self, updates: DataFrame) -> None:
         """Take in a delivery. Updates that are repeated, or older than the record, do nothing."""
-        self._table.add(latest_per_key(updates, ["passenger_id"], UPDATE_ORDER))
+        changes = materialize(latest_per_key(updates, ["passenger_id"], UPDATE_ORDER))
+        if has_news(self.read(), changes, ["passenger_id"], UPDATE_ORDER):
+            self._table.add(changes)
 
     def read(self) -> DataFrame:
         """The current records, each with the id and time of the update it came from."""
@@ -76,7 +82,7 @@ def merge_passenger_updates(
     A passenger's latest change holds, on a tie the greatest ``update_id``, whatever the order of
     arrival. So a delivery can safely be applied again.
     """
-    folder = output_dir or fresh_folder(spark, "merge")
+    folder = resumable_folder(spark, "merge", output_dir)
     manifest = ScoringManifest(spark, f"{folder}/scoring_manifest")
     manifest.start_with(read_test(spark, data_dir))
     manifest.apply(read_table(spark, data_dir, "passenger_updates"))

@@ -18,15 +18,23 @@ def report_table(title: str, table: DataFrame, max_rows: int = 20) -> None:
     report(format_table(title, table, max_rows))
 
 
-def report_tables(tables: Mapping[str, DataFrame], max_rows: int = 20) -> None:
-    """Print several tables under their titles, fetched side by side and shown in order."""
+def report_tables(
+    tables: Mapping[str, DataFrame], max_rows: int = 20, homes: Mapping[str, str] | None = None
+) -> None:
+    """Print several tables under their titles, fetched side by side and shown in order.
+
+    ``homes`` names, by title, the folders in which tables are stored whole.
+    """
     spark = next(iter(tables.values())).sparkSession
-    steps = [partial(format_table, title, table, max_rows) for title, table in tables.items()]
+    steps = [
+        partial(format_table, title, table, max_rows, (homes or {}).get(title))
+        for title, table in tables.items()
+    ]
     for text in concurrently(spark, *steps):
         report(text)
 
 
-def format_table(title: str, table: DataFrame, max_rows: int = 20) -> str:
+def format_table(title: str, table: DataFrame, max_rows: int = 20, home: str | None = None) -> str:
     """The first rows of a table as aligned text, untruncated and with stray spaces made visible."""
     rows = table.take(max_rows + 1)
     lines = [table.columns] + [[_cell(value) for value in row] for row in rows[:max_rows]]
@@ -34,7 +42,8 @@ def format_table(title: str, table: DataFrame, max_rows: int = 20) -> str:
     text = [" | ".join(map(str.ljust, cells, widths)).rstrip() for cells in lines]
     text.insert(1, "-+-".join("-" * width for width in widths))
     if len(rows) > max_rows:
-        text.append(f"(first {max_rows} rows)")
+        rest = f"; all are in {home}" if home else ""
+        text.append(f"(first {max_rows} rows{rest})")
     return "\n".join([title, *text])
 
 

@@ -1,6 +1,8 @@
 """A Spark session for running the jobs on their own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +17,25 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Blocks in several threads must not take back each other's defaults.
+_CHANGING_SETTINGS = Lock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width are left to the caller or spark-submit."""
     builder = SparkSession.builder.appName("purser").config(map={**DEFAULTS, **(settings or {})})
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give settings a value for the length of a short block, unless the session has its own."""
+    with _CHANGING_SETTINGS:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

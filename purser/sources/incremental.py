@@ -14,8 +14,8 @@ class IncrementalTable:
     """Parquet rows kept as one full version plus the deliveries that came after it.
 
     ``merge(stored, changes)`` says what deliveries do to the content, such as replacing rows or
-    adding up counts. It is applied on reading, and every ``compact_every`` deliveries its result
-    is stored as a new full version. Without it deliveries are appended and never rewritten.
+    adding up counts; by default they are appended. It is applied on reading, and every
+    ``compact_every`` deliveries its result is stored as a new full version.
     """
 
     def __init__(
@@ -23,7 +23,7 @@ class IncrementalTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        merge: Merge | None = None,
+        merge: Merge = DataFrame.unionByName,
         compact_every: int = 32,
     ):
         self._spark = spark
@@ -47,7 +47,7 @@ class IncrementalTable:
         if number < next_number:
             return
         kept = self._live
-        if self._merge and len(kept) >= self._compact_every:
+        if len(kept) >= self._compact_every:
             changes = self._scan(kept[1:]).unionByName(delivery)
             delivery, kept = self._merge(self._scan(kept[:1]), changes), []
         with self._folder.new_version(number, CHANGES if kept else FULL) as version:
@@ -56,7 +56,7 @@ class IncrementalTable:
 
     def read(self) -> DataFrame:
         """The content as of opening the table, with the deliveries added through it since."""
-        if self._merge and len(self._live) > 1:
+        if len(self._live) > 1:
             return self._merge(self._scan(self._live[:1]), self._scan(self._live[1:]))
         return self._scan(self._live)
 

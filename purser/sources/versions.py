@@ -13,6 +13,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from purser.sources.files import Folder
+
 FULL = "full"
 CHANGES = "changes"
 
@@ -34,21 +36,16 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(folder).getFileSystem(hadoop_settings)
+        self._files = Folder(spark, folder)
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions."""
-        if not self._files.exists(self._path(self.folder)):
-            return
-        entries = self._files.listStatus(self._path(self.folder))
-        names = [_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries]
+        names = map(_VERSION_NAME.fullmatch, self._files.names())
         versions = [
             Version(int(name[1]), name[2], f"{self.folder}/{name[0]}") for name in names if name
         ]
         for version in sorted(versions, reverse=True):
-            if self._files.exists(self._path(version.path, _MARKER)):
+            if self._files.exists(self._marker(version)):
                 yield version
 
     def latest(self) -> Version | None:
@@ -72,7 +69,10 @@ class VersionedFolder:
             number = latest.number + 1 if latest else 0
         version = Version(number, kind, f"{self.folder}/v{number:08d}-{kind}-{uuid4().hex[:8]}")
         yield version
-        self._files.create(self._path(version.path, _MARKER), False).close()
+        self._files.write_text(self._marker(version), "")
+
+    def _marker(self, version: Version) -> str:
+        return f"{version.path.rpartition('/')[2]}/{_MARKER}"
 
 
 def publish_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:

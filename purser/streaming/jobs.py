@@ -1,7 +1,8 @@
 """Streaming jobs over a folder of input tables.
 
 Each job works through all files that have arrived, stops, and returns its stored table. Started
-again with the same ``output_dir``, on a schedule or after a failure, it goes on where it was.
+again with the same ``output_dir``, on a schedule or after a failure, it goes on where it was;
+it names that folder when it starts, also if it chose one itself.
 No watermark drops anything: a row counts however late it comes.
 """
 
@@ -27,7 +28,7 @@ from purser.sources.tables import read_train, stream_table
 from purser.sources.versions import VersionedFolder
 from purser.streaming.arrivals import first_arrivals
 from purser.streaming.runner import append_to_files, for_each_batch
-from purser.workspace import fresh_folder
+from purser.workspace import resumable_folder
 
 _PREDICTION = {"scorable": "boolean", "probability": "double", "prediction": "int"}
 
@@ -125,7 +126,7 @@ def stream_daily_model_accuracy(
 
 def _locations(spark: SparkSession, name: str, output_dir: str | None) -> tuple[str, str]:
     """The folders of a job's table and of its checkpoint."""
-    folder = output_dir or fresh_folder(spark, name)
+    folder = resumable_folder(spark, name, output_dir)
     return f"{folder}/{name}", f"{folder}/{name}_checkpoint"
 
 

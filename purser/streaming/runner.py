@@ -1,12 +1,12 @@
 """Running a stream over all input that has arrived, and resuming it on the next run."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from purser.session import session_defaults
+
 # Ids are remembered for good, since a copy may come however late. RocksDB keeps that state on
 # disk and uploads only each batch's changes. A session's own choice takes precedence.
 _STATE_STORE_DEFAULTS = {
@@ -17,9 +17,6 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Streams started from several threads must not take back each other's defaults.
-_STARTING = Lock()
-
 
 def append_to_files(stream: DataFrame, path: str, checkpoint: str, *partition_by: str) -> DataFrame:
     """Append the stream to a Parquet table, exactly once, and return the whole table."""
@@ -50,22 +47,10 @@ def for_each_batch(
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    with _STARTING, _state_store_defaults(spark):
+    # A query copies the settings when it starts, so the session can be left as it was.
+    with session_defaults(spark, _STATE_STORE_DEFAULTS):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts, so the session can be left as it was."""
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

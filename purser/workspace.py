@@ -1,14 +1,18 @@
 """Working space on the cluster's shared storage, where data outlives any executor."""
 
 import tempfile
-import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
+from purser.reporting import report
+from purser.session import session_defaults
+from purser.sources.files import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CHANGING_SETTINGS = threading.Lock()
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +34,25 @@ def output_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid5(NAMESPACE_URL, str(data_dir)).hex}"
 
 
-def fresh_folder(spark: SparkSession, job: str) -> str:
-    """The default for a job that builds on its earlier output: it resumes only when told where."""
-    return f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+def resumable_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """The folder of a job that builds on its earlier output: the given one, or else a new one.
+
+    It is reported before any work, so that a stopped run can be resumed either way.
+    """
+    folder = output_dir or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    report(f"To resume {job}, give it the output folder {folder}")
+    return folder
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, beside: str | None = None) -> Iterator[str]:
+    """A new folder, on shared storage or next to another one, that is removed after the block."""
+    stem = beside.rstrip("/") if beside else f"{shared_folder(spark)}/work"
+    folder = f"{stem}-scratch-{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        Folder(spark, folder).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -41,16 +61,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Spark is told to release the shuffles behind them at once, not at some later garbage
     collection, so a job of many steps needs the local disk of its largest step only.
     """
-    settings = rows.sparkSession.conf
     shared_folder(rows.sparkSession)
-    with _CHANGING_SETTINGS:
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            # A DataFrame takes note of the setting when it is made.
-            rows = rows.select("*")
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+    # A DataFrame takes note of this setting when it is made.
+    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows = rows.select("*")
     return rows.checkpoint()
 
 
