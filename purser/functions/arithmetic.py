@@ -34,11 +34,6 @@ def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
-def count_where(condition: Column, weight: str | None = None) -> Column:
-    """Aggregate: the rows that meet a condition, each standing for ``weight`` rows if given."""
-    return sum_or_zero(F.when(condition, F.col(weight) if weight else 1))
-
-
 def fraction_sort_key(numerator: Column, denominator: Column) -> Column:
     """An array that sorts exactly as the non-negative fraction does.
 

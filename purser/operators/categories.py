@@ -27,13 +27,10 @@ def tally_categories(
     )
 
 
-def rank_categories(
-    rows: DataFrame, features: Sequence[str], weight: str | None = None
-) -> DataFrame:
+def rank_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Number each feature's non-null categories from 0, by falling frequency and then by name."""
-    frequency = F.sum(weight) if weight else F.count("*")
     counts = (
-        tally_categories(rows, features, {"frequency": frequency})
+        tally_categories(rows, features, {"frequency": F.count("*")})
         .where(F.col("category").isNotNull())
         .withColumn("categories", F.lit(1))
     )

@@ -1,19 +1,16 @@
-"""From features to the vectors that a model reads."""
+"""Encoded features as plain arrays, for other tools. The library's models read sparse vectors."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.categories import rank_categories
 from purser.operators.lookup import Lookup
 from purser.settings import INLINE_CATEGORIES
-from purser.sources.tables import literal_table
 from purser.workspace import materialize
 
-_INPUTS = {"categorical": "array<string>", "numeric": "array<string>"}
-
 
 @dataclass(frozen=True)
 class _ListedCategories:
@@ -45,63 +42,22 @@ class _JoinedCategories:
 class Encoder:
     """The layout of a feature vector: one-hot entries per categorical feature, then numbers."""
 
-    indexes: DataFrame
     categorical: Mapping[str, _ListedCategories | _JoinedCategories]
     numeric: tuple[str, ...]
 
     @classmethod
     def learn(
-        cls,
-        rows: DataFrame,
-        categorical: Sequence[str],
-        numeric: Sequence[str],
-        weight: str | None = None,
+        cls, rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
     ) -> "Encoder":
         """Learn the categories and their order from training rows."""
-        return cls.from_indexes(rank_categories(rows, categorical, weight), categorical, numeric)
-
-    @classmethod
-    def from_indexes(
-        cls, indexes: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
-    ) -> "Encoder":
-        """An encoder for the result of ``rank_categories``."""
-        limit = INLINE_CATEGORIES.of(indexes.sparkSession)
+        indexes, limit = rank_categories(rows, categorical), INLINE_CATEGORIES.of(rows.sparkSession)
         leading = indexes.where(F.col("category_index") <= limit).collect()
         leading.sort(key=lambda row: row.category_index)
         found = {}
         for feature in categorical:
             listed = _ListedCategories([row.category for row in leading if row.feature == feature])
             found[feature] = listed if listed.size <= limit else _joined(indexes, feature)
-        return cls(indexes, found, tuple(numeric))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Encoder":
-        """The encoder saved at a path."""
-        categorical, numeric = spark.read.parquet(f"{path}/inputs").first()
-        return cls.from_indexes(spark.read.parquet(f"{path}/indexes"), categorical, numeric)
-
-    def save(self, path: str) -> None:
-        """Store the encoder at a new path."""
-        inputs = [(list(self.categorical), list(self.numeric))]
-        literal_table(self.indexes.sparkSession, inputs, _INPUTS).write.parquet(f"{path}/inputs")
-        self.indexes.write.parquet(f"{path}/indexes")
-
-    @property
-    def widths(self) -> dict[str, int]:
-        """The number of vector entries that each feature takes, in vector order."""
-        one_hot_widths = {feature: known.size for feature, known in self.categorical.items()}
-        return {**one_hot_widths, **dict.fromkeys(self.numeric, 1)}
-
-    @property
-    def inputs(self) -> list[str]:
-        """The columns of an indexed row that its vector follows from."""
-        return [*[f"{feature}_index" for feature in self.categorical], *self.numeric]
-
-    def without(self, feature: str) -> "Encoder":
-        """The same encoder less one feature."""
-        categorical = {name: known for name, known in self.categorical.items() if name != feature}
-        numeric = tuple(name for name in self.numeric if name != feature)
-        return replace(self, categorical=categorical, numeric=numeric)
+        return cls(found, tuple(numeric))
 
     def index(self, rows: DataFrame) -> DataFrame:
         """Add ``{feature}_index``. A null or unseen category gets the index after the last."""

@@ -1,8 +1,7 @@
 """Quality of predicted labels.
 
 Scored rows have the true outcome ``survived``, the label ``prediction`` and the chance
-``probability``. Figures are per group of ``keys``, such as a model's name. Where an operator
-takes ``weight``, that column says how many rows each row stands for.
+``probability``. Figures are per group of ``keys``, such as a model's name.
 """
 
 from collections.abc import Sequence
@@ -10,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.arithmetic import count_where, sum_or_zero
+from purser.functions.arithmetic import sum_or_zero
 from purser.functions.metrics import CELLS, accuracy, evaluated_rows, label_metrics, weighted
 from purser.operators.ranking import area_under_curve, cumulate_by_score, outcome_counts
 
@@ -51,12 +50,12 @@ def metrics_per_label(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return confusion_counts(scored, keys).select(*keys, F.inline(both_labels))
 
 
-def evaluate(scored: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The confusion counts, ``evaluated_rows`` and all five exact ``METRICS``, from one scan."""
     per_score = (
         scored.where(F.col("survived").isin(0, 1))
         .groupBy(*keys, "probability")
-        .agg(*outcome_counts(weight), *_cell_counts(weight))
+        .agg(*outcome_counts(), *_cell_counts())
     )
     return (
         cumulate_by_score(per_score, keys)
@@ -73,9 +72,9 @@ def evaluate(scored: DataFrame, keys: Sequence[str], weight: str | None = None)
     )
 
 
-def _cell_counts(weight: str | None = None) -> list[Column]:
+def _cell_counts() -> list[Column]:
     outcome, prediction = F.col("survived"), F.col("prediction")
     return [
-        count_where((outcome == actual) & (prediction == predicted), weight).alias(cell)
+        F.count_if((outcome == actual) & (prediction == predicted)).alias(cell)
         for cell, (actual, predicted) in CELLS.items()
     ]

@@ -1,42 +1,35 @@
-"""Fitting and scoring MLlib's random forest, repeatably and on far fewer examples than rows.
-
-A forest sees ages and fares only through their bins, so passengers who agree in those bins and in
-all other features are alike to it. They are counted into one weighted *profile* before MLlib,
-which passes over its input once per tree level, ever sees them.
-"""
+"""The random forest: its settings, and its trees as a table, as importances and as explanations."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
-
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from itertools import groupby
+from operator import itemgetter
+from statistics import fmean
+from typing import ClassVar, NamedTuple
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.concurrency import concurrently
-from purser.functions.arithmetic import whole_quotient
-from purser.operators.binning import Bins
-from purser.operators.encoding import Encoder
-from purser.operators.evaluation import evaluate
-from purser.operators.features import CATEGORICAL, CONTINUOUS, NUMERIC, usable
-from purser.workspace import materialize, on_all_cores
-
-WEIGHT = "weight"
+from purser.operators.classifier import Classifier
+from purser.operators.features import CATEGORICAL, NUMERIC
+from purser.operators.lookup import Lookup
+from purser.sources.tables import literal_table
+from purser.workspace import scratch_folder
 
-# The bootstrap draws whole examples, so a frequent profile is split into several, none heavier
-# than one in this many of all rows. Up to that many rows, every row is an example of its own.
-BOOTSTRAP_UNITS = 20_000
+FEATURES = CATEGORICAL + NUMERIC
 
-# Every task holds statistics for all open nodes, which only pays off with enough examples.
-_EXAMPLES_PER_TASK = 25_000
-_TASK_MULTIPLE = 8
-_MAX_TASKS = 20_000
-
-# Tells MLlib that there are two labels even if only one occurs, and spares it counting them.
-_TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_NODE_COLUMNS = {
+    "tree_no": "int",
+    "node_id": "int",
+    "feature": "string",
+    "category": "string",
+    "threshold": "double",
+    "survival_share": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -48,161 +41,105 @@ class ForestSettings:
     max_bins: int = 32
     seed: int = 42
 
+    scales_numbers: ClassVar[bool] = False
 
-DEFAULT_FOREST = ForestSettings()
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Fitted trees with the bins and the encoder of their input."""
-
-    bins: Bins
-    encoder: Encoder
-    trees: RandomForestClassificationModel
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Forest":
-        """The forest saved at a path."""
-        parts = concurrently(
-            spark,
-            partial(Bins.load, f"{path}/bins"),
-            partial(Encoder.load, spark, f"{path}/encoder"),
-            partial(RandomForestClassificationModel.load, f"{path}/trees"),
-        )
-        return cls(*parts)
-
-    def save(self, path: str) -> None:
-        """Store the forest at a new path."""
-        concurrently(
-            self.encoder.indexes.sparkSession,
-            partial(self.bins.save, f"{path}/bins"),
-            partial(self.encoder.save, f"{path}/encoder"),
-            partial(self.trees.save, f"{path}/trees"),
-        )
-
-    def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, votes, probability and prediction of rows that lack no number.
-
-        Rows are scored where they lie, without a shuffle.
-        """
-        return self._vote(self.bins.apply(features.dropna(subset=self.encoder.numeric)), keep)
-
-    def score_profiles(self, profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """``score`` for the usable profiles counted with these bins; label and weight stay."""
-        return self._vote(on_all_cores(usable(profiles)), [*keep, "survived", WEIGHT])
-
-    def evaluate(self, profiles: DataFrame) -> Row:
-        """Confusion counts and metrics over the usable rows that the profiles stand for."""
-        return evaluate(self.score_profiles(profiles), [], WEIGHT).first()
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the decrease in impurity, highest first and then by name."""
-        entries = iter(self.trees.featureImportances.toArray())
-        widths = self.encoder.widths
-        shares = {feature: math.fsum(islice(entries, widths[feature])) for feature in widths}
-        return dict(sorted(shares.items(), key=lambda share: (-share[1], share[0])))
-
-    def _vote(self, binned: DataFrame, keep: Sequence[str]) -> DataFrame:
-        # Sorted neighbours take the same paths through the trees, which then stay in the cache.
-        ordered = self.encoder.index(binned).sortWithinPartitions(*self.encoder.inputs)
-        voted = self.trees.transform(_with_vectors(ordered, self.encoder))
-        votes, num_trees = F.col("votes_survived"), self.trees.getNumTrees
-        survival_votes = vector_to_array(F.col("rawPrediction"))[1].alias("votes_survived")
-        return voted.select(*keep, survival_votes).select(
-            *keep,
-            (num_trees - votes).alias("votes_died"),
-            votes,
-            (votes / num_trees).alias("probability"),
-            (votes / num_trees > 0.5).cast("int").alias("prediction"),
-        )
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Weighted, labelled examples, laid out once for any number of forests."""
-
-    bins: Bins
-    encoder: Encoder
-    examples: DataFrame
-
-    @classmethod
-    def of(cls, profiles: DataFrame, bins: Bins) -> "TrainingSet":
-        """Learn categories from the usable rows of ``count_profiles``, and lay those out."""
-        profiles = usable(profiles)
-        encoder, (distinct, rows) = concurrently(
-            profiles.sparkSession,
-            partial(Encoder.learn, profiles, CATEGORICAL, NUMERIC, WEIGHT),
-            profiles.agg(F.count("*"), F.sum(WEIGHT)).first,
-        )
-        if distinct == 0:
-            raise ValueError("no row has both a label and all numeric features to train on")
-        indexed = encoder.index(profiles).select(*encoder.inputs, "survived", WEIGHT)
-        return cls(bins, encoder, _lay_out(indexed, distinct, rows))
-
-    def without(self, feature: str) -> "TrainingSet":
-        """The same examples, and so the same bootstrap draws, with one feature hidden."""
-        return TrainingSet(self.bins, self.encoder.without(feature), self.examples)
-
-    def fit(self, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
-        """Grow a forest."""
-        classifier = RandomForestClassifier(
+    def estimator(self) -> RandomForestClassifier:
+        """MLlib's forest, which bins the numbers and draws the bootstrap row by row."""
+        return RandomForestClassifier(
             labelCol="survived",
-            weightCol=WEIGHT,
-            numTrees=settings.num_trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
+            numTrees=self.num_trees,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            seed=self.seed,
             cacheNodeIds=True,
         )
-        vectors = _with_vectors(self.examples, self.encoder)
-        fitted = classifier.fit(vectors.withMetadata("survived", _TWO_LABELS))
-        # A copy has no training summary, which would drag the session into every scoring task.
-        return Forest(self.bins, self.encoder, fitted.copy())
 
 
-def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> Forest:
-    """Grow a forest on the usable rows of a feature table."""
-    bins = learn_bins(features, settings.max_bins)
-    return TrainingSet.of(count_profiles(features, bins), bins).fit(settings)
+DEFAULT_FOREST = ForestSettings()
 
 
-def learn_bins(features: DataFrame, max_bins: int) -> Bins:
-    """Bins for the ages and fares of the usable rows of a feature table."""
-    return Bins.learn(usable(features), CONTINUOUS, max_bins)
+class _Node(NamedTuple):
+    """A row of ``node_table``, and what each feature added to the share since the root."""
 
+    tree_no: int
+    node_id: int
+    feature: str | None
+    category: str | None
+    threshold: float | None
+    survival_share: float
+    credits: dict[str, float]
 
-def count_profiles(
-    features: DataFrame, bins: Bins, *keys: str, weighted: bool = False
-) -> DataFrame:
-    """The distinct rows after binning, each with the number of rows as its ``weight``.
 
-    Rows that are ``weighted`` already, such as finer profiles, have their weights added up.
-    """
-    weight = F.sum(WEIGHT) if weighted else F.count("*")
-    alike = bins.apply(features).groupBy(*keys, *CATEGORICAL, *NUMERIC, "survived")
-    return materialize(alike.agg(weight.alias(WEIGHT)))
+def importances(forest: Classifier) -> dict[str, float]:
+    """Each feature's share of the decrease in impurity, highest first and then by name."""
+    parts = {feature: [] for feature in FEATURES}
+    for (feature, _), part in zip(forest.entries(), forest.predictor.featureImportances.toArray()):
+        parts[feature].append(part)
+    shares = {feature: math.fsum(own) for feature, own in parts.items()}
+    return dict(sorted(shares.items(), key=lambda share: (-share[1], share[0])))
 
 
-def split_weights(profiles: DataFrame, max_weight: int) -> DataFrame:
-    """Divide each row's weight, in whole numbers and without loss, among numbered ``part`` rows."""
-    parts = whole_quotient(F.col(WEIGHT) + (max_weight - 1), F.lit(max_weight))
-    return profiles.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn(
-        WEIGHT, whole_quotient(F.col(WEIGHT) + F.col("part"), parts)
-    )
+def node_table(spark: SparkSession, forest: Classifier) -> DataFrame:
+    """All nodes of all trees, in the names and units of the features.
+
+    Trees and roots are numbered from 1. Node n sends the rows whose feature equals its category, or
+    is at most its threshold, to node 2n and all others to 2n + 1; a leaf has no test. The forest's
+    probability is the mean ``survival_share`` of the leaves that a row reaches.
+    """
+    return literal_table(spark, _nodes(spark, forest), _NODE_COLUMNS)
 
 
-def _lay_out(profiles: DataFrame, distinct: int, rows: int) -> DataFrame:
-    """Turn so many ``distinct`` profiles, of so many ``rows`` in all, into evenly spread examples.
+def explain(forest: Classifier, features: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per scorable row, its probability as ``base_rate`` plus one ``{feature}_effect`` each.
 
-    MLlib draws its samples by partition and position. Here both follow from the rows' values
-    alone, so the same rows give the same forest on any cluster and after any lost executor.
+    Every step down a tree credits the change in the survival share to the feature tested. The
+    credits are worked out once per leaf and joined to the leaves that MLlib finds for each row.
+    ``keys`` must identify a row.
     """
-    tasks = _TASK_MULTIPLE * math.ceil(distinct / (_EXAMPLES_PER_TASK * _TASK_MULTIPLE))
-    examples = split_weights(profiles, math.ceil(rows / BOOTSTRAP_UNITS))
-    spread = examples.repartition(min(tasks, _MAX_TASKS), *examples.columns)
-    return materialize(spread.sortWithinPartitions(*examples.columns))
+    spark, effects = features.sparkSession, [f"{feature}_effect" for feature in FEATURES]
+    roots, leaves = [], []
+    for tree_no, nodes in groupby(_nodes(spark, forest), lambda node: node.tree_no):
+        nodes = list(nodes)
+        roots.append(nodes[0].survival_share)
+        ends = [node for node in nodes if node.feature is None]
+        leaves += [(tree_no - 1, leaf, *node.credits.values()) for leaf, node in enumerate(ends)]
+    columns = {"tree": "int", "leaf": "int", **dict.fromkeys(effects, "double")}
+    credits = Lookup(literal_table(spark, leaves, columns), ["tree", "leaf"])
+
+    predictor = forest.predictor.copy().setLeafCol("leaves")
+    scored = Classifier(PipelineModel([*forest.pipeline.stages[:-1], predictor])).score(
+        features, [*keys, "leaves"]
+    )
+    reached = F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>"))
+    return (
+        credits.join(scored.select(*keys, "probability", reached.alias("tree", "leaf")))
+        .groupBy(*keys, "probability")
+        .agg(*[F.avg(name).alias(name) for name in effects])
+        .select(*keys, "probability", F.lit(fmean(roots)).alias("base_rate"), *effects)
+    )
 
 
-def _with_vectors(indexed: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add ``features`` as an MLlib vector."""
-    return indexed.withColumn("features", array_to_vector(encoder.vector()))
+def _nodes(spark: SparkSession, forest: Classifier) -> Iterator[_Node]:
+    """The nodes in MLlib's order, tree by tree and depth first, read from the saved form."""
+    with scratch_folder(spark) as folder:
+        forest.predictor.save(f"{folder}/trees")
+        saved = spark.read.parquet(f"{folder}/trees/data").select(
+            "treeID", "nodeData.id", "nodeData.impurityStats", "nodeData.split.*"
+        )
+        saved = saved.withColumn("is_leaf", F.col("featureIndex") < 0).toArrow().to_pylist()
+    entries, waiting = forest.entries(), []
+    for row in sorted(saved, key=itemgetter("treeID", "id")):
+        died, survived = row["impurityStats"]
+        share = survived / (died + survived) if survived else 0.0
+        node_id, parent = waiting.pop() if waiting else (1, None)
+        credits = dict(parent.credits) if parent else dict.fromkeys(FEATURES, 0.0)
+        if parent:
+            credits[parent.feature] += share - parent.survival_share
+        feature, category = (None, None) if row["is_leaf"] else entries[row["featureIndex"]]
+        split = row["leftCategoriesOrThreshold"]
+        threshold = split[0] if feature in NUMERIC else None
+        node = _Node(row["treeID"] + 1, node_id, feature, category, threshold, share, credits)
+        if feature:
+            left_passes = feature in NUMERIC or split == [1.0]
+            waiting += [(2 * node_id + left_passes, node), (2 * node_id + (not left_passes), node)]
+        yield node

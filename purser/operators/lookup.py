@@ -13,7 +13,7 @@ _BYTES_PER_FIELD = 16
 
 
 class Lookup:
-    """A table with one row per key, measured once and then joined to any rows.
+    """A table with one row, or a few, per key, measured once and then joined to any rows.
 
     The table is read several times, so it should be stored or materialized.
     """

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from purser.functions.arithmetic import count_where
 from purser.functions.metrics import CELLS, accuracy
 from purser.operators.lookup import Lookup
 from purser.operators.running_totals import running_totals, running_totals_by_window
@@ -23,12 +22,12 @@ _BANDS = 10
 _LEAST_CHANCE = 1e-15
 
 
-def outcome_counts(weight: str | None = None) -> list[Column]:
+def outcome_counts() -> list[Column]:
     """Aggregates: the ``positives`` and ``negatives`` among rows with a probability."""
     has_score = F.col("probability").isNotNull()
     return [
-        count_where(has_score & (F.col("survived") == 1), weight).alias("positives"),
-        count_where(has_score & (F.col("survived") == 0), weight).alias("negatives"),
+        F.count_if(has_score & (F.col("survived") == 1)).alias("positives"),
+        F.count_if(has_score & (F.col("survived") == 0)).alias("negatives"),
     ]
 
 

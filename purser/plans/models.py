@@ -3,22 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.operators import splits, validation
+from purser.operators import forest, splits, validation
 from purser.operators.baseline import predict_by_group
+from purser.operators.families import BoostedSettings, LogisticSettings, odds_ratios
 from purser.operators.features import build_features
 from purser.operators.fills import FillValues
 from purser.operators.forest import ForestSettings
+from purser.operators.line_checks import route_lines, sound_rows
 from purser.operators.model import SurvivalModel
 from purser.operators.rule_tree import grow_rule_tree
 from purser.plans import stages
+from purser.reporting import report
+from purser.sources.manifests import Manifests
 from purser.sources.submissions import write_submission
-from purser.sources.tables import literal_table, read_test, read_train
+from purser.sources.tables import literal_table, read_table, read_test, read_train
 from purser.sources.versions import publish_table
 from purser.workspace import materialize, on_all_cores, output_folder
 
 SEARCH_GRID = tuple(
     ForestSettings(num_trees, max_depth) for num_trees in (20, 100) for max_depth in (5, 10)
 )
+FAMILIES = {
+    "forest": ForestSettings(),
+    "logistic": LogisticSettings(),
+    "boosted": BoostedSettings(),
+}
 
 
 def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +52,7 @@ def train_and_evaluate_forest(
 ) -> DataFrame:
     """Report a forest's quality on a 20% hold-out, and store the model refitted on all rows.
 
-    Fills are learned before the split; bins, categories and trees of the evaluated forest from the
+    Fills are learned before the split; categories and trees of the evaluated forest from the
     training side alone. Only usable rows, with a label and all numbers, are learned or judged.
     """
     folder = output_dir or output_folder(spark, "train", data_dir)
@@ -95,7 +104,7 @@ def forest_against_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen features, ranked by how much the final forest relies on them."""
-    importances = SurvivalModel.fit(read_train(spark, data_dir)).forest.importances()
+    importances = forest.importances(SurvivalModel.fit(read_train(spark, data_dir)).classifier)
     ranked = [(*importance, rank) for rank, importance in enumerate(importances.items(), start=1)]
     columns = {"feature": "string", "importance": "double", "importance_rank": "int"}
     return literal_table(spark, ranked, columns)
@@ -119,6 +128,68 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFram
     return validation.eliminate_features(read_train(spark, data_dir))
 
 
+def select_model_family(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Try logistic regression and boosted trees against the forest; store and submit the best.
+
+    All are judged on one split, and the family with the highest AUC is refitted on all rows.
+    """
+    folder = output_dir or output_folder(spark, "family", data_dir)
+    manifests = Manifests(read_train(spark, data_dir), read_test(spark, data_dir))
+    report("\n".join(f"{family}: {settings}" for family, settings in FAMILIES.items()))
+    model, decision = validation.choose_family(manifests.train, FAMILIES)
+    counts = stages.promote(model, decision, manifests, folder)
+    if_best = F.col("is_best").cast("long")
+    return decision.withColumns(
+        {
+            "submitted_rows": if_best * counts.total,
+            "predicted_survived": if_best * counts.predicted_survived,
+        }
+    )
+
+
+def retrain_and_promote_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain with newly delivered labelled lines, and promote that forest only if it is better.
+
+    Faulty lines go to a quarantine. The winner is refitted on all its rows, stored with the figures
+    behind the decision, and writes the submission.
+    """
+    folder = output_dir or output_folder(spark, "retrain", data_dir)
+    manifests = Manifests(read_train(spark, data_dir), read_test(spark, data_dir))
+    delivered = read_table(spark, data_dir, "manifest_lines").where(F.col("dataset") == "train")
+    routed = publish_table(route_lines(on_all_cores(delivered)), f"{folder}/lines", "destination")
+    model, decision = validation.challenge(manifests.train, sound_rows(routed, "train"))
+    counts = stages.promote(model, decision, manifests, folder)
+    return decision.withColumn("submitted_rows", F.col("is_winner").cast("long") * counts.total)
+
+
+def export_portable_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the final forest as a standard pipeline and as a table of nodes; returns that table."""
+    folder = output_dir or output_folder(spark, "portable", data_dir)
+    model = SurvivalModel.fit(read_train(spark, data_dir))
+    path = model.save(f"{folder}/model", nodes=forest.node_table(spark, model.classifier))
+    report(f"PipelineModel written to {path}/pipeline, its nodes to {path}/nodes")
+    return spark.read.parquet(f"{path}/nodes")
+
+
+def explain_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored passenger's chance of survival as a base rate plus one effect per feature."""
+    model = SurvivalModel.fit(read_train(spark, data_dir))
+    features = build_features(on_all_cores(read_test(spark, data_dir)), model.fills)
+    return forest.explain(model.classifier, features, ["passenger_id"])
+
+
+def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category, and each number per standard deviation, changes the odds of survival."""
+    train = read_train(spark, data_dir)
+    return odds_ratios(materialize(build_features(train, FillValues.learn(train))))
+
+
 def survival_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exact decision tree of depth five, which explains survival as readable rules.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.operators import audits, bookings, cohorts, columns, survival
+from purser.operators.travel_groups import travel_groups
 from purser.plans import stages
 from purser.reporting import report
 from purser.sources.manifests import Manifests
@@ -160,6 +161,12 @@ def attach_ticket_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def link_travel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group passengers by bookings and family ties, and give each their companions' survival."""
+    manifests = Manifests(read_train(spark, data_dir), read_test(spark, data_dir))
+    return travel_groups(manifests.stacked())
+
+
 def _tallies(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     """All tallies per group; Spark computes, and reads the columns of, only those that are used."""
     passengers = survival.with_groupings(read_train(spark, data_dir))

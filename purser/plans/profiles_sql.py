@@ -195,3 +195,30 @@ FROM (SELECT {item}::VARCHAR AS item, COLUMNS(* EXCLUDE ({item}))::DOUBLE FROM (
 UNPIVOT INCLUDE NULLS (figure FOR measure IN (COLUMNS(* EXCLUDE (item))))"""
     for section, (item, query) in _SECTIONS.items()
 )
+
+LINK_TRAVEL_GROUPS_SQL = """
+WITH RECURSIVE everyone AS (FROM passengers_train UNION ALL BY NAME FROM passengers_test),
+ties AS (
+    SELECT passenger_id, [ticket] AS tie FROM everyone WHERE ticket <> ''
+    UNION
+    SELECT passenger_id, [split_part(full_name, ',', 1), pclass::VARCHAR, embarked] FROM everyone
+    WHERE sibsp::BIGINT + parch > 0 AND strpos(full_name, ',') > 1
+      AND pclass IS NOT NULL AND embarked <> ''
+),
+stars AS (SELECT passenger_id AS a, min(passenger_id) OVER (PARTITION BY tie) AS b FROM ties),
+links AS (SELECT a, b FROM stars UNION SELECT b, a FROM stars),
+labels(passenger_id, group_id) USING KEY (passenger_id) AS (
+    SELECT DISTINCT passenger_id, passenger_id FROM everyone
+    UNION ALL
+    SELECT b, min(changed.group_id)
+    FROM labels changed JOIN links ON a = changed.passenger_id
+    JOIN recurring.labels known ON known.passenger_id = b
+    WHERE changed.group_id < known.group_id GROUP BY b
+),
+members AS (SELECT passenger_id, max(survived) FILTER (survived IN (0, 1)) AS outcome
+            FROM everyone GROUP BY ALL)
+SELECT passenger_id, group_id, count(*) OVER own AS group_size,
+       count(outcome) OVER own - (outcome IS NOT NULL)::INT AS labelled_others,
+       (sum(outcome) OVER own - coalesce(outcome, 0)) / nullif(labelled_others, 0)
+           AS others_survival_rate
+FROM members JOIN labels USING (passenger_id) WINDOW own AS (PARTITION BY group_id)"""

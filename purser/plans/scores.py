@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.metrics import CELLS, accuracy
-from purser.operators import evaluation, ranking
+from purser.operators import evaluation, isotonic, ranking
 from purser.sources.submissions import write_submission
 from purser.sources.tables import read_table
+from purser.sources.versions import publish_table
 from purser.workspace import output_folder
 
 PER_MODEL = ("model_name",)
@@ -72,6 +73,20 @@ def probability_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.probability_losses(_history(spark, data_dir), PER_MODEL)
 
 
+def calibrate_model_probabilities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn and store each model's isotonic correction, and apply it to all its distinct scores.
+
+    ``isotonic.apply_corrections`` corrects later scores from the stored steps, without the history.
+    """
+    folder = output_dir or output_folder(spark, "calibrate", data_dir)
+    history = _history(spark, data_dir)
+    steps = publish_table(isotonic.learn_corrections(history), f"{folder}/corrections")
+    scores = history.select("score_id", "model_name", "passenger_id", "probability").distinct()
+    return isotonic.apply_corrections(scores, steps)
+
+
 def export_submission_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
