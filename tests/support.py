@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purser import settings
 from purser.schemas import TABLES
-from purser.sources.versions import VersionedFolder
 
 # Limits so low that a few rows take the routes that are meant for huge and skewed tables.
 LARGE_DATA_SETTINGS = {
@@ -21,6 +21,7 @@ LARGE_DATA_SETTINGS = {
     settings.BROADCAST_BYTES.key: 0,
     settings.INLINE_CATEGORIES.key: 5,
     settings.LINES_PER_FILE.key: 7,
+    settings.PIECE_BYTES.key: 3_000,
     settings.STREAM_BATCH_BYTES.key: 1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -122,9 +123,36 @@ def csv_rows(folder: Path) -> list[tuple[int, ...]]:
     return rows
 
 
-def submitted_rows(spark: SparkSession, folder: Path) -> list[tuple[int, ...]]:
-    """The ``csv_rows`` of a folder's current version."""
-    return csv_rows(Path(VersionedFolder(spark, str(folder)).current_path()))
+def assert_documented_columns(job: str, result: DataFrame) -> None:
+    """The names, order and types of a job's columns are those that the guide promises."""
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    promised = re.search(rf"^\| `{job}`.* \| (.*) \|$", guide, re.MULTILINE)[1]
+    assert ", ".join(f"{name} {data_type}" for name, data_type in result.dtypes) == promised
+
+
+def assert_labels_follow_groups(
+    labels: Sequence[tuple], manifests: str, data_dir: str, min_rows: int = 100
+) -> None:
+    """A class and sex with a clear outcome mostly gets that label, and a divided one gets both.
+
+    ``manifests`` is SQL for the passengers of both, with their ``dataset``.
+    """
+    predicted, groups = dict(labels), f"""
+    SELECT avg(survived), list(passenger_id) FILTER (dataset = 'test')
+    FROM {manifests} GROUP BY pclass, sex HAVING count(survived) > 0"""
+    for rate, ids in rows_of(run_sql(groups, data_dir)):
+        own = [predicted[key] for key in ids or [] if key in predicted]
+        if len(own) >= min_rows and abs(rate - 0.5) > 0.3:
+            assert own.count(round(rate)) > len(own) / 2
+        if len(own) >= 100 and abs(rate - 0.5) < 0.15:
+            assert set(own) == {0, 1}
+
+
+def printed_table(output: str, title: str) -> list[list[str]]:
+    """The cells of the rows that a report shows under a title."""
+    (table,) = [text for text in output.split("\n\n") if text.startswith(f"{title}\n")]
+    lines = [line for line in table.splitlines()[3:] if not line.startswith("(first")]
+    return [[cell.strip() for cell in line.split(" | ")] for line in lines]
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -9,11 +9,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from purser.operators import splits
+from purser.operators.classifier import TrainingSet
 from purser.operators.encoding import Encoder
 from purser.operators.evaluation import METRICS, evaluate, evaluated
 from purser.operators.features import CATEGORICAL, NUMERIC, build_features, usable
 from purser.operators.fills import FillValues
-from purser.operators.forest import ForestSettings, fit_forest
+from purser.operators.forest import ForestSettings
 from purser.sources.tables import read_table, read_test, read_train
 from tests.support import assert_rows, rows_of
 
@@ -44,6 +45,18 @@ def test_vectors(spark, odd_tables):
     )
 
 
+def test_the_models_sparse_vectors_equal_the_plain_arrays(spark, odd_tables):
+    fills = FillValues.learn(read_train(spark, odd_tables))
+    train = usable(build_features(read_train(spark, odd_tables), fills))
+    test = build_features(read_test(spark, odd_tables), fills)
+    encoded = TrainingSet.of(train).fit(ForestSettings(num_trees=1)).pipeline.transform(test)
+    assembled = Encoder.learn(train, CATEGORICAL, NUMERIC).assemble(test)
+    assert_rows(
+        encoded.select("passenger_id", vector_to_array(F.col("features"))),
+        rows_of(assembled.select("passenger_id", "features")),
+    )
+
+
 def test_metrics(spark, odd_tables):
     scored = evaluated(read_table(spark, odd_tables, "scored_history")).dropna(subset="probability")
     evaluators = [
@@ -59,7 +72,7 @@ def test_metrics(spark, odd_tables):
     assert_rows(evaluate(scored, []).select(*METRICS), [expected])
 
 
-def test_a_forest_of_weighted_profiles_is_as_good_as_one_of_single_rows(spark, large_tables):
+def test_the_forest_is_as_good_as_that_of_a_plain_pipeline(spark, large_tables):
     labelled = read_train(spark, large_tables)
     features = usable(build_features(splits.with_side(labelled), FillValues.learn(labelled)))
     training, validation = splits.both_sides(features.repartition(8).checkpoint())
@@ -73,6 +86,6 @@ def test_a_forest_of_weighted_profiles_is_as_good_as_one_of_single_rows(spark, l
         .transform(validation.replace("", "empty"))
         .withColumn("probability", vector_to_array(F.col("probability"))[1])
     )
-    weighted = fit_forest(training, settings).score(validation, ["survived"])
-    expected, found = (evaluate(rows, []).select(*METRICS).first() for rows in (plain, weighted))
+    own = TrainingSet.of(training).fit(settings).score(validation, ["survived"])
+    expected, found = (evaluate(rows, []).select(*METRICS).first() for rows in (plain, own))
     assert list(found) == pytest.approx(list(expected), abs=0.005)

@@ -1,5 +1,6 @@
 """What jobs read from and leave in files: manifests, quarantine, fills and submissions."""
 
+from itertools import product
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -13,14 +14,17 @@ from purser.plans import ingest
 from purser.plans.features_sql import features_sql
 from purser.plans.fills import fit_fill_statistics
 from purser.plans.scores import export_submission_files
+from purser.settings import PIECE_BYTES
 from purser.sources.manifests import lay_out_files, read_manifest
 from purser.sources.submissions import read_submission
 from purser.sources.tables import read_test
-from purser.sources.versions import VersionedFolder, read_published
+from purser.sources.versions import read_published
+from purser.streaming.jobs import stream_manifest_ingest
 from tests import made_up
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    configured,
     csv_rows,
     deliver_tables,
     frame,
@@ -28,10 +32,11 @@ from tests.support import (
 )
 
 
-def test_a_long_file_is_laid_out_in_ordered_pieces_with_headers(spark, large_data_plans, tmp_path):
+def test_a_long_file_is_laid_out_in_ordered_pieces_with_headers(spark, tmp_path):
     texts = [f"{number},1" for number in range(30)]
     lines = made_up.manifest_lines({("train", "long.csv"): [made_up.TRAIN_HEADER, *texts]})
-    train_folder, _ = lay_out_files(frame(spark, "manifest_lines", lines), str(tmp_path))
+    with configured(spark, {PIECE_BYTES.key: 55}):
+        train_folder, _ = lay_out_files(frame(spark, "manifest_lines", lines), str(tmp_path))
     pieces = [path.read_text().splitlines() for path in sorted(Path(train_folder).rglob("part-*"))]
     assert [piece[0] for piece in pieces] == [made_up.TRAIN_HEADER] * 5
     assert [line for piece in pieces for line in piece[1:]] == texts
@@ -65,6 +70,24 @@ def test_sound_lines_are_stored_just_as_loading_types_them(spark, odd_tables, tm
         assert_rows(stored, rows_of(loaded.where(loaded.dataset == dataset).select(stored.columns)))
 
 
+def test_loading_validation_and_the_stream_agree_on_irregular_quotes(spark, tmp_path):
+    # Made-up lines that end in every short mix of quotes, commas, spaces and a letter.
+    ends = ["".join(end) for length in range(7) for end in product('a" ,', repeat=length)]
+    texts = [f"{number},1,3,N,male,1,0,0,T,1,{end}" for number, end in enumerate(ends)]
+    files = {("train", "a"): [made_up.TRAIN_HEADER, *texts], ("test", "b"): [made_up.TEST_HEADER]}
+    data_dir = deliver_tables(tmp_path, {"manifest_lines": made_up.manifest_lines(files)})
+    loaded = {row[1]: row[1:] for row in rows_of(ingest.load_manifest_files(spark, data_dir))}
+    faulty = ingest.validate_manifest_lines(spark, data_dir, str(tmp_path)).collect()
+    stream_manifest_ingest(spark, data_dir, str(tmp_path))
+
+    sound = sorted(loaded.keys() - {row.line_no - 2 for row in faulty})
+    streamed = spark.read.parquet(f"{tmp_path}/manifest_ingest")
+    for routed in (read_published(spark, f"{tmp_path}/lines"), streamed):
+        assert rows_of(sound_rows(routed, "train")) == [loaded[number] for number in sound]
+    assert loaded[ends.index('a""a,a')][-2:] == ('a""a', "a")
+    assert loaded[ends.index('"a,a')][-2:] == ("a,a", None) and ends.index('"a,a') not in sound
+
+
 def test_stored_fills_serve_without_the_training_rows(spark, odd_tables, tmp_path):
     fit_fill_statistics(spark, odd_tables, str(tmp_path))
     fills = FillValues.load(spark, f"{tmp_path}/fills")
@@ -79,12 +102,11 @@ def test_exported_ids_ascend_across_each_models_files(spark, odd_tables, either_
     export_submission_files(spark, earlier_tables, str(tmp_path))
     exported = export_submission_files(spark, odd_tables, str(tmp_path))
 
-    current = Path(VersionedFolder(spark, f"{tmp_path}/submissions").current_path())
     written = {
         unquote(folder.name.removeprefix("model_name=")): csv_rows(folder)
-        for folder in current.glob("model_name=*")
+        for folder in tmp_path.glob("submissions/model_name=*")
     }
-    assert "retired" not in written
+    assert written["retired"] == []
     assert_rows(exported, [(model, *row) for model, rows in written.items() for row in rows])
     assert_rows(read_submission(spark, f"{tmp_path}/submissions", "model_name"), rows_of(exported))
     for rows in written.values():

@@ -3,16 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from purser.operators.binning import Bins
-from purser.operators.features import CATEGORICAL, NUMERIC
-from purser.operators.forest import ForestSettings, split_weights
+from purser.operators.classifier import TrainingSet
+from purser.operators.features import CATEGORICAL, NUMERIC, build_features, usable
+from purser.operators.fills import FillValues
+from purser.operators.forest import DEFAULT_FOREST, ForestSettings, importances
 from purser.operators.model import SurvivalModel
 from purser.plans import models
 from purser.plans.features_sql import UNSCORABLE_PASSENGERS_SQL
 from purser.plans.models_sql import GROUP_MAJORITY_BASELINE_SQL
-from purser.sources.tables import literal_table, read_test, read_train
+from purser.sources.tables import read_test, read_train
 from tests import made_up
-from tests.support import assert_rows, rows_of, run_sql, submitted_rows
+from tests.support import assert_rows, csv_rows, rows_of, run_sql
 
 SMALL = ForestSettings(num_trees=10, max_depth=5)
 
@@ -47,7 +48,7 @@ def test_submission_holds_every_scorable_passenger(
     labels = rows_of(models.score_and_write_submission(spark, learnable_tables, str(tmp_path)))
     assert len(unscorable) >= 2
     assert [key for key, _ in labels] == sorted(TRUE_LABELS.keys() - unscorable)
-    assert submitted_rows(spark, tmp_path / "submission") == labels
+    assert csv_rows(tmp_path / "submission") == labels
     assert_rule_was_learned(labels)
     assert "predicted_survived | predicted_died | total" in capsys.readouterr().out
 
@@ -98,7 +99,7 @@ def test_a_single_outcome_is_predicted_for_everyone(spark, odd_tables, outcome):
     fitted = SurvivalModel.fit(labelled, SMALL)
     scored = fitted.score(read_test(spark, odd_tables))
     assert_rows(scored.select("probability", "prediction").distinct(), [(outcome, outcome)])
-    assert set(fitted.forest.importances().values()) == {0}
+    assert set(importances(fitted.classifier).values()) == {0}
 
 
 def test_fitting_without_usable_rows_says_so(spark, empty_tables):
@@ -106,27 +107,41 @@ def test_fitting_without_usable_rows_says_so(spark, empty_tables):
         SurvivalModel.fit(read_train(spark, empty_tables))
 
 
-def test_bins_hold_equal_shares_and_take_in_unseen_values(spark):
-    values = spark.range(1000).select(F.pow("id", 3).alias("fare"), F.lit(5.0).alias("age"))
-    bins = Bins.learn(values, ["fare", "age"], max_bins=4)
-    assert_rows(bins.apply(values).groupBy("fare").count(), [(number, 250) for number in range(4)])
-    odd = literal_table(spark, [(-9.0, 5.0), (1e30, 5.0), (None, 5.0)], dict(values.dtypes))
-    assert_rows(bins.apply(odd).select("fare"), [(0,), (3,), (None,)])
-
-
-def test_bins_learned_and_applied_together_equal_those_taken_alone(spark, odd_tables):
-    rows, columns = read_train(spark, odd_tables), ["age", "fare"]
-    conditions = [F.col("age") > 15, F.col("fare") < 20]
-    first, second = Bins.learn_each(rows, columns, 4, conditions)
-    assert [first, second] == [Bins.learn(rows.where(where), columns, 4) for where in conditions]
-    finer = first.refined_by(second)
-    assert finer not in (first, second)
-    for bins in (first, second):
-        assert_rows(bins.after(finer).apply(finer.apply(rows)), rows_of(bins.apply(rows)))
-
-
-def test_splitting_weights_loses_no_row(spark):
-    columns = {"name": "string", "weight": "bigint"}
-    profiles = literal_table(spark, [("a", 1), ("b", 4), ("c", 10)], columns)
-    parts = split_weights(profiles, max_weight=4).drop("part")
-    assert_rows(parts, [("a", 1), ("b", 4), ("c", 3), ("c", 3), ("c", 4)])
+def alike_passengers(spark, count, **columns):
+    """Made-up passengers who differ only in the given columns, which may use the number ``id``."""
+    same = {"survived": 0, "pclass": 3, "full_name": "Ash, Mr. Bo", "sex": "male", "age": 30.0}
+    same |= {"sibsp": 0, "parch": 0, "ticket": "1", "fare": 8.0, "cabin": "", "embarked": "S"}
+    details = {name: F.lit(value) for name, value in same.items()} | columns
+    return spark.range(count).withColumns(details).withColumnRenamed("id", "passenger_id")
+
+
+def test_every_usable_row_is_one_example_and_copies_spread_over_tasks(spark):
+    number = F.col("id")
+    fare, survived = F.greatest(number, F.lit(20_000.0)), F.nullif(number % 3, F.lit(2)).cast("int")
+    passengers = alike_passengers(spark, 45_000, fare=fare, survived=survived)
+    features = build_features(passengers, FillValues.learn(passengers))
+    examples = TrainingSet.of(features).examples
+    assert examples.count() == 30_000
+    assert examples.exceptAll(usable(features).select(examples.columns)).isEmpty()
+    tasks = examples.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) < 8_000
+    assert not DEFAULT_FOREST.estimator().isSet("weightCol")
+
+
+def test_a_rare_fare_below_a_frequent_one_is_told_apart(spark):
+    number = F.col("id")
+    fare = F.when(number < 100, 8.0).when(number < 2_500, 13.0).otherwise(26.0)
+    passengers = alike_passengers(spark, 4_000, fare=fare, survived=(number < 100).cast("int"))
+    scored = SurvivalModel.fit(passengers).score(passengers, ["fare"])
+    chances = dict(scored.select("fare", "probability").distinct().collect())
+    assert chances[8.0] > chances[13.0] + 0.2
+
+
+def test_vectors_stay_sparse_however_many_titles_there_are(spark):
+    title = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    passengers = alike_passengers(spark, 2_000, full_name=F.format_string("Ash, %s. Bo", title))
+    fitted = SurvivalModel.fit(passengers, SMALL)
+    encoded = fitted.classifier.pipeline.transform(build_features(passengers, fitted.fills))
+    vectors = [row.features for row in encoded.select("features").collect()]
+    assert {vector.size for vector in vectors} == {2_000 + 5 + len(NUMERIC)}
+    assert max(len(vector.values) for vector in vectors) <= 13

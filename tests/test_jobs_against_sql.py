@@ -10,7 +10,13 @@ from pyspark.errors import AnalysisException
 
 from purser.catalog import Job, all_jobs
 from purser.plans.ingest import load_manifest_files
-from tests.support import LARGE_DATA_SETTINGS, assert_matches_sql, configured, plan_of
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    assert_documented_columns,
+    assert_matches_sql,
+    configured,
+    plan_of,
+)
 
 FAR_TIME_ZONE = {"spark.sql.session.timeZone": "Pacific/Auckland"}
 
@@ -34,6 +40,7 @@ def expected_sql(job: Job) -> str | None:
 def compare(spark, job, data_dir):
     result = job(spark, data_dir)
     assert_matches_sql(result, expected_sql(job), data_dir)
+    assert_documented_columns(job.__name__, result)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 

@@ -14,7 +14,7 @@ from purser.operators.statistics import exact_medians, most_common
 from purser.settings import BROADCAST_BYTES, HOT_KEY_ROWS, LINES_PER_FILE
 from purser.sources.submissions import write_submission
 from purser.sources.tables import literal_table
-from tests.support import assert_rows, configured, plan_of, rows_of, submitted_rows
+from tests.support import assert_rows, configured, csv_rows, plan_of, rows_of
 
 HOT_ROWS = 1000
 
@@ -95,7 +95,7 @@ def test_a_submission_spreads_the_copies_of_one_id_over_files(spark, tmp_path):
     labels = spark.range(0, 9000, 1, 12).select(passenger_id, F.lit(1).alias("survived"))
     with configured(spark, {LINES_PER_FILE.key: 1000}):
         write_submission(labels, str(tmp_path))
-    assert submitted_rows(spark, tmp_path) == rows_of(labels)
+    assert csv_rows(tmp_path) == rows_of(labels)
     assert max(len(path.read_text().splitlines()) for path in tmp_path.rglob("*.csv")) < 1500
 
 

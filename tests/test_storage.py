@@ -16,9 +16,15 @@ from purser.plans.scores_sql import ROC_CURVE_SQL
 from purser.sources.incremental import IncrementalTable
 from purser.sources.tables import literal_table, read_test
 from purser.sources.versions import FULL, VersionedFolder, publish_table, read_published
-from purser.workspace import CHECKPOINT_DIR, fresh_folder, materialize, output_folder, shared_folder
+from purser.workspace import (
+    CHECKPOINT_DIR,
+    materialize,
+    output_folder,
+    resumable_folder,
+    shared_folder,
+)
 from tests import made_up
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of
 
 
 def failing(rows):
@@ -81,8 +87,19 @@ def test_updates_may_come_in_any_order_and_any_number_of_times(spark, odd_tables
 
 def test_merging_again_changes_nothing(spark, odd_tables, tmp_path):
     merge_passenger_updates(spark, odd_tables, str(tmp_path))
+    files = set(tmp_path.rglob("*"))
     again = merge_passenger_updates(spark, odd_tables, str(tmp_path))
-    assert_matches_sql(again, MERGE_PASSENGER_UPDATES_SQL, odd_tables)
+    assert set(tmp_path.rglob("*")) == files
+    assert plan_of(again).count("FileScan") == 1 and "Exchange" not in plan_of(again)
+    for stored in (again, read_published(spark, f"{tmp_path}/scoring_manifest")):
+        assert_matches_sql(stored, MERGE_PASSENGER_UPDATES_SQL, odd_tables)
+
+
+def test_appended_deliveries_are_compacted(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), "id bigint", compact_every=3)
+    for number in range(4):
+        table.add(spark.range(number, number + 1))
+    assert_rows(read_published(spark, str(tmp_path)), [(number,) for number in range(4)])
 
 
 def test_working_data_goes_to_the_shared_folder(spark):
@@ -106,7 +123,7 @@ def test_a_result_outlives_all_that_executors_hold(spark, odd_tables, large_data
 def test_default_folders_repeat_only_for_the_same_job_and_tables(spark):
     assert output_folder(spark, "job", "tables") == output_folder(spark, "job", "tables")
     folders = {output_folder(spark, "job", data_dir) for data_dir in ("tables", "others")}
-    folders |= {fresh_folder(spark, "job"), fresh_folder(spark, "job")}
+    folders |= {resumable_folder(spark, "job", None), resumable_folder(spark, "job", None)}
     assert len(folders) == 4
     assert all(folder.startswith(f"{spark.conf.get(CHECKPOINT_DIR)}/job-") for folder in folders)
 

@@ -4,9 +4,10 @@ import random
 from operator import itemgetter
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from purser.operators.model import SurvivalModel
+from purser.plans.ingest import merge_passenger_updates
 from purser.sources.incremental import IncrementalTable
 from purser.sources.tables import read_train
 from purser.sources.versions import read_published
@@ -42,6 +43,19 @@ def test_each_start_takes_in_just_what_has_arrived_since(spark, tmp_path, job):
     assert_matches_sql(job(spark, str(data_dir), output_dir), sql, data_dir)
 
 
+@pytest.mark.parametrize("job", [*STREAMS, jobs.stream_score_updates, merge_passenger_updates])
+def test_a_job_names_its_folder_before_it_can_fail(spark, tmp_path, capsys, job):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job(spark, str(tmp_path))
+    assert capsys.readouterr().out.startswith("To resume ")
+
+
+def test_a_default_run_is_resumed_in_the_folder_it_named(spark, odd_tables, capsys):
+    first = jobs.stream_survival_rates(spark, odd_tables)
+    folder = capsys.readouterr().out.split()[-1]
+    assert jobs.stream_survival_rates(spark, odd_tables, folder).inputFiles() == first.inputFiles()
+
+
 def test_daily_figures_are_stored_as_one_plain_table(spark, odd_tables, large_data_plans, tmp_path):
     jobs.stream_daily_model_accuracy(spark, odd_tables, str(tmp_path))
     stored = read_published(spark, f"{tmp_path}/daily_accuracy")
