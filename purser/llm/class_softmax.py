@@ -27,7 +27,7 @@ class ClassTree(NamedTuple):
 
 
 class _Choices(NamedTuple):
-    """One row per choice: whose it is, its weight rows, all chances, and the true one's position."""
+    """Per choice: whose it is, its weight rows, all chances, and the true one's position."""
 
     token: np.ndarray
     rows: np.ndarray
@@ -36,7 +36,7 @@ class _Choices(NamedTuple):
 
 
 def class_tree(masses: np.ndarray) -> ClassTree:
-    """The Huffman tree of outcomes with these positive masses, so frequent ones take few choices."""
+    """The Huffman tree of outcomes with these positive masses; frequent ones take few choices."""
     order = np.argsort(masses, kind="stable")
     outcomes, classes = deque(zip(masses[order].tolist(), order.tolist())), deque()
     count = max(-(-(len(masses) - 1) // (BRANCHES - 1)), 1)

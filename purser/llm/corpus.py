@@ -40,7 +40,7 @@ def whole_row() -> Column:
 
 
 def in_fold(fold: int, folds: int = 5) -> Column:
-    """Whether the CRC-32 of a document's id, as text, leaves this remainder; false without an id."""
+    """Whether the CRC-32 of a document's id, as text, leaves this remainder; false without id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 

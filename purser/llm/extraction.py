@@ -30,7 +30,7 @@ class TrainingPages:
     """What the model learns from: generated layouts, and a bounded sample of the crawl."""
 
     layouts: int = 2_000
-    max_crawled_pages: int = 150
+    crawled_pages: int = 150
     max_page_bytes: int = 2**17
     seed: int = 42
 
@@ -54,8 +54,8 @@ class Extractor:
         features = {name: row for row, name in enumerate(names)}
         steps = -(-len(pages) // pages_per_step)
         examples = [
-            (_forest(pages[n::steps], described[n::steps], features), np.concatenate(labels[n::steps]))
-            for n in range(steps)
+            (_forest(pages[some], described[some], features), np.concatenate(labels[some]))
+            for some in (slice(first, None, steps) for first in range(steps))
         ]
         return cls(features, fit_weights(examples, len(features)))
 
@@ -64,7 +64,7 @@ class Extractor:
         """Learn without hand labels, from layouts and from sampled pages that label themselves."""
         small = pages.select(_html()).where(F.octet_length("html") <= training.max_page_bytes)
         draw = F.xxhash64(F.lit(training.seed), "html")
-        sample = [html for (html,) in hash_sample(small, draw, training.max_crawled_pages).collect()]
+        sample = [row.html for row in hash_sample(small, draw, training.crawled_pages).collect()]
         marked = [(html, text) for html in sample if (text := marked_article(html))]
         return cls.fit([*labelled_layouts(training.layouts, training.seed), *marked])
 
@@ -72,10 +72,10 @@ class Extractor:
         """The main text of each of a few pages."""
         pages = list(map(parse_page, htmls))
         forest = _forest(pages, map(node_features, pages), self.features)
-        chances = iter(forest.content_chances(self.weights).tolist())
+        is_content = iter(forest.content_chances(self.weights) > 0.5)
         return [
             BLOCK_SEPARATOR.join(
-                [node.text for node, chance in zip(page.nodes, chances) if node.text and chance > 0.5]
+                [node.text for node, kept in zip(page.nodes, is_content) if node.text and kept]
             )
             for page in pages
         ]

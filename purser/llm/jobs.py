@@ -18,7 +18,7 @@ from purser.sources.tables import table_path
 from purser.workspace import output_folder
 
 # The default training mix: which sources make up a domain, and the weights among siblings.
-DOMAINS = {"web": range(0, 10), "news": range(10, 15), "forums": range(15, 18), "books": range(18, 20)}
+DOMAINS = {"web": range(10), "news": range(10, 15), "forums": range(15, 18), "books": range(18, 20)}
 RECIPE = Recipe(
     domain_of_source={f"src{n}": domain for domain, numbers in DOMAINS.items() for n in numbers},
     domain_weights={"web": 4.0, "news": 2.0, "forums": 1.0, "books": 3.0},
@@ -54,7 +54,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens; returns each piece's place and checksum."""
+    """Pack all documents into sequences of 1,024 tokens; gives each piece's place and checksum."""
     pieces = pack_documents(read_corpus_table(spark, data_dir))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 

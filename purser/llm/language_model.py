@@ -55,7 +55,7 @@ class ModelSettings:
 
 
 class _Tokens(NamedTuple):
-    """The tokens of some texts as ``codes`` into ``distinct``, with each one's leaf and features."""
+    """The tokens of some texts as ``codes`` into ``distinct``, with their leaves and features."""
 
     distinct: pa.Array
     codes: np.ndarray
@@ -66,7 +66,7 @@ class _Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``counts`` of all tokens, the ``frequent`` ones, each leaf's smoothed count, and weights."""
+    """The ``counts`` of all tokens, the ``frequent`` ones, the leaves' smoothed counts, weights."""
 
     counts: DataFrame
     train_tokens: int
@@ -77,7 +77,8 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame, settings: ModelSettings = ModelSettings()) -> "LanguageModel":
         """Learn from every token of every row, repeats too. A null text is an empty one."""
-        texts = docs.select(F.xxhash64(F.lit(settings.seed), *document_key()).alias("draw"), text_or_empty())
+        draw = F.xxhash64(F.lit(settings.seed), *document_key())
+        texts = docs.select(draw.alias("draw"), text_or_empty())
         counts = checkpoint(
             on_all_cores(texts.select("text"))
             .mapInArrow(_count_tokens, "token string, n long")
@@ -132,12 +133,13 @@ class LanguageModel:
             "doc_id",
             "n_tokens",
             (F.col("n_tokens") - F.zeroifnull("unknown")).alias("n_known"),
-            *[(F.col(name) + F.zeroifnull("within")).alias(name) for name in ("base_score", "score")],
+            (F.col("base_score") + F.zeroifnull("within")).alias("base_score"),
+            (F.col("score") + F.zeroifnull("within")).alias("score"),
         )
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` tokens, taken by whole bands of frequency so that no global sort is needed."""
+    """At most ``limit`` tokens, taken by whole bands of frequency, which needs no global sort."""
     short = counts.where(F.octet_length("token") <= _MAX_LEAF_BYTES)
     banded = short.withColumn("band", F.floor(8 * F.log2("n")))
     bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
@@ -172,7 +174,7 @@ def _learn(vocabulary: Broadcast, rate: float, weights: np.ndarray, batches: Bat
 
 
 def _score_leaves(vocabulary: Broadcast, weights: Broadcast, batches: Batches) -> Batches:
-    """Score each token's leaf, and list the tokens that are still to be told apart within theirs."""
+    """Score each token's leaf, and list the tokens that must still be told apart within theirs."""
     frequent, unigram, *tree = vocabulary.value
     score = partial(log_probabilities, ClassTree(*tree), weights.value)
     for chunk in chunks(batches):

@@ -144,7 +144,8 @@ def _share_among_siblings(
     siblings = Window.partitionBy(*parent).orderBy(*order)
     rounded = F.round(F.sum("share").over(siblings)).cast("long")
     quota = F.col("rounded") - F.lag("rounded", default=0).over(siblings)
-    return shares.withColumn("rounded", rounded).select(*path, level, "tokens", quota.alias("quota"))
+    shares = shares.withColumn("rounded", rounded)
+    return shares.select(*path, level, "tokens", quota.alias("quota"))
 
 
 def _plan_prefixes(sizes: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:

@@ -6,7 +6,7 @@ Shingles are 64-bit hashes, and the order of these is the global order of every
 2. Sets are dealt to blocks so that any two similar ones meet. Two neighbours in a set's order are
    one step of its path through the tree. An element that only one of two sets holds spoils at most
    two steps, so similar sets share a known number of their first steps. The first document with a
-   step leads a block, which the others with that step join if they share enough steps. Unlike single
+   step leads a block, which others with that step join if they share enough steps. Unlike single
    n-grams, steps are hardly ever shared by chance, however large the corpus.
 3. Each block is joined through a prefix tree (``prefix_tree``). A large block is cut into parts,
    and each two parts make a tile. Tiles report link counts and a spanning forest, never all pairs.
@@ -153,10 +153,10 @@ def _block_members(profiles: DataFrame, sets: DataFrame, settings: JoinSettings)
         .where("shared >= min_shared")
         .select(*KEY, "copies", F.col("n_shingles").alias("size"), "leader")
     )
-    share_of_part = F.greatest(F.col("size") / settings.part_shingles, F.lit(1 / settings.part_sets))
+    share = F.greatest(F.col("size") / settings.part_shingles, F.lit(1 / settings.part_sets))
     blocks = checkpoint(
         members.groupBy("leader")
-        .agg(F.ceil(F.sum(F.least(share_of_part, F.lit(1)))).alias("parts"), F.count("*").alias("n"))
+        .agg(F.ceil(F.sum(F.least(share, F.lit(1)))).alias("parts"), F.count("*").alias("n"))
         .where("n > 1")
     )
     return (
@@ -265,5 +265,5 @@ def _first_steps(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _spare_steps(size: int | np.ndarray, percent: int) -> int | np.ndarray:
-    """An eighth of the steps that cannot be spoilt. Similar sets share as many as the smaller has."""
+    """An eighth of the steps that cannot be spoilt. Similar sets share those of the smaller."""
     return (2 * percent - 100) * size // 800 + 1

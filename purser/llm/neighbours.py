@@ -1,4 +1,4 @@
-"""Nearest neighbours by Euclidean distance, from one-bit codes with error bounds (Gao and Long, 2024).
+"""Euclidean nearest neighbours from one-bit codes with error bounds (Gao and Long, 2024).
 
 A vector is centred, scaled to unit length and randomly rotated, and the signs of the result are its
 code. Two scalars correct for what the signs lose: the distance from the centre, and the cosine
@@ -30,7 +30,7 @@ _QUERY_BITS = 4
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Codes have one bit per dimension but ``min_code_bits`` at least; more bits tighten the bounds.
+    """Codes have a bit per dimension, but ``min_code_bits`` at least; more bits tighten the bounds.
 
     The bounds are ``confidence`` standard errors wide. Blocks and query batches hold about
     ``part_rows`` vectors or ``part_values`` numbers, whichever is less.
@@ -77,7 +77,8 @@ class VectorIndex:
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
             .withColumn("part", _each_of(self.parts))
         )
-        tiles = self.blocks.withColumn("batch", _each_of(batches)).join(asked, ["dims", "part", "batch"])
+        blocks = self.blocks.withColumn("batch", _each_of(batches))
+        tiles = blocks.join(asked, ["dims", "part", "batch"])
         nearest = tiles.mapInArrow(
             partial(_search_tiles, k, self.settings), "query_id long, vec_id long, score double"
         )
@@ -104,7 +105,7 @@ class OneBitCodes:
     def estimate(
         self, query: np.ndarray, codes: np.ndarray, radius: np.ndarray, alignment: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The estimated squared distances of encoded vectors from a query, and their error bounds."""
+        """Estimated squared distances of encoded vectors from a query, and their error bounds."""
         query_radius, rotated = self._rotate(query)
         low, step = rotated.min(), np.ptp(rotated) / (2**_QUERY_BITS - 1) or 1.0
         levels = np.rint((rotated - low) / step).astype(np.uint8)
@@ -128,8 +129,9 @@ def _deal(rows: DataFrame, settings: IndexSettings) -> tuple[DataFrame, int]:
     """The usable vectors, each in a ``part`` by its id, and the number of parts."""
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     vectors = checkpoint(
-        rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-        .where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
+        rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+        .withColumnRenamed("embedding", "vector")
+        .where(F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda value: value != 0))
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
         .withColumn("dims", F.size("vector"))
@@ -182,7 +184,8 @@ def _search_tile(tile: pa.StructScalar, k: int, settings: IndexSettings) -> pa.R
         if len(others) > k:
             likeliest = others[np.argpartition(estimate[others], k)[:k]]
             to_beat = np.square(vectors[likeliest] - query).sum(axis=1).max()
-            chosen = np.union1d(likeliest, others[(estimate - error)[others] <= to_beat * (1 + 1e-9)])
+            has_chance = (estimate - error)[others] <= to_beat * (1 + 1e-9)
+            chosen = np.union1d(likeliest, others[has_chance])
         distances = np.sqrt(np.square(vectors[chosen] - query).sum(axis=1))
         best = np.argsort(distances, kind="stable")[:k]
         found.append((np.full(len(best), query_id), ids[chosen[best]], distances[best]))

@@ -1,4 +1,4 @@
-"""Packing tokenized documents into training sequences by the harmonic algorithm (Lee and Lee, 1985).
+"""Packing documents into training sequences by the harmonic algorithm (Lee and Lee, 1985).
 
 A piece is of class k if k such pieces fit into a sequence but k + 1 do not, and a sequence of that
 class is closed as soon as it has k pieces. Every task packs its own documents in one pass with one
@@ -81,7 +81,8 @@ def pack_documents(
     packed again; ids, null or not, are only copied, and other columns are ignored. Sequence ids are
     unique but not consecutive. A task that runs again makes the same sequences.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text)
     ordered = on_all_cores(texts).sortWithinPartitions("doc_id", "text")
     pack = partial(_pack_partition, TextEncoder(tokenizer_path), settings)
     return ordered.mapInArrow(pack, from_arrow_schema(_PIECES))
@@ -90,11 +91,11 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, settings: PackingSettings = PackingSettings()
 ) -> DataFrame:
-    """Per sequence: its padded ``ids``, its ``n_tokens`` before padding and its pieces' ``offsets``.
+    """Per sequence: its padded ``ids``, its ``n_tokens`` before padding and the pieces' ``starts``.
 
     A sequence is padded to the capacity unless its length is a power of two.
     """
-    n_tokens = F.col("n_tokens")
+    n_tokens, starts = F.col("n_tokens"), F.col("pieces.offset").alias("starts")
     padded_length = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(settings.capacity)
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, padded_length.cast("int") * TOKEN_ID.itemsize, F.lit(_end(settings)))
@@ -104,7 +105,7 @@ def assemble_sequences(
             F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),
             F.sum("length").alias("n_tokens"),
         )
-        .select("sequence_id", padded.alias("ids"), n_tokens, F.col("pieces.offset").alias("offsets"))
+        .select("sequence_id", padded.alias("ids"), n_tokens, starts)
     )
 
 
@@ -159,7 +160,8 @@ def _cut_documents(
         for doc_id, encoded in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
             ids, tokens, start = encoded.tobytes() + end, len(encoded) + 1, 0
             for length in piece_lengths(tokens, settings):
-                yield Piece(doc_id, start, length, ids[width * start : width * (start + length)], tokens)
+                own = ids[width * start : width * (start + length)]
+                yield Piece(doc_id, start, length, own, tokens)
                 start += length
 
 

@@ -9,7 +9,7 @@ from purser.llm.dom import HEADINGS, Node, Page
 # Words that pages commonly use in class names and ids, by the role they hint at.
 ROLE_WORDS = {
     "content": "article body content entry main post prose story text".split(),
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toolbar".split(),
+    "menu": "breadcrumb menu nav navbar navigation pager pagination tags toolbar".split(),
     "header": "branding header logo masthead topbar".split(),
     "footer": "colophon contentinfo copyright foot footer imprint legal".split(),
     "sidebar": "aside complementary popular recommended related side sidebar teaser widget".split(),
@@ -82,7 +82,7 @@ class _Outline:
         for node in nodes[1:]:
             self._prose_by_look[_look(node)] += node.chars - node.link_chars
             self._boxes_within[node.parent] += not _BOXES.isdisjoint(node.tags)
-        prose = [node.chars * (_is_prose(node) and not marks) for node, marks in zip(nodes, self._marks)]
+        prose = [n.chars * (_is_prose(n) and not marks) for n, marks in zip(nodes, self._marks)]
         self._prose_before = list(accumulate(prose, initial=0))
 
     def describe(self, number: int) -> list[str]:
@@ -142,7 +142,8 @@ class _Outline:
         marks = [0] * len(self._nodes)
         for number, node in enumerate(self._nodes[1:], start=1):
             is_marked = bool(self._roles[number] - {"content"})
-            marks[number] = marks[node.parent] + (is_marked and not self._holds(number, self._headline))
+            counts = is_marked and not self._holds(number, self._headline)
+            marks[number] = marks[node.parent] + counts
         return marks
 
     def _find_headline(self, title: str) -> int | None:
@@ -156,7 +157,7 @@ class _Outline:
         return min(ranked)[-1] if ranked else None
 
     def _find_core(self) -> int | None:
-        """Prose counts for more after the headline and in content boxes, and for little if marked."""
+        """Prose counts for more after the headline and in content boxes, for little if marked."""
         prose, first, content_end = Counter(), {}, 0
         for number, node in enumerate(self._nodes):
             if "content" in self._roles[number]:
@@ -179,7 +180,7 @@ class _Outline:
         return None
 
     def _find_article(self) -> int | None:
-        """The innermost node marked as content that holds the headline and the start of the prose."""
+        """The innermost content box that holds the headline and the start of the prose."""
         start = [n for n in (self._headline, self._lead or self._core) if n is not None]
         for number in reversed(range(len(self._nodes))):
             if "content" in self._roles[number] and all(self._holds(number, n) for n in start):
@@ -200,7 +201,7 @@ class _Outline:
         parent, home = self._nodes[number].parent, self._nodes[landmark].parent
         if not self._holds(parent, landmark):
             return "apart"
-        distance = "beside" if parent == home else "near" if parent == self._nodes[home].parent else "far"
+        distance = {self._nodes[home].parent: "near", home: "beside"}.get(parent, "far")
         return f"{distance} {'before' if number < landmark else 'after'}"
 
 

@@ -76,7 +76,7 @@ class _Layout:
         tail = self._some(0.12, self._sharing, self._footer, self._sidebar, self._comments)
         if self._chance(0.6 if self._is_table else 0.05):
             return head + body
-        return self._box("content", head + body + tail, self._rng.choice(["article"] * 3 + ["main"]))
+        return self._box("content", head + body + tail, "main" if self._chance(0.25) else "article")
 
     def _section(self) -> str:
         parts = [self._main("h2", self._words(1, 8))] if self._chance(0.3) else []
@@ -86,7 +86,7 @@ class _Layout:
         return "".join(parts)
 
     def _paragraph(self) -> str:
-        start, link, end = self._words(1, self._paragraph_words), self._words(1, 5), self._words(1, 9)
+        start, link, end = (self._words(1, most) for most in (self._paragraph_words, 5, 9))
         is_linked = self._chance(0.25)
         self.main_blocks.append(f"{start} {link} {end}" if is_linked else start)
         html = f'{start} <a href="#">{link}</a> {end}' if is_linked else start
@@ -98,7 +98,8 @@ class _Layout:
         if tag in ("h3", "pre"):
             return self._main(tag, self._words(1, 10))
         if tag == "table":
-            rows = [[self._main(cell, self._words(1, 3)) for _ in "ab"] for cell in ("th", "td", "td")]
+            tags = ("th", "td", "td")
+            rows = [[self._main(cell, self._words(1, 3)) for _ in range(2)] for cell in tags]
             inner = "".join(f"<tr>{''.join(cells)}</tr>" for cells in rows)
         else:
             item = {"blockquote": "p", "figure": "figcaption", "dl": "dd"}.get(tag, "li")
@@ -129,7 +130,8 @@ class _Layout:
         return self._box("notice", self._prose(45, 1) + action)
 
     def _advert(self) -> str:
-        inner = self._rng.choice([self._prose(30, 1), self._prose(15, 1) + self._link(4), self._link(9)])
+        pitch = self._prose(15, 1) + self._link(4)
+        inner = self._rng.choice([self._prose(30, 1), pitch, self._link(9)])
         return self._box("advert", inner, self._rng.choice(["div", "div", "aside"]))
 
     def _form(self) -> str:
@@ -176,7 +178,8 @@ class _Layout:
     def _prose(self, longest: int, most: int) -> str:
         if self._chance(0.4):
             return self._words(3, longest)
-        return "".join(f"<p>{self._words(3, longest)}</p>" for _ in range(self._rng.randint(1, most)))
+        paragraphs = range(self._rng.randint(1, most))
+        return "".join(f"<p>{self._words(3, longest)}</p>" for _ in paragraphs)
 
     def _caption(self) -> str:
         tag = self._rng.choice(["h2", "h3", "h4"])

@@ -44,7 +44,7 @@ class SharedElements:
 def similar_sets(
     sets: Sequence[np.ndarray], stored: np.ndarray, probes: np.ndarray, percent: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each stored set, with the other probes whose Jaccard similarity to it is at least ``percent``.
+    """Each stored set, with the other probes whose Jaccard similarity to it reaches ``percent``.
 
     ``stored`` and ``probes`` are positions in ``sets``. Sorting the stored sets lays out their
     compressed prefix tree: a node is a range of them, and its edge is what they all continue with.

@@ -143,7 +143,7 @@ class QualityClassifier:
 
 
 def predict(rows: np.ndarray, values: np.ndarray) -> tuple[float, np.ndarray]:
-    """The log odds of inputs with these rows of weights and these values, and their summed factors."""
+    """The log odds of inputs with these rows of weights and values, and their summed factors."""
     terms = rows * values[:, None]
     sums, factors = values @ rows, terms[:, 1:]
     return sums[0] + (sums[1:] @ sums[1:] - np.vdot(factors, factors)) / 2, sums[1:]
@@ -153,7 +153,7 @@ def _learn(rate: float, penalty: float, weights: np.ndarray, batches: Batches) -
     """AdaGrad on the log loss, example by example; a small shard is gone through several times."""
     squares, seen = np.full_like(weights, 0.1), 0
     for batch in batches:
-        columns = batch["label"].to_pylist(), list_parts(batch["inputs"]), list_parts(batch["values"])
+        columns = batch["label"].to_pylist(), *map(list_parts, (batch["inputs"], batch["values"]))
         passes = 1 if seen else -(-_MIN_STEPS_PER_ROUND // len(batch))
         for label, inputs, values in list(zip(*columns)) * passes:
             rows = weights[inputs]

@@ -109,7 +109,7 @@ def _learn_fences(measured: DataFrame, settings: RuleSettings) -> DataFrame:
         .rollup("language", "group")
         .agg(F.when(F.count("*") >= settings.min_docs, F.struct(*figures)).alias("own"))
     )
-    languages = sketched.where(F.col("group").isNull()).select("language", F.col("own").alias("wider"))
+    languages = sketched.where(F.isnull("group")).select("language", F.col("own").alias("wider"))
     corpus = sketched.where(F.col("language").isNull()).select("own").scalar()
     return (
         sketched.where(F.col("group").isNotNull())
@@ -137,7 +137,7 @@ def _measure(texts: DataFrame) -> DataFrame:
         | (window["words"] == F.get("ranked", rank + 1)["words"]),
     )
     newly_covered = F.transform(
-        "starts", lambda start, rank: F.least(start - F.get("starts", rank - 1), F.lit(WINDOW_WORDS))
+        "starts", lambda at, rank: F.least(at - F.get("starts", rank - 1), F.lit(WINDOW_WORDS))
     )
     counts = {
         "n_words": F.size("words"),

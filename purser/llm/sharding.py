@@ -142,7 +142,8 @@ def _weigh_buckets(sizes: DataFrame, top: int, depth: int, max_bytes: int) -> Da
 
 def _slots(leaves: DataFrame, depth: int) -> Lookup:
     """The directory proper: every prefix of ``depth`` bits points to the bucket that covers it."""
-    slots = F.expr(f"sequence(bucket << ({depth} - depth), ((bucket + 1) << ({depth} - depth)) - 1)")
+    spare_bits = f"({depth} - depth)"
+    slots = F.expr(f"sequence(bucket << {spare_bits}, ((bucket + 1) << {spare_bits}) - 1)")
     entries = [F.col(name).alias(f"leaf_{name}") for name in ("bucket", "page_rows")]
     return Lookup(leaves.select(F.explode(slots).alias("slot"), *entries), ["slot"])
 

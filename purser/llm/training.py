@@ -23,7 +23,7 @@ def train_round(rows: DataFrame, shards: int, weights: np.ndarray, learn: Learne
 
     A column ``draw`` of hashes decides a row's shard and its turn there, so the result does not
     depend on how the rows are stored or on which tasks run twice. The changes are added up block by
-    block in a tree of shuffles; the caller receives one model's worth, however many shards there are.
+    block in a tree of shuffles; the caller receives one model's worth, however many the shards.
     """
     start = rows.sparkSession.sparkContext.broadcast(weights)
 

@@ -38,7 +38,7 @@ class Forest:
     def potentials(self, weights: np.ndarray) -> np.ndarray:
         """Log potentials by node, parent's label and own label; a root counts as under content."""
         sums = np.column_stack(
-            [np.bincount(self.owners, column[self.features], len(self.parent)) for column in weights.T]
+            [np.bincount(self.owners, each[self.features], len(self.parent)) for each in weights.T]
         )
         potentials = -np.logaddexp(0, sums[:, :2, None] * [1, -1])
         potentials[:, :, 1] += (sums[:, 2] * self.mass)[:, None]

@@ -19,28 +19,31 @@ from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_rows
 
 # All pages and their texts are made up for these tests.
-FIRST = "The harbour reopened on Monday after three weeks of dredging, to the relief of the ferry crews."
-SECOND = "Larger vessels may now berth at any tide, although the northern quay stays closed until spring."
-CHATTER = "I have sailed from there for twenty years and never once saw the channel kept in good order. "
+FIRST = "The harbour reopened on Monday after three weeks of dredging, to the relief of all crews."
+SECOND = "Larger vessels may now berth at any tide, although the north quay stays closed until May."
+CHATTER = "I have sailed from there for twenty years and never saw the channel kept in good order. "
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/s">Sport</a></ul>'
 STORY = f"<h1>Harbour reopens</h1><p>{FIRST}</p><p>At last.</p><p>{SECOND}</p>"
 MAIN_TEXT = f"Harbour reopens\n\n{FIRST}\n\nAt last.\n\n{SECOND}"
 LAYOUTS = {
     "semantic": f"""<header><h1><a href="/">Gazette</a></h1><nav>{LINKS}</nav></header>
         <main><article>{STORY}<footer>Filed under ports</footer></article>
-        <section id="comments"><h2>Comments</h2>{f"<article><p>{CHATTER * 3}</p></article>" * 9}</section>
+        <section id="comments"><h2>Comments</h2>
+        {f"<article><p>{CHATTER * 3}</p></article>" * 9}</section>
         </main><aside><p>{CHATTER}</p></aside><footer>&copy; Gazette</footer>""",
-    "named boxes": f"""<div class="cookieBar">{CHATTER}<button>OK</button></div><div id="nav">{LINKS}</div>
-        <div class="wrap with-sidebar"><div class="post"><h1>Harbour reopens</h1><div class="post-body">
+    "named boxes": f"""<div class="cookieBar">{CHATTER}<button>OK</button></div>
+        <div id="nav">{LINKS}</div><div class="wrap with-sidebar">
+        <div class="post"><h1>Harbour reopens</h1><div class="post-body">
         <p>{FIRST}</p><div class="ad-slot">{CHATTER}</div><p>At last.</p><p>{SECOND}</p></div>
         <div class="commentlist">{f"<p>{CHATTER}</p>" * 300}</div></div>
         <div class="sidebar"><h3>About</h3><p>{CHATTER * 2}</p></div></div>""",
-    "nameless boxes": f"""<div>{LINKS}</div><div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div></div>
+    "nameless boxes": f"""<div>{LINKS}</div>
+        <div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div></div>
         <form><p>Get our letter every week</p><input></form><div>All rights reserved.</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}</table><div>All rights reserved.</div>",
     "bare": STORY,
 }
-MARKUP = ["<", ">", "</", "<p>", "</p>", "<div ", "<a href=", "<!", "<![", "<!--", "&#", "&", "x", '"']
+MARKUP = [*'<>&x"', "</", "<p>", "</p>", "<div ", "<a href=", "<!", "<![", "<!--", "&#"]
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +74,8 @@ def test_marginals_equal_those_of_all_labellings():
 def test_the_gradient_is_that_of_the_log_likelihood():
     forest, weights = small_forest()
     labellings, chances = enumerate_labels(forest, weights)
-    nudged = [enumerate_labels(forest, weights + 1e-7 * step.reshape(4, 3))[1] for step in np.eye(12)]
+    nudges = 1e-7 * np.eye(12).reshape(12, 4, 3)
+    nudged = [enumerate_labels(forest, weights + nudge)[1] for nudge in nudges]
     slopes = [np.log(other[77] / chances[77]) / 1e-7 for other in nudged]
     assert forest.gradient(weights, labellings[77]).ravel() == pytest.approx(slopes, abs=1e-5)
 

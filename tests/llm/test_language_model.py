@@ -34,7 +34,8 @@ def test_probabilities_add_up_to_one_and_start_at_the_prior(outcomes):
     weights = rng.normal(size=(64, BRANCHES)).astype(np.float32)
     context = np.tile(rng.integers(2**32, size=4, dtype=np.uint32), (outcomes, 1))
     tree, each = class_tree(masses), np.arange(outcomes)
-    assert np.exp(log_probabilities(tree, weights, each, context)).sum() == pytest.approx(1, rel=1e-5)
+    chances = np.exp(log_probabilities(tree, weights, each, context))
+    assert chances.sum() == pytest.approx(1, rel=1e-5)
     prior = np.exp(log_probabilities(tree, 0 * weights, each, context))
     assert prior == pytest.approx(masses / masses.sum(), rel=1e-5)
 
@@ -54,7 +55,8 @@ def test_base_scores_are_exact_however_few_tokens_have_a_leaf(spark, leaves):
     rng = random.Random(1)
     training = [*ODD_TEXTS, *[prose(rng, 100) for _ in range(20)], "one"]
     rows = [*enumerate([*ODD_TEXTS, prose(rng, 30_000), "never seen"]), (3, "one"), (None, "ka")]
-    model = LanguageModel.fit(documents(spark, enumerate(training)), ModelSettings(leaves, rounds=1))
+    settings = ModelSettings(leaves, rounds=1)
+    model = LanguageModel.fit(documents(spark, enumerate(training)), settings)
     scored = model.score(with_clashing_columns(documents(spark, rows), "score", "token", "number"))
     assert_rows(scored.drop("score"), unigram_scores(training, rows))
     assert all(-math.inf < row.score < 0 for row in scored.collect())

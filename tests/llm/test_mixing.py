@@ -18,7 +18,12 @@ RECIPE = Recipe(
     domain_weights={"web": 3.0, "books": 1.0, "other": 0.0},
     max_epochs=1,
 )
-SUPPLY = {("en", "small"): 100, ("en", "large"): 1000, ("de", "large"): 2000, ("en", "library"): 5000}
+SUPPLY = {
+    ("en", "small"): 100,
+    ("en", "large"): 1000,
+    ("de", "large"): 2000,
+    ("en", "library"): 5000,
+}
 
 
 @pytest.mark.parametrize(
@@ -32,7 +37,8 @@ SUPPLY = {("en", "small"): 100, ("en", "large"): 1000, ("de", "large"): 2000, ("
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, budget, quotas):
-    leaves = [leaf for leaf, tokens in SUPPLY.items() for _ in range(tokens // 25)] + [("en", "spam")]
+    leaves = [leaf for leaf, tokens in SUPPLY.items() for _ in range(tokens // 25)]
+    leaves.append(("en", "spam"))
     docs = documents(spark, [(n, "word " * 25, *leaf) for n, leaf in enumerate(leaves)])
     mixture = mix_sources(docs, replace(RECIPE, budget_tokens=budget))
     expected = [(*leaf, quota) for leaf, quota in zip(SUPPLY, quotas)]

@@ -76,7 +76,8 @@ def test_documents_come_back_from_the_sequences(spark, tokenizer, chosen):
         assert piece.start == len(rebuilt[piece.doc_id])
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
         rebuilt[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
-    assert rebuilt == {n: [*plain_ids(tokenizer, text), chosen.end_id] for n, text in enumerate(texts)}
+    expected = [[*plain_ids(tokenizer, text), chosen.end_id] for text in texts]
+    assert rebuilt == dict(enumerate(expected))
     for row in sequences.values():
         padded = row.n_tokens if row.n_tokens.bit_count() == 1 else chosen.capacity
         padding = np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist()

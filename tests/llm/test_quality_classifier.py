@@ -31,7 +31,8 @@ def test_it_learns_an_interaction_that_no_linear_model_can(spark):
     rows = [(n, rng.choice(["left", "rite"]), None, rng.choice("ab")) for n in range(9_000)]
     truth = {n: int((text == "left") == (source == "a")) for n, text, _, source in rows}
     docs = documents(spark, rows)
-    model = QualityClassifier.fit(docs, labels_of(spark, list(truth.items())[500:]), ["source"], SMALL)
+    labels = labels_of(spark, truth.items()).where("doc_id >= 500")
+    model = QualityClassifier.fit(docs, labels, ["source"], SMALL)
     scores = model.score(docs.where("doc_id < 500")).collect()
     assert all(abs(score - truth[doc_id]) < 0.2 for doc_id, score in scores)
 
@@ -39,7 +40,8 @@ def test_it_learns_an_interaction_that_no_linear_model_can(spark):
 def test_odd_rows_get_scores_that_survive_storage_and_repartitioning(spark, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, prose(random.Random(3), 50_000)]), (3, "one"), (None, "one")]
     docs = with_clashing_columns(documents(spark, rows), "quality", "label", "score", "metadata")
-    labels = labels_of(spark, [(0, 0), (3, 1), (3, 0), (5, 1), (6, None), (None, 1), (7, 9), (99, 1)])
+    ignored = [(6, None), (None, 1), (7, 9), (99, 1)]
+    labels = labels_of(spark, [(0, 0), (3, 1), (3, 0), (5, 1), *ignored])
     model = QualityClassifier.fit(docs, labels, ["lang"], SMALL)
     scored = rows_of(model.score(docs))
     scores = dict(scored)

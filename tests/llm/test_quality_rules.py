@@ -15,7 +15,7 @@ def base_figures(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    repeats = len({at + n for at, own in enumerate(windows) if seen[own] > 1 for n in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -48,7 +48,8 @@ def test_thresholds_follow_the_group_and_fall_back_to_wider_ones(spark):
     kept = filter_by_quality(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text", "lang", "source"), rows)
-    reasons = dict(assess_quality(docs).where("NOT kept").select("doc_id", "failed_rules").collect())
+    failed = assess_quality(docs).where("NOT kept")
+    reasons = dict(failed.select("doc_id", "failed_rules").collect())
     assert reasons == {3000: "symbols", 3001: "symbols", 3002: "capitals", 3003: "word_length"}
 
 
@@ -59,7 +60,7 @@ def test_an_empty_table_gives_no_verdicts(spark):
 def test_the_job_counts_exactly_keeps_clean_documents_and_runs_no_python(spark, supplied_tables):
     table = pq.read_table(f"{supplied_tables}/documents.parquet").to_pydict()
     result = jobs.quality_verdicts(spark, supplied_tables)
-    expected = [(doc_id, *base_figures(text)) for doc_id, text in zip(table["doc_id"], table["text"])]
+    expected = [(key, *base_figures(text)) for key, text in zip(table["doc_id"], table["text"])]
     assert_rows(result.select("doc_id", *COUNTS, "base_failed"), expected)
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
     labels = jobs.read_corpus_table(spark, supplied_tables, "labels")

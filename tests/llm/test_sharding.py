@@ -26,7 +26,8 @@ def test_exactly_the_oversized_buckets_split(spark, either_plans, limit):
     docs = documents(spark, enumerate(texts))
     hashes = dict(docs.select("doc_id", F.xxhash64("doc_id")).collect())
     sizes = [len((text or "").encode()) for text in texts]
-    prefixes = split([(n, f"{hashes[n] % 2**64:064b}", size) for n, size in enumerate(sizes)], limit)
+    members = [(n, f"{hashes[n] % 2**64:064b}", size) for n, size in enumerate(sizes)]
+    prefixes = split(members, limit)
     rows, directory = assign_shards(docs, limit)
     assert_rows(rows.select("doc_id", "shard"), [(n, f"h{bits}-0") for n, bits in prefixes.items()])
     held = defaultdict(list)
