@@ -11,21 +11,21 @@ Instead the windows are dealt out so that equal ones meet:
    the corpus, its windows are fresh and need no index.
 2. All other segments are cut from the texts, and copies of a segment are folded into the earliest.
    Those whose anchor is still crowded are cut anew by longer anchors, so no group is unbounded.
-3. Segments go to buckets by anchor and to shards by document. Each shard is transformed by
-   itself. The transforms of a bucket are then merged, which yields the common prefixes, hence the
-   intervals of equal windows, and the earliest window of each interval is fresh.
+3. Segments that share their anchor go to buckets by anchor and to shards by document. Each shard
+   is transformed by itself. The transforms of a bucket are then merged, which yields the common
+   prefixes, hence the intervals of equal windows; the earliest window of each interval is fresh.
 
 Only fresh windows are reported back, so the many copies of a passage never meet in one task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,7 +49,8 @@ _LOW_BITS = 2**_RUN_BITS - 1
 _STRETCH_WINDOWS = 2**15
 
 _RUNS = f"{KEY_SCHEMA}, run long"
-_SEGMENTS = f"{KEY_SCHEMA}, start long, anchor long, bytes binary"
+_PASSAGES = f"{KEY_SCHEMA}, start long, bytes binary"
+_SEGMENTS = f"{_PASSAGES}, anchor long"
 _TRANSFORMS = (
     "bucket long, symbols binary, ends array<int>, "
     "id array<long>, text_hash array<long>, start array<long>"
@@ -102,7 +103,11 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
 def _cut(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
     lone = checkpoint(_lone_runs(docs, settings))
-    suspects = distinct_texts(docs).join(lone, KEY, "left")
+    suspects = checkpoint(
+        distinct_texts(docs)
+        .join(lone, KEY, "left")
+        .mapInArrow(partial(_list_passages, settings.min_bytes), _PASSAGES)
+    )
     earliest = checkpoint(_earliest_runs(_distinct_segments(suspects, settings), settings))
     fresh = lone.unionByName(earliest).groupBy(*KEY)
     fresh = fresh.agg(F.flatten(F.collect_list("runs")).alias("runs"))
@@ -128,9 +133,8 @@ def _lone_runs(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
     )
 
 
-def _distinct_segments(suspects: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The earliest copy of each segment outside the ``runs``, with few segments per anchor."""
-    passages = suspects.withColumn("start", F.lit(0))
+def _distinct_segments(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """The earliest copy of each segment of the passages, with few segments per anchor."""
     parts = []
     for width in settings.anchor_widths():
         segments = checkpoint(
@@ -146,27 +150,26 @@ def _distinct_segments(suspects: DataFrame, settings: RepeatSettings) -> DataFra
             break
         crowded = Lookup(crowded, ["anchor"])
         parts.append(crowded.join(segments, "anti"))
-        passages = crowded.join(segments, "semi").select(
-            *KEY, "start", F.col("bytes").alias("text"), F.array().cast("array<long>").alias("runs")
-        )
+        passages = crowded.join(segments, "semi").drop("anchor")
     return reduce(DataFrame.unionByName, parts)
 
 
 def _earliest_runs(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
     """``runs`` of the windows that no segment holds at an earlier place."""
-    total_bytes = segments.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    has_rivals = F.count("*").over(Window.partitionBy("anchor")) > 1
+    segments = checkpoint(segments.withColumn("has_rivals", has_rivals))
+    contested = segments.where("has_rivals")
+    total_bytes = contested.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    bucket = F.pmod(F.xxhash64("anchor"), total_bytes // settings.bucket_bytes + 1)
+    shard = F.pmod("text_hash", settings.shards_per_bucket)
+    whole = F.shiftleft("start", _RUN_BITS) + F.length("bytes") - (settings.min_bytes - 1)
     return (
-        segments.withColumns(
-            {
-                "bucket": F.pmod(F.xxhash64("anchor"), total_bytes // settings.bucket_bytes + 1),
-                "shard": F.pmod("text_hash", settings.shards_per_bucket),
-            }
-        )
-        .drop("anchor")
+        contested.select(*KEY, "start", "bytes", bucket.alias("bucket"), shard.alias("shard"))
         .groupBy("bucket", "shard")
         .applyInArrow(_transform_shard, _TRANSFORMS)
         .groupBy("bucket")
         .applyInArrow(lambda shards: _merge_bucket(shards, settings.min_bytes), _RUNS)
+        .unionByName(segments.where("NOT has_rivals").select(*KEY, whole.alias("run")))
         .groupBy(*KEY)
         .agg(F.collect_list("run").alias("runs"))
     )
@@ -211,35 +214,49 @@ def _list_anchors(window: int, width: int, batches: Batches) -> Batches:
         found = [
             (np.full(len(starts), row), starts << _RUN_BITS | counts, anchors)
             for row, text in enumerate(as_bytes(chunk["text"]))
-            for starts, counts, anchors in _segments(text, 0, len(text) - window + 1, window, width)
+            for starts, counts, anchors in _segments(text, window, width)
         ]
         if found:
             rows, runs, anchors = map(np.concatenate, zip(*found))
-            keys = chunk.select(KEY).take(rows)
-            yield pa.record_batch([*keys.columns, runs, anchors], [*KEY, "run", "anchor"])
+            yield _with_keys(chunk, rows, run=runs, anchor=anchors)
 
 
-def _list_segments(window: int, width: int, batches: Batches) -> Batches:
+def _list_passages(window: int, batches: Batches) -> Batches:
+    """The stretches of text that hold the windows outside each row's ``runs``."""
     for chunk in chunks(batches):
-        found = {}
-        passages = zip(as_bytes(chunk["text"]), chunk["start"].to_pylist(), list_parts(chunk["runs"]))
-        for row, (text, base, runs) in enumerate(passages):
-            for first, end in _gaps(runs, len(text) - window + 1):
-                for stretch in _segments(text, first, end, window, width):
-                    for start, count, anchor in zip(*map(np.ndarray.tolist, stretch)):
-                        segment = text[start : start + count + window - 1]
-                        found.setdefault((row, anchor, segment), base + start)
+        texts = zip(as_bytes(chunk["text"]), list_parts(chunk["runs"]))
+        found = [
+            (row, first, text[first : end + window - 1])
+            for row, (text, runs) in enumerate(texts)
+            for first, end in _gaps(runs, len(text) - window + 1)
+        ]
+        if found:
+            rows, starts, passages = map(pa.array, zip(*found))
+            yield _with_keys(chunk, rows, start=starts, bytes=passages)
+
+
+def _list_segments(window: int, width: int, batches: Batches) -> Batches:
+    for chunk in chunks(batches, "bytes"):
+        found, passages = {}, zip(as_bytes(chunk["bytes"]), chunk["start"].to_pylist())
+        for row, (text, base) in enumerate(passages):
+            for stretch in _segments(text, window, width):
+                for start, count, anchor in zip(*map(np.ndarray.tolist, stretch)):
+                    segment = text[start : start + count + window - 1]
+                    found.setdefault((row, anchor, segment), base + start)
         if found:
             rows, anchors, segments = map(pa.array, zip(*found))
-            columns = [*chunk.select(KEY).take(rows).columns, list(found.values()), anchors, segments]
-            yield pa.record_batch(columns, [*KEY, "start", "anchor", "bytes"])
+            starts = list(found.values())
+            yield _with_keys(chunk, rows, start=starts, bytes=segments, anchor=anchors)
+
+
+def _with_keys(chunk: pa.RecordBatch, rows: Sequence[int], **columns: Sequence) -> pa.RecordBatch:
+    return pa.record_batch({name: chunk[name].take(rows) for name in KEY} | columns)
 
 
-def _segments(
-    text: bytes, first: int, end: int, window: int, width: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Start, number of windows and anchor of the segments in a range of windows, by stretches."""
-    for base in range(first, end, _STRETCH_WINDOWS):
+def _segments(text: bytes, window: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The start, number of windows and anchor of a text's segments, for one stretch at a time."""
+    end = len(text) - window + 1
+    for base in range(0, end, _STRETCH_WINDOWS):
         windows = min(_STRETCH_WINDOWS, end - base)
         data = np.frombuffer(text, np.uint8, windows + window - 1, base)
         hashes = _sliding(hash_pairs, data.astype(np.uint64), width).view(np.int64)
