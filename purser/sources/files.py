@@ -58,7 +58,7 @@ class Folder:
         context.rename(self._path(name), destination, options)
 
     def remove(self) -> None:
-        """Remove the folder and all in it. This is for scratch folders of the current run only."""
+        """Remove the folder and all in it. This is only for what the current run has made."""
         self._system.delete(self._path(), True)
 
     def _path(self, name: str = ""):

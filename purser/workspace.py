@@ -68,6 +68,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def discard(*checkpoints: DataFrame) -> None:
+    """Free the storage of results of ``checkpoint`` that nothing will read again."""
+    for stored in checkpoints:
+        path = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        Folder(stored.sparkSession, path).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """A ``checkpoint`` that keeps partitioning and order, for rows that may turn out to be few."""
     stored = checkpoint(rows)

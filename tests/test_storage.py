@@ -18,6 +18,8 @@ from purser.sources.tables import literal_table, read_test
 from purser.sources.versions import FULL, VersionedFolder, publish_table, read_published
 from purser.workspace import (
     CHECKPOINT_DIR,
+    checkpoint,
+    discard,
     materialize,
     output_folder,
     resumable_folder,
@@ -110,6 +112,16 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert urlparse(spark.sparkContext.getCheckpointDir()).path.startswith(shared)
 
 
+def test_a_discarded_checkpoint_frees_its_own_files_only(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.glob("*/rdd-*"))
+    first = checkpoint(spark.range(3))
+    second = checkpoint(first.where("id > 0"))
+    discard(first)
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert_rows(second, [(1,), (2,)])
+
+
 def test_a_result_outlives_all_that_executors_hold(spark, odd_tables, large_data_plans):
     curve = roc_curve(spark, odd_tables)
     curve.collect()
