@@ -47,7 +47,10 @@ from purser.operators.components import component_roots
 from purser.operators.lookup import skew_join
 from purser.workspace import checkpoint, on_all_cores
 
-_PROFILES = f"{KEY_SCHEMA}, n_shingles long, fingerprint binary, steps array<long>, min_shared long"
+_PROFILES = (
+    f"doc_id long, {KEY_SCHEMA}, "
+    "n_shingles long, fingerprint binary, steps array<long>, min_shared long"
+)
 _MEMBERS = f"{KEY_SCHEMA}, copies long, blocks array<struct<leader: long, parts: long>>"
 _LINKS = f"{KEY_SCHEMA}, root struct<{KEY_SCHEMA}>, links long"
 
@@ -78,12 +81,8 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     same result. Shared and null ids are treated as in ``document_key``; a component without any id
     has a null ``component_id``. Other columns are ignored.
     """
-    return _groups(docs, settings).select(
-        F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
-        "n_shingles",
-        F.nullif("root.id", F.lit(NO_ID)).alias("component_id"),
-        "n_links",
-    )
+    component_id = F.coalesce(F.nullif("root.id", F.lit(NO_ID)), "doc_id").alias("component_id")
+    return _groups(docs, settings).select("doc_id", "n_shingles", component_id, "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -94,9 +93,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
 
 def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per row: ``KEY``, ``n_shingles``, ``n_links`` and the ``root`` key of its component."""
+    """Per row: id, ``KEY``, ``n_shingles``, ``n_links`` and the ``root`` key of its component."""
     profiles = checkpoint(
-        on_all_cores(docs.select(*document_key(), text_or_empty()))
+        on_all_cores(docs.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty()))
         .mapInArrow(partial(_profile, settings), _PROFILES)
         .withColumn("number", F.monotonically_increasing_id())
     )
@@ -123,6 +122,7 @@ def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         )
     )
     return skew_join(profiles, per_set, ["fingerprint"], "left").select(
+        "doc_id",
         *KEY,
         "n_shingles",
         F.zeroifnull("n_links").alias("n_links"),
@@ -220,7 +220,7 @@ def _profile(settings: JoinSettings, batches: Batches) -> Batches:
         smallest_partners = -(-sizes * settings.min_percent // 100)
         yield pa.record_batch(
             {
-                **{name: chunk[name] for name in KEY},
+                **{name: chunk[name] for name in ("doc_id", *KEY)},
                 "n_shingles": sizes,
                 "fingerprint": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "steps": list_array(steps, np.int64),
