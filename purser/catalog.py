@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,13 @@ JOB_MODULES = (batch, ingest, profiles, fills, features, models, scores, streams
 
 def all_jobs() -> dict[str, Job]:
     """The jobs, each a function of ``(spark, data_dir)``, in the order of the workflow."""
+    return {name: job for module in JOB_MODULES for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines."""
     return {
         name: job
-        for module in JOB_MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

@@ -26,7 +26,7 @@ from purser.workspace import (
     shared_folder,
 )
 from tests import made_up
-from tests.support import assert_matches_sql, assert_rows, frame, plan_of
+from tests.support import assert_matches_sql, assert_rows, frame, lose_executor_data, plan_of
 
 
 def failing(rows):
@@ -125,10 +125,7 @@ def test_a_discarded_checkpoint_frees_its_own_files_only(spark):
 def test_a_result_outlives_all_that_executors_hold(spark, odd_tables, large_data_plans):
     curve = roc_curve(spark, odd_tables)
     curve.collect()
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cached, True)
+    lose_executor_data(spark)
     assert_matches_sql(curve, ROC_CURVE_SQL, odd_tables)
 
 
