@@ -24,6 +24,7 @@ MAX_SHARD_BYTES = 16 * 2**20
 
 _HASH_BITS = 62
 _BITS_PER_PASS = 8
+_MAX_TASK_BITS = 17
 
 
 class Shards(NamedTuple):
@@ -77,8 +78,14 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES)
     """Publish one Parquet folder per shard together with the directory; returns both as stored."""
     spark = docs.sparkSession
     rows, directory = assign_shards(docs, max_bytes)
+    # Dealt by their leading bits, shards load all tasks alike; hashed names would collide.
+    total = directory.agg(F.sum("n_bytes")).first()[0] or 0
+    bits = min((total // max_bytes).bit_length(), _MAX_TASK_BITS)
+    prefix, page = (F.regexp_extract("shard", r"h(\d*)-(\d+)", group) for group in (1, 2))
+    leading = F.conv(F.concat(F.lit("0"), F.rpad(prefix, bits, "0")), 2, 10).cast("int")
+    dealt = rows.repartitionById(2**bits, leading + page.cast("int"))
     with VersionedFolder(spark, folder).new_version() as version:
-        rows.repartition("shard").write.partitionBy("shard").parquet(f"{version.path}/rows")
+        dealt.write.partitionBy("shard").parquet(f"{version.path}/rows")
         directory.write.parquet(f"{version.path}/directory")
     return Shards(
         spark.read.schema(rows.schema).parquet(f"{version.path}/rows"),
