@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from purser.operators.model import SurvivalModel
 from purser.plans.ingest import merge_passenger_updates
 from purser.sources.incremental import IncrementalTable
-from purser.sources.tables import read_train
+from purser.sources.tables import read_table, read_train
 from purser.sources.versions import read_published
 from purser.streaming import jobs, jobs_sql
 from tests import made_up
@@ -44,7 +44,9 @@ def test_each_start_takes_in_just_what_has_arrived_since(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("job", [*STREAMS, jobs.stream_score_updates, merge_passenger_updates])
-def test_a_job_names_its_folder_before_it_can_fail(spark, tmp_path, capsys, job):
+def test_a_job_names_its_folder_before_it_can_fail(spark, tmp_path, capsys, monkeypatch, job):
+    # Unlike a stream, a plain read fails on a table that has not arrived.
+    monkeypatch.setattr(jobs, "stream_table", read_table)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         job(spark, str(tmp_path))
     assert capsys.readouterr().out.startswith("To resume ")
