@@ -8,29 +8,47 @@ thread. A text is kept if its marginal probability of being content is above one
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from purser.llm.batches import Batches, chunks
+from purser.llm.batches import Batches, chunks, offsets_of
 from purser.llm.corpus import hash_sample
 from purser.llm.dom import Page, parse_page
 from purser.llm.page_features import node_features, roles
-from purser.llm.page_layouts import labelled_layouts
-from purser.llm.tree_model import Forest, fit_weights
-from purser.workspace import on_all_cores
+from purser.llm.page_layouts import labelled_layout
+from purser.llm.training import train_round
+from purser.llm.tree_model import WEIGHTS_PER_FEATURE, Forest, improve_weights
+from purser.workspace import checkpoint, on_all_cores
 
 BLOCK_SEPARATOR = "\n\n"
 
+_LABELLED = "html string, main_text string"
+_TREES = pa.schema(
+    {
+        "parent": pa.list_(pa.int32()),
+        "depth": pa.list_(pa.int32()),
+        "mass": pa.list_(pa.float64()),
+        "features": pa.list_(pa.list_(pa.string())),
+        "label": pa.list_(pa.int32()),
+    }
+)
+_PAGES_PER_SHARD = 600
+_PAGES_PER_STEP = 50
+_LEARNING_RATES = (0.15, 0.1, 0.05)
+
 
 @dataclass(frozen=True)
 class TrainingPages:
-    """What the model learns from: generated layouts, and a bounded sample of the crawl."""
+    """What ``for_crawl`` learns from: generated layouts, and a bounded sample of the crawl."""
 
-    layouts: int = 2_000
-    crawled_pages: int = 150
+    layouts: int = 3_200
+    crawled_pages: int = 200
     max_page_bytes: int = 2**17
     seed: int = 42
 
@@ -43,42 +61,40 @@ class Extractor:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: Iterable[tuple[str, str]], pages_per_step: int = 50) -> "Extractor":
-        """Learn from pairs of HTML and its main text, in the form that ``extract`` gives."""
-        pages, labels = [], []
-        for html, main_text in labelled:
-            pages.append(parse_page(html))
-            labels.append(_node_labels(pages[-1], main_text))
-        described = list(map(node_features, pages))
-        names = sorted({name for page in described for node in page for name in node})
-        features = {name: row for row, name in enumerate(names)}
-        steps = -(-len(pages) // pages_per_step)
-        examples = [
-            (_forest(pages[some], described[some], features), np.concatenate(labels[some]))
-            for some in (slice(first, None, steps) for first in range(steps))
-        ]
-        return cls(features, fit_weights(examples, len(features)))
+    def fit(cls, labelled: DataFrame) -> "Extractor":
+        """Learn from any number of pages, each ``html`` with the ``main_text`` it should give.
+
+        Pages that look alike to the model count once. A null is an empty page or text.
+        """
+        trees = checkpoint(
+            on_all_cores(labelled.select(_html(), "main_text"))
+            .mapInArrow(_label_trees, from_arrow_schema(_TREES))
+            .withColumn("draw", F.xxhash64(*_TREES.names))
+            .dropDuplicates(["draw"])
+        )
+        # Names are built from a few templates and small numbers, so there are only thousands.
+        names = trees.select(F.explode(F.flatten("features"))).distinct().collect()
+        features = {name: row for row, (name,) in enumerate(sorted(names))}
+        weights = np.zeros((len(features), WEIGHTS_PER_FEATURE), np.float32)
+        pages = trees.count()
+        for rate in _LEARNING_RATES:
+            redrawn = trees.withColumn("draw", F.xxhash64("draw", F.lit(rate)))
+            learn = partial(_learn, features, pages, rate)
+            weights = train_round(redrawn, pages // _PAGES_PER_SHARD + 1, weights, learn)
+        return cls(features, weights)
 
     @classmethod
     def for_crawl(cls, pages: DataFrame, training: TrainingPages = TrainingPages()) -> "Extractor":
         """Learn without hand labels, from layouts and from sampled pages that label themselves."""
         small = pages.select(_html()).where(F.octet_length("html") <= training.max_page_bytes)
         draw = F.xxhash64(F.lit(training.seed), "html")
-        sample = [row.html for row in hash_sample(small, draw, training.crawled_pages).collect()]
-        marked = [(html, text) for html in sample if (text := marked_article(html))]
-        return cls.fit([*labelled_layouts(training.layouts, training.seed), *marked])
+        marked = marked_articles(hash_sample(small, draw, training.crawled_pages))
+        layouts = labelled_layouts(pages.sparkSession, training.layouts, training.seed)
+        return cls.fit(layouts.unionByName(checkpoint(marked)))
 
     def main_texts(self, htmls: Iterable[str | None]) -> list[str]:
         """The main text of each of a few pages."""
-        pages = list(map(parse_page, htmls))
-        forest = _forest(pages, map(node_features, pages), self.features)
-        is_content = iter(forest.content_chances(self.weights) > 0.5)
-        return [
-            BLOCK_SEPARATOR.join(
-                [node.text for node, kept in zip(page.nodes, is_content) if node.text and kept]
-            )
-            for page in pages
-        ]
+        return _main_texts(self.features, self.weights, htmls)
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per row: ``page_id``, ``url``, the main ``text`` and its ``n_chars``, without a shuffle.
@@ -87,26 +103,58 @@ class Extractor:
         them, with an empty line between them. A null page, or one without content, gives an empty
         text. Ids and URLs are only copied, so repeated rows stay; other columns are ignored.
         """
-
-        def extract_rows(batches: Batches) -> Batches:
-            for chunk in chunks(batches, "html"):
-                texts = pa.array(self.main_texts(chunk["html"].to_pylist()), pa.string())
-                yield chunk.drop_columns("html").append_column("text", texts)
-
         rows = on_all_cores(pages.select("page_id", "url", _html()))
+        extract_rows = partial(_extract_rows, self.features, self.weights)
         texts = rows.mapInArrow(extract_rows, rows.withColumnRenamed("html", "text").schema)
         return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def marked_article(html: str) -> str:
-    """The main text of a page that marks it by one ``article`` element; empty for other pages."""
-    nodes = parse_page(html).nodes
-    articles = [number for number, node in enumerate(nodes) if "article" in node.tags]
+def labelled_layouts(spark: SparkSession, count: int, seed: int) -> DataFrame:
+    """So many generated pages, each ``html`` with its ``main_text``."""
+
+    def generate(batches: Batches) -> Batches:
+        for batch in batches:
+            pages = [labelled_layout(f"{seed} {number}") for number in batch["id"].to_pylist()]
+            yield pa.record_batch(list(zip(*pages)), ["html", "main_text"])
+
+    return spark.range(count).mapInArrow(generate, _LABELLED)
+
+
+def marked_articles(pages: DataFrame) -> DataFrame:
+    """The pages that have exactly one ``article`` element, with its prose as ``main_text``."""
+
+    def label(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "html"):
+            texts = [_marked_article(parse_page(html)) for html in chunk["html"].to_pylist()]
+            yield chunk.append_column("main_text", pa.array(texts, pa.string()))
+
+    return pages.select("html").mapInArrow(label, _LABELLED).where("main_text != ''")
+
+
+def _extract_rows(features: Mapping[str, int], weights: np.ndarray, batches: Batches) -> Batches:
+    for chunk in chunks(batches, "html", size=2**18):
+        texts = _main_texts(features, weights, chunk["html"].to_pylist())
+        yield chunk.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
+
+
+def _main_texts(
+    features: Mapping[str, int], weights: np.ndarray, htmls: Iterable[str | None]
+) -> list[str]:
+    pages = list(map(parse_page, htmls))
+    is_content = iter(_forest(list(map(_tree, pages)), features).content_chances(weights) > 0.5)
+    return [
+        BLOCK_SEPARATOR.join(node.text for node in compress(page.nodes, is_content) if node.text)
+        for page in pages
+    ]
+
+
+def _marked_article(page: Page) -> str:
+    articles = [number for number, node in enumerate(page.nodes) if "article" in node.tags]
     if len(articles) != 1:
         return ""
     number, blocks = articles[0], []
-    while number < nodes[articles[0]].end:
-        node = nodes[number]
+    while number < page.nodes[articles[0]].end:
+        node = page.nodes[number]
         is_foreign = roles(node) - {"content", "header"}
         blocks += [node.text] if node.text and not is_foreign else []
         number = node.end if is_foreign else number + 1
@@ -117,26 +165,49 @@ def _html() -> Column:
     return F.make_valid_utf8("html").alias("html")
 
 
-def _node_labels(page: Page, main_text: str) -> np.ndarray:
-    blocks = set(main_text.split(BLOCK_SEPARATOR)) - {""}
-    labels = [int(node.text in blocks) for node in page.nodes]
-    for number, node in reversed(list(enumerate(page.nodes))):
-        labels[node.parent] |= labels[number]
-    return np.array(labels)
-
-
-def _forest(
-    pages: Sequence[Page], described: Iterable[list[list[str]]], features: Mapping[str, int]
-) -> Forest:
-    parent, depth, mass, counts, rows = [], [], [], [], []
-    for page, names_by_node in zip(pages, described):
-        first, chars = len(parent), page.nodes[0].chars
-        for node, names in zip(page.nodes, names_by_node):
-            known = [features[name] for name in names if name in features]
-            parent.append(first + node.parent)
-            depth.append(node.depth)
-            mass.append(node.chars / chars if node.text else 0.0)
-            counts.append(len(known))
-            rows += known
-    owners = np.repeat(np.arange(len(parent)), counts)
-    return Forest(np.array(parent), np.array(depth), np.array(mass), owners, np.array(rows, int))
+def _tree(page: Page) -> dict[str, list]:
+    """A page as the model sees it: one list per property of its nodes."""
+    nodes = page.nodes
+    return {
+        "parent": [node.parent for node in nodes],
+        "depth": [node.depth for node in nodes],
+        "mass": [node.chars / nodes[0].chars if node.text else 0.0 for node in nodes],
+        "features": node_features(page),
+    }
+
+
+def _label_trees(batches: Batches) -> Batches:
+    for chunk in chunks(batches, "html"):
+        trees = []
+        for row in chunk.to_pylist():
+            page = parse_page(row["html"])
+            blocks = set((row["main_text"] or "").split(BLOCK_SEPARATOR)) - {""}
+            labels = [int(node.text in blocks) for node in page.nodes]
+            for number, node in reversed(list(enumerate(page.nodes))):
+                labels[node.parent] |= labels[number]
+            trees.append(_tree(page) | {"label": labels})
+        yield pa.RecordBatch.from_pylist(trees, _TREES)
+
+
+def _learn(
+    features: Mapping[str, int], all_pages: int, rate: float, weights: np.ndarray, batches: Batches
+) -> int:
+    trees, examples, seen = (tree for batch in batches for tree in batch.to_pylist()), [], 0
+    while some := list(islice(trees, _PAGES_PER_STEP)):
+        examples.append((_forest(some, features), np.concatenate([tree["label"] for tree in some])))
+        seen += len(some)
+    if examples:
+        improve_weights(weights, examples, rate, min(_PAGES_PER_STEP / all_pages, 1))
+    return seen
+
+
+def _forest(trees: Sequence[Mapping[str, list]], features: Mapping[str, int]) -> Forest:
+    def of_all_nodes(name: str) -> list:
+        return list(chain.from_iterable(tree[name] for tree in trees))
+
+    sizes, names = [len(tree["parent"]) for tree in trees], of_all_nodes("features")
+    parent = np.repeat(offsets_of(sizes)[:-1], sizes) + of_all_nodes("parent")
+    owners = np.repeat(np.arange(len(names)), list(map(len, names)))
+    rows = np.array([features.get(name, -1) for own in names for name in own])
+    depth, mass = np.array(of_all_nodes("depth")), np.array(of_all_nodes("mass"))
+    return Forest(parent, depth, mass, owners[rows >= 0], rows[rows >= 0])

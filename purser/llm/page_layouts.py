@@ -5,7 +5,6 @@ do not: nested ``div`` elements with telling, meaningless or no names, and table
 """
 
 import random
-from collections.abc import Iterator
 
 from purser.llm.page_features import ROLE_WORDS
 
@@ -19,11 +18,10 @@ _SEMANTIC_TAGS = {
 }
 
 
-def labelled_layouts(count: int, seed: int) -> Iterator[tuple[str, str]]:
-    """The HTML and the main text of random pages."""
-    for number in range(count):
-        layout = _Layout(random.Random(f"{seed} {number}"))
-        yield layout.page(), "\n\n".join(layout.main_blocks)
+def labelled_layout(seed: str) -> tuple[str, str]:
+    """The HTML and the main text of a random page."""
+    layout = _Layout(random.Random(seed))
+    return layout.page(), "\n\n".join(layout.main_blocks)
 
 
 class _Layout:

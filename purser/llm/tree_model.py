@@ -13,7 +13,10 @@ import numpy as np
 
 WEIGHTS_PER_FEATURE = 3
 
+_STEPS = 100
 _ADAM_DECAYS = 0.9, 0.99
+# Keeps the penalty alone from wiping out the weights of features that a shard never meets.
+_DAMPING = 0.01
 # Evidence is held tighter, so that prose alone does not overturn what a container is called.
 _PENALTIES = np.array([0.3, 0.3, 5.0])
 
@@ -83,19 +86,17 @@ class Forest:
         return np.split(order, np.cumsum(np.bincount(self.depth))[:-1])
 
 
-def fit_weights(
-    examples: Sequence[tuple[Forest, np.ndarray]],
-    features: int,
-    steps: int = 400,
-    rate: float = 0.15,
-) -> np.ndarray:
-    """Maximise the L2-penalised likelihood of labelled forests by Adam, one forest per step."""
-    weights = np.zeros((features, WEIGHTS_PER_FEATURE))
-    moments = [np.zeros_like(weights) for _ in _ADAM_DECAYS]
-    for step in range(steps if examples else 0):
+def improve_weights(
+    weights: np.ndarray, examples: Sequence[tuple[Forest, np.ndarray]], rate: float, share: float
+) -> None:
+    """Raise the L2-penalised likelihood of labelled forests in place, by Adam, a forest per step.
+
+    Each forest is this ``share`` of all labelled trees, and bears as much of the penalty.
+    """
+    moments = [np.zeros(weights.shape) for _ in _ADAM_DECAYS]
+    for step in range(_STEPS):
         forest, labels = examples[step % len(examples)]
-        gradient = forest.gradient(weights, labels) - _PENALTIES / len(examples) * weights
+        gradient = forest.gradient(weights, labels) - share * _PENALTIES * weights
         for power, (moment, decay) in enumerate(zip(moments, _ADAM_DECAYS), start=1):
             moment += (gradient**power - moment) * (1 - decay) / (1 - decay ** (step + 1))
-        weights += rate * (1 - step / steps) * moments[0] / np.sqrt(moments[1] + 1e-8)
-    return weights
+        weights += rate * (1 - step / _STEPS) * moments[0] / np.sqrt(moments[1] + _DAMPING)

@@ -12,8 +12,7 @@ from hypothesis import strategies as st
 
 from purser.llm import jobs
 from purser.llm.dom import parse_page
-from purser.llm.extraction import Extractor, TrainingPages
-from purser.llm.page_layouts import labelled_layouts
+from purser.llm.extraction import Extractor, TrainingPages, labelled_layouts
 from purser.llm.tree_model import Forest
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_rows
@@ -47,8 +46,8 @@ MARKUP = [*'<>&x"', "</", "<p>", "</p>", "<div ", "<a href=", "<!", "<![", "<!--
 
 
 @pytest.fixture(scope="module")
-def extractor():
-    return Extractor.fit(labelled_layouts(TrainingPages.layouts, TrainingPages.seed))
+def extractor(spark):
+    return Extractor.fit(labelled_layouts(spark, TrainingPages.layouts, TrainingPages.seed))
 
 
 def small_forest():
@@ -100,8 +99,8 @@ def test_handwritten_layouts(extractor, layout):
     assert extractor.main_texts([LAYOUTS[layout]]) == [MAIN_TEXT]
 
 
-def test_accuracy_on_held_out_layouts(extractor):
-    pages, truths = zip(*labelled_layouts(300, seed=1))
+def test_accuracy_on_held_out_layouts(spark, extractor):
+    pages, truths = zip(*labelled_layouts(spark, 300, seed=1).collect())
     right = wrong = 0
     for found, truth in zip(extractor.main_texts(pages), truths):
         found, truth = set(found.split("\n\n")), set(truth.split("\n\n"))
