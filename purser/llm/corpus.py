@@ -1,8 +1,10 @@
-"""What the corpus operators share: the notion of a word, and the identity of a document."""
+"""What the corpus operators share: their tables, the notion of a word, a document's identity."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purser.sources.tables import table_path
+
 # A word is a run of anything but the space and the five control characters from tab to return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -12,6 +14,11 @@ KEY_SCHEMA = "id long, text_hash long"
 NO_ID = 2**63 - 1
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def text_or_empty() -> Column:
     """The text of a document; a missing one is empty."""
     return F.coalesce(F.col("text"), F.lit("")).alias("text")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.llm.corpus import in_fold, text_or_empty
+from purser.llm.corpus import in_fold, read_corpus_table, text_or_empty
 from purser.llm.extraction import Extractor
 from purser.llm.language_model import LanguageModel
 from purser.llm.mixing import Recipe, count_words, mix_sources
@@ -14,7 +14,6 @@ from purser.llm.quality_classifier import QualityClassifier
 from purser.llm.quality_rules import assess_quality
 from purser.llm.repeats import find_repeats
 from purser.llm.sharding import write_shards
-from purser.sources.tables import table_path
 from purser.workspace import output_folder
 
 # The default training mix: which sources make up a domain, and the weights among siblings.
@@ -28,11 +27,6 @@ RECIPE = Recipe(
 MIN_QUALITY_SCORE = 0.3
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
     settings = JoinSettings(shingle_words=3, min_percent=90)

@@ -44,12 +44,16 @@ _TOKENS_PER_STEP = 2_048
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The model's size, and its training: one pass over all texts, in ``rounds`` equal parts."""
+    """The model's size, and its training: one pass over all texts, in ``rounds`` equal parts.
+
+    Beyond ``max_shards`` shards in a part, the shards grow instead of their number.
+    """
 
     leaves: int = 2**18
     hash_bits: int = 18
     rounds: int = 4
     tokens_per_shard: int = 2**21
+    max_shards: int = 2**14
     learning_rate: float = 0.2
     seed: int = 42
 
@@ -94,6 +98,7 @@ class LanguageModel:
         vocabulary = _share_vocabulary(docs, frequent, masses)
         weights = np.zeros((2**settings.hash_bits, BRANCHES), np.float32)
         shards = total // (settings.rounds * settings.tokens_per_shard) + 1
+        shards = min(shards, settings.max_shards)
         for number in range(settings.rounds):
             part = texts.where(F.pmod(F.xxhash64("draw"), settings.rounds) == number)
             learn = partial(_learn, vocabulary, settings.learning_rate / (number + 1) ** 0.5)

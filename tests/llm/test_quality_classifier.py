@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from purser.llm import jobs
+from purser.llm.corpus import read_corpus_table
 from purser.llm.quality_classifier import ClassifierSettings, QualityClassifier, predict
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -58,6 +59,6 @@ def test_without_examples_every_score_is_one_half(spark):
 
 
 def test_the_job_is_accurate_on_held_out_labels(spark, supplied_tables):
-    labels = jobs.read_corpus_table(spark, supplied_tables, "labels")
+    labels = read_corpus_table(spark, supplied_tables, "labels")
     held_out = jobs.quality_scores(spark, supplied_tables).where("held_out").join(labels, "doc_id")
     assert np.mean([row.predicted == row.quality for row in held_out.collect()]) >= 0.97

@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from purser.llm import jobs
+from purser.llm.corpus import read_corpus_table
 from purser.llm.quality_rules import COUNTS, assess_quality, filter_by_quality
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, plan_of
@@ -63,7 +64,7 @@ def test_the_job_counts_exactly_keeps_clean_documents_and_runs_no_python(spark,
     expected = [(key, *base_figures(text)) for key, text in zip(table["doc_id"], table["text"])]
     assert_rows(result.select("doc_id", *COUNTS, "base_failed"), expected)
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
-    labels = jobs.read_corpus_table(spark, supplied_tables, "labels")
+    labels = read_corpus_table(spark, supplied_tables, "labels")
     judged = result.where("NOT base_failed").join(labels, "doc_id").collect()
     verdicts = Counter((row.quality, row.kept) for row in judged)
     assert verdicts[1, False] <= 0.01 * verdicts[1, True]

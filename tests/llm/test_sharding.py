@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from purser.llm import jobs
+from purser.llm.corpus import read_corpus_table
 from purser.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -52,6 +53,6 @@ def test_an_empty_table_has_no_shards(spark, tmp_path):
 
 
 def test_the_job_stores_every_document(spark, supplied_tables):
-    docs = jobs.read_corpus_table(spark, supplied_tables)
+    docs = read_corpus_table(spark, supplied_tables)
     stored = jobs.document_shards(spark, supplied_tables).select("doc_id", "n_bytes")
     assert_rows(stored, rows_of(docs.select("doc_id", F.octet_length("text"))))
