@@ -10,7 +10,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.llm.jobs import RECIPE, read_corpus_table
+from purser.llm.corpus import read_corpus_table
+from purser.llm.jobs import RECIPE
 from purser.llm.mixing import mix_sources
 from purser.llm.near_duplicates import drop_near_duplicates
 from purser.llm.packing import pack_documents
