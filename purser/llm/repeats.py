@@ -41,7 +41,7 @@ from purser.llm.batches import (
 from purser.llm.bwt import END, merge, transform
 from purser.llm.corpus import KEY, KEY_SCHEMA, distinct_texts, document_key, text_or_empty
 from purser.operators.lookup import Lookup, skew_join
-from purser.workspace import checkpoint, on_all_cores
+from purser.workspace import checkpoint, discard, on_all_cores
 
 # A run of windows is one number: its first window's position, then this many bits for its length.
 _RUN_BITS = 32
@@ -108,7 +108,9 @@ def _cut(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
         .join(lone, KEY, "left")
         .mapInArrow(partial(_list_passages, settings.min_bytes), _PASSAGES)
     )
-    earliest = checkpoint(_earliest_runs(_distinct_segments(suspects, settings), settings))
+    segments = _distinct_segments(suspects, settings)
+    earliest = checkpoint(_earliest_runs(segments, settings))
+    discard(suspects, segments)
     fresh = lone.unionByName(earliest).groupBy(*KEY)
     fresh = fresh.agg(F.flatten(F.collect_list("runs")).alias("runs"))
     # The text travels once, beside a row that only remembers whether it was null.
@@ -134,8 +136,11 @@ def _lone_runs(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
 
 
 def _distinct_segments(passages: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """The earliest copy of each segment of the passages, with few segments per anchor."""
-    parts = []
+    """The earliest copy of each segment of the passages, with few segments per anchor.
+
+    ``has_rivals`` says whether a different segment has the same anchor.
+    """
+    levels, parts = [], []
     for width in settings.anchor_widths():
         segments = checkpoint(
             passages.mapInArrow(partial(_list_segments, settings.min_bytes, width), _SEGMENTS)
@@ -143,6 +148,7 @@ def _distinct_segments(passages: DataFrame, settings: RepeatSettings) -> DataFra
             .agg(F.min(F.struct(*KEY, "start")).alias("earliest"))
             .select("earliest.*", "anchor", "bytes")
         )
+        levels.append(segments)
         sizes = segments.groupBy("anchor").count()
         crowded = checkpoint(sizes.where(F.col("count") > settings.segments_per_anchor))
         if width == settings.min_bytes or crowded.isEmpty():
@@ -151,13 +157,14 @@ def _distinct_segments(passages: DataFrame, settings: RepeatSettings) -> DataFra
         crowded = Lookup(crowded, ["anchor"])
         parts.append(crowded.join(segments, "anti"))
         passages = crowded.join(segments, "semi").drop("anchor")
-    return reduce(DataFrame.unionByName, parts)
+    has_rivals = F.count("*").over(Window.partitionBy("anchor")) > 1
+    distinct = checkpoint(reduce(DataFrame.unionByName, parts).withColumn("has_rivals", has_rivals))
+    discard(*levels)
+    return distinct
 
 
 def _earliest_runs(segments: DataFrame, settings: RepeatSettings) -> DataFrame:
     """``runs`` of the windows that no segment holds at an earlier place."""
-    has_rivals = F.count("*").over(Window.partitionBy("anchor")) > 1
-    segments = checkpoint(segments.withColumn("has_rivals", has_rivals))
     contested = segments.where("has_rivals")
     total_bytes = contested.agg(F.sum(F.length("bytes"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("anchor"), total_bytes // settings.bucket_bytes + 1)
