@@ -1,5 +1,6 @@
 """What every model job must reach on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from statistics import fmean
 
 import pytest
@@ -24,11 +25,26 @@ from tests.support import (
 BOTH_MANIFESTS = """(SELECT 'train' AS dataset, * FROM passengers_train
                      UNION ALL BY NAME SELECT 'test' AS dataset, * FROM passengers_test)"""
 
+JOBS_WITHOUT_FOLDER = [
+    models.forest_cross_validation,
+    models.forest_parameter_search,
+    models.train_and_evaluate_forest,
+    models.forest_holdout_predictions,
+    models.forest_feature_importance,
+    models.score_and_write_submission,
+    models.score_with_saved_forest,
+    stream_score_updates,
+]
 
-@pytest.fixture
+
+@pytest.fixture(scope="module")
 def run(spark, supplied_tables):
-    def run_job(job, *output_dir):
-        result = job(spark, supplied_tables, *map(str, output_dir))
+    """Gives a job's result. Those that need no folder run side by side, which fills the cores."""
+    with ThreadPoolExecutor(4) as pool:
+        results = {job: pool.submit(job, spark, supplied_tables) for job in JOBS_WITHOUT_FOLDER}
+
+    def run_job(job, folder=None):
+        result = job(spark, supplied_tables, str(folder)) if folder else results[job].result()
         assert_documented_columns(job.__name__, result)
         return result
 

@@ -12,7 +12,7 @@ from purser.plans import models
 from purser.plans.features_sql import PASSENGER_FEATURES_SQL
 from purser.plans.scores_sql import CONFUSION_MATRIX_SQL, EVALUATION_REPORT_SQL
 from purser.sources.tables import read_test, read_train
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_documented_columns, assert_rows, rows_of, run_sql
 
 SMALL = ForestSettings(num_trees=10, max_depth=4)
 
@@ -110,7 +110,9 @@ def test_elimination_keeps_what_the_rule_needs_and_stops_at_the_fall(labelled):
 
 
 def test_elimination_starts_from_the_evaluated_forest(spark, learnable_tables, holdout_quality):
-    first, *_, last = models.backward_feature_elimination(spark, learnable_tables).collect()
+    steps = models.backward_feature_elimination(spark, learnable_tables)
+    assert_documented_columns("backward_feature_elimination", steps)
+    first, *_, last = steps.collect()
     assert (first.step, first.dropped_feature, first.feature_count) == (0, None, 13)
     assert tuple(first[name] for name in METRICS) == pytest.approx(holdout_quality[1:])
     assert not last.is_selected
@@ -134,4 +136,6 @@ def test_comparison_with_the_baseline_equals_a_count_over_single_rows(
             USING (pclass, sex)
     ) GROUP BY GROUPING SETS ((), (pclass, sex))"""
     expected = run_sql(counted, learnable_tables, holdout=holdout, training=training)
-    assert rows_of(models.forest_against_baseline(spark, learnable_tables)) == rows_of(expected)
+    compared = models.forest_against_baseline(spark, learnable_tables)
+    assert_documented_columns("forest_against_baseline", compared)
+    assert rows_of(compared) == rows_of(expected)
