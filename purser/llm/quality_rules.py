@@ -24,7 +24,8 @@ MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 SYMBOL = "[#*$%&|<>]"
 
-_SKETCH_ACCURACY = 1_000
+# A quartile may be off by one in this many documents, which is little beside the margins.
+_SKETCH_ACCURACY = 100
 # Every task sends one sketch per group, so this bounds what the merge of a group receives.
 _MAX_SKETCHING_TASKS = 10_000
 
