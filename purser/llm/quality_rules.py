@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.llm.corpus import WORD, text_or_empty, whole_row
+from purser.llm.corpus import KEY, WORD, document_key, text_or_empty, whole_row
 from purser.operators.lookup import Lookup
 from purser.workspace import checkpoint
 
@@ -68,18 +68,21 @@ def assess_quality(docs: DataFrame, settings: RuleSettings = RuleSettings()) ->
     A null or blank text has no words and fails. A null language or source is a group like any
     other. Ids are only copied, and other columns are ignored.
     """
-    judged = _judge(docs, F.struct("doc_id").alias("row"), settings)
-    return judged.select("row.doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
+    return _judge(docs, settings).select("doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
 
 
 def filter_by_quality(docs: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    return _judge(docs, whole_row(), settings).where("kept").select("row.*")
+    keys = [*KEY, "group"]
+    rejected = checkpoint(_judge(docs, settings).where("NOT kept").select(keys).distinct())
+    rows = docs.select(whole_row(), *document_key(), _group())
+    return Lookup(rejected, keys).join(rows, "anti").select("row.*")
 
 
-def _judge(docs: DataFrame, row: Column, settings: RuleSettings) -> DataFrame:
-    scopes = [_scope("lang").alias("language"), _scope("lang", "source").alias("group")]
-    measured = checkpoint(_measure(docs.select(row, *scopes, text_or_empty())))
+def _judge(docs: DataFrame, settings: RuleSettings) -> DataFrame:
+    language = F.to_json(F.struct("lang")).alias("language")
+    texts = docs.select("doc_id", *document_key(), language, _group(), text_or_empty())
+    measured = checkpoint(_measure(texts))
     fences = Lookup(checkpoint(_learn_fences(measured, settings)), ["group"])
     widening = F.sqrt(F.greatest(F.try_divide("median_words", "n_words"), F.lit(1.0)))
 
@@ -172,6 +175,6 @@ def _ratio(rule: Rule) -> Column:
     return F.try_divide(rule.count, rule.per)
 
 
-def _scope(*names: str) -> Column:
-    """Some columns as one key that is never null."""
-    return F.to_json(F.struct(*names))
+def _group() -> Column:
+    """Language and source as one key that is never null."""
+    return F.to_json(F.struct("lang", "source")).alias("group")
