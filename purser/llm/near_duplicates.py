@@ -45,7 +45,7 @@ from purser.llm.corpus import (
 from purser.llm.prefix_tree import SharedElements, similar_sets
 from purser.operators.components import component_roots
 from purser.operators.lookup import skew_join
-from purser.workspace import checkpoint, on_all_cores
+from purser.workspace import checkpoint, discard, on_all_cores
 
 _PROFILES = (
     f"doc_id long, {KEY_SCHEMA}, "
@@ -94,11 +94,12 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
 def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per row: id, ``KEY``, ``n_shingles``, ``n_links`` and the ``root`` key of its component."""
-    profiles = checkpoint(
+    with_steps = checkpoint(
         on_all_cores(docs.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty()))
         .mapInArrow(partial(_profile, settings), _PROFILES)
         .withColumn("number", F.monotonically_increasing_id())
     )
+    profiles = checkpoint(with_steps.drop("steps"))
     sets = checkpoint(
         profiles.where("n_shingles > 0")
         .groupBy("fingerprint", *KEY)
@@ -107,7 +108,8 @@ def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         .agg(F.min(F.struct(*KEY, "number")).alias("first"), F.count("*").alias("copies"))
         .select("fingerprint", "n_shingles", "min_shared", "copies", "first.*")
     )
-    members = checkpoint(_block_members(profiles, sets, settings))
+    members = checkpoint(_block_members(with_steps, sets, settings))
+    discard(with_steps)
     links = checkpoint(_join_blocks(distinct_texts(docs).join(members, KEY), settings))
 
     node = F.struct(*KEY).alias("node")
