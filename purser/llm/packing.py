@@ -37,7 +37,7 @@ _PIECES = pa.schema(
 )
 _PIECES_PER_BATCH = 2_048
 # The more text is encoded together, the fewer of its words are new.
-_ENCODED_BYTES = 16 * 2**20
+_ENCODED_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from purser.llm.batches import flat_bytes, offsets_of, ranges
+from purser.llm.batches import chunks, flat_bytes, offsets_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
@@ -19,15 +19,16 @@ TOKEN_ID = np.dtype("<u4")
 _SPACE = 0x20
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 512
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_WORDS_PER_CALL = 128
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens, truncation or padding.
 
     No token of a byte-level tokenizer reaches across the start of a space that a visible character
-    follows. Texts are cut there, and each distinct part is encoded once per batch. Tokenizers of
-    any other kind get whole texts.
+    follows, or from a letter into a full stop or comma. Texts are cut there, and each distinct part
+    is encoded once per batch. Tokenizers of any other kind get whole texts.
     """
 
     def __init__(self, path: str | None = None):
@@ -45,23 +46,32 @@ class TextEncoder:
             self._opens_word[_WIDE_SPACE_LEADS + [token[0] for token in added.values()]] = False
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text; none may be null."""
+        """The ids of each of one or more texts; none may be null."""
         if self._token_bytes is None:
             yield from map(self._encode_whole, texts.to_pylist())
             return
+        some_texts = chunks([pa.record_batch({"text": texts})])
+        words, counts = zip(*[self._cut_into_words(chunk["text"]) for chunk in some_texts])
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        ids, first_id = self._encode_words(words.dictionary)
+        codes, lengths = words.indices.to_numpy(), np.diff(first_id)
+        for start, end in pairwise(offsets_of(np.concatenate(counts)).tolist()):
+            yield ids[ranges(first_id[codes[start:end]], lengths[codes[start:end]])]
+
+    def _cut_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts, and how many each text has."""
         data, offsets = flat_bytes(texts)
         begins = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == _SPACE)
         begins[spaces] = self._opens_word[data[1:][spaces]]
         begins[offsets - 1] = False
+        before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        begins[before_stops + 1] = _IS_LETTER[data[before_stops]]
         begins[offsets] = True
-        cuts = np.flatnonzero(begins)
+        cuts = np.flatnonzero(begins).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids, first_id = self._encode_words(words.dictionary)
-        codes, lengths = words.indices.to_numpy(), np.diff(first_id)
-        for start, end in pairwise(np.searchsorted(cuts, offsets).tolist()):
-            yield ids[ranges(first_id[codes[start:end]], lengths[codes[start:end]])]
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+        return words, np.diff(np.searchsorted(cuts, offsets))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where those of each word start.
@@ -101,7 +111,7 @@ def _splits_at_spaces(parts: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or set(" .,") & set(token["content"])
             for token in parts["added_tokens"]
         )
     )

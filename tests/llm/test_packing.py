@@ -24,7 +24,7 @@ from purser.llm.packing import (
 from purser.llm.tokenization import DEFAULT_TOKENIZER, TextEncoder
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
-FRAGMENTS = [*"ab1 .'<\n\t\x00\x1c\x85\xa0 　é€😀", " ", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"a1 .,'<\n\t\x00\x1c\x85\xa0 　é€😀", " ", "  ", "'s", "the", "<|endoftext|>"]
 
 
 def tokenizer_path(name=DEFAULT_TOKENIZER):
