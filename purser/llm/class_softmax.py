@@ -3,9 +3,12 @@
 An outcome is reached from the root class by a few choices among ``BRANCHES`` members (Goodman,
 2001). A choice's logits are the logs of the members' prior shares plus one row of weights per
 active feature; the row is found by hashing the feature with the class (Mikolov et al., 2011).
+The number of rows is a power of two.
 """
 
 from collections import deque
+from functools import reduce
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -27,11 +30,12 @@ class ClassTree(NamedTuple):
 
 
 class _Choices(NamedTuple):
-    """Per choice: whose it is, its weight rows, all chances, and the true one's position."""
+    """Per choice: whose it is, its weight rows, all odds, their sum, the true one's place."""
 
     token: np.ndarray
     rows: np.ndarray
-    chances: np.ndarray
+    odds: np.ndarray
+    total: np.ndarray
     chosen: np.ndarray
 
 
@@ -60,7 +64,7 @@ def log_probabilities(
 ) -> np.ndarray:
     """The natural log probability of each outcome, given its row of 32-bit feature hashes."""
     choices = _choose(tree, weights, outcomes, features)
-    logs = np.minimum(np.log(choices.chances.take(choices.chosen)), 0)
+    logs = np.minimum(np.log(choices.odds.take(choices.chosen) / choices.total), 0)
     return np.bincount(choices.token, logs, len(outcomes))
 
 
@@ -74,15 +78,16 @@ def descend(
 ) -> None:
     """One AdaGrad step on the log loss, in place. ``squares`` sums each row's squared gradients."""
     choices = _choose(tree, weights, outcomes, features)
-    gradient = choices.chances
+    gradient = choices.odds / choices.total.repeat(BRANCHES).reshape(-1, BRANCHES)
     gradient.ravel()[choices.chosen] -= 1
-    size = np.einsum("ij,ij->i", gradient, gradient)
+    # ``add.at`` is fast only with NumPy's own type objects, which unpickled arrays do not have.
+    size = _row_sums(gradient * gradient).view(np.float32)
     # Scattered additions are paid by the element, so two weights travel as one complex number.
     pairs, within_row = weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)[:, None]
-    gradient = np.ascontiguousarray(gradient.view(np.complex64).T)
+    gradient = np.ascontiguousarray(gradient.view(np.complex64).T).view(np.float32)
     for rows in choices.rows:
         np.add.at(squares, rows, size)
-        step = gradient * (-rate / np.sqrt(squares.take(rows))).astype(np.complex64)
+        step = (gradient * (-rate / np.sqrt(squares.take(rows))).repeat(2)).view(np.complex64)
         np.add.at(pairs, (rows * (BRANCHES // 2) + within_row).ravel(), step.ravel())
 
 
@@ -101,8 +106,17 @@ def _choose(
 
     salt = classes.astype(np.uint32) * _ODD_MULTIPLIERS[0]
     hashes = (np.ascontiguousarray(features.T).take(token, axis=1) ^ salt) * _ODD_MULTIPLIERS[1]
-    rows = hashes.astype(np.int64) * len(weights) >> 32
-    logits = sum(weights.take(own, axis=0) for own in rows)
-    chances = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT)) * tree.shares.take(classes, axis=0)
-    chances /= sum(chances.T)[:, None]
-    return _Choices(token, rows, chances, np.arange(len(token)) * BRANCHES + place % BRANCHES)
+    rows = (hashes >> 32 - (len(weights) - 1).bit_length()).astype(np.intp)
+    odds = reduce(iadd, (weights.take(own, axis=0) for own in rows))
+    np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+    odds *= tree.shares.take(classes, axis=0)
+    chosen = (np.arange(len(token)) - classes) * BRANCHES + place
+    return _Choices(token, rows, odds, _row_sums(odds), chosen)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Adds neighbours in pairs, which is several times faster than summing such short rows."""
+    sums = values.ravel()
+    while len(sums) > len(values):
+        sums = sums[::2] + sums[1::2]
+    return sums

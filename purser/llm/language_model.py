@@ -31,7 +31,6 @@ from purser.llm.batches import (
 from purser.llm.class_softmax import BRANCHES, ClassTree, class_tree, descend, log_probabilities
 from purser.llm.corpus import document_key, text_or_empty
 from purser.llm.training import train_round
-from purser.operators.lookup import skew_join
 from purser.workspace import checkpoint, on_all_cores
 
 # No word is empty, so this can stand for the end of a text.
@@ -40,6 +39,8 @@ END = ""
 # Longer tokens never get a leaf, which bounds the bytes of the vocabulary that tasks receive.
 _MAX_LEAF_BYTES = 64
 _TOKENS_PER_STEP = 2_048
+# Each chunk of text is matched against the whole vocabulary, so it should not be small.
+_CHUNK_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ class LanguageModel:
         share_of_leaf = F.log10((F.zeroifnull("n") + 0.5) / float(self.masses[-1]))
         rare = scored.select("number", F.explode("rare").alias("token"))
         within_leaf = (
-            skew_join(rare, self.counts, ["token"], "left")
+            rare.join(self.counts, "token", "left")
             .groupBy("number")
             .agg(
                 # Decimals add up to the same sum in any order.
@@ -160,7 +161,7 @@ def _share_vocabulary(docs: DataFrame, frequent: pa.Array, masses: np.ndarray) -
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    for chunk in chunks(batches, size=8 * 2**20):
+    for chunk in chunks(batches, size=_CHUNK_BYTES):
         distinct, codes, _ = _with_ends(chunk["text"])
         yield pa.record_batch({"token": distinct, "n": np.bincount(codes)})
 
@@ -168,7 +169,7 @@ def _count_tokens(batches: Batches) -> Batches:
 def _learn(vocabulary: Broadcast, rate: float, weights: np.ndarray, batches: Batches) -> int:
     frequent, _, *tree = vocabulary.value
     squares, random, seen = np.ones(len(weights), np.float32), np.random.default_rng(0), 0
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=_CHUNK_BYTES):
         tokens = _read_tokens(chunk["text"], frequent)
         order = random.permutation(len(tokens.leaves))
         for step in np.array_split(order, len(order) // _TOKENS_PER_STEP + 1):
@@ -182,7 +183,7 @@ def _score_leaves(vocabulary: Broadcast, weights: Broadcast, batches: Batches) -
     """Score each token's leaf, and list the tokens that must still be told apart within theirs."""
     frequent, unigram, *tree = vocabulary.value
     score = partial(log_probabilities, ClassTree(*tree), weights.value)
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, size=_CHUNK_BYTES):
         tokens = _read_tokens(chunk["text"], frequent)
         cuts = range(_TOKENS_PER_STEP, len(tokens.leaves), _TOKENS_PER_STEP)
         logs = map(score, np.split(tokens.leaves, cuts), np.split(tokens.features, cuts))
@@ -220,8 +221,10 @@ def _read_tokens(texts: pa.Array, frequent: pa.Array) -> _Tokens:
         shifted[offsets[:-1]] = 0
         return shifted
 
-    first, second = before(leaves), before(before(leaves))
+    first = before(leaves)
+    second = before(first)
     contexts = [first, hash_pairs(first, second), second, before(endings[codes])]
-    features = [hash_pairs(context, np.uint64(kind)) for kind, context in enumerate(contexts)]
-    features = (np.stack(features, axis=1) >> np.uint64(32)).astype(np.uint32)
+    features = np.empty((len(leaves), len(contexts)), np.uint32)
+    for kind, context in enumerate(contexts):
+        features[:, kind] = hash_pairs(context, np.uint64(kind)) >> np.uint64(32)
     return _Tokens(distinct, codes, offsets, leaves, features)
