@@ -6,26 +6,32 @@ between the vector and its code. Inner products with a query are estimated by co
 vector's exact distance is computed only if its error bound leaves it a chance to be among the
 nearest.
 
-The index is a table of blocks of bounded size. Queries meet the blocks in batches of bounded size,
-so neither side is broadcast or collected.
+The index is a table of blocks of bounded size, and queries meet the blocks in batches of bounded
+size. Queries of a small measured size are broadcast, so that the index is only scanned. Any others
+meet the blocks in a shuffle.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.llm.batches import Batches, list_array
+from purser.settings import BROADCAST_BYTES
 from purser.workspace import checkpoint
 
 _BLOCKS = (
     "dims int, part long, ids array<long>, vectors array<double>, centre array<double>, "
     "codes array<long>, radius array<double>, alignment array<double>"
 )
+_TILE = ["dims", "part", "batch"]
 _QUERY_BITS = 4
+# What a vector takes in a batch besides its components: its id, offsets and headers.
+_VECTOR_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -33,15 +39,29 @@ class IndexSettings:
     """Codes have a bit per dimension, but ``min_code_bits`` at least; more bits tighten the bounds.
 
     The bounds are ``confidence`` standard errors wide. Blocks and query batches hold about
-    ``part_rows`` vectors or ``part_values`` numbers, whichever is less.
+    ``part_rows`` vectors or ``part_values`` numbers, whichever is less, and no task makes more
+    than ``fan_out`` copies of one.
     """
 
     min_code_bits: int = 256
     confidence: float = 2.5
     part_rows: int = 4_096
     part_values: int = 2**19
+    fan_out: int = 64
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.part_rows, self.part_values) < 1 or self.fan_out < 2 or self.confidence < 0:
+            raise ValueError(f"invalid settings: {self}")
+
+
+class _Dealt(NamedTuple):
+    """Usable vectors, each in one of so many ``parts`` by its id, and their size in all."""
+
+    vectors: DataFrame
+    parts: int
+    n_bytes: int
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -58,7 +78,7 @@ class VectorIndex:
         A row takes no part if its id is null, or its vector is null, empty, zero or has a null or
         non-finite component. Of rows that share an id, the smallest vector stands for all.
         """
-        vectors, parts = _deal(rows, settings)
+        vectors, parts, _ = _deal(rows, settings)
         blocks = vectors.groupBy("dims", "part").applyInArrow(
             lambda block: _encode_block(block, settings), _BLOCKS
         )
@@ -71,14 +91,17 @@ class VectorIndex:
         with another id, and with fewer than ``k`` all are returned. ``score`` is the exact distance
         in double precision; ties go to the smaller id.
         """
-        vectors, batches = _deal(queries, self.settings)
-        asked = (
-            vectors.groupBy("dims", F.col("part").alias("batch"))
-            .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-            .withColumn("part", _each_of(self.parts))
+        vectors, batches, n_bytes = _deal(queries, self.settings)
+        asked = vectors.groupBy("dims", F.col("part").alias("batch")).agg(
+            F.collect_list(F.struct("vec_id", "vector")).alias("queries")
         )
-        blocks = self.blocks.withColumn("batch", _each_of(batches))
-        tiles = blocks.join(asked, ["dims", "part", "batch"])
+        if n_bytes <= BROADCAST_BYTES.of(queries.sparkSession):
+            tiles = self.blocks.join(F.broadcast(asked), "dims")
+        else:
+            blocks = _numbered_copies(self.blocks, "batch", batches, self.settings.fan_out)
+            asked = _numbered_copies(asked, "part", self.parts, self.settings.fan_out)
+            # Spark judges a side by its size before the copies, and might broadcast them all.
+            tiles = blocks.join(asked.hint("merge"), _TILE)
         nearest = tiles.mapInArrow(
             partial(_search_tiles, k, self.settings), "query_id long, vec_id long, score double"
         )
@@ -125,8 +148,7 @@ class OneBitCodes:
         return radius, centred @ self._rotation / np.where(radius > 0, radius, 1.0)[..., None]
 
 
-def _deal(rows: DataFrame, settings: IndexSettings) -> tuple[DataFrame, int]:
-    """The usable vectors, each in a ``part`` by its id, and the number of parts."""
+def _deal(rows: DataFrame, settings: IndexSettings) -> _Dealt:
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     vectors = checkpoint(
         rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -138,11 +160,19 @@ def _deal(rows: DataFrame, settings: IndexSettings) -> tuple[DataFrame, int]:
     )
     count, values = vectors.agg(F.count("*"), F.zeroifnull(F.sum("dims"))).first()
     parts = max(count // settings.part_rows, values // settings.part_values) + 1
-    return vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)), parts
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    dealt = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
+    return _Dealt(dealt, parts, 8 * values + _VECTOR_OVERHEAD_BYTES * count)
+
+
+def _numbered_copies(rows: DataFrame, name: str, count: int, fan_out: int) -> DataFrame:
+    """Each row ``count`` times, numbered in a new column; many copies take several shuffles."""
+    if count <= fan_out:
+        first = F.lit(0).cast("long")
+    else:
+        rows = _numbered_copies(rows, name, -(-count // fan_out), fan_out).repartition(*_TILE)
+        first = F.col(name) * fan_out
+    last = F.least(first + fan_out, F.lit(count)) - 1
+    return rows.withColumn(name, F.explode(F.sequence(first, last)))
 
 
 def _encode_block(block: pa.Table, settings: IndexSettings) -> pa.Table:
