@@ -22,6 +22,7 @@ from purser.llm.corpus import hash_sample
 from purser.llm.dom import Page, parse_page
 from purser.llm.page_features import node_features, roles
 from purser.llm.page_layouts import labelled_layout
+from purser.llm.stored_models import load_model, save_model
 from purser.llm.training import train_round
 from purser.llm.tree_model import WEIGHTS_PER_FEATURE, Forest, improve_weights
 from purser.workspace import checkpoint, on_all_cores
@@ -92,6 +93,17 @@ class Extractor:
         layouts = labelled_layouts(pages.sparkSession, training.layouts, training.seed)
         return cls.fit(layouts.unionByName(checkpoint(marked)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Extractor":
+        """The extractor last saved to a folder."""
+        stored = load_model(spark, folder)
+        return cls({name: row for row, name in enumerate(stored["features"])}, stored["weights"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the extractor, so that later crawls are read in the same way."""
+        names = sorted(self.features, key=self.features.get)
+        save_model(spark, folder, {"features": names, "weights": self.weights})
+
     def main_texts(self, htmls: Iterable[str | None]) -> list[str]:
         """The main text of each of a few pages."""
         return _main_texts(self.features, self.weights, htmls)

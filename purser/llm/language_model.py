@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.llm.batches import (
@@ -30,6 +30,7 @@ from purser.llm.batches import (
 )
 from purser.llm.class_softmax import BRANCHES, ClassTree, class_tree, descend, log_probabilities
 from purser.llm.corpus import document_key, text_or_empty
+from purser.llm.stored_models import load_model, save_model
 from purser.llm.training import train_round
 from purser.workspace import checkpoint, on_all_cores
 
@@ -106,6 +107,22 @@ class LanguageModel:
             weights = train_round(part, shards, weights, learn)
         return cls(counts, total, frequent, masses, weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model last saved to a folder."""
+        stored = load_model(spark, folder, "counts")
+        return cls(**stored | {"frequent": pa.array(stored["frequent"], pa.string())})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, so that other corpora can be scored by what it learned from this one."""
+        parameters = {
+            "train_tokens": self.train_tokens,
+            "frequent": self.frequent.to_pylist(),
+            "masses": self.masses,
+            "weights": self.weights,
+        }
+        save_model(spark, folder, parameters, counts=self.counts)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 

@@ -11,16 +11,17 @@ size. Queries of a small measured size are broadcast, so that the index is only
 meet the blocks in a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purser.llm.batches import Batches, list_array
+from purser.llm.stored_models import load_model, save_model
 from purser.settings import BROADCAST_BYTES
 from purser.workspace import checkpoint
 
@@ -84,6 +85,17 @@ class VectorIndex:
         )
         return cls(checkpoint(blocks), parts, settings)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """The index last saved to a folder."""
+        stored = load_model(spark, folder, "blocks")
+        return cls(stored.pop("blocks"), stored.pop("parts"), IndexSettings(**stored))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the index with its settings, which queries need for the same rotation."""
+        parameters = {"parts": self.parts, **asdict(self.settings)}
+        save_model(spark, folder, parameters, blocks=self.blocks)
+
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

@@ -28,8 +28,8 @@ from purser.llm.batches import (
     run_starts,
 )
 from purser.llm.corpus import hash_sample, text_or_empty
+from purser.llm.stored_models import load_model, save_model
 from purser.llm.training import train_round
-from purser.sources.versions import publish_table, read_published
 from purser.workspace import checkpoint, on_all_cores
 
 # Classes of characters whose share of a text is one of its statistics.
@@ -113,14 +113,12 @@ class QualityClassifier:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
         """The classifier last saved to a folder."""
-        metadata, width, weights = read_published(spark, folder).first()
-        return cls(tuple(metadata), np.frombuffer(weights, "<f4").reshape(-1, width))
+        stored = load_model(spark, folder)
+        return cls(tuple(stored["metadata"]), stored["weights"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier, so that other corpora can be scored without the labels."""
-        row = (list(self.metadata), self.weights.shape[1], self.weights.astype("<f4").tobytes())
-        schema = "metadata array<string>, width int, weights binary"
-        publish_table(spark.createDataFrame([row], schema), folder)
+        save_model(spark, folder, {"metadata": list(self.metadata), "weights": self.weights})
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, ``doc_id`` and ``score``, the chance of label 1 given text and metadata alone.

@@ -108,6 +108,13 @@ def test_accuracy_on_held_out_layouts(spark, extractor):
     assert wrong < 0.05 * right
 
 
+def test_a_saved_extractor_gives_the_same_texts(spark, extractor, tmp_path):
+    extractor.save(spark, str(tmp_path))
+    loaded = Extractor.load(spark, str(tmp_path))
+    assert loaded.features == extractor.features
+    assert loaded.main_texts(LAYOUTS.values()) == [MAIN_TEXT] * len(LAYOUTS)
+
+
 def test_odd_pages(spark, extractor):
     long = f"<nav>{LINKS}</nav><article>{f'<p>{FIRST}' * 5_000}</article>"
     cases = [(None, ""), ("", ""), ("<p> </p>", ""), (f"<nav>{LINKS}</nav>", ""), (FIRST, FIRST)]

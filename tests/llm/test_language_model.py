@@ -78,6 +78,16 @@ def test_it_learns_what_lies_two_words_back_whatever_the_partitioning(spark):
     assert_rows(LanguageModel.fit(docs.repartition(5), settings).score(held_out), scored)
 
 
+def test_a_saved_model_replaces_the_one_before_and_scores_alike(spark, tmp_path):
+    rng = random.Random(3)
+    docs = documents(spark, enumerate([*ODD_TEXTS, *[prose(rng, 100) for _ in range(20)]]))
+    for training in (docs.where("false"), docs.where("doc_id % 3 > 0")):
+        model = LanguageModel.fit(training, ModelSettings(leaves=100, hash_bits=10, rounds=1))
+        model.save(spark, str(tmp_path))
+        loaded = LanguageModel.load(spark, str(tmp_path))
+        assert rows_of(loaded.score(docs)) == rows_of(model.score(docs))
+
+
 def test_a_model_of_nothing(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
