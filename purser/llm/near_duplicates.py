@@ -11,16 +11,21 @@ Shingles are 64-bit hashes, and the order of these is the global order of every
 3. Each block is joined through a prefix tree (``prefix_tree``). A large block is cut into parts,
    and each two parts make a tile. Tiles report link counts and a spanning forest, never all pairs.
 4. The forests are joined into connected components.
+
+Counting every link takes every tile. Dropping duplicates needs only the components, so it leaves
+out the tiles of sets already known to be connected, and a huge group of near copies costs in
+proportion to its size.
 """
 
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.llm.batches import (
@@ -51,9 +56,12 @@ _PROFILES = (
     f"doc_id long, {KEY_SCHEMA}, "
     "n_shingles long, fingerprint binary, steps array<long>, min_shared long"
 )
-_MEMBERS = f"{KEY_SCHEMA}, copies long, blocks array<struct<leader: long, parts: long>>"
+_MEMBERS = f"{KEY_SCHEMA}, copies long, blocks array<struct<leader: long, part: long, parts: long>>"
 _LINKS = f"{KEY_SCHEMA}, root struct<{KEY_SCHEMA}>, links long"
 
+# A part meets this many in a binary tree of parts: itself, its parent and its two children.
+_TREE_PARTNERS = 4
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -69,6 +77,14 @@ class JoinSettings:
             raise ValueError(f"settings must be positive, and min_percent 51 to 100: {self}")
 
 
+class _Prepared(NamedTuple):
+    """One profile per row, one row per distinct set, and one member per set and block."""
+
+    profiles: DataFrame
+    sets: DataFrame
+    members: DataFrame
+
+
 def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -81,19 +97,37 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     same result. Shared and null ids are treated as in ``document_key``; a component without any id
     has a null ``component_id``. Other columns are ignored.
     """
-    component_id = F.coalesce(F.nullif("root.id", F.lit(NO_ID)), "doc_id").alias("component_id")
-    return _groups(docs, settings).select("doc_id", "n_shingles", component_id, "n_links")
+    profiles, sets, members = _prepare(docs, settings)
+    links = _join_tiles(docs, members, _every_part(), settings)
+    per_set = (
+        sets.join(links.groupBy(*KEY).agg(F.sum("links").alias("links")), KEY, "left")
+        .select("fingerprint", _node(), "copies", "links")
+        .join(component_roots(links.select(_node(), "root")), "node", "left")
+        .select(
+            "fingerprint",
+            F.coalesce("root.id", "node.id").alias("root_id"),
+            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+        )
+    )
+    return skew_join(profiles, per_set, ["fingerprint"], "left").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce(F.nullif("root_id", F.lit(NO_ID)), "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One whole row of each component of ``similarity_groups``: that with the smallest id."""
-    firsts = _groups(docs, settings).where(F.col("root") == F.struct(*KEY)).select(*KEY).distinct()
+    profiles, sets, members = _prepare(docs, settings)
+    later = _connect(docs, members, settings).select("node.*")
+    blank = profiles.where("n_shingles = 0").select(KEY).distinct()
+    firsts = sets.select(KEY).join(later, KEY, "anti").unionByName(blank)
     rows = docs.select(whole_row(), *document_key()).dropDuplicates(KEY)
     return rows.join(firsts, KEY, "semi").select("row.*")
 
 
-def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per row: id, ``KEY``, ``n_shingles``, ``n_links`` and the ``root`` key of its component."""
+def _prepare(docs: DataFrame, settings: JoinSettings) -> _Prepared:
     with_steps = checkpoint(
         on_all_cores(docs.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty()))
         .mapInArrow(partial(_profile, settings), _PROFILES)
@@ -110,30 +144,11 @@ def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     members = checkpoint(_block_members(with_steps, sets, settings))
     discard(with_steps)
-    links = checkpoint(_join_blocks(distinct_texts(docs).join(members, KEY), settings))
-
-    node = F.struct(*KEY).alias("node")
-    per_set = (
-        sets.join(links.groupBy(*KEY).agg(F.sum("links").alias("links")), KEY, "left")
-        .select("fingerprint", node, "copies", "links")
-        .join(component_roots(links.select(node, "root")), "node", "left")
-        .select(
-            "fingerprint",
-            F.coalesce("root", "node").alias("root"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    return skew_join(profiles, per_set, ["fingerprint"], "left").select(
-        "doc_id",
-        *KEY,
-        "n_shingles",
-        F.zeroifnull("n_links").alias("n_links"),
-        F.coalesce("root", node).alias("root"),
-    )
+    return _Prepared(profiles, sets, members)
 
 
 def _block_members(profiles: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets that share a block with another, each with the leaders and sizes of its blocks.
+    """The sets that share a block with another, each in a ``part`` of that block's ``parts``.
 
     Two similar sets need only meet under the lowest leader of their common steps. Each of them has
     ``min_shared`` steps under that leader and higher ones, so it can stay out of all other blocks.
@@ -146,6 +161,7 @@ def _block_members(profiles: DataFrame, sets: DataFrame, settings: JoinSettings)
         .drop("n")
     )
     from_highest_leader = Window.partitionBy("number").orderBy(F.desc("leader"))
+    share = F.greatest(F.col("n_shingles") / settings.part_shingles, F.lit(1 / settings.part_sets))
     members = checkpoint(
         steps.join(leaders, "step")
         .groupBy("number", "leader")
@@ -153,43 +169,114 @@ def _block_members(profiles: DataFrame, sets: DataFrame, settings: JoinSettings)
         .join(sets, "number")
         .withColumn("shared", F.sum("count").over(from_highest_leader))
         .where("shared >= min_shared")
-        .select(*KEY, "copies", F.col("n_shingles").alias("size"), "leader")
+        .select(*KEY, "copies", F.least(share, F.lit(1)).alias("share"), "leader")
     )
-    share = F.greatest(F.col("size") / settings.part_shingles, F.lit(1 / settings.part_sets))
     blocks = checkpoint(
         members.groupBy("leader")
-        .agg(F.ceil(F.sum(F.least(share, F.lit(1)))).alias("parts"), F.count("*").alias("n"))
+        .agg(F.ceil(F.sum("share")).alias("parts"), F.count("*").alias("n"))
         .where("n > 1")
+        .drop("n")
     )
-    return (
-        members.join(blocks, "leader")
-        .groupBy(*KEY, "copies")
-        .agg(F.collect_list(F.struct("leader", "parts")).alias("blocks"))
+    return members.join(blocks, "leader").withColumn("part", _one_of("parts"))
+
+
+def _connect(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The ``component_roots`` of all links, without the tiles that cannot change them.
+
+    The parts of a large block first meet only along a binary tree, which already connects a group
+    of near copies. Sets that this leaves outside the block's main component then meet all others.
+    """
+    part, is_large = F.col("part"), F.col("parts") > _TREE_PARTNERS
+    family = F.array(part, F.shiftright(part - 1, 1), 2 * part + 1, 2 * part + 2)
+    in_tree = F.filter(family, lambda other: (other >= 0) & (other < F.col("parts")))
+    links = _join_tiles(docs, members, F.when(is_large, in_tree).otherwise(_every_part()), settings)
+    roots = component_roots(links.select(_node(), "root"))
+    if members.where(is_large).isEmpty():
+        return roots
+    unsettled = checkpoint(_deal_strays(members.where(is_large), roots))
+    if unsettled.isEmpty():
+        return roots
+    links = _join_tiles(docs, unsettled, _every_part(), settings)
+    return component_roots(roots.unionByName(links.select(_node(), "root")))
+
+
+def _deal_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of blocks with several components, dealt anew.
+
+    Strays, the sets outside a block's largest component, fill its first parts. For all others
+    ``parts`` counts only those, so that they do not meet each other again.
+    """
+    placed = checkpoint(
+        members.select("*", _node())
+        .join(roots, "node", "left")
+        .select(*KEY, "copies", "share", "leader", F.coalesce("root", "node").alias("root"))
     )
+    blocks = checkpoint(
+        placed.groupBy("leader", "root")
+        .agg(F.sum("share").alias("share"))
+        .groupBy("leader")
+        .agg(
+            F.max(F.struct("share", "root")).alias("main"),
+            F.sum("share").alias("all"),
+            F.count("*").alias("components"),
+        )
+        .where("components > 1")
+        .select(
+            "leader",
+            F.col("main.root").alias("main_root"),
+            F.ceil("main.share").alias("main_parts"),
+            F.ceil(F.col("all") - F.col("main.share")).alias("stray_parts"),
+        )
+    )
+    is_stray, stray_parts = F.col("root") != F.col("main_root"), F.col("stray_parts")
+    part = F.when(is_stray, _one_of("stray_parts")).otherwise(stray_parts + _one_of("main_parts"))
+    parts = F.when(is_stray, stray_parts + F.col("main_parts")).otherwise(stray_parts)
+    return skew_join(placed, blocks, ["leader"]).select(
+        *KEY, "copies", "leader", part.alias("part"), parts.alias("parts")
+    )
+
 
+def _join_tiles(
+    docs: DataFrame, members: DataFrame, partners: Column, settings: JoinSettings
+) -> DataFrame:
+    """Per tile and linked set: its number of ``links`` there and the ``root`` it is tied to.
 
-def _join_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per tile and linked set: its number of ``links`` there and the ``root`` it is tied to."""
-    part = F.pmod(F.xxhash64(*KEY), F.col("parts"))
-    return (
-        members.mapInArrow(partial(_with_shingles, settings), f"{_MEMBERS}, shingles array<long>")
+    ``partners`` lists the parts that a member meets, given its ``part`` and ``parts``.
+    """
+    places = F.collect_list(F.struct("leader", "part", "parts")).alias("blocks")
+    return checkpoint(
+        distinct_texts(docs)
+        .join(members.groupBy(*KEY).agg(F.max("copies").alias("copies"), places), KEY)
+        .mapInArrow(partial(_with_shingles, settings), f"{_MEMBERS}, shingles array<long>")
         .select("*", F.inline("blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("other", F.explode(partners))
         .select(
             *KEY,
             "copies",
             "shingles",
             F.filter("blocks.leader", lambda leader: leader < F.col("leader")).alias("earlier"),
             "leader",
-            part.alias("part"),
-            F.least(part, "other").alias("stored_part"),
-            F.greatest(part, "other").alias("probing_part"),
+            "part",
+            F.least("part", "other").alias("stored_part"),
+            F.greatest("part", "other").alias("probing_part"),
         )
         .groupBy("leader", "stored_part", "probing_part")
         .applyInArrow(lambda tile: _join_tile(tile, settings.min_percent), _LINKS)
     )
 
 
+def _node() -> Column:
+    return F.struct(*KEY).alias("node")
+
+
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64(*KEY), F.col(parts))
+
+
+def _every_part() -> Column:
+    return F.sequence(F.lit(0), F.col("parts") - 1)
+
+
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     part, copies = tile["part"].to_numpy(), tile["copies"].to_numpy()
     stored_part, probing_part = tile["stored_part"][0].as_py(), tile["probing_part"][0].as_py()
