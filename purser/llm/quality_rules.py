@@ -128,9 +128,12 @@ def _measure(texts: DataFrame) -> DataFrame:
 
     Each array is a column of its own, so that it is built once and not once per element.
     """
+    # Zipping a few shifted arrays costs a third of slicing the words once per window.
+    n_windows = F.greatest(F.size("words") - (WINDOW_WORDS - 1), F.lit(0))
+    places = [str(place) for place in range(WINDOW_WORDS)]
     windows = F.transform(
-        F.slice("words", 1, F.greatest(F.size("words") - (WINDOW_WORDS - 1), F.lit(0))),
-        lambda _, start: F.concat_ws(" ", F.slice("words", start + 1, WINDOW_WORDS)),
+        F.arrays_zip(*[F.slice("words", shift + 1, n_windows) for shift in range(WINDOW_WORDS)]),
+        lambda window: F.concat_ws(" ", *[window[place] for place in places]),
     )
     ranked = F.sort_array(
         F.transform("windows", lambda words, at: F.struct(words.alias("words"), at.alias("start")))
