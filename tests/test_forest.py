@@ -1,8 +1,10 @@
 """Fitting, storing and applying forests, on passengers whose outcomes follow a known rule."""
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from purser.concurrency import concurrently
 from purser.operators.classifier import TrainingSet
 from purser.operators.features import CATEGORICAL, NUMERIC, build_features, usable
 from purser.operators.fills import FillValues
@@ -11,9 +13,10 @@ from purser.operators.model import SurvivalModel
 from purser.plans import models
 from purser.plans.features_sql import UNSCORABLE_PASSENGERS_SQL
 from purser.plans.models_sql import GROUP_MAJORITY_BASELINE_SQL
+from purser.settings import EXAMPLES_PER_CORE
 from purser.sources.tables import read_test, read_train
 from tests import made_up
-from tests.support import assert_rows, csv_rows, rows_of, run_sql
+from tests.support import assert_rows, configured, csv_rows, rows_of, run_sql
 
 SMALL = ForestSettings(num_trees=10, max_depth=5)
 
@@ -93,6 +96,28 @@ def test_the_same_rows_give_the_same_forest_under_any_plan(
     assert rows_of(refitted.score(read_test(spark, learnable_tables))) == scores
 
 
+def test_large_fits_take_turns_and_grow_the_same_forest_without_the_node_cache(
+    spark, learnable_tables, model, scores, monkeypatch
+):
+    training = TrainingSet.of(build_features(read_train(spark, learnable_tables), model.fills))
+    events, fit = [], Pipeline.fit
+
+    def noted_fit(pipeline, examples):
+        events.append("start")
+        fitted = fit(pipeline, examples)
+        events.append("end")
+        return fitted
+
+    monkeypatch.setattr(Pipeline, "fit", noted_fit)
+    with configured(spark, {EXAMPLES_PER_CORE.key: 0}):
+        forests = concurrently(spark, *[lambda: training.fit(SMALL)] * 2)
+    assert events == ["start", "end"] * 2
+    for forest in forests:
+        assert not forest.predictor.getCacheNodeIds()
+        refitted = SurvivalModel(model.fills, forest)
+        assert rows_of(refitted.score(read_test(spark, learnable_tables))) == scores
+
+
 @pytest.mark.parametrize("outcome", [0, 1])
 def test_a_single_outcome_is_predicted_for_everyone(spark, odd_tables, outcome):
     labelled = read_train(spark, odd_tables).withColumn("survived", F.lit(outcome))
