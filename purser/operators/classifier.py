@@ -97,11 +97,14 @@ class Classifier:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """One example per usable row, stored once for any number of classifiers."""
+    """One example per usable row, stored once for any number of classifiers.
+
+    ``runs`` holds equal neighbouring examples as one row with the number of their ``copies``.
+    """
 
     categorical: Sequence[str]
     numeric: Sequence[str]
-    examples: DataFrame
+    runs: DataFrame
     rows: int
 
     @classmethod
@@ -111,8 +114,14 @@ class TrainingSet:
         rows, *filled = counted.agg(F.sum("count"), *map(F.count, CATEGORICAL)).first()
         if not rows:
             raise ValueError("no row has both a label and all numeric features to train on")
-        examples = _in_fixed_order(counted, rows).withMetadata("survived", _TWO_LABELS)
-        return cls(list(compress(CATEGORICAL, filled)), NUMERIC, examples, rows)
+        runs = _in_fixed_order(counted, rows).withMetadata("survived", _TWO_LABELS)
+        return cls(list(compress(CATEGORICAL, filled)), NUMERIC, runs, rows)
+
+    @property
+    def examples(self) -> DataFrame:
+        """Every example as a row of its own."""
+        repeated = self.runs.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        return repeated.drop("copy", "copies")
 
     @property
     def features(self) -> list[str]:
@@ -122,7 +131,7 @@ class TrainingSet:
     @property
     def is_large(self) -> bool:
         """Whether one fit alone fills the cores and the memory of the cluster."""
-        spark = self.examples.sparkSession
+        spark = self.runs.sparkSession
         return self.rows > EXAMPLES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
 
     def without(self, feature: str) -> "TrainingSet":
@@ -140,11 +149,19 @@ class TrainingSet:
         if self.is_large and estimator.hasParam("cacheNodeIds"):
             # That cache holds a number per row and tree, and is written anew at every level.
             estimator.setCacheNodeIds(False)
-        stages = [*self._encoding_stages(settings.scales_numbers), estimator]
+        stages = self._encoding_stages(settings.scales_numbers)
         with _LARGE_FIT if self.is_large else nullcontext():
-            *encoding, predictor = Pipeline(stages=stages).fit(self.examples).stages
+            encoding = Pipeline(stages=stages).fit(self.examples)
+            predictor = estimator.fit(self._encoded_examples(encoding))
         # A forest's copy has no training summary, which would burden every scoring task.
-        return Classifier(PipelineModel([*encoding, predictor.copy()]))
+        return Classifier(PipelineModel([*encoding.stages, predictor.copy()]))
+
+    def _encoded_examples(self, encoding: PipelineModel) -> DataFrame:
+        """Every example's label and vector. A run is encoded once and only then repeated."""
+        encoded = encoding.transform(self.runs)
+        repeated = F.explode(F.array_repeat("features", "copies")).alias("features")
+        layout = encoded.schema["features"].metadata
+        return encoded.select("survived", repeated).withMetadata("features", layout)
 
     def _encoding_stages(self, scales_numbers: bool) -> list:
         marked, indexes, one_hot = (
@@ -170,7 +187,7 @@ class TrainingSet:
 
 
 def _in_fixed_order(counted: DataFrame, rows: int) -> DataFrame:
-    """Every row as often as its ``count`` says, at a place that follows from its values alone.
+    """Every row's ``count`` in runs of ``copies``, at places that follow from its values alone.
 
     MLlib draws its samples by partition and position, so the same rows then give the same model on
     any cluster. Equal rows cross the shuffle as counts, and very many of them go to many tasks.
@@ -178,11 +195,10 @@ def _in_fixed_order(counted: DataFrame, rows: int) -> DataFrame:
     columns = counted.drop("count").columns
     tasks = _TASK_MULTIPLE * math.ceil(rows / (_ROWS_PER_TASK * _TASK_MULTIPLE))
     firsts = F.sequence(F.lit(1), "count", F.lit(_COPIES_KEPT_TOGETHER))
-    copies = F.sequence("first", F.least(F.col("first") + (_COPIES_KEPT_TOGETHER - 1), "count"))
+    copies = F.least(F.col("count") - F.col("first") + 1, F.lit(_COPIES_KEPT_TOGETHER))
     return checkpoint(
         counted.withColumn("first", F.explode(firsts))
         .repartition(tasks, *columns, "first")
         .sortWithinPartitions(*columns)
-        .withColumn("copy", F.explode(copies))
-        .select(*columns)
+        .select(*columns, copies.cast("int").alias("copies"))
     )

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from purser.concurrency import concurrently
@@ -153,6 +154,26 @@ def test_every_usable_row_is_one_example_and_copies_spread_over_tasks(spark):
     assert not DEFAULT_FOREST.estimator().isSet("weightCol")
 
 
+def test_equal_examples_are_encoded_once_and_all_reach_the_learner(spark, monkeypatch):
+    passengers = alike_passengers(spark, 3_000, survived=(F.col("id") < 500).cast("int"))
+    training = TrainingSet.of(build_features(passengers, FillValues.learn(passengers)))
+    received = {}
+
+    def count_rows(stage, name):
+        method = getattr(stage, name)
+
+        def counting(self, rows):
+            received[name] = rows.count()
+            return method(self, rows)
+
+        monkeypatch.setattr(stage, name, counting)
+
+    count_rows(VectorAssembler, "transform")
+    count_rows(type(SMALL.estimator()), "fit")
+    training.fit(SMALL)
+    assert received == {"transform": 4, "fit": 3_000}
+
+
 def test_a_rare_fare_below_a_frequent_one_is_told_apart(spark):
     number = F.col("id")
     fare = F.when(number < 100, 8.0).when(number < 2_500, 13.0).otherwise(26.0)
