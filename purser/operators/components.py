@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.operators.lookup import skew_join
+from purser.shuffles import narrow_shuffles
 from purser.workspace import checkpoint
 
 
@@ -20,8 +21,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
         .distinct()
     )
-    while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+    with narrow_shuffles(links.sparkSession, links.count()):
+        while not _are_stars(links):
+            links = checkpoint(_small_star(_large_star(links)))
     return links
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from purser.operators.components import component_roots
 from purser.operators.features import has_outcome
 from purser.operators.lookup import Lookup
+from purser.shuffles import narrow_shuffles
 from purser.workspace import checkpoint
 
 
@@ -16,6 +17,32 @@ def travel_groups(passengers: DataFrame) -> DataFrame:
     class and port; null and empty values match nothing. Each is tied only to the smallest id with
     that ticket or family, so a block booking makes one link per member and never all pairs.
     """
+    with narrow_shuffles(passengers.sparkSession, passengers.count()):
+        members = _members(passengers)
+        groups = checkpoint(
+            members.groupBy("group_id").agg(
+                F.count("*").alias("group_size"),
+                F.count("outcome").alias("labelled"),
+                F.sum("outcome").alias("survivors"),
+            )
+        )
+    others = F.col("labelled") - F.col("outcome").isNotNull().cast("int")
+    rate = F.try_divide(F.col("survivors") - F.zeroifnull("outcome"), others)
+    return (
+        Lookup(groups, ["group_id"])
+        .join(members)
+        .select(
+            "passenger_id",
+            "group_id",
+            "group_size",
+            others.alias("labelled_others"),
+            rate.alias("others_survival_rate"),
+        )
+    )
+
+
+def _members(passengers: DataFrame) -> DataFrame:
+    """Every passenger's ``outcome`` and ``group_id``, stored."""
     name, relatives = F.col("full_name"), F.col("sibsp").cast("long") + F.col("parch")
     surname = F.when(name.contains(","), F.substring_index(name, ",", 1))
     has_family = (relatives > 0) & (surname != "") & (F.col("embarked") != "")
@@ -34,29 +61,9 @@ def travel_groups(passengers: DataFrame) -> DataFrame:
         .drop("last")
     )
     roots = component_roots(Lookup(shared, ["tie"]).join(ties, "inner").drop("tie"))
-    members = checkpoint(
+    return checkpoint(
         passengers.groupBy("passenger_id")
         .agg(F.max(F.when(has_outcome(), F.col("survived"))).alias("outcome"))
         .join(roots.withColumnRenamed("node", "passenger_id"), "passenger_id", "left")
         .select("passenger_id", "outcome", F.coalesce("root", "passenger_id").alias("group_id"))
     )
-    groups = checkpoint(
-        members.groupBy("group_id").agg(
-            F.count("*").alias("group_size"),
-            F.count("outcome").alias("labelled"),
-            F.sum("outcome").alias("survivors"),
-        )
-    )
-    others = F.col("labelled") - F.col("outcome").isNotNull().cast("int")
-    rate = F.try_divide(F.col("survivors") - F.zeroifnull("outcome"), others)
-    return (
-        Lookup(groups, ["group_id"])
-        .join(members)
-        .select(
-            "passenger_id",
-            "group_id",
-            "group_size",
-            others.alias("labelled_others"),
-            rate.alias("others_survival_rate"),
-        )
-    )

@@ -20,6 +20,9 @@ class Setting:
 # A key with more rows than this is spread over several tasks in joins and running totals.
 HOT_KEY_ROWS = Setting("spark.purser.hotKeyRows", 500_000)
 
+# A shuffle of rows that are little more than ids gives a task about this many.
+NARROW_TASK_ROWS = Setting("spark.purser.narrowTaskRows", 500_000)
+
 # A lookup table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Setting("spark.purser.broadcastBytes", 32 * 2**20)
 

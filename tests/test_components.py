@@ -3,10 +3,13 @@
 import random
 from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from purser.operators.components import component_roots
 from purser.operators.lookup import skew_join
+from purser.settings import NARROW_TASK_ROWS
+from purser.shuffles import narrow_shuffles
 from purser.sources.tables import literal_table
 from tests.support import assert_rows, configured, plan_of
 
@@ -31,3 +34,26 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark):
         joined = skew_join(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_more_links_make_more_tasks_and_not_larger_ones(spark):
+    number = F.col("id")
+    chains = spark.range(60_000).where(number % 3 > 0).select(number, (number - 1).alias("before"))
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with configured(spark, {NARROW_TASK_ROWS.key: 2_000, least: 1}):
+        roots = component_roots(chains)
+    assert roots.where(F.col("root") == F.col("node") - F.col("node") % 3).count() == 40_000
+    assert max(size for _, size in roots.groupBy(F.spark_partition_id()).count().collect()) < 3_000
+
+
+def test_narrow_shuffles_keep_smaller_limits_and_restore_the_session(spark):
+    aim = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with configured(spark, {aim: "16k"}):
+        before = spark.conf.getAll
+        with pytest.raises(ZeroDivisionError), narrow_shuffles(spark, 10**8):
+            with narrow_shuffles(spark, 1):
+                assert spark.conf.get(aim) == "16384"
+            assert spark.conf.get(partitions) == "400"
+            raise ZeroDivisionError
+        assert spark.conf.getAll == before
