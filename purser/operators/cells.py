@@ -64,6 +64,22 @@ class Cells:
         return cls(categories, thresholds, table)
 
 
+def one_per_cell(features: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
+    """A row of features for each cell, with the number of ``copies`` that it stands for.
+
+    Its numbers are the cell's lowest, so trees with these thresholds treat it like all the others.
+    """
+    numbers = {f"{name}_value": F.col(name) for name in NUMERIC}
+    lowest = [F.min(value).alias(value) for value in numbers]
+    return (
+        _binned(features.withColumns(numbers), thresholds)
+        .groupBy(*CATEGORICAL, *NUMERIC, "survived")
+        .agg(F.count("*").alias("copies"), *lowest)
+        .drop(*NUMERIC)
+        .withColumnsRenamed(dict(zip(numbers, NUMERIC)))
+    )
+
+
 def _categories(counted: DataFrame) -> dict[str, list[str]]:
     """Each feature's categories, by falling frequency and then by name."""
     tallies = tally_categories(counted, CATEGORICAL, {"rows": F.sum("count")}).dropna().collect()
@@ -114,8 +130,8 @@ def _binned(rows: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
             bucketizer = Bucketizer(splits=splits, inputCol="mirrored", outputCol="limits_above")
             rows = bucketizer.transform(rows.withColumn("mirrored", 0.0 - F.col(name)))
             code -= F.col("limits_above")
-        code = F.when(F.col(name) == -math.inf, 0).otherwise(code).cast("int")
-        rows = rows.withColumn(name, code).drop("mirrored", "limits_above")
+        code = F.when(F.isnan(name), -1).when(F.col(name) == -math.inf, 0).otherwise(code)
+        rows = rows.withColumn(name, code.cast("int")).drop("mirrored", "limits_above")
     return rows
 
 

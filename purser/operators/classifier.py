@@ -22,12 +22,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from purser.operators.cells import Cells
+from purser.operators.cells import Cells, one_per_cell
 from purser.operators.counted_forest import grow_forest
 from purser.operators.evaluation import evaluate
 from purser.operators.features import CATEGORICAL, NUMERIC, usable
 from purser.settings import EXAMPLES_PER_CORE
-from purser.workspace import checkpoint, on_all_cores
+from purser.workspace import checkpoint, discard, on_all_cores
 
 # Every task of a tree learner holds statistics for all open nodes, so it should get many rows.
 _ROWS_PER_TASK = 250_000
@@ -56,9 +56,13 @@ class Settings(Protocol):
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted pipeline from a feature table to predictions, which plain Spark can load and run."""
+    """A fitted pipeline from a feature table to predictions, which plain Spark can load and run.
+
+    ``thresholds``, where known, are all the values that it compares each number with.
+    """
 
     pipeline: PipelineModel
+    thresholds: dict[str, list[float]] | None = field(default=None, compare=False)
 
     @property
     def predictor(self) -> Model:
@@ -97,7 +101,13 @@ class Classifier:
 
     def evaluate(self, features: DataFrame) -> Row:
         """Confusion counts and metrics over the usable rows."""
-        return evaluate(self.score(on_all_cores(usable(features)), ["survived"]), []).first()
+        if self.thresholds is None:
+            return evaluate(self.score(on_all_cores(usable(features)), ["survived"]), []).first()
+        cells = checkpoint(one_per_cell(usable(features), self.thresholds))
+        scored = self.score(on_all_cores(cells), ["survived", "copies"])
+        quality = evaluate(scored, [], "copies").first()
+        discard(cells)
+        return quality
 
 
 @dataclass(frozen=True)
@@ -175,7 +185,7 @@ class TrainingSet:
         stages = self._encoding_stages(scales_numbers=False, categories=cells.categories)
         encoding = Pipeline(stages=stages).fit(self.counted)
         predictor = grow_forest(cells, Classifier(encoding).entries(), forest)
-        return Classifier(PipelineModel([*encoding.stages, predictor]))
+        return Classifier(PipelineModel([*encoding.stages, predictor]), cells.thresholds)
 
     def _layout(self, lay_out: Callable, size: int):
         with self._laying_out:

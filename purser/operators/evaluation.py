@@ -4,7 +4,7 @@ Scored rows have the true outcome ``survived``, the label ``prediction`` and the
 ``probability``. Figures are per group of ``keys``, such as a model's name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,12 +50,21 @@ def metrics_per_label(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return confusion_counts(scored, keys).select(*keys, F.inline(both_labels))
 
 
-def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The confusion counts, ``evaluated_rows`` and all five exact ``METRICS``, from one scan."""
+def evaluate(scored: DataFrame, keys: Sequence[str], copies: str | None = None) -> DataFrame:
+    """The confusion counts, ``evaluated_rows`` and all five exact ``METRICS``, from one scan.
+
+    ``copies`` names a column that says how many rows each one stands for.
+    """
+
+    def count_if(condition: Column) -> Column:
+        if copies is None:
+            return F.count_if(condition)
+        return F.sum(F.when(condition, F.col(copies)).otherwise(0))
+
     per_score = (
         scored.where(F.col("survived").isin(0, 1))
         .groupBy(*keys, "probability")
-        .agg(*outcome_counts(), *_cell_counts())
+        .agg(*outcome_counts(count_if), *_cell_counts(count_if))
     )
     return (
         cumulate_by_score(per_score, keys)
@@ -72,9 +81,9 @@ def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _cell_counts() -> list[Column]:
+def _cell_counts(count_if: Callable[[Column], Column] = F.count_if) -> list[Column]:
     outcome, prediction = F.col("survived"), F.col("prediction")
     return [
-        F.count_if((outcome == actual) & (prediction == predicted)).alias(cell)
+        count_if((outcome == actual) & (prediction == predicted)).alias(cell)
         for cell, (actual, predicted) in CELLS.items()
     ]

@@ -4,7 +4,7 @@ Scored rows have the true outcome ``survived`` and the chance ``probability``. F
 group of ``keys``, such as a model's name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +22,12 @@ _BANDS = 10
 _LEAST_CHANCE = 1e-15
 
 
-def outcome_counts() -> list[Column]:
+def outcome_counts(count_if: Callable[[Column], Column] = F.count_if) -> list[Column]:
     """Aggregates: the ``positives`` and ``negatives`` among rows with a probability."""
     has_score = F.col("probability").isNotNull()
     return [
-        F.count_if(has_score & (F.col("survived") == 1)).alias("positives"),
-        F.count_if(has_score & (F.col("survived") == 0)).alias("negatives"),
+        count_if(has_score & (F.col("survived") == 1)).alias("positives"),
+        count_if(has_score & (F.col("survived") == 0)).alias("negatives"),
     ]
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from purser.operators.cells import Cells
-from purser.operators.classifier import TrainingSet
+from purser.operators.classifier import Classifier, TrainingSet
 from purser.operators.features import NUMERIC
 from purser.operators.forest import ForestSettings, importances, node_table
 from tests.support import rows_of
@@ -125,3 +125,28 @@ def test_every_example_is_counted_in_the_bins_that_the_thresholds_give(spark):
         values = features.select(name).toArrow()[name].to_pylist()
         expected = Counter(bisect_left(cells.thresholds[name], value) for value in values)
         assert dict(cells.table.groupBy(name).sum("examples").collect()) == expected
+
+
+def test_hiding_a_feature_reuses_the_cells(training, forest, monkeypatch):
+    monkeypatch.setattr(Cells, "__init__", lambda *_: pytest.fail("counted again"))
+    narrower = training.without("sex").without("fare").fit(COUNTED)
+    kept = [entry for entry in forest.entries() if entry[0] not in ("sex", "fare")]
+    assert narrower.entries() == kept
+    assert [next(iter(importances(own))) for own in (forest, narrower)] == ["sex", "pclass"]
+
+
+def test_held_out_rows_are_scored_once_per_cell_with_exact_metrics(spark, forest, monkeypatch):
+    number = F.col("id")
+    fare = F.when(number < 10, math.nan).when(number >= 20, number % 400 / 4)
+    same = {name: F.lit(1) for name in NUMERIC if name not in ("pclass", "fare")}
+    held_out = feature_rows(spark, 20_000, fare=fare, **same)
+    sizes, score = [], Classifier.score
+
+    def counting(self, rows, keep):
+        sizes.append(rows.count())
+        return score(self, rows, keep)
+
+    monkeypatch.setattr(Classifier, "score", counting)
+    quality = forest.evaluate(held_out)
+    assert quality == Classifier(forest.pipeline).evaluate(held_out)
+    assert quality.evaluated_rows == 19_980 and sizes[0] < sizes[1] / 4
