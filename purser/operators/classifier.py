@@ -93,6 +93,10 @@ class Classifier:
             survived, trees = vector_to_array(F.col("rawPrediction"))[1], self.predictor.getNumTrees
             votes = [(trees - survived).alias("votes_died"), survived.alias("votes_survived")]
             probability = survived / trees
+            if not features.isStreaming:
+                # Alike rows take alike paths, which the processor then finds in its caches.
+                order = [name for name in (*CATEGORICAL, *NUMERIC) if name in features.columns]
+                features = features.sortWithinPartitions(*order)
         return (
             self.pipeline.transform(features)
             .select(*keep, *votes, probability.alias("probability"))

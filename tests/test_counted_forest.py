@@ -15,7 +15,7 @@ from purser.operators.cells import Cells
 from purser.operators.classifier import Classifier, TrainingSet
 from purser.operators.features import NUMERIC
 from purser.operators.forest import ForestSettings, importances, node_table
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 COUNTED = ForestSettings(num_trees=10, max_depth=4, counted_above=0)
 
@@ -150,3 +150,8 @@ def test_held_out_rows_are_scored_once_per_cell_with_exact_metrics(spark, forest
     quality = forest.evaluate(held_out)
     assert quality == Classifier(forest.pipeline).evaluate(held_out)
     assert quality.evaluated_rows == 19_980 and sizes[0] < sizes[1] / 4
+
+
+def test_alike_rows_are_scored_together_without_a_shuffle(features, forest):
+    plan = plan_of(forest.score(features, ["id"]))
+    assert "Sort [sex" in plan and "Exchange" not in plan
