@@ -27,3 +27,8 @@ def run(spark, learnable_tables, monkeypatch):
 def test_importances_point_at_the_features_of_the_rule(run):
     names, shares, _ = zip(*run(models.forest_feature_importance).collect())
     assert set(names[:3]) == {"sex", "title", "pclass"} and sum(shares) == pytest.approx(1)
+
+
+def test_holdout_predictions_are_mostly_right(run):
+    rows = run(models.forest_holdout_predictions).collect()
+    assert sum(row.prediction == row.survived for row in rows) > 0.88 * len(rows)
