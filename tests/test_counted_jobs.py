@@ -32,3 +32,9 @@ def test_importances_point_at_the_features_of_the_rule(run):
 def test_holdout_predictions_are_mostly_right(run):
     rows = run(models.forest_holdout_predictions).collect()
     assert sum(row.prediction == row.survived for row in rows) > 0.88 * len(rows)
+
+
+def test_the_complete_submission_misses_nobody(run):
+    labels = rows_of(run(models.write_complete_submission))
+    assert [key for key, _ in labels] == sorted(TRUE_LABELS)
+    assert_rule_was_learned(labels)
