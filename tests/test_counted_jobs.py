@@ -38,3 +38,9 @@ def test_the_complete_submission_misses_nobody(run):
     labels = rows_of(run(models.write_complete_submission))
     assert [key for key, _ in labels] == sorted(TRUE_LABELS)
     assert_rule_was_learned(labels)
+
+
+def test_streamed_updates_get_one_prediction_per_passenger(run, odd_tables):
+    rows = run(stream_score_updates, tables=odd_tables).collect()
+    assert len({row.passenger_id for row in rows}) == len(rows) > 0
+    assert all(row.scorable == (row.probability is not None) for row in rows)
