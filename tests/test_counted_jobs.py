@@ -44,3 +44,9 @@ def test_streamed_updates_get_one_prediction_per_passenger(run, odd_tables):
     rows = run(stream_score_updates, tables=odd_tables).collect()
     assert len({row.passenger_id for row in rows}) == len(rows) > 0
     assert all(row.scorable == (row.probability is not None) for row in rows)
+
+
+def test_the_evaluated_forest_is_accurate(run):
+    (row,) = run(models.train_and_evaluate_forest).collect()
+    assert row.accuracy == pytest.approx((row.tn + row.tp) / (row.tn + row.fp + row.fn + row.tp))
+    assert min(row.accuracy, row.auc) > 0.88
