@@ -50,3 +50,10 @@ def test_the_evaluated_forest_is_accurate(run):
     (row,) = run(models.train_and_evaluate_forest).collect()
     assert row.accuracy == pytest.approx((row.tn + row.tp) / (row.tn + row.fp + row.fn + row.tp))
     assert min(row.accuracy, row.auc) > 0.88
+
+
+def test_every_fold_is_accurate(run):
+    folds = run(models.forest_cross_validation).collect()
+    assert sum(row.held_out_rows for row in folds) == folds[0].labelled_rows
+    for row in folds:
+        assert row.evaluated_rows > 0.9 * row.held_out_rows and row.accuracy > 0.88
