@@ -57,3 +57,9 @@ def test_every_fold_is_accurate(run):
     assert sum(row.held_out_rows for row in folds) == folds[0].labelled_rows
     for row in folds:
         assert row.evaluated_rows > 0.9 * row.held_out_rows and row.accuracy > 0.88
+
+
+def test_all_settings_are_judged_on_the_same_rows(run):
+    rows = run(models.forest_parameter_search).collect()
+    assert len(rows) == 4 and len({row.evaluated_rows for row in rows}) == 1
+    assert min(row.accuracy for row in rows) > 0.88
