@@ -63,3 +63,9 @@ def test_all_settings_are_judged_on_the_same_rows(run):
     rows = run(models.forest_parameter_search).collect()
     assert len(rows) == 4 and len({row.evaluated_rows for row in rows}) == 1
     assert min(row.accuracy for row in rows) > 0.88
+
+
+def test_the_submission_is_written_as_returned(run, tmp_path):
+    labels = rows_of(run(models.score_and_write_submission, tmp_path))
+    assert csv_rows(tmp_path / "submission") == labels
+    assert_rule_was_learned(labels)
