@@ -69,3 +69,8 @@ def test_the_submission_is_written_as_returned(run, tmp_path):
     labels = rows_of(run(models.score_and_write_submission, tmp_path))
     assert csv_rows(tmp_path / "submission") == labels
     assert_rule_was_learned(labels)
+
+
+def test_effects_add_up_to_the_probability(run):
+    rows = run(models.explain_forest_predictions).collect()
+    assert rows and all(sum(row[2:]) == pytest.approx(row.probability, abs=1e-9) for row in rows)
