@@ -74,3 +74,10 @@ def test_the_submission_is_written_as_returned(run, tmp_path):
 def test_effects_add_up_to_the_probability(run):
     rows = run(models.explain_forest_predictions).collect()
     assert rows and all(sum(row[2:]) == pytest.approx(row.probability, abs=1e-9) for row in rows)
+
+
+def test_the_groups_of_the_baseline_comparison_add_up(run):
+    rows = run(models.forest_against_baseline).collect()
+    (overall,) = [row for row in rows if row.grouped_by == "all"]
+    assert sum(row.evaluated_rows for row in rows) == 2 * overall.evaluated_rows
+    assert overall.forest_accuracy > 0.88
