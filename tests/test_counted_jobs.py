@@ -81,3 +81,8 @@ def test_the_groups_of_the_baseline_comparison_add_up(run):
     (overall,) = [row for row in rows if row.grouped_by == "all"]
     assert sum(row.evaluated_rows for row in rows) == 2 * overall.evaluated_rows
     assert overall.forest_accuracy > 0.88
+
+
+def test_the_batch_writes_both_labels(run, supplied_tables, tmp_path):
+    labels = rows_of(run(batch.end_to_end_batch_job, tmp_path, tables=supplied_tables))
+    assert csv_rows(tmp_path / "submission") == labels and {label for _, label in labels} == {0, 1}
