@@ -39,22 +39,23 @@ class Cells:
 
     @classmethod
     def of(cls, counted: DataFrame, max_bins: int) -> "Cells":
-        """The cells of a stored table of features, ``survived`` and the ``count`` of such rows."""
-        complete = counted.dropna(subset=NUMERIC).withColumns(
-            {name: F.col(name).cast("double") for name in NUMERIC}
-        )
-        categories, thresholds = concurrently(
-            counted.sparkSession,
-            partial(_categories, counted),
-            partial(_thresholds, complete, max_bins),
-        )
+        """The cells of a table of features, ``survived`` and the ``count`` of such rows.
+
+        It is read twice. Only counts per value and per cell are shuffled and stored.
+        """
+        counted = counted.withColumns({name: F.col(name).cast("double") for name in NUMERIC})
+        thresholds = _thresholds(counted.dropna(subset=NUMERIC), max_bins)
         columns = [*CATEGORICAL, *NUMERIC, "survived"]
         cells = checkpoint(
-            _binned(complete, thresholds).groupBy(*columns).agg(F.sum("count").alias("examples"))
+            _binned(counted, thresholds).groupBy(*columns).agg(F.sum("count").alias("examples"))
+        )
+        complete = cells.where(F.least(*NUMERIC) >= 0)
+        categories, size = concurrently(
+            counted.sparkSession, partial(_categories, cells), complete.count
         )
-        blocks = _BLOCK_MULTIPLE * (cells.count() // (_CELLS_PER_BLOCK * _BLOCK_MULTIPLE) + 1)
+        blocks = _BLOCK_MULTIPLE * (size // (_CELLS_PER_BLOCK * _BLOCK_MULTIPLE) + 1)
         table = checkpoint(
-            _indexed(cells, categories)
+            _indexed(complete, categories)
             .select(*[F.col(name).cast("int") for name in columns], "examples")
             .repartition(blocks, *columns)
             .sortWithinPartitions(*columns)
@@ -80,17 +81,22 @@ def one_per_cell(features: DataFrame, thresholds: dict[str, list[float]]) -> Dat
     )
 
 
-def _categories(counted: DataFrame) -> dict[str, list[str]]:
+def _categories(cells: DataFrame) -> dict[str, list[str]]:
     """Each feature's categories, by falling frequency and then by name."""
-    tallies = tally_categories(counted, CATEGORICAL, {"rows": F.sum("count")}).dropna().collect()
+    tallies = tally_categories(cells, CATEGORICAL, {"rows": F.sum("examples")}).dropna().collect()
     tallies.sort(key=lambda row: (-row.rows, row.category))
     return {name: [row.category for row in tallies if row.feature == name] for name in CATEGORICAL}
 
 
 def _thresholds(counted: DataFrame, max_bins: int) -> dict[str, list[float]]:
     """The limits between each number's bins, from the counts of all its values."""
+    # Fares take many values, but the other numbers have few combinations to unpivot.
+    groupings = [["fare"], [name for name in NUMERIC if name != "fare"]]
     values = (
-        counted.unpivot("count", list(NUMERIC), "feature", "value")
+        counted.groupingSets(groupings, *NUMERIC)
+        .agg(F.sum("count").alias("count"))
+        .unpivot("count", list(NUMERIC), "feature", "value")
+        .dropna()
         .groupBy("feature", "value")
         .agg(F.sum("count").alias("rows"), F.lit(1).alias("values"))
     )
@@ -128,6 +134,7 @@ def _binned(rows: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
         if inner:
             splits = [-math.inf, *inner, math.inf]
             bucketizer = Bucketizer(splits=splits, inputCol="mirrored", outputCol="limits_above")
+            bucketizer.setHandleInvalid("keep")
             rows = bucketizer.transform(rows.withColumn("mirrored", 0.0 - F.col(name)))
             code -= F.col("limits_above")
         code = F.when(F.isnan(name), -1).when(F.col(name) == -math.inf, 0).otherwise(code)

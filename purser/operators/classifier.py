@@ -116,10 +116,10 @@ class Classifier:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """One example per usable row, stored once for any number of classifiers.
+    """One example per usable row, for any number of classifiers.
 
-    ``counted`` holds equal examples as one row with their ``count``. The layouts that learners need
-    are made on first use, and are shared with the sets that ``without`` gives.
+    ``counted`` has the examples with a ``count`` each. The layouts that learners need are added up
+    from it and stored on first use, and are shared with the sets that ``without`` gives.
     """
 
     categorical: Sequence[str]
@@ -131,12 +131,13 @@ class TrainingSet:
 
     @classmethod
     def of(cls, features: DataFrame) -> "TrainingSet":
-        """Store the usable rows of a feature table."""
-        counted = checkpoint(usable(features).groupBy(*CATEGORICAL, *NUMERIC, "survived").count())
-        rows, *filled = counted.agg(F.sum("count"), *map(F.count, CATEGORICAL)).first()
+        """The usable rows of a feature table, which is read several times."""
+        examples = usable(features).select(*CATEGORICAL, *NUMERIC, "survived")
+        rows = examples.count()
         if not rows:
             raise ValueError("no row has both a label and all numeric features to train on")
-        return cls(list(compress(CATEGORICAL, filled)), NUMERIC, counted, rows)
+        counted = examples.withColumn("count", F.lit(1))
+        return cls(_filled_categorical(examples), NUMERIC, counted, rows)
 
     @property
     def runs(self) -> DataFrame:
@@ -235,6 +236,13 @@ class TrainingSet:
         return stages
 
 
+def _filled_categorical(examples: DataFrame) -> list[str]:
+    """The categorical features that some row has. The first row that has all ends the search."""
+    if not examples.dropna(subset=CATEGORICAL).isEmpty():
+        return list(CATEGORICAL)
+    return list(compress(CATEGORICAL, examples.agg(*map(F.count, CATEGORICAL)).first()))
+
+
 def _indexer(feature: str, categories: Sequence[str]) -> StringIndexerModel:
     labels = [_MARK + category for category in categories]
     return StringIndexerModel.from_labels(labels, f"{feature}_marked", f"{feature}_index", "keep")
@@ -251,7 +259,9 @@ def _in_fixed_order(counted: DataFrame, rows: int) -> DataFrame:
     firsts = F.sequence(F.lit(1), "count", F.lit(_COPIES_KEPT_TOGETHER))
     copies = F.least(F.col("count") - F.col("first") + 1, F.lit(_COPIES_KEPT_TOGETHER))
     return checkpoint(
-        counted.withColumn("first", F.explode(firsts))
+        counted.groupBy(*columns)
+        .agg(F.sum("count").alias("count"))
+        .withColumn("first", F.explode(firsts))
         .repartition(tasks, *columns, "first")
         .sortWithinPartitions(*columns)
         .select(*columns, copies.cast("int").alias("copies"))
