@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from statistics import fmean
@@ -98,9 +99,13 @@ def explain(forest: Classifier, features: DataFrame, keys: Sequence[str]) -> Dat
     """Per scorable row, its probability as ``base_rate`` plus one ``{feature}_effect`` each.
 
     Every step down a tree credits the change in the survival share to the feature tested. The
-    credits are worked out once per leaf and joined to the leaves that MLlib finds for each row.
-    ``keys`` must identify a row.
+    credits are worked out once per leaf and joined to the leaves that MLlib finds for each cell,
+    or for each row if the forest has no cells. ``keys`` must identify a row.
     """
+    return forest.per_cell(partial(_explain_rows, forest), features, keys)
+
+
+def _explain_rows(forest: Classifier, features: DataFrame, keys: Sequence[str]) -> DataFrame:
     spark, effects = features.sparkSession, [f"{feature}_effect" for feature in FEATURES]
     roots, leaves = [], []
     for tree_no, nodes in groupby(_nodes(spark, forest), lambda node: node.tree_no):
