@@ -2,34 +2,45 @@
 
 A bootstrap draws each example Poisson(1) times for each tree. The n examples of a cell always share
 their path, and n such draws add up to one Poisson(n) draw, so nothing is lost by drawing per cell.
-All trees grow together, with one shuffle per level: each block of cells counts the labels per open
-node, tried entry and bin, and each tree's counts are added up to find its best tests.
+The draws are made once and stored with their block of cells. All trees then grow together, with one
+shuffle per level: each block counts the labels per open node, tried entry and bin, and each tree's
+counts are added up to find its best tests.
 """
 
 import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from purser.operators.cells import Cells
 from purser.operators.standard_forest import Node, as_standard_forest
-from purser.workspace import releasing_shuffles
+from purser.workspace import checkpoint, discard, releasing_shuffles
 
 # Tasks carry the code they run, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Entries = Sequence[tuple[str, str | None]]
 
+_BLOCKS = "codes array<binary>, labels binary, draws array<binary>, large_draws array<binary>"
 _COUNTS = "tree long, gaps array<long>, drawn array<long>"
 _TESTS = "tree long, entries array<int>, cuts array<long>, gains array<double>, drawn array<double>"
 _BOOTSTRAP, _SUBSETS = 0, 1
 
+# A draw is stored in one byte. This value stands for the next of the ``large_draws``.
+_LARGE = 255
+
+# Features are tallied together while their codes have at most this many combinations.
+_COMBINATIONS = 256
+
 
 class _Level(NamedTuple):
     """The best test of each open node of one tree at one depth.
@@ -57,12 +68,9 @@ class _Round(NamedTuple):
     level, and ``tried`` the entries that each open node may test.
     """
 
-    features: list[str]
     columns: np.ndarray
     codes: np.ndarray
     bins: int
-    seed: int
-    bootstrap: bool
     routes: dict[int, list[tuple[np.ndarray, ...]]]
     tried: dict[int, np.ndarray]
 
@@ -93,12 +101,12 @@ def grow_forests(
     columns = np.array([features.index(feature) for feature, _ in entries])
     codes = np.array([known.get(entry, -1) for entry in entries], np.int32)
     ((bins, seed, bootstrap, is_single),) = set(map(chance_of, estimators))
-    next_round = partial(_Round, features, columns, codes, bins, seed, bootstrap)
+    next_round = partial(_Round, columns, codes, bins)
     sizes = [(estimator.getNumTrees(), estimator.getMaxDepth()) for estimator in estimators]
     trees = [[] for _ in range(max(count for count, _ in sizes))]
     depths = [max(depth for count, depth in sizes if tree < count) for tree in range(len(trees))]
     width = len(entries) if is_single else math.ceil(math.sqrt(len(entries)))
-    table = cells.table.select(*features, "survived", "examples", "block")
+    table = checkpoint(_drawn_blocks(cells.table, features, len(trees), seed, bootstrap))
     routes = {tree: [] for tree in range(len(trees))}
     open_nodes = dict.fromkeys(routes, 1)
     # A forest of bare roots still needs one pass to count their labels.
@@ -113,11 +121,12 @@ def grow_forests(
         for tree, *test, drawn in releasing_shuffles(tests).collect():
             level = _Level(*map(np.array, test), np.reshape(drawn, (-1, 2, 2)))
             trees[tree].append(level)
-            routes[tree].append(_step(level, columns, codes))
+            routes[tree].append(_step(level, bins))
             if depth + 1 < depths[tree] and (nodes := level.children().max() + 1):
                 open_nodes[tree] = nodes
         if not open_nodes:
             break
+    discard(table)
     thresholds = [cells.thresholds.get(feature) for feature, _ in entries]
     forests = []
     for estimator, (count, depth) in zip(estimators, sizes):
@@ -132,73 +141,140 @@ def _subsets(chance: np.random.Generator, nodes: int, entries: int, width: int)
     return np.array([chance.choice(entries, width, replace=False) for _ in range(nodes)], np.int32)
 
 
+def _drawn_blocks(
+    cells: DataFrame, features: Sequence[str], trees: int, seed: int, bootstrap: bool
+) -> DataFrame:
+    """One row per block: its cells, and how often each tree's bootstrap holds them."""
+
+    def draw(block: pa.Table) -> pa.Table:
+        block = block.sort_by("place")
+        number, examples = block["block"][0].as_py(), block["examples"].to_numpy()
+        draws, large = [], []
+        for tree in range(trees):
+            chance = np.random.default_rng([_BOOTSTRAP, tree, number, seed])
+            drawn = chance.poisson(examples) if bootstrap else examples
+            draws.append(drawn.clip(max=_LARGE).astype(np.uint8).tobytes())
+            large.append(drawn[drawn >= _LARGE].tobytes())
+        labels, *codes = (block[name].to_numpy().tobytes() for name in ("survived", *features))
+        return pa.table(
+            {"codes": [codes], "labels": [labels], "draws": [draws], "large_draws": [large]}
+        )
+
+    place = F.monotonically_increasing_id().alias("place")
+    return (
+        cells.select(*features, "survived", "examples", "block", place)
+        .repartitionById(cells.rdd.getNumPartitions(), F.col("block"))
+        .groupBy("block")
+        .applyInArrow(draw, _BLOCKS)
+    )
+
+
 class _Block:
-    """The cells of one task."""
-
-    def __init__(self, plan: _Round, cells: pa.Table):
-        self.plan, self.number = plan, cells["block"][0].as_py()
-        self.examples, labels = cells["examples"].to_numpy(), cells["survived"].to_numpy()
-        codes = [cells[name].to_numpy() for name in plan.features]
-        self.codes = np.column_stack(codes).ravel()
-        self.starts = np.arange(0, len(self.codes), len(codes))
+    """A row of ``_drawn_blocks``, made ready for one level. Sets of cells have one bit per cell."""
+
+    def __init__(self, plan: _Round, row: dict):
+        self.plan, self.draws, self.large_draws = plan, row["draws"], row["large_draws"]
+        self.codes = [np.frombuffer(own, np.int32) for own in row["codes"]]
+        labels = np.frombuffer(row["labels"], np.int32)
+        self.size = len(labels)
+        taken = [branches for tree in plan.tried for _, branches in plan.routes[tree]]
+        self.branches = np.unique(np.concatenate([[0], *taken]))
+        self.followers = np.stack([self._following(branch) for branch in self.branches])
         # Numbering only the codes that occur here keeps the tallies of a wide feature small.
-        found = [np.unique(own, return_inverse=True) for own in codes]
-        self.features = [(present, 2 * places + labels) for present, places in found]
+        self.present, places = zip(*(np.unique(own, return_inverse=True) for own in self.codes))
+        nodes, widths = max(map(len, plan.tried.values())), list(map(len, self.present))
+        self.bundles = []
+        for bundle in _bundles(widths, min(_COMBINATIONS, self.size // (2 * nodes))):
+            shape = (*(widths[column] for column in bundle), 2, nodes)
+            digits = (*(places[column] for column in bundle), labels, 0)
+            self.bundles.append((bundle, shape, np.ravel_multi_index(digits, shape)))
+
+    def _following(self, branch: int) -> np.ndarray:
+        """The set of cells that a test sends to one of its sides."""
+        entry, cut = divmod(branch // 2, self.plan.bins)
+        codes, category = self.codes[self.plan.columns[entry]], self.plan.codes[entry]
+        is_second = codes > cut if category < 0 else codes == category
+        return np.packbits(is_second if branch % 2 else ~is_second)
 
     def draw(self, tree: int) -> np.ndarray:
-        """How often the tree's bootstrap holds each cell; the same at every level and retry."""
-        chance = np.random.default_rng([_BOOTSTRAP, tree, self.number, self.plan.seed])
-        return chance.poisson(self.examples) if self.plan.bootstrap else self.examples
-
-    def route(self, tree: int) -> np.ndarray:
-        """The open node of each cell, numbered from 1; 0 where it has reached a leaf."""
-        nodes = np.ones_like(self.starts)
-        for columns, categories, cuts, children in self.plan.routes[tree]:
-            codes = self.codes.take(self.starts + columns.take(nodes))
-            nodes = children.take(2 * nodes + ((codes ^ categories.take(nodes)) > cuts.take(nodes)))
-        return nodes
+        """How often the tree's bootstrap holds each cell."""
+        small = np.frombuffer(self.draws[tree], np.uint8)
+        drawn = small.astype(float)
+        drawn[small == _LARGE] = np.frombuffer(self.large_draws[tree], np.int64)
+        return drawn
+
+    def route(self, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """The open node of each cell, and 1 if it has such a node or 0 if it has reached a leaf."""
+        members = np.full_like(self.followers[:1], 255)
+        for parents, branches in self.plan.routes[tree]:
+            members = members[parents]
+            members &= self.followers[self.branches.searchsorted(branches)]
+        # Folding the upper nodes onto the lower ones yields their numbers, highest bit first.
+        nodes = np.zeros(self.size, np.min_scalar_type(len(members)))
+        for bit in reversed(range((len(members) - 1).bit_length())):
+            members, upper = members[: 1 << bit], members[1 << bit :]
+            members[: len(upper)] |= upper
+            nodes += nodes + np.unpackbits(np.bitwise_or.reduce(upper), count=self.size)
+        return nodes.astype(np.intp), np.unpackbits(members[0], count=self.size)
+
+    def tally(self, tree: int, columns: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of these features, the drawn examples per open node, present code and label."""
+        nodes, is_open = self.route(tree)
+        drawn = self.draw(tree) * is_open
+        for bundle, shape, places in self.bundles:
+            if columns.isdisjoint(bundle):
+                continue
+            joint = np.bincount(places + nodes, drawn, math.prod(shape))
+            for column, width in zip(bundle, shape):
+                joint = joint.reshape(width, -1, *shape[-2:])
+                if column in columns:
+                    yield column, joint.sum(axis=1).transpose(2, 0, 1)
+                joint = joint.sum(axis=0)
 
     def count(self, tree: int) -> np.ndarray:
         """Drawn examples per open node, tried entry, bin and label.
 
         Bin 0 follows from the others and stays empty, but the first entry's has the node's total.
         """
-        tried, nodes, drawn = self.plan.tried[tree], self.route(tree), self.draw(tree).astype(float)
+        tried = self.plan.tried[tree]
         columns, categories = self.plan.columns[tried], self.plan.codes[tried]
         counts = np.zeros((*tried.shape, self.plan.bins, 2), np.int64)
-        for column, (present, places) in enumerate(self.features):
+        for column, tallies in self.tally(tree, set(np.unique(columns).tolist())):
             node, slot = np.nonzero(columns == column)
-            if not len(node):
-                continue
-            size, wanted = 2 * len(present), categories[node, slot]
-            tallies = np.bincount(nodes * size + places, drawn, (len(tried) + 1) * size)
-            tallies = tallies[size:].reshape(len(tried), -1, 2)
+            present, wanted = self.present[column], categories[node, slot]
             if wanted[0] < 0:
                 counts[node[:, None], slot[:, None], present] = tallies[node]
             else:
                 place = present.searchsorted(wanted) % len(present)
                 counts[node, slot, 1] = tallies[node, place] * (present[place] == wanted)[:, None]
         counts[:, :, 0] = 0
-        counts[:, 0, 0] = tallies.sum(axis=1)
+        counts[:, 0, 0] = tallies[: len(tried)].sum(axis=1)
         return counts
 
 
-def _step(level: _Level, columns: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A level as ``_Block.route`` reads it, with a node 0 that leads to itself.
+def _bundles(widths: Sequence[int], most: int) -> list[list[int]]:
+    """The places of the widths in groups whose product is at most this, or else on their own."""
+    bundles = []
+    for column in sorted(range(len(widths)), key=lambda column: -widths[column]):
+        for bundle in bundles:
+            if math.prod(widths[other] for other in (column, *bundle)) <= most:
+                bundle.append(column)
+                break
+        else:
+            bundles.append([column])
+    return bundles
 
-    One comparison serves both kinds of test: a code XOR a category is above the cut of 0 where the
-    two differ, which is the first side, and a number's code XOR 0 is that code.
-    """
-    categories, children = codes[level.entries], level.children() + 1
-    children = np.where(categories[:, None] < 0, children, children[:, ::-1])
-    parts = columns[level.entries], categories.clip(0), level.cuts.astype(np.int32), children
-    return tuple(np.insert(part, 0, 0, axis=0).ravel() for part in parts)
+
+def _step(level: _Level, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per open node of the next level, its parent and the branch to it: entry, cut and side."""
+    parents, sides = np.nonzero(level.children() >= 0)
+    return parents, 2 * (level.entries[parents] * bins + level.cuts[parents]) + sides
 
 
 def _count_labels(plan: _Round, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per tree, those counts of a block that are not 0."""
-    if batches := list(batches):
-        block = _Block(plan, pa.Table.from_batches(batches))
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        block = _Block(plan, row)
         for tree in plan.tried:
             counts = block.count(tree).ravel()
             places = np.flatnonzero(counts > 0)
