@@ -9,15 +9,14 @@ from operator import itemgetter
 from statistics import fmean
 from typing import ClassVar, NamedTuple
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.operators.classifier import Classifier
 from purser.operators.features import CATEGORICAL, NUMERIC
-from purser.operators.lookup import Lookup
+from purser.operators.tree_paths import Tree, mean_of_leaves
 from purser.sources.tables import literal_table
 from purser.workspace import scratch_folder
 
@@ -99,36 +98,47 @@ def explain(forest: Classifier, features: DataFrame, keys: Sequence[str]) -> Dat
     """Per scorable row, its probability as ``base_rate`` plus one ``{feature}_effect`` each.
 
     Every step down a tree credits the change in the survival share to the feature tested. The
-    credits are worked out once per leaf and joined to the leaves that MLlib finds for each cell,
-    or for each row if the forest has no cells. ``keys`` must identify a row.
+    credits are worked out once per leaf and added up over the leaves that each cell reaches,
+    or each row if the forest has no cells. ``keys`` must identify a row.
     """
     return forest.per_cell(partial(_explain_rows, forest), features, keys)
 
 
 def _explain_rows(forest: Classifier, features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    spark, effects = features.sparkSession, [f"{feature}_effect" for feature in FEATURES]
-    roots, leaves = [], []
-    for tree_no, nodes in groupby(_nodes(spark, forest), lambda node: node.tree_no):
+    codes = {}
+    for feature, category in forest.entries():
+        known = codes.setdefault(feature, {})
+        known[category] = len(known)
+    roots, trees = [], []
+    for _, nodes in groupby(_nodes(features.sparkSession, forest), lambda node: node.tree_no):
         nodes = list(nodes)
         roots.append(nodes[0].survival_share)
-        ends = [node for node in nodes if node.feature is None]
-        leaves += [(tree_no - 1, leaf, *node.credits.values()) for leaf, node in enumerate(ends)]
-    columns = {"tree": "int", "leaf": "int", **dict.fromkeys(effects, "double")}
-    credits = Lookup(literal_table(spark, leaves, columns), ["tree", "leaf"])
-
-    predictor = forest.predictor.copy().setLeafCol("leaves")
-    scored = Classifier(PipelineModel([*forest.pipeline.stages[:-1], predictor])).score(
-        features, [*keys, "leaves"]
-    )
-    reached = F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>"))
+        trees.append(_credit_tree(nodes, codes))
+    columns = [name if name in NUMERIC else f"{name}_index" for name in codes]
+    effects = [f"{feature}_effect" for feature in FEATURES]
     return (
-        credits.join(scored.select(*keys, "probability", reached.alias("tree", "leaf")))
+        forest.score(features, list(dict.fromkeys([*keys, *columns])))
+        .withColumn("_credits", mean_of_leaves(trees, columns, effects))
         .groupBy(*keys, "probability")
-        .agg(*[F.avg(name).alias(name) for name in effects])
+        .agg(*[F.avg(f"_credits.{name}").alias(name) for name in effects])
         .select(*keys, "probability", F.lit(fmean(roots)).alias("base_rate"), *effects)
     )
 
 
+def _credit_tree(nodes: Sequence[_Node], codes: dict[str, dict[str | None, int]]) -> Tree:
+    """One tree's tests and credits, over a column per feature that holds its number or code."""
+    features, places = list(codes), {node.node_id: place for place, node in enumerate(nodes)}
+    parts = []
+    for place, node in enumerate(nodes):
+        column, limits, children = 0, (0.0, 0.0), (place, place)
+        if node.feature:
+            column, code = features.index(node.feature), codes[node.feature][node.category]
+            limits = (-math.inf, node.threshold) if node.feature in NUMERIC else (code, code)
+            children = places[2 * node.node_id], places[2 * node.node_id + 1]
+        parts.append((column, *limits, children, list(node.credits.values())))
+    return Tree(max(places).bit_length() - 1, *map(np.array, zip(*parts)))
+
+
 def _nodes(spark: SparkSession, forest: Classifier) -> Iterator[_Node]:
     """The nodes in MLlib's order, tree by tree and depth first, read from the saved form."""
     with scratch_folder(spark) as folder:
