@@ -48,8 +48,11 @@ class Cells:
         counted = counted.withColumns({name: F.col(name).cast("double") for name in NUMERIC})
         thresholds = _thresholds(counted.dropna(subset=NUMERIC), max_bins)
         columns = [*CATEGORICAL, *NUMERIC, "survived"]
+        # A generator keeps the code that derives features apart from the code that counts them.
+        # As one method, they leave the JVM little room to inline the calls made for every row.
+        derived = counted.select(F.inline(F.array(F.struct(*columns, "count"))))
         cells = checkpoint(
-            _binned(counted, thresholds).groupBy(*columns).agg(F.sum("count").alias("examples"))
+            _binned(derived, thresholds).groupBy(*columns).agg(F.sum("count").alias("examples"))
         )
         complete = cells.where(F.least(*NUMERIC) >= 0)
         categories, size = concurrently(
